@@ -51,13 +51,14 @@ def build_ledger(spark: SparkSession, export_folder: str, ledger_folder: str) ->
     return store_ledger(read_export(spark, export_folder), ledger_folder)
 
 
-def refresh_ledger(newer_fills: DataFrame, ledger_folder: str) -> None:
-    """Replace exactly the account-days for which ``newer_fills`` has a usable fill."""
+def refresh_ledger(newer_fills: DataFrame, ledger_folder: str) -> int:
+    """Replace the account-days for which ``newer_fills`` has a usable fill; return their new rows."""
     spark = newer_fills.sparkSession
     as_stored = newer_fills.withColumn("account_id", F.col("account_id").cast("string"))
     with scratch_scope(spark):
         merged = materialize(merge_fills(as_stored))
         Ledger(spark, ledger_folder).replace(merged.select(*ACCOUNT_DAY), merged)
+        return merged.count()
 
 
 def _add_up(ledger_rows: DataFrame) -> DataFrame:

@@ -40,8 +40,7 @@ class _Route:
 
     def require_input(self, stage: str) -> None:
         for location in self.inputs[stage]:
-            if not location.exists():
-                raise FileNotFoundError(f"Stage '{stage}' needs {location.path}, which is missing")
+            location.require(f"input of stage '{stage}'")
 
     def run(self, stage: str, strict: bool) -> int:
         export, ledger = (self.output / EXPORT_FOLDER).path, (self.output / LEDGER_FOLDER).path

@@ -12,8 +12,6 @@ from fillflow.functions.money import or_zero
 from fillflow.sources.scratch import materialize
 
 _SLOTS_PER_CATEGORY = 256
-_PRIOR_STRENGTH = 10.0
-"""Weight of the L2 penalty against the summed loss; it fades as the training set grows."""
 
 
 def _fit_log_odds(
@@ -26,7 +24,7 @@ def _fit_log_odds(
         training, widths = encoder.transform(training), encoder.categorySizes
     assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
     training = assembler.transform(training.withColumn("label", F.col(label).cast("double")))
-    model = LogisticRegression(regParam=penalty, maxIter=40, tol=1e-5).fit(training)
+    model = LogisticRegression(regParam=penalty, standardization=False, tol=1e-5).fit(training)
 
     weights = iter(model.coefficients.toArray().tolist())
     terms = [F.col(name) * next(weights) for name in numbers]
@@ -41,10 +39,12 @@ def score_later_cases(
     label: str,
     numbers: Sequence[str],
     categories: Sequence[str] = (),
+    weight_spread: float = 1.0,
 ) -> DataFrame:
     """Fit on the training cases and return the others with the ``probability`` that ``label`` holds.
 
-    Training cases that do not show both outcomes teach nothing but their smoothed share.
+    Each weight is expected to lie within about ``weight_spread`` of 0, which keeps rare categories
+    from counting for much. Training cases that do not show both outcomes teach nothing but their smoothed share.
     """
     cases = materialize(cases)
     positives, total = cases.where(is_training).agg(F.count_if(label), F.count("*")).first()
@@ -54,6 +54,7 @@ def score_later_cases(
     slots = [f"{name}_slot" for name in categories]
     hashes = (F.pmod(F.hash(name), _SLOTS_PER_CATEGORY) for name in categories)
     hashed = cases.withColumns(dict(zip(slots, hashes, strict=True)))
-    log_odds = _fit_log_odds(hashed.where(is_training), label, numbers, slots, _PRIOR_STRENGTH / total)
+    penalty = 1 / (total * weight_spread**2)
+    log_odds = _fit_log_odds(hashed.where(is_training), label, numbers, slots, penalty)
     probability = 1 / (1 + F.exp(-log_odds))
     return hashed.where(~is_training).select(*cases.columns, probability.alias("probability"))

@@ -38,7 +38,7 @@ def cluster_styles(fills: DataFrame, styles: int = 4, starts: int = 3) -> DataFr
     K-means can settle in a poor local optimum, so the best of several ``starts`` is kept.
     """
     profiles = materialize(trading_profiles(fills))
-    if profiles.isEmpty():
+    if len(profiles.select(*STYLE_FEATURES).distinct().head(2)) < 2:
         return profiles.withColumn("style_no", F.lit(0))
     points = VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw").transform(profiles)
     points = StandardScaler(inputCol="raw", outputCol="features").fit(points).transform(points)

@@ -8,53 +8,59 @@ from pyspark.sql import functions as F
 from fillflow.functions.fills import product_of
 from fillflow.functions.money import or_zero
 from fillflow.models.logistic import score_later_cases
-from fillflow.operators.trips import TRIP_KEY, closed_trips
+from fillflow.operators.trips import TRIP_KEY, trips_with_previous
 from fillflow.schemas import ACCOUNT_DAY
 from fillflow.sources.scratch import materialize
 
-_PRIOR_TRIPS = 15
-"""Wins and losses credited to every account beforehand, so that a lucky start counts for little."""
+_PRIOR_TRIPS = 40
+"""Average trips credited to every account beforehand, so that a lucky start counts for little."""
 
+_WEIGHT_SPREAD = 0.15
+"""An hour or a product shifts the log odds of a win by about this much."""
 
-def _track_records(trips: DataFrame) -> DataFrame:
-    """Per account and day: the log odds of a win and the log number of trips on earlier days."""
+
+def _track_records(trips: DataFrame, usual_rate: float) -> DataFrame:
+    """Per account and day: its ``track_record``, the scaled log odds of a win on earlier days."""
     earlier_days = (
         Window.partitionBy("account_id")
         .orderBy("trade_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    wins, others = (or_zero(F.sum(name).over(earlier_days)) for name in ("wins", "others"))
+    wins = or_zero(F.sum("wins").over(earlier_days)) + _PRIOR_TRIPS * usual_rate
+    others = or_zero(F.sum("others").over(earlier_days)) + _PRIOR_TRIPS * (1 - usual_rate)
     return (
         trips.groupBy(*ACCOUNT_DAY)
         .agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("others"))
-        .select(
-            *ACCOUNT_DAY,
-            F.log((wins + _PRIOR_TRIPS) / (others + _PRIOR_TRIPS)).alias("earlier_odds"),
-            F.log1p(wins + others).alias("experience"),
-        )
+        .select(*ACCOUNT_DAY, (F.log(wins / others) / _WEIGHT_SPREAD).alias("track_record"))
     )
 
 
 def score_trips(fills: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Train on the trips before ``cutoff`` and give every later trip a ``win_probability``.
 
-    The features are the account's record on earlier days and the hour, product and size of the trip's
-    first fill.
+    The features are the account's record on earlier days, whether it has just lost, and the hour,
+    product and size of the trip's first fill.
     """
+    facts = ("entered_at", "exited_at", "first_contract", "first_volume", "net")
+    previous, is_training = F.col("previous"), F.col("trade_date") < cutoff
+    follows_loss = (previous["exited_at"] < F.col("entered_at")) & (previous["net"] <= 0)
     trips = materialize(
-        closed_trips(fills).select(
+        trips_with_previous(fills, *facts).select(
             *TRIP_KEY,
             (F.col("net") > 0).alias("won"),
-            F.hour("entered_at").cast("string").alias("entry_hour"),
+            F.when(follows_loss, 1).otherwise(-1).alias("follows_loss"),
+            F.hour("entered_at").alias("entry_hour"),
             product_of(F.col("first_contract")).alias("product"),
             F.log1p(F.abs("first_volume")).alias("entry_size"),
         )
     )
+    wins, total = trips.where(is_training).agg(F.count_if("won"), F.count("*")).first()
     scored = score_later_cases(
-        trips.join(_track_records(trips), list(ACCOUNT_DAY)),
-        is_training=F.col("trade_date") < cutoff,
+        trips.join(_track_records(trips, (wins + 1) / (total + 2)), list(ACCOUNT_DAY)),
+        is_training,
         label="won",
-        numbers=["earlier_odds", "experience", "entry_size"],
+        numbers=["track_record", "follows_loss", "entry_size"],
         categories=["entry_hour", "product"],
+        weight_spread=_WEIGHT_SPREAD,
     )
     return scored.select(*TRIP_KEY, "won", F.col("probability").alias("win_probability"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillflow.functions.columns import empty_to_null, names_where
+from fillflow.functions.columns import names_where
 from fillflow.functions.fills import net_profit, product_of
 from fillflow.functions.money import money_sum, ratio, whole_sum
 from fillflow.operators.ledger import usable_fills
@@ -12,18 +12,15 @@ from fillflow.schemas import ACCOUNT_DAY
 BASELINE_DAYS = 60
 """The account's most recent trading days that make up its habits."""
 
-SIGNAL_LIMIT = 3.0
-"""One measure stands out from this score on."""
-
-DAY_LIMIT = 5.0
-"""A day is unusual from this combined score on: one measure far out, or two that stand out."""
+DAY_LIMIT = 3.5
+"""A day is unusual from this combined score on. One of its four measures then reaches half of it."""
 
 # Lower bounds for the spread of the logarithms, so that a very regular account is allowed some change.
 _MIN_SIZE_SPREAD = 0.25
 _MIN_PACE_SPREAD = 0.5
 
 _ALL_NEW_SCORE = 4.0
-"""The score of a day spent entirely in new hours, or entirely in new products."""
+"""The score of a day spent entirely in new hours or products, for an account with a long history."""
 
 
 def _daily_behaviour(fills: DataFrame) -> DataFrame:
@@ -74,7 +71,7 @@ def score_account_days(fills: DataFrame, min_history: int = 5) -> DataFrame:
     ``size_score`` and ``pace_score`` tell by how many standard deviations lots per fill and fills per
     day exceed the habit, on a log scale. ``hours_score`` and ``products_score`` grow with the share of
     fills at hours and in products that are new to the account. ``score`` is the length of those four
-    as a vector and ``reasons`` names the ones that stand out. A day with fewer than ``min_history``
+    as a vector and ``reasons`` names those that make a day unusual. A day with fewer than ``min_history``
     earlier days has no scores.
     """
     habit = Window.partitionBy("account_id").orderBy("trade_date").rowsBetween(-BASELINE_DAYS, -1)
@@ -84,11 +81,16 @@ def score_account_days(fills: DataFrame, min_history: int = 5) -> DataFrame:
         spread = F.greatest(F.stddev_samp(value).over(habit), F.lit(min_spread))
         return F.greatest((value - F.avg(value).over(habit)) / spread, F.lit(0.0))
 
+    def novelty(new_fills: Column) -> Column:
+        # After only a few days, much is new that is not unusual.
+        certainty = F.col("history_days") / (F.col("history_days") + 2)
+        return _ALL_NEW_SCORE * certainty * ratio(new_fills, fill_count)
+
     signals = {
         "size": excess(F.log1p(F.col("lots") / fill_count), _MIN_SIZE_SPREAD),
         "pace": excess(F.log(fill_count), _MIN_PACE_SPREAD),
-        "hours": _ALL_NEW_SCORE * ratio(_fills_in_new_hours(F.col("usual_hours")), fill_count),
-        "products": _ALL_NEW_SCORE * ratio(F.col("new_product_fills"), fill_count),
+        "hours": novelty(_fills_in_new_hours(F.col("usual_hours"))),
+        "products": novelty(F.col("new_product_fills")),
     }
     has_history = F.col("history_days") >= min_history
     days = (
@@ -104,11 +106,8 @@ def score_account_days(fills: DataFrame, min_history: int = 5) -> DataFrame:
     )
     scores = {name: F.col(f"{name}_score") for name in signals}
     combined = F.sqrt(sum(score * score for score in scores.values()))
-    reasons = names_where({name: score >= SIGNAL_LIMIT for name, score in scores.items()})
+    is_unusual = has_history & (combined >= DAY_LIMIT)
+    reasons = names_where({name: score >= DAY_LIMIT / 2 for name, score in scores.items()})
     return days.withColumns(
-        {
-            "score": combined,
-            "reasons": empty_to_null(reasons),
-            "is_unusual": has_history & (combined >= DAY_LIMIT),
-        }
+        {"score": combined, "is_unusual": is_unusual, "reasons": F.when(is_unusual, reasons)}
     )

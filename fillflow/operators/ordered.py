@@ -200,9 +200,9 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_GROUPS)
         .select(*keys)
-        .toArrow()
     )
-    return spark.createDataFrame(hot_keys) if hot_keys.num_rows else None
+    found = hot_keys.toArrow()
+    return spark.createDataFrame(found, hot_keys.schema) if found.num_rows else None
 
 
 def split_hot_groups(

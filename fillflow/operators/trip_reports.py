@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.clock import period_start, seconds_between
 from fillflow.functions.money import as_money, money_sum, ratio
-from fillflow.operators.ledger import with_trade_date
 from fillflow.operators.ordered import (
     GroupTransform,
     InOrder,
@@ -16,8 +15,8 @@ from fillflow.operators.ordered import (
     running_sum,
     split_hot_groups,
 )
-from fillflow.operators.trips import TRIP_KEY, closed_trips, cut_trips
-from fillflow.schemas import ACCOUNT, ACCOUNT_DAY
+from fillflow.operators.trips import TRIP_KEY, closed_trips, trips_with_previous
+from fillflow.schemas import ACCOUNT
 
 _TRIP_ORDER = ("trade_date", "trip_no")
 
@@ -153,19 +152,12 @@ def best_worst_trips(fills: DataFrame, places: int = 3) -> DataFrame:
     )
 
 
-def _pair_with_previous(fills: DataFrame, in_order: InOrder) -> DataFrame:
-    trips = cut_trips(fills, in_order).where("is_closed")
-    trips = trips.select(*TRIP_KEY, "entered_at", "exited_at", "trip_size", "net")
-    previous = earlier_max(F.struct("trip_no", "exited_at", "trip_size", "net"))
-    return in_order(trips, "trip_no").accumulate(previous=previous).rows
-
-
 def reentry_after_loss(fills: DataFrame) -> DataFrame:
     """How soon, how large and how well accounts trade, by the outcome of the day's trip before."""
     previous = F.col("previous")
     pause = seconds_between(previous["exited_at"], F.col("entered_at"))
     return (
-        split_hot_groups(with_trade_date(fills), ACCOUNT_DAY, _pair_with_previous)
+        trips_with_previous(fills, "entered_at", "exited_at", "trip_size", "net")
         .where(previous.isNotNull())
         .groupBy("account_id", _outcome(previous["net"]).alias("previous_outcome"))
         .agg(

@@ -5,6 +5,7 @@ of signed volume, and a fill's trip number is one more than the flat points befo
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from fillflow.operators.ledger import merge_fills, with_trade_date
 from fillflow.operators.ordered import (
     InOrder,
     OrderedGroups,
+    earlier_max,
     group_count,
     running_count,
     running_sum,
@@ -66,8 +68,7 @@ def _mean_price(on_side: Column) -> Column:
     return ratio(F.sum(price), F.count(price))
 
 
-def cut_trips(fills: DataFrame, in_order: InOrder, scope: Sequence[str] = ACCOUNT_DAY) -> DataFrame:
-    """The group transform behind :func:`all_trips`, for callers that go on in the same groups."""
+def _cut_trips(fills: DataFrame, in_order: InOrder, scope: Sequence[str]) -> DataFrame:
     is_first = position_before() == 0
     position = F.col("net_position")
     return (
@@ -102,9 +103,7 @@ def all_trips(fills: DataFrame, scope: Sequence[str] = ACCOUNT_DAY) -> DataFrame
     The default scope keeps one position across all contracts and restarts it every day. Scope
     ``ACCOUNT_CONTRACT`` keeps one per contract and carries it overnight.
     """
-    return split_hot_groups(
-        with_trade_date(fills), scope, lambda part, in_order: cut_trips(part, in_order, scope)
-    )
+    return split_hot_groups(with_trade_date(fills), scope, partial(_cut_trips, scope=scope))
 
 
 def closed_trips(fills: DataFrame, scope: Sequence[str] = ACCOUNT_DAY) -> DataFrame:
@@ -112,6 +111,17 @@ def closed_trips(fills: DataFrame, scope: Sequence[str] = ACCOUNT_DAY) -> DataFr
     return all_trips(fills, scope).where("is_closed")
 
 
+def trips_with_previous(fills: DataFrame, *columns: str) -> DataFrame:
+    """The key and ``columns`` of each closed trip, with those of the day's ``previous`` one."""
+
+    def pair_up(part: DataFrame, in_order: InOrder) -> DataFrame:
+        trips = _cut_trips(part, in_order, ACCOUNT_DAY).where("is_closed").select(*TRIP_KEY, *columns)
+        previous = earlier_max(F.struct("trip_no", *columns))
+        return in_order(trips, "trip_no").accumulate(previous=previous).rows
+
+    return split_hot_groups(with_trade_date(fills), ACCOUNT_DAY, pair_up)
+
+
 def entry_and_exit_prices(directional: bool) -> tuple[Column, Column]:
     """A trip's entry and exit price, as unweighted means over its merged fills.
 

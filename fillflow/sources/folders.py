@@ -37,6 +37,11 @@ class Location:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def require(self, role: str) -> None:
+        """Fail with a clear message unless this path, which is to hold the ``role``, exists."""
+        if not self.exists():
+            raise FileNotFoundError(f"The {role} is missing: {self.path}")
+
     def matches(self) -> list[str]:
         """The paths that match this path when it is read as a glob pattern."""
         found = self._file_system.globStatus(self._hadoop_path) or []

@@ -21,10 +21,6 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
-
-
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a double cannot change the order."""
     exact = [(False, 0) if isinstance(v, float) or v is None else (True, v) for v in row]
@@ -55,4 +51,15 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
     got_columns = [(field.name, field.type) for field in got.schema]
     wanted_columns = [(field.name, field.type) for field in wanted.schema]
     assert got_columns == wanted_columns, f"got {got_columns}, expected {wanted_columns}"
-    assert_rows(_tuples(got), _tuples(wanted))
+    assert got.num_rows == wanted.num_rows, f"got {got.num_rows} rows, expected {wanted.num_rows}"
+
+    doubles = [name for name, kind in got_columns if kind == pa.float64()]
+    order = [(name, "ascending") for name in sorted(got.column_names, key=doubles.__contains__)]
+    got, wanted = got.sort_by(order), wanted.sort_by(order)
+    for name in got.column_names:
+        if got[name].equals(wanted[name]):
+            continue
+        for index, pair in enumerate(zip(got[name].to_pylist(), wanted[name].to_pylist(), strict=True)):
+            assert _same_value(*pair), (
+                f"got {got.slice(index, 1).to_pylist()}, expected {wanted.slice(index, 1).to_pylist()}"
+            )
