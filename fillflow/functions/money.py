@@ -34,7 +34,7 @@ def whole_sum(count: Column | str) -> Column:
 
 def times_lots(amount: Column, lots: Column) -> Column:
     """Exact product. A plain ``bigint`` factor is one digit too wide to keep eight decimals."""
-    return amount * lots.cast("decimal(18,0)")
+    return amount * lots.cast("decimal(19,0)")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

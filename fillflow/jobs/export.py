@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from fillflow.operators import pages
 from fillflow.operators.normalize import normalize_records
 from fillflow.schemas import TRADE_PAGES
-from fillflow.sources.exports import ACCOUNT_EXPORTS, FILL_EXPORT, read_records
+from fillflow.sources.exports import FILL_EXPORT, account_exports, read_records
 from fillflow.sources.scratch import materialize, scratch_scope
 from fillflow.sources.stored import Layout, StoredTable
-from fillflow.sources.upserts import UpsertTable
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +67,7 @@ def export_fetches(
         records = pages.current_records(outcomes, walked, parsed)
         fills = materialize(normalize_records(records, strict=strict))
 
-        UpsertTable(spark, export_folder, ACCOUNT_EXPORTS).replace(fills.select("account_id"), fills)
+        account_exports(spark, export_folder).replace(fills.select("account_id"), fills)
         failures = StoredTable(spark, failures_folder, FAILED_FETCHES)
         report = FetchReport(fills.count(), failures.overwrite(outcomes.where(~pages.has_succeeded())))
     logger.info("Wrote %d fills to %s", report.rows_written, export_folder)

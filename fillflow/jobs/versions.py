@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fillflow.operators.normalize import FILL_ID, current_versions, tally_versions
 from fillflow.schemas import RAW_FILLS, RECORD_VALUES
 from fillflow.sources.scratch import materialize, scratch_scope
-from fillflow.sources.stored import BatchLog, Layout, by_bucket
+from fillflow.sources.stored import BatchLog, Layout, by_period
 from fillflow.sources.upserts import UpsertTable
 
 logger = logging.getLogger(__name__)
@@ -20,8 +20,10 @@ _VERSION_COLUMNS = {
     "received_at": "timestamp_ntz",
     "deliveries": "bigint",
 }
-VERSION_HISTORY = Layout(_VERSION_COLUMNS, by_bucket(*FILL_ID), FILL_ID)
-CURRENT_VERSIONS = Layout({**_VERSION_COLUMNS, "versions": "bigint"}, by_bucket(*FILL_ID), FILL_ID)
+VERSION_HISTORY = Layout(_VERSION_COLUMNS)
+CURRENT_VERSIONS = Layout(
+    {**_VERSION_COLUMNS, "versions": "bigint"}, by_period("week", "received_at"), order=FILL_ID
+)
 
 
 class FillVersions:
@@ -44,8 +46,6 @@ class FillVersions:
             deliveries = records.where(has_id).withColumn("deliveries", F.lit(1))
             arrived = materialize(tally_versions(deliveries))
             self.history.append(batch_id, arrived)
-
-            fill_ids = arrived.select(*FILL_ID)
-            versions = tally_versions(self.history.matching(fill_ids))
-            self.current.replace(fill_ids, current_versions(versions))
+            versions = tally_versions(self.history.matching(arrived.select("fill_id", "account_id")))
+            self.current.upsert(materialize(current_versions(versions)), FILL_ID)
         logger.info("Applied batch %d; %d records had no fill id", batch_id, set_aside)

@@ -39,7 +39,7 @@ def _rates_and_discounts(paid: DataFrame, passes: int = 2) -> tuple[DataFrame, D
         rate = _median(F.try_divide("paid", "plan_discount"), "rate")
         rates = materialize(undiscounted.groupBy("product").agg(rate))
         discount = _median(F.try_divide("paid", "rate"), "plan_discount")
-        discounts = paid.join(rates, "product").groupBy("fee_plan").agg(discount)
+        discounts = materialize(paid.join(rates, "product").groupBy("fee_plan").agg(discount))
         undiscounted = paid.join(discounts, "fee_plan")
     return rates, discounts
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.fills import product_of
 from fillflow.functions.money import or_zero
+from fillflow.joins import skew_join
 from fillflow.models.logistic import score_later_cases
 from fillflow.operators.trips import TRIP_KEY, trips_with_previous
 from fillflow.schemas import ACCOUNT_DAY
@@ -56,7 +57,7 @@ def score_trips(fills: DataFrame, cutoff: datetime.date) -> DataFrame:
     )
     wins, total = trips.where(is_training).agg(F.count_if("won"), F.count("*")).first()
     scored = score_later_cases(
-        trips.join(_track_records(trips, (wins + 1) / (total + 2)), list(ACCOUNT_DAY)),
+        skew_join(trips, _track_records(trips, (wins + 1) / (total + 2)), ACCOUNT_DAY),
         is_training,
         label="won",
         numbers=["track_record", "follows_loss", "entry_size"],

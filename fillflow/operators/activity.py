@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fillflow.functions.clock import floor_to_seconds, minutes
 from fillflow.functions.fills import net_profit
 from fillflow.functions.money import money_sum
+from fillflow.joins import skew_join
 from fillflow.operators.ledger import usable_fills
 from fillflow.operators.ordered import InOrder, running_sum, split_hot_groups
-from fillflow.schemas import ACCOUNT_DAY
+from fillflow.schemas import ACCOUNT, ACCOUNT_DAY
 
 SESSION_GAP_MINUTES = 30
 
@@ -84,4 +85,5 @@ def loss_alerts(moments: DataFrame, accounts: DataFrame) -> DataFrame:
     ``moments`` are rows of :func:`net_by_moment`; a moment may be spread over several of them.
     """
     limits = accounts.where(F.col("daily_loss_limit") > 0).select("account_id", "daily_loss_limit")
-    return split_hot_groups(moments.join(limits, "account_id"), ACCOUNT_DAY, _first_breach, moments)
+    watched = skew_join(moments, limits, ACCOUNT)
+    return split_hot_groups(watched, ACCOUNT_DAY, _first_breach, sized_by=moments)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.clock import PERIODS, period_start
 from fillflow.functions.money import money_sum, ratio
+from fillflow.joins import skew_join, with_keys
 from fillflow.operators.ledger import usable_fills
 from fillflow.operators.trips import TRIP_KEY, closed_trips
 from fillflow.schemas import ACCOUNT_DAY, CONTRACT_DAY
@@ -71,7 +72,7 @@ def dominant_accounts(fills: DataFrame, min_percent: float = 2) -> DataFrame:
     traded = usable_fills(fills).where(F.col("volume") > 0)
     per_account = traded.groupBy("contract", "account_id").agg(F.sum("volume").alias("lots_estimate"))
     per_contract = per_account.groupBy("contract").agg(F.sum("lots_estimate").alias("contract_lots"))
-    return per_account.join(per_contract, "contract").where(
+    return skew_join(per_account, per_contract, ["contract"]).where(
         F.col("lots_estimate") * 100 >= F.col("contract_lots") * min_percent
     )
 
@@ -139,7 +140,7 @@ def bootstrap_expectancy(
     copies = F.col("copies")
     tail = (1 - confidence) / 2
     intervals = (
-        trips.join(accounts, "account_id", "semi")
+        with_keys(trips, accounts.select("account_id"))
         .select("account_id", amount.alias("amount"), F.xxhash64(*TRIP_KEY).alias("seed"))
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("uniform", _uniform_hash("seed", "resample"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.functions.money import as_money, or_zero
+from fillflow.joins import skew_join
 from fillflow.sources.scratch import materialize
 
 
@@ -13,14 +14,14 @@ def _least_neighbours(edges: DataFrame, join_on: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node to the least node it knows."""
-    pointed = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    pointed = skew_join(edges, _least_neighbours(edges, "low"), ["low"], "left")
     return pointed.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    pointed = edges.join(_least_neighbours(edges, "high"), "high")
+    pointed = skew_join(edges, _least_neighbours(edges, "high"), ["high"])
     return pointed.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -63,16 +64,12 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     unfinished = paths.count()
     while unfinished:
         onward = paths.select(F.col("node").alias("reached"), F.struct("*").alias("onward"))
-        extended = (
-            paths.where(~F.col("has_ended"))
-            .join(onward, "reached", "left")
-            .select(
-                "node",
-                F.coalesce("onward.reached", "reached").alias("reached"),
-                as_money(F.col("amount") + or_zero("onward.amount")).alias("amount"),
-                (F.col("depth") + or_zero("onward.depth")).alias("depth"),
-                F.coalesce("onward.has_ended", F.lit(True)).alias("has_ended"),
-            )
+        extended = skew_join(paths.where(~F.col("has_ended")), onward, ["reached"], "left").select(
+            "node",
+            F.coalesce("onward.reached", "reached").alias("reached"),
+            as_money(F.col("amount") + or_zero("onward.amount")).alias("amount"),
+            (F.col("depth") + or_zero("onward.depth")).alias("depth"),
+            F.coalesce("onward.has_ended", F.lit(True)).alias("has_ended"),
         )
         paths = materialize(paths.where("has_ended").unionByName(extended))
         # The shortest unfinished chain ends in every pass. If none did, only loops are left.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.fills import fill_totals, net_profit
 from fillflow.functions.money import money_sum, or_zero
+from fillflow.joins import with_keys
 from fillflow.schemas import ACCOUNT_DAY, FILL_ORDER
 
 LEDGER_KEY = (*ACCOUNT_DAY, *FILL_ORDER)
@@ -50,19 +51,10 @@ def merge_fills(fills: DataFrame, *extra_aggregates: Column) -> DataFrame:
     )
 
 
-def latest_dates(ledger: DataFrame) -> DataFrame:
-    """Each account's last ``trade_date``."""
-    return ledger.groupBy("account_id").agg(F.max("trade_date").alias("trade_date"))
-
-
-def on_days(rows: DataFrame, account_days: DataFrame) -> DataFrame:
-    """The rows whose account and date occur in ``account_days``."""
-    return rows.join(account_days.select(*ACCOUNT_DAY).distinct(), list(ACCOUNT_DAY), "semi")
-
-
 def latest_day(ledger: DataFrame) -> DataFrame:
     """The rows of each account's own last trading day."""
-    return on_days(ledger, latest_dates(ledger))
+    last_dates = ledger.groupBy("account_id").agg(F.max("trade_date").alias("trade_date"))
+    return with_keys(ledger, last_dates)
 
 
 def daily_totals(fills: DataFrame) -> DataFrame:
@@ -106,7 +98,7 @@ def restatements(old_fills: DataFrame, new_fills: DataFrame) -> DataFrame:
     amounts = ("volume", "pnl", "fees")
 
     def version(name: str, fills: DataFrame, other: DataFrame) -> DataFrame:
-        merged = merge_fills(on_days(fills, other))
+        merged = merge_fills(with_keys(fills, other.select(*ACCOUNT_DAY)))
         return merged.select(*LEDGER_KEY, F.struct(*amounts).alias(name))
 
     old, new = F.col("old"), F.col("new")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.functions.money import as_money, or_zero
+from fillflow.joins import skew_join
 from fillflow.operators.graph import follow_chains
 from fillflow.operators.ledger import account_nets
 from fillflow.sources.scratch import materialize
@@ -19,17 +20,16 @@ def lineage_pnl(accounts: DataFrame, fills: DataFrame) -> DataFrame:
             "account_id", "previous_account_id", as_money(or_zero("net")).alias("own_net")
         )
     )
-    known = nodes.select(F.col("account_id").alias("reached"), F.col("own_net").alias("amount"))
-    linked = nodes.join(known, F.col("previous_account_id") == F.col("reached"), "left")
-    steps = linked.where(F.col("reached").isNotNull()).withColumnRenamed("account_id", "node")
-    lines = follow_chains(steps.select("node", "reached", "amount")).select(
-        F.col("node").alias("account_id"), F.struct("reached", "depth", "amount").alias("line")
-    )
-    is_first, line, own_net = F.col("reached").isNull(), F.col("line"), F.col("own_net")
+    known = nodes.select("account_id", "own_net").toDF("reached", "amount")
+    linked = skew_join(nodes.withColumnRenamed("previous_account_id", "reached"), known, ["reached"], "left")
+    is_first, line, own_net = F.col("amount").isNull(), F.col("line"), F.col("own_net")
+    steps = linked.where(~is_first).select(F.col("account_id").alias("node"), "reached", "amount")
+    lines = follow_chains(steps).select(F.col("node").alias("account_id"), F.struct("*").alias("line"))
+    lifetime_net = F.when(is_first, own_net).otherwise(own_net + line["amount"])
     return linked.join(lines, "account_id", "left").select(
         "account_id",
         F.when(is_first, F.col("account_id")).otherwise(line["reached"]).alias("root_account_id"),
         F.when(is_first, 0).otherwise(line["depth"]).alias("depth"),
         own_net,
-        as_money(F.when(is_first, own_net).otherwise(own_net + line["amount"])).alias("lifetime_net"),
+        as_money(lifetime_net).alias("lifetime_net"),
     )

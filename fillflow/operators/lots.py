@@ -120,7 +120,7 @@ def _match_lots(fills: DataFrame, in_order: InOrder) -> DataFrame:
 def fifo_lot_matches(fills: DataFrame, contract_specs: DataFrame) -> DataFrame:
     """Pair the n-th lot bought with the n-th lot sold: one row per purchase and sale that meet."""
     buy, sell = F.col("buy"), F.col("sell")
-    points = times_lots(sell["price"] - buy["price"], F.col("lots")).cast("double")
+    points = (sell["price"] - buy["price"]).cast("double") * F.col("lots")
     matches = split_hot_groups(fills, ACCOUNT_CONTRACT, _match_lots)
     return with_point_value(matches, contract_specs).select(
         *ACCOUNT_CONTRACT,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fillflow.functions.clock import floor_to_seconds
 from fillflow.functions.fills import is_buy, is_sell, moves_lots
 from fillflow.functions.money import as_money, ratio, times_lots, whole_sum
+from fillflow.joins import skew_join
 from fillflow.operators.ledger import LEDGER_KEY, merge_fills, usable_fills, with_trade_date
 from fillflow.operators.percentiles import exact_percentiles
 from fillflow.operators.ranges import with_price_range
@@ -74,7 +75,7 @@ def execution_vs_vwap(fills: DataFrame) -> DataFrame:
     is_compared = F.col("benchmark").isNotNull()
     compared_lots = whole_sum(F.when(is_compared, lots))
     return (
-        own_hours.join(market_hours, ["contract", "hour"])
+        skew_join(own_hours, market_hours, ["contract", "hour"])
         .select(*ACCOUNT_CONTRACT, benchmark.alias("benchmark"), F.inline("sides"))
         .where(lots > 0)
         .groupBy(*ACCOUNT_CONTRACT, "side")
@@ -93,7 +94,7 @@ def price_outliers(fills: DataFrame, tolerance_percent: int = 10, min_peers: int
     medians = exact_percentiles(merged, CONTRACT_DAY, "price", median_price=50)
     median = F.col("median_price")
     return (
-        merged.join(medians.where(F.col("in_group") >= min_peers), list(CONTRACT_DAY))
+        skew_join(merged, medians.where(F.col("in_group") >= min_peers), CONTRACT_DAY)
         .where(F.abs(F.col("price") - median) * 100 > F.abs(median) * tolerance_percent)
         .select(*LEDGER_KEY, "volume", "median_price", F.col("in_group").alias("peer_count"))
     )

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.clock import floor_to_seconds
 from fillflow.functions.money import money_sum, ratio
+from fillflow.joins import salted_join, skew_join
 from fillflow.operators.graph import connected_components
 from fillflow.operators.ledger import account_nets, usable_fills
 from fillflow.operators.ordered import InOrder, running_count, split_hot_groups
+from fillflow.schemas import ACCOUNT
 from fillflow.sources.scratch import materialize
 
 _MARK = ["second", "contract", "side", "price"]
-_ACCOUNTS_PER_SALT = 256
 
 
 def _ceil_share(count: Column, share: Fraction) -> Column:
@@ -54,16 +55,6 @@ class LinkRule:
 DEFAULT_RULE = LinkRule()
 
 
-def _salted_join(
-    spread: DataFrame, repeated: DataFrame, keys: list[str], spread_by: str, group_size: str
-) -> DataFrame:
-    """An inner join in which a large group is shared among tasks, by the size both sides carry."""
-    salts = F.ceil(F.col(group_size) / _ACCOUNTS_PER_SALT)
-    spread = spread.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
-    repeated = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, group_size, "salt"]).drop("salt")
-
-
 def _twins(marks: DataFrame, shared_marks: DataFrame, rule: LinkRule) -> DataFrame:
     """Each account that could be linked, with its ``marks``, its ``leader`` and their ``twins``.
 
@@ -80,7 +71,7 @@ def _twins(marks: DataFrame, shared_marks: DataFrame, rule: LinkRule) -> DataFra
     leaders = profiles.groupBy(profile).agg(
         F.min("account_id").alias("leader"), F.count("*").alias("twins")
     )
-    return profiles.join(leaders, profile).select("account_id", "marks", "leader", "twins")
+    return skew_join(profiles, leaders, profile).select("account_id", "marks", "leader", "twins")
 
 
 def _count_remaining(marks: DataFrame, in_order: InOrder) -> DataFrame:
@@ -115,7 +106,7 @@ def _candidates(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
     as_small = rare_marks("small", rule.needed_between(size, size))
     as_large = rare_marks("large", rule.needed_at_least(size))
     return (
-        _salted_join(as_large, as_small, _MARK, spread_by="large.leader", group_size="holders")
+        salted_join(as_large, as_small, _MARK, spread_by="large.leader", group_size="holders")
         .where(is_smaller & (F.least("small_remaining", "large_remaining") >= last_useful(needed)))
         .groupBy("small", "large")
         .count()
@@ -124,39 +115,42 @@ def _candidates(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
     )
 
 
+def _verify(candidates: DataFrame, leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
+    """Look up each mark of the smaller account in the larger one, and keep the linked pairs."""
+    small, large = F.col("small"), F.col("large")
+    held = leader_marks.select("leader", *_MARK)
+    return (
+        skew_join(held, candidates.withColumn("leader", small["leader"]), ["leader"])
+        .withColumn("leader", large["leader"])
+        .join(held, ["leader", *_MARK], "semi")
+        .groupBy(small, large)
+        .agg(
+            F.count("*").alias("shared_marks"),
+            F.count_distinct(F.col("second").cast("date")).alias("shared_days"),
+        )
+        .where(F.col("shared_marks") >= rule.needed_between(small["marks"], large["marks"]))
+    )
+
+
 def _find_links(fills: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]:
     """The twins, and the links between their leaders. A link to itself links a leader's twins."""
     second = floor_to_seconds(F.col("filled_at"), 1)
     marks = usable_fills(fills).withColumn("second", second).select("account_id", *_MARK)
     marks = materialize(marks.distinct())
     holders = marks.groupBy(_MARK).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared_marks = materialize(marks.join(holders, _MARK))
+    shared_marks = materialize(skew_join(marks, holders, _MARK))
 
     twins = materialize(_twins(marks, shared_marks, rule))
     leaders = twins.where(F.col("account_id") == F.col("leader"))
-    leader_marks = shared_marks.join(leaders, "account_id")
+    leader_marks = skew_join(shared_marks, leaders, ACCOUNT)
     leader_marks = materialize(
-        split_hot_groups(leader_marks, ["account_id"], _count_remaining, sized_by=shared_marks)
+        split_hot_groups(leader_marks, ACCOUNT, _count_remaining, sized_by=shared_marks)
     )
 
     leader = F.struct("leader", "marks", "twins")
-    with_itself = leaders.where(F.col("twins") > 1).select(leader.alias("small"), leader.alias("large"))
-    held = leader_marks.select("account_id", *_MARK)
-    links = (
-        _candidates(leader_marks, rule)
-        .unionByName(with_itself)
-        .withColumn("account_id", F.col("small.leader"))
-        .join(held, "account_id")
-        .withColumn("account_id", F.col("large.leader"))
-        .join(held, ["account_id", *_MARK], "semi")
-        .groupBy("small", "large")
-        .agg(
-            F.count("*").alias("shared_marks"),
-            F.count_distinct(F.col("second").cast("date")).alias("shared_days"),
-        )
-        .where(F.col("shared_marks") >= rule.needed_between(F.col("small.marks"), F.col("large.marks")))
-    )
-    return twins, materialize(links)
+    with_itself = leaders.where(F.col("twins") > 1).select(leader, leader).toDF("small", "large")
+    candidates = _candidates(leader_marks, rule).unionByName(with_itself)
+    return twins, materialize(_verify(candidates, leader_marks, rule))
 
 
 def mirrored_pairs(fills: DataFrame, rule: LinkRule = DEFAULT_RULE) -> DataFrame:
@@ -165,7 +159,7 @@ def mirrored_pairs(fills: DataFrame, rule: LinkRule = DEFAULT_RULE) -> DataFrame
     for role in ("small", "large"):
         members = twins.select("leader", "twins", F.struct("account_id", "marks").alias(f"{role}_twin"))
         pairs = pairs.withColumns({name: F.col(role)[name] for name in ("leader", "twins")})
-        pairs = _salted_join(members, pairs, ["leader"], f"{role}_twin.account_id", "twins")
+        pairs = salted_join(members, pairs, ["leader"], f"{role}_twin.account_id", "twins")
 
     first, second = F.least("small_twin", "large_twin"), F.greatest("small_twin", "large_twin")
     shared = F.col("shared_marks")
@@ -196,12 +190,11 @@ def mirrored_groups(fills: DataFrame, rule: LinkRule = DEFAULT_RULE) -> DataFram
         .groupBy("leader")
         .agg(F.sum("links").alias("link_count"))
     )
-    members = materialize(
-        twins.join(rings.join(link_counts, "leader"), "leader").join(account_nets(fills), "account_id")
-    )
+    members = skew_join(twins, rings.join(link_counts, "leader"), ["leader"])
+    members = materialize(members.join(account_nets(fills), "account_id"))
     totals = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), money_sum("net").alias("group_net")
     )
-    return members.join(totals, "group_id").select(
+    return skew_join(members, totals, ["group_id"]).select(
         "account_id", "group_id", "group_size", "link_count", "group_net"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fillflow.functions.clock import period_start
 from fillflow.functions.fills import fill_totals, net_profit
 from fillflow.functions.money import as_money, money_sum, ratio
+from fillflow.joins import skew_join
 from fillflow.operators.ledger import daily_totals, usable_fills
 from fillflow.operators.percentiles import cumulative_counts
 from fillflow.schemas import ACCOUNT_DAY
@@ -71,7 +72,7 @@ def monthly_leaderboard(fills: DataFrame) -> DataFrame:
     )
     own_months = Window.partitionBy("account_id").orderBy("month_start")
     was_ranked = F.lag("month_start").over(own_months) == F.add_months("month_start", -1)
-    return months.join(places, ["month_start", "net"]).select(
+    return skew_join(months, places, ["month_start", "net"]).select(
         *months.columns,
         "place",
         "share_beaten",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.fills import is_buy, net_profit, signed_volume
 from fillflow.functions.money import money_sum, times_lots, whole_sum
+from fillflow.joins import skew_join
 from fillflow.operators.ledger import usable_fills, with_trade_date
 from fillflow.operators.ordered import InOrder, running_sum, split_hot_groups
 from fillflow.schemas import ACCOUNT_CONTRACT, CONTRACT_DAY
@@ -53,10 +54,9 @@ def overnight_positions(fills: DataFrame, contract_specs: DataFrame) -> DataFram
     )
     own_days = Window.partitionBy(*ACCOUNT_CONTRACT).orderBy("day_no")
     held_until = F.coalesce(F.lead("day_no").over(own_days) - 1, "last_day_no")
+    changes = fills.groupBy("account_id", *CONTRACT_DAY).agg(F.sum(signed_volume()).alias("change"))
     holdings = (
-        fills.groupBy(*ACCOUNT_CONTRACT, "trade_date")
-        .agg(F.sum(signed_volume()).alias("change"))
-        .join(calendar, list(CONTRACT_DAY))
+        skew_join(changes, calendar, CONTRACT_DAY)
         .select(
             *ACCOUNT_CONTRACT,
             F.sum("change").over(own_days).alias("net_position"),
@@ -68,7 +68,8 @@ def overnight_positions(fills: DataFrame, contract_specs: DataFrame) -> DataFram
         .withColumn("day_no", F.explode(F.sequence("day_no", "held_until")))
     )
     points = times_lots(F.col("mark_price"), F.col("net_position")).cast("double")
-    return holdings.join(with_point_value(calendar, contract_specs), ["contract", "day_no"]).select(
+    marks = with_point_value(calendar, contract_specs)
+    return skew_join(holdings, marks, ["contract", "day_no"]).select(
         *ACCOUNT_CONTRACT,
         "trade_date",
         "net_position",

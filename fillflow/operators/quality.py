@@ -15,6 +15,7 @@ from fillflow.functions.clock import (
 from fillflow.functions.columns import names_where
 from fillflow.functions.fills import is_buy, is_sell, net_profit, signed_volume
 from fillflow.functions.money import as_money, money_sum, or_zero, whole_sum
+from fillflow.joins import skew_join
 from fillflow.operators.ledger import is_usable, usable_fills, with_trade_date
 from fillflow.operators.ordered import InOrder, running_max, split_hot_groups
 from fillflow.operators.percentiles import exact_percentiles
@@ -174,8 +175,7 @@ def misleading_trips(fills: DataFrame) -> DataFrame:
         .select(*ACCOUNT_DAY, (or_zero(F.sum("change").over(earlier_days)) != 0).alias("carried_in"))
     )
     return (
-        closed_trips(fills)
-        .join(days, list(ACCOUNT_DAY))
+        skew_join(closed_trips(fills), days, ACCOUNT_DAY)
         .where(F.col("mixes_contracts") | F.col("reverses") | F.col("carried_in"))
         .select(*TRIP_KEY, "mixes_contracts", "reverses", "carried_in", "net")
     )

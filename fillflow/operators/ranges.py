@@ -6,11 +6,10 @@ and so on. A range reads just the two blocks at its ends on each level and leave
 them to the level above.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillflow.joins import skew_join
 from fillflow.operators.ordered import InOrder, running_count, running_sum, split_hot_groups
 from fillflow.schemas import CONTRACT_DAY
 from fillflow.sources.scratch import materialize
@@ -34,20 +33,23 @@ def _number_moments(moments: DataFrame, in_order: InOrder) -> DataFrame:
 
 def _pack_blocks(cells: DataFrame, levels: int) -> DataFrame:
     """The blocks of all levels, each with the arrays ``highs`` and ``lows`` of its cells."""
-    packed = []
-    for level in range(levels):
-        in_order = F.sort_array(F.collect_list(F.struct("cell", "high", "low")))
-        blocks = cells.groupBy(*CONTRACT_DAY, _block_of(F.col("cell")).alias("block")).agg(
-            in_order["high"].alias("highs"), in_order["low"].alias("lows")
-        )
-        packed.append(blocks.withColumn("level", F.lit(level)))
-        cells = blocks.select(
-            *CONTRACT_DAY,
-            F.col("block").alias("cell"),
-            F.array_max("highs").alias("high"),
-            F.array_min("lows").alias("low"),
-        )
-    return reduce(DataFrame.unionByName, packed)
+    extremes = (F.max("high").alias("high"), F.min("low").alias("low"))
+    cell, level = F.col("cell"), F.col("level")
+    upper_cells = (
+        cells.groupBy(*CONTRACT_DAY, _block_of(cell).alias("cell"))
+        .agg(*extremes)
+        .withColumn("level", F.explode(F.lit(list(range(1, levels))).cast("array<int>")))
+        .withColumn("cell", F.call_function("shiftright", cell, (level - 1) * BLOCK_BITS))
+        .groupBy(*CONTRACT_DAY, "level", "cell")
+        .agg(*extremes)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("cell", "high", "low")))
+    return (
+        cells.select(*CONTRACT_DAY, F.lit(0).alias("level"), "cell", "high", "low")
+        .unionByName(upper_cells)
+        .groupBy(*CONTRACT_DAY, "level", _block_of(cell).alias("block"))
+        .agg(in_order["high"].alias("highs"), in_order["low"].alias("lows"))
+    )
 
 
 def _block_reads(first: Column, last: Column, levels: int) -> Column:
@@ -86,21 +88,20 @@ def with_price_range(ranges: DataFrame, prices: DataFrame, sized_by: DataFrame)
     last_cell = cells.agg(F.max("cell")).first()[0] or 0
     levels = last_cell.bit_length() // BLOCK_BITS + 1
 
-    def range_end(name: str, time_column: str) -> DataFrame:
-        moment = F.struct("cell", "fills", "fills_so_far").alias(name)
-        return cells.select("contract", F.col("filled_at").alias(time_column), moment)
+    located = ranges
+    for end, time_column in [("first", "entered_at"), ("last", "exited_at")]:
+        moment = F.struct("cell", "fills", "fills_so_far").alias(end)
+        ends = cells.select("contract", F.col("filled_at").alias(time_column), moment)
+        located = skew_join(located, ends, ["contract", time_column])
 
     first, last = F.col("first"), F.col("last")
-    market_fills = last["fills_so_far"] - first["fills_so_far"] + first["fills"]
+    reads = located.select(
+        *ranges.columns,
+        (last["fills_so_far"] - first["fills_so_far"] + first["fills"]).alias("market_fills"),
+        F.inline(_block_reads(first["cell"], last["cell"], levels)),
+    )
     return (
-        ranges.join(range_end("first", "entered_at"), ["contract", "entered_at"])
-        .join(range_end("last", "exited_at"), ["contract", "exited_at"])
-        .select(
-            *ranges.columns,
-            market_fills.alias("market_fills"),
-            F.inline(_block_reads(first["cell"], last["cell"], levels)),
-        )
-        .join(_pack_blocks(cells, levels), _BLOCK_KEY)
+        skew_join(reads, _pack_blocks(cells, levels), _BLOCK_KEY)
         .groupBy(*ranges.columns, "market_fills")
         .agg(
             F.max(F.array_max(F.slice("highs", "offset", "length"))).alias("high_price"),

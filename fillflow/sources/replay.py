@@ -42,6 +42,8 @@ def replay_downloads(export_files: DataFrame, folder: str) -> int:
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"], strict=True):
                 path = f"{root}/{name.as_py()}"
+                if "/" in name.as_py():
+                    file_system.create_dir(path.rpartition("/")[0])
                 with file_system.open_output_stream(path, compression=None) as file:
                     file.write(content.as_buffer())
             yield batch.select(["name"])

@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 from fillflow.functions.clock import period_start
+from fillflow.joins import with_keys
 from fillflow.schemas import CSV_HEADINGS, Columns, ddl
 from fillflow.sources.folders import Location, batched_listing
 
-BUCKETS = 16
-"""Folders of a table that is partitioned by a hash. Each may hold any number of files."""
-
 ROWS_PER_FILE = 2_000_000
 
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
@@ -47,9 +45,9 @@ def by_period(period: str, time_column: str = "filled_at") -> Partitioning:
     return Partitioning(name, "date", lambda: period_start(F.col(time_column), period))
 
 
-def by_bucket(*key_columns: str) -> Partitioning:
+def by_bucket(buckets: int, key_column: str) -> Partitioning:
     """Folders ``bucket=``, after a hash of the key."""
-    return Partitioning("bucket", "bigint", lambda: F.pmod(F.xxhash64(*key_columns), BUCKETS))
+    return Partitioning("bucket", "bigint", lambda: F.pmod(F.xxhash64(key_column), buckets))
 
 
 @dataclass(frozen=True)
@@ -92,7 +90,7 @@ class StoredTable:
         return [path.rpartition("=")[2] for path in self._partition_folder("*").matches()]
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` fall in each partition. The calendar or ``BUCKETS`` bounds the list."""
+        """How many of ``rows`` fall in each partition: one entry per period or bucket."""
         partitioning = self.layout.partitioning
         counts = partitioning.add_to(rows).groupBy(partitioning.name).count().collect()
         return {str(value): count for value, count in sorted(counts)}
@@ -119,8 +117,16 @@ class StoredTable:
         return rows.toDF(*columns)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys``, read only from the partitions of those keys."""
-        return self.read(self.partitions_of(keys)).join(keys.distinct(), keys.columns, "semi")
+        """The rows that agree with a row of ``keys``.
+
+        Only the partitions of those keys are listed, and within them Parquet skips whatever lies
+        outside the range of the first key column.
+        """
+        leading, data_type = keys.dtypes[0]
+        bounds = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        in_range = F.col(leading).between(*(F.lit(bound).cast(data_type) for bound in bounds))
+        rows = self.read(self.partitions_of(keys) if self.layout.partitioning else None)
+        return with_keys(rows.where(in_range), keys)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the content of a table without partitions, and return the number of rows."""

@@ -7,10 +7,11 @@ it can then be repeated until it succeeds. A table must have only one writer at
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
+from fillflow.joins import with_keys, without_keys
 from fillflow.schemas import ddl
 from fillflow.sources.folders import Location
 from fillflow.sources.stored import StoredTable
@@ -21,8 +22,8 @@ Revision = Callable[[DataFrame], DataFrame]
 class UpsertTable(StoredTable):
     """A partitioned table in which a change rewrites only the partitions it touches.
 
-    The ``rows`` of :meth:`merge` and the ``keys`` of :meth:`replace` are read twice, so costly ones
-    should be materialized.
+    The DataFrames that tell which partitions those are get read more than once, so costly ones should
+    be materialized.
     """
 
     def applied_changes(self) -> list[str]:
@@ -38,25 +39,31 @@ class UpsertTable(StoredTable):
         """Store ``combine(stored rows + rows)``, unless a change of this name was applied before."""
         if self.is_applied(change):
             return
-        columns = list(self.layout.columns)
-        self.revise(
-            self.partitions_of(rows),
-            lambda stored: combine(stored.select(columns).unionByName(rows.select(columns))),
-            change,
-        )
+        self.revise(self.partitions_of(rows), lambda stored: combine(self._extend(stored, rows)), change)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``.
 
         ``keys`` must cover ``rows`` and hold the columns that the partitioning is derived from.
         """
-        columns = list(self.layout.columns)
+        self._swap(self.partitions_of(keys), keys, rows)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert ``rows`` in place of stored rows with the same ``key``, whichever partition has them.
+
+        A scan of the key columns finds those partitions, so rows that no longer change are not
+        rewritten.
+        """
+        self.recover()
+        keys = rows.select(*key)
+        superseded = with_keys(self.read(), keys)
+        self._swap(self.partitions_of(self._extend(superseded, rows)), keys, rows)
 
-        def revision(stored: DataFrame) -> DataFrame:
-            kept = stored.join(keys.distinct(), keys.columns, "anti")
-            return kept.select(columns).unionByName(rows.select(columns))
+    def _extend(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.select(*self.layout.columns).unionByName(rows.select(*self.layout.columns))
 
-        self.revise(self.partitions_of(keys), revision)
+    def _swap(self, partitions: Collection[str], keys: DataFrame, rows: DataFrame) -> None:
+        self.revise(partitions, lambda stored: self._extend(without_keys(stored, keys), rows))
 
     def revise(
         self, partitions: Collection[str], revision: Revision, change: str | None = None

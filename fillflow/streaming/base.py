@@ -41,7 +41,8 @@ class StreamJob(ABC):
         self, input_folder: str, files_per_batch: int | None = None, every: str | None = None
     ) -> StreamingQuery:
         """Start the stream. It polls ``every`` interval, or else stops once it has caught up."""
-        reader = self.spark.readStream
+        # By default Spark skips a new file whose own date is a week behind the newest it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -18,7 +18,7 @@ from fillflow.schemas import (
     TRIP_VALUES,
 )
 from fillflow.sources.scratch import materialize
-from fillflow.sources.stored import BatchLog, Layout, by_bucket, by_period
+from fillflow.sources.stored import BatchLog, Layout, by_period
 from fillflow.sources.upserts import UpsertTable
 from fillflow.streaming.base import StreamJob
 
@@ -29,7 +29,7 @@ LIVE_LEDGER = Layout(
 
 FILL_LOG = Layout(
     {"account_id": "bigint", "trade_date": "date", **MERGED_VALUES},
-    by_period("month", "trade_date"),
+    by_period("week", "trade_date"),
     order=("trade_date", "account_id", "filled_at"),
 )
 LIVE_TRIPS = Layout(
@@ -49,7 +49,7 @@ LIVE_POSITIONS = Layout(
         "last_at": "timestamp_ntz",
         "last_price": MONEY,
     },
-    by_bucket("account_id"),
+    by_period("month", "last_at"),
     order=ACCOUNT_CONTRACT,
 )
 
@@ -116,8 +116,7 @@ class PositionStream(StreamJob):
         return current_positions(super().arrivals(reader, input_folder))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        self.positions.replace(changed.select(*ACCOUNT_CONTRACT), changed)
+        self.positions.upsert(materialize(batch), ACCOUNT_CONTRACT)
 
     def result(self) -> DataFrame:
         return self.positions.read().select(*LIVE_POSITIONS.columns)

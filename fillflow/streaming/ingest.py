@@ -13,13 +13,13 @@ from fillflow.schemas import FILL_VALUES, RAW_FILLS, RECORD_VALUES, TRADE_PAGES
 from fillflow.sources.downloads import number_lines, scan_downloads
 from fillflow.sources.exports import EXPORT_COLUMNS
 from fillflow.sources.scratch import materialize
-from fillflow.sources.stored import BatchLog, Layout, by_bucket, by_period
+from fillflow.sources.stored import BatchLog, Layout, by_period
 from fillflow.sources.upserts import UpsertTable
 from fillflow.streaming.base import StreamJob
 
 NORMALIZED_FILLS = Layout(
     {"account_id": "bigint", "fill_id": "bigint", **FILL_VALUES, "digest": "binary"},
-    by_period("month"),
+    by_period("week"),
     order=("filled_at", *FILL_ID),
 )
 UNUSABLE_RECORDS = Layout({**RAW_FILLS, "verdict": "string"})
@@ -32,9 +32,7 @@ PAGE_FACTS = Layout(
         "stop_reason": "string",
         "entry_count": "bigint",
         "total_pages": "int",
-    },
-    by_bucket("fetch_id"),
-    order=pages.RESPONSE_KEY,
+    }
 )
 FETCH_STATUS = Layout(
     {
@@ -43,8 +41,9 @@ FETCH_STATUS = Layout(
         "waiting_for_page": "int",
         "page_count": "int",
         "fill_count": "bigint",
+        "updated_at": "timestamp_ntz",
     },
-    by_bucket("fetch_id"),
+    by_period("month", "updated_at"),
     order=("fetch_id",),
 )
 
@@ -83,7 +82,7 @@ class NormalizeStream(StreamJob):
         self.quarantine.append(batch_id, unusable.withColumn("verdict", verdict))
 
         usable = fills.where(has_time).drop("record")
-        stored = self.fills.read(self.fills.partitions_of(usable))
+        stored = self.fills.matching(usable.select("filled_at", "digest"))
         seen = stored.where(F.col("batch_id") < batch_id).select("digest")
         unseen = usable.where(has_id).distinct().join(seen, "digest", "anti")
         self.fills.append(batch_id, unseen.unionByName(usable.where(~has_id)))
@@ -103,14 +102,15 @@ class FetchCompletionStream(StreamJob):
         self.status = UpsertTable(spark, f"{output_folder}/status", FETCH_STATUS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = materialize(pages.parse_pages(batch).select(*PAGE_FACTS.columns))
+        facts = materialize(pages.parse_pages(batch).select(*PAGE_FACTS.columns, "saved_at"))
         self.pages.append(batch_id, facts)
-        fetches = facts.select("fetch_id")
-        walked = pages.walk_pages(materialize(self.pages.matching(fetches)))
-        self.status.replace(fetches, pages.fetch_completion(walked))
+        walked = pages.walk_pages(materialize(self.pages.matching(facts.select("fetch_id"))))
+        updates = facts.groupBy("fetch_id").agg(F.max("saved_at").alias("updated_at"))
+        status = pages.fetch_completion(walked).join(updates, "fetch_id")
+        self.status.upsert(materialize(status), ["fetch_id"])
 
     def result(self) -> DataFrame:
-        return self.status.read().select(*FETCH_STATUS.columns)
+        return self.status.read().select(*FETCH_STATUS.columns).drop("updated_at")
 
 
 class OrganizeStream(StreamJob):

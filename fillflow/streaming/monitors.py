@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillflow.functions.clock import minutes
+from fillflow.joins import with_keys, without_keys
 from fillflow.operators import activity
 from fillflow.operators.ledger import is_usable
 from fillflow.operators.market import sliding_flow
@@ -23,7 +24,7 @@ MOMENT_LOG = Layout(
         "fill_count": "bigint",
         "net": MONEY_SUM,
     },
-    by_period("month", "trade_date"),
+    by_period("week", "trade_date"),
     order=("trade_date", "account_id", "filled_at"),
 )
 LOSS_ALERTS = Layout(
@@ -130,12 +131,12 @@ class SessionStream(StreamJob):
         if self.sessions.is_applied(change):
             return
         spans = materialize(activity.activity_spans(batch))
-        accounts = spans.select("account_id").distinct()
+        accounts = spans.select("account_id")
 
         def fuse(stored: DataFrame) -> DataFrame:
             stored = stored.select(*SESSIONS.columns)
-            reopened = stored.join(accounts, "account_id", "semi").unionByName(spans)
-            return stored.join(accounts, "account_id", "anti").unionByName(activity.fuse_spans(reopened))
+            reopened = with_keys(stored, accounts).unionByName(spans)
+            return without_keys(stored, accounts).unionByName(activity.fuse_spans(reopened))
 
         self.sessions.revise(self._reachable_weeks(spans), fuse, change)
 

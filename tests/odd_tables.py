@@ -123,12 +123,13 @@ def _file_text(rng: Random) -> str | None:
         line = ",".join(rng.choice(choices.get(name, ["1.4", ""])) for name in names)
         lines.append(rng.choice([*[line] * 15, f"{line},", "x,y", " ", "", lines[0], lines[-1]]))
     line_end = rng.choice(["\n", "\r\n"])
-    text = rng.choice(["", "﻿"]) + line_end.join(lines) + rng.choice(["", line_end])
+    text = rng.choice(["", "﻿"]) + line_end.join(lines) + rng.choice(["", line_end, "\r"])
     return rng.choice([*[text] * 14, None, "", "﻿", f"\n{text}"])
 
 
 def _files(rng: Random) -> list[tuple]:
     names = ["t.csv", "t.csv", "Ü b+c%20 [1]*.csv", "_x:y~1~2.csv", ".csv", "t.CSV", "t.csv.gz"]
+    names.append("計画/" * 35 + ".csv")
     texts = [_file_text(rng) for _ in range(45)]
     return [
         (file_id, rng.randint(1, 2), rng.choice(names), at(rng.choice(TIMES[:2])), rng.choice(texts))

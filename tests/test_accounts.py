@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from fillflow import joins
 from fillflow.operators import mirrors
 from fillflow.operators.graph import connected_components
 from fillflow.operators.lineage import lineage_pnl
@@ -24,7 +25,7 @@ def marked_fills(spark, marks_by_account):
 
 @pytest.mark.parametrize("rule", [mirrors.DEFAULT_RULE, mirrors.LinkRule(2, Fraction(3, 5))])
 def test_pairs_equal_comparing_all_accounts(spark, monkeypatch, rule):
-    monkeypatch.setattr(mirrors, "_ACCOUNTS_PER_SALT", 2)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     rng = Random(4)
     marks = {account: set(rng.sample(range(45), rng.randint(1, 30))) for account in range(80)}
     marks |= {80 + copy: marks[copy % 4] | {100 + copy} for copy in range(14)}

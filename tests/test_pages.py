@@ -55,13 +55,14 @@ def test_an_unreadable_value_costs_only_itself(spark):
     exact = '{"id": 1, "price": 1234567890.12345678, "order": {"price": 0, "lots": 9}}'
     mistyped = json.dumps({"id": 2, "lots": "many", "price": [1]})
     too_large = '{"id": 3, "lots": 4, "price": 1e30}'
-    texts = [exact, f"{exact}, {mistyped}, null, 7, {too_large}"]
+    texts = [f'{exact}, {{"id": 2.5, "lots": true, "price": 3}}', f"{exact}, {mistyped}, null, 7, {too_large}"]
     saved = [page(n, 1, f'{{"account": {{"trades": [{text}]}}}}') for n, text in enumerate(texts)]
     entries = pages.page_entries(parsed(spark, saved), "fetch_id")
     assert_rows(
         entries.select("fetch_id", "entry_no", "fill_id", "lots", "price"),
         [
             (0, 1, 1, None, money("1234567890.12345678")),
+            (0, 2, None, None, 3),
             (1, 1, 1, None, money("1234567890.12345678")),
             (1, 2, 2, None, None),
             (1, 3, None, None, None),

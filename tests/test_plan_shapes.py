@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from fillflow.joins import skew_join
 from fillflow.operators import export_lines, trips
 from fillflow.plans import fetching, markets, performance
 from fillflow.sources.tables import read_fills, read_table
+from tests.builders import session_settings
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -44,3 +47,22 @@ def test_bodies_and_lines_are_parsed_once(spark, small_tables, explained):
     lines = export_lines.file_lines(read_table(spark, small_tables, "export_files"))
     plan = explained(export_lines.good_lines(export_lines.check_lines(lines)))
     assert plan.count("split(line_text") == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, capsys, how):
+    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
+    sizes = rows.groupBy("key").count().where("count > 1")
+    tiny_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    expected = rows.join(sizes, "key", how).groupBy("key").sum().collect()
+    with session_settings(spark, tiny_limits):
+        totals = skew_join(rows, sizes, ["key"], how).groupBy("key").sum()
+        assert_rows(totals, expected)
+        totals.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -1,5 +1,7 @@
 """Streams that are stopped and restarted between deliveries, and once in the middle of one."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -118,13 +120,14 @@ def test_fetches_complete_and_reopen_as_pages_arrive(spark, output, deliver):
     assert_rows(status, [(1, True, None, 2, 2), (2, False, 1, 0, 0)])
 
 
-def test_each_download_is_filed_once(spark, inbox, output, deliver):
+def test_each_download_is_filed_once_however_old(spark, inbox, output, deliver):
     job = OrganizeStream(spark, output)
     # The last line is damaged on purpose.
     text = "Timestamp,Contract,Side,Volume,Price\n2025-01-01 10:00:00,ES,Buy,1,100\ncut,off\n"
     (inbox / "first.csv").write_text(text)
     deliver(job)
     (inbox / "copy.csv").write_text(text)
+    os.utime(inbox / "copy.csv", (0, at("2020-01-01 00:00").timestamp()))
     (inbox / "copy.csv.bak").write_text(text)
     assert_rows(deliver(job, twice=True).select("week_start"), [(day("2024-12-30"),)] * 2)
     assert_rows(job.rejected.read().select("file_name", "line_no"), [("first.csv", 3), ("copy.csv", 3)])
