@@ -51,7 +51,9 @@ def _normalize(spark: SparkSession, args: Namespace) -> dict:
 
 def _ledger(spark: SparkSession, args: Namespace) -> dict:
     """Merge a CSV export into the daily ledger, replacing the dates it holds."""
-    return {"rows_written": store_ledger(read_export(spark, args.export, args.account), args.ledger)}
+    return {
+        "rows_written": store_ledger(read_export(spark, args.export, args.account), args.ledger)
+    }
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> dict:
@@ -101,9 +103,13 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fillflow", description="Trade-fill jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(function: Command, *folders: str, names: Sequence[str] = (), **options) -> ArgumentParser:
+    def add(
+        function: Command, *folders: str, names: Sequence[str] = (), **options
+    ) -> ArgumentParser:
         summary = function.__doc__
-        command = commands.add_parser(function.__name__[1:], help=summary, description=summary, **options)
+        command = commands.add_parser(
+            function.__name__[1:], help=summary, description=summary, **options
+        )
         command.set_defaults(command=function)
         if names:
             command.add_argument("name", choices=names, metavar="name", help="see the list below")
@@ -117,7 +123,9 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--strict", action="store_true", help="fail on an unusable time")
 
     for command in (add(_ledger, "export", "ledger"), add(_refresh, "export", "ledger")):
-        command.add_argument("--account", default=DEFAULT_ACCOUNT, help="owner of rows that name none")
+        command.add_argument(
+            "--account", default=DEFAULT_ACCOUNT, help="owner of rows that name none"
+        )
     add(_archive, "ledger")
 
     summary = add(_summary, "ledger", "summary")
@@ -129,8 +137,12 @@ def build_parser() -> ArgumentParser:
     organize = add(_organize, "input", "output")
     organize.add_argument("--period", choices=PERIODS, nargs="+", default=["day"])
 
-    stream = add(_stream, "input", "output", names=list(STREAMS), epilog=f"streams: {', '.join(STREAMS)}")
-    stream.add_argument("--every", help="poll at this interval, such as '1 minute'; else catch up once")
+    stream = add(
+        _stream, "input", "output", names=list(STREAMS), epilog=f"streams: {', '.join(STREAMS)}"
+    )
+    stream.add_argument(
+        "--every", help="poll at this interval, such as '1 minute'; else catch up once"
+    )
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--accounts", help="the Parquet table of accounts, for loss-alerts")
 

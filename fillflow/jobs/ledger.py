@@ -52,7 +52,7 @@ def build_ledger(spark: SparkSession, export_folder: str, ledger_folder: str) ->
 
 
 def refresh_ledger(newer_fills: DataFrame, ledger_folder: str) -> int:
-    """Replace the account-days for which ``newer_fills`` has a usable fill; return their new rows."""
+    """Replace each account-day that has usable ``newer_fills``; return the number of new rows."""
     spark = newer_fills.sparkSession
     as_stored = newer_fills.withColumn("account_id", F.col("account_id").cast("string"))
     with scratch_scope(spark):
@@ -86,8 +86,8 @@ def load_batch(ledger: UpsertTable, batch_date: datetime.date, fills: DataFrame)
 def load_in_batches(fills: DataFrame, ledger_folder: str, period: str = "quarter") -> UpsertTable:
     """Load ``fills`` as one batch per calendar ``period`` of ``loaded_at``, oldest first.
 
-    A batch is named by its period's first date and is taken to be complete. Batches that are already
-    in the ledger are skipped, so a stopped load is resumed by running it again.
+    A batch is named by its period's first date and is taken to be complete. Batches that are
+    already in the ledger are skipped, so a stopped load is resumed by running it again.
     """
     ledger = UpsertTable(fills.sparkSession, ledger_folder, BATCHED_LEDGER)
     loaded_at = F.col("loaded_at")

@@ -11,13 +11,16 @@ _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
 
-def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join in which adaptive execution can split hot keys of ``rows``.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing after
-    the join relies on its partitioning. Joining rows to their own aggregate breaks the first rule, and
-    grouping by the keys afterwards breaks the second. An extra hash key keeps the join's partitioning
-    to itself. It also lets Spark see the true size of ``other`` and broadcast it if it is small.
+    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
+    after the join relies on its partitioning. Joining rows to their own aggregate breaks the first
+    rule, and grouping by the keys afterwards breaks the second. An extra hash key keeps the join's
+    partitioning to itself. It also lets Spark see the true size of ``other`` and broadcast it if it
+    is small.
     """
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))

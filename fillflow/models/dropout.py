@@ -14,8 +14,8 @@ from fillflow.sources.scratch import materialize
 def score_dropouts(fills: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Train on the account-months before ``cutoff`` and give later ones a ``dropout_probability``.
 
-    The strongest sign is a silence at the month's end that is long for the account's own rhythm. The
-    last month in ``fills`` is left out, because its outcome is not known yet.
+    The strongest sign is a silence at the month's end that is long for the account's own rhythm.
+    The last month in ``fills`` is left out, because its outcome is not known yet.
     """
     months = materialize(
         daily_totals(fills)

@@ -1,7 +1,8 @@
 """The fee per lot, learned from billed fills so that unbilled ones can be estimated.
 
-A fee is modelled as a rate for the product times a discount for the account. Both are medians, which
-doubled and refunded fees cannot move. An account without a history gets its fee plan's discount.
+A fee is modelled as a rate for the product times a discount for the account. Both are medians,
+which doubled and refunded fees cannot move. An account without a history gets its fee plan's
+discount.
 """
 
 import datetime
@@ -47,7 +48,7 @@ def _rates_and_discounts(paid: DataFrame, passes: int = 2) -> tuple[DataFrame, D
 def estimate_fees(
     fills: DataFrame, accounts: DataFrame, contract_specs: DataFrame, cutoff: datetime.date
 ) -> DataFrame:
-    """Train before ``cutoff``; predict ``fee_per_lot`` for each account and contract from then on."""
+    """Train before ``cutoff``; predict ``fee_per_lot`` per account and contract after it."""
     traded = fills.where((F.col("contract") != "") & (F.col("volume") > 0))
     is_training = F.col("filled_at") < F.lit(cutoff).cast("timestamp_ntz")
     is_billed, volume = F.col("fees").isNotNull(), F.col("volume")

@@ -20,7 +20,9 @@ def _fit_log_odds(
     """Fit the regression and return it as a plain column expression."""
     indicators, widths = [f"{slot}_indicator" for slot in slots], []
     if slots:
-        encoder = OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=False).fit(training)
+        encoder = OneHotEncoder(
+            inputCols=slots, outputCols=indicators, dropLast=False
+        ).fit(training)
         training, widths = encoder.transform(training), encoder.categorySizes
     assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
     training = assembler.transform(training.withColumn("label", F.col(label).cast("double")))
@@ -41,15 +43,18 @@ def score_later_cases(
     categories: Sequence[str] = (),
     weight_spread: float = 1.0,
 ) -> DataFrame:
-    """Fit on the training cases and return the others with the ``probability`` that ``label`` holds.
+    """Fit on the training cases and return the others with the ``probability`` of ``label``.
 
     Each weight is expected to lie within about ``weight_spread`` of 0, which keeps rare categories
-    from counting for much. Training cases that do not show both outcomes teach nothing but their smoothed share.
+    from counting for much. Training cases that do not show both outcomes teach nothing but their
+    smoothed share.
     """
     cases = materialize(cases)
     positives, total = cases.where(is_training).agg(F.count_if(label), F.count("*")).first()
     if positives in (0, total):
-        return cases.where(~is_training).withColumn("probability", F.lit((positives + 1) / (total + 2)))
+        return cases.where(~is_training).withColumn(
+            "probability", F.lit((positives + 1) / (total + 2))
+        )
 
     slots = [f"{name}_slot" for name in categories]
     hashes = (F.pmod(F.hash(name), _SLOTS_PER_CATEGORY) for name in categories)

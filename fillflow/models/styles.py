@@ -42,7 +42,9 @@ def cluster_styles(fills: DataFrame, styles: int = 4, starts: int = 3) -> DataFr
         return profiles.withColumn("style_no", F.lit(0))
     points = VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw").transform(profiles)
     points = StandardScaler(inputCol="raw", outputCol="features").fit(points).transform(points)
-    models = (KMeans(k=styles, seed=seed, maxIter=30, tol=1e-3).fit(points) for seed in range(starts))
+    models = (
+        KMeans(k=styles, seed=seed, maxIter=30, tol=1e-3).fit(points) for seed in range(starts)
+    )
     best = min(models, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]

@@ -13,14 +13,14 @@ BASELINE_DAYS = 60
 """The account's most recent trading days that make up its habits."""
 
 DAY_LIMIT = 3.5
-"""A day is unusual from this combined score on. One of its four measures then reaches half of it."""
+"""A day is unusual from this combined score on. At least one measure then reaches half of it."""
 
-# Lower bounds for the spread of the logarithms, so that a very regular account is allowed some change.
+# Lower bounds for the spread of the logarithms, which allow a very regular account some change.
 _MIN_SIZE_SPREAD = 0.25
 _MIN_PACE_SPREAD = 0.5
 
 _ALL_NEW_SCORE = 4.0
-"""The score of a day spent entirely in new hours or products, for an account with a long history."""
+"""The score of a day spent entirely in new hours or products, given a long history."""
 
 
 def _daily_behaviour(fills: DataFrame) -> DataFrame:
@@ -68,11 +68,11 @@ def _fills_in_new_hours(usual_hours: Column) -> Column:
 def score_account_days(fills: DataFrame, min_history: int = 5) -> DataFrame:
     """Compare every account-day with the account's earlier days, and flag it if ``is_unusual``.
 
-    ``size_score`` and ``pace_score`` tell by how many standard deviations lots per fill and fills per
-    day exceed the habit, on a log scale. ``hours_score`` and ``products_score`` grow with the share of
-    fills at hours and in products that are new to the account. ``score`` is the length of those four
-    as a vector and ``reasons`` names those that make a day unusual. A day with fewer than ``min_history``
-    earlier days has no scores.
+    ``size_score`` and ``pace_score`` tell by how many standard deviations lots per fill and fills
+    per day exceed the habit, on a log scale. ``hours_score`` and ``products_score`` grow with the
+    share of fills at hours and in products that are new to the account. ``score`` is the length of
+    those four as a vector and ``reasons`` names those that make a day unusual. A day with fewer
+    than ``min_history`` earlier days has no scores.
     """
     habit = Window.partitionBy("account_id").orderBy("trade_date").rowsBetween(-BASELINE_DAYS, -1)
     fill_count = F.col("fills")

@@ -81,7 +81,7 @@ def _daily_steps(fills: DataFrame, in_order: InOrder) -> DataFrame:
 
 
 def average_cost_pnl(fills: DataFrame, contract_specs: DataFrame) -> DataFrame:
-    """Per account, contract and day: the closing position and cost, and realized against reported."""
+    """Per account, contract and day: closing position and cost, realized and reported profit."""
     day = F.struct("trade_date", "step", "net_position", "pnl")
     opening_costs = F.aggregate(
         F.col("days")["step"],

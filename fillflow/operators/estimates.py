@@ -31,7 +31,7 @@ def _uniform_hash(*columns: Column | str) -> Column:
 
 
 def daily_account_sketches(fills: DataFrame) -> DataFrame:
-    """Per contract and day: the number of usable fills and a HyperLogLog sketch of their accounts."""
+    """Per contract and day: the count of usable fills and a HyperLogLog sketch of accounts."""
     # The cheap aggregate comes first, as Spark sorts its input once a task holds many sketches.
     return (
         usable_fills(fills)
@@ -67,11 +67,16 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
 def dominant_accounts(fills: DataFrame, min_percent: float = 2) -> DataFrame:
     """The accounts with at least ``min_percent`` of a contract's volume.
 
-    Summing per account before the shuffle is already so cheap that the estimate is the exact figure.
+    Summing per account before the shuffle is already so cheap that the estimate is the exact
+    figure.
     """
     traded = usable_fills(fills).where(F.col("volume") > 0)
-    per_account = traded.groupBy("contract", "account_id").agg(F.sum("volume").alias("lots_estimate"))
-    per_contract = per_account.groupBy("contract").agg(F.sum("lots_estimate").alias("contract_lots"))
+    per_account = traded.groupBy("contract", "account_id").agg(
+        F.sum("volume").alias("lots_estimate")
+    )
+    per_contract = per_account.groupBy("contract").agg(
+        F.sum("lots_estimate").alias("contract_lots")
+    )
     return skew_join(per_account, per_contract, ["contract"]).where(
         F.col("lots_estimate") * 100 >= F.col("contract_lots") * min_percent
     )
@@ -96,14 +101,16 @@ def trip_quantiles(
         )
         .withColumn("pct", F.lit(list(percents)))
         .select(
-            "contract", "trip_count", F.inline(F.arrays_zip("pct", "net_quantile", "seconds_quantile"))
+            "contract", "trip_count", F.inline(
+                F.arrays_zip("pct", "net_quantile", "seconds_quantile")
+            )
         )
         .select("contract", "pct", "trip_count", "net_quantile", "seconds_quantile")
     )
 
 
 def sample_account_days(fills: DataFrame, share: float) -> DataFrame:
-    """All usable fills of a ``share`` of the account-days. A day's fate depends on its key alone."""
+    """All usable fills of a ``share`` of the account-days. A day is chosen by its key alone."""
     return usable_fills(fills).where(_uniform_hash(*ACCOUNT_DAY) < int(share * _HASH_RANGE))
 
 

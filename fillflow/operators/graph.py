@@ -28,7 +28,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("points"), F.count("*").alias("edges"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("points"), F.count("*").alias("edges")
+    )
     return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
@@ -56,9 +58,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Extend each step to the end of its chain by pointer doubling.
 
-    ``steps`` has one row per ``node`` that leads somewhere: the node it has ``reached`` and the money
-    ``amount`` gained on the way. The result also has the ``depth`` in steps, and leaves out the nodes
-    whose chain runs into a loop.
+    ``steps`` has one row per ``node`` that leads somewhere: the node it has ``reached`` and the
+    money ``amount`` gained on the way. The result also has the ``depth`` in steps, and leaves out
+    the nodes whose chain runs into a loop.
     """
     paths = materialize(steps.withColumns({"depth": F.lit(1), "has_ended": F.lit(False)}))
     unfinished = paths.count()

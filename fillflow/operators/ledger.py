@@ -92,7 +92,8 @@ def daily_manifest(fills: DataFrame) -> DataFrame:
 def restatements(old_fills: DataFrame, new_fills: DataFrame) -> DataFrame:
     """Merged fills that a newer export added, removed or changed, on the days both sources cover.
 
-    The price is part of a merged fill's identity, so a corrected price is a removal and an addition.
+    The price is part of a merged fill's identity, so a corrected price is a removal and an
+    addition.
     """
     old_fills, new_fills = usable_fills(old_fills), usable_fills(new_fills)
     amounts = ("volume", "pnl", "fees")
@@ -110,6 +111,10 @@ def restatements(old_fills: DataFrame, new_fills: DataFrame) -> DataFrame:
         .select(
             *LEDGER_KEY,
             change_kind.alias("change_kind"),
-            *(F.col(age)[name].alias(f"{age}_{name}") for name in amounts for age in ("old", "new")),
+            *(
+                F.col(age)[name].alias(f"{age}_{name}")
+                for name in amounts
+                for age in ("old", "new")
+            ),
         )
     )

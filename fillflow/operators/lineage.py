@@ -21,10 +21,14 @@ def lineage_pnl(accounts: DataFrame, fills: DataFrame) -> DataFrame:
         )
     )
     known = nodes.select("account_id", "own_net").toDF("reached", "amount")
-    linked = skew_join(nodes.withColumnRenamed("previous_account_id", "reached"), known, ["reached"], "left")
+    linked = skew_join(
+        nodes.withColumnRenamed("previous_account_id", "reached"), known, ["reached"], "left"
+    )
     is_first, line, own_net = F.col("amount").isNull(), F.col("line"), F.col("own_net")
     steps = linked.where(~is_first).select(F.col("account_id").alias("node"), "reached", "amount")
-    lines = follow_chains(steps).select(F.col("node").alias("account_id"), F.struct("*").alias("line"))
+    lines = follow_chains(steps).select(
+        F.col("node").alias("account_id"), F.struct("*").alias("line")
+    )
     lifetime_net = F.when(is_first, own_net).otherwise(own_net + line["amount"])
     return linked.join(lines, "account_id", "left").select(
         "account_id",

@@ -119,8 +119,10 @@ def trip_excursions(fills: DataFrame) -> DataFrame:
     )
 
 
-def sliding_flow(fills: DataFrame, length: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
-    """Lots bought and sold and the price range per contract, in overlapping windows of usable fills."""
+def sliding_flow(
+    fills: DataFrame, length: str = "15 minutes", slide: str = "5 minutes"
+) -> DataFrame:
+    """Lots bought and sold and the price range per contract, in overlapping time windows."""
     return (
         usable_fills(fills)
         .groupBy("contract", F.window("filled_at", length, slide)["start"].alias("window_start"))

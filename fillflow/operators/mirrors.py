@@ -6,9 +6,9 @@ search is exact, yet never pairs all the accounts of a busy second:
 
 1. Accounts with the same shared marks and equally many of their own are "twins" and are searched as
    one, so that a thousand exact copies cost no more than the original.
-2. Every account sorts its marks from rare to common. Linked accounts must already meet in their rarer
-   marks, so only those are joined (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-   Detection", 2008).
+2. Every account sorts its marks from rare to common. Linked accounts must already meet in their
+   rarer marks, so only those are joined (Xiao et al., "Efficient Similarity Joins for Near
+   Duplicate Detection", 2008).
 3. The candidates found this way are compared on all their marks.
 """
 
@@ -157,13 +157,17 @@ def mirrored_pairs(fills: DataFrame, rule: LinkRule = DEFAULT_RULE) -> DataFrame
     """Every pair of linked accounts, the smaller id first, with what the two have in common."""
     twins, pairs = _find_links(fills, rule)
     for role in ("small", "large"):
-        members = twins.select("leader", "twins", F.struct("account_id", "marks").alias(f"{role}_twin"))
+        members = twins.select(
+            "leader", "twins", F.struct("account_id", "marks").alias(f"{role}_twin")
+        )
         pairs = pairs.withColumns({name: F.col(role)[name] for name in ("leader", "twins")})
         pairs = salted_join(members, pairs, ["leader"], f"{role}_twin.account_id", "twins")
 
     first, second = F.least("small_twin", "large_twin"), F.greatest("small_twin", "large_twin")
     shared = F.col("shared_marks")
-    is_listed_once = (F.col("small") != F.col("large")) | (F.col("small_twin") < F.col("large_twin"))
+    is_listed_once = (F.col("small") != F.col("large")) | (
+        F.col("small_twin") < F.col("large_twin")
+    )
     return pairs.where(is_listed_once).select(
         first["account_id"].alias("account_a"),
         second["account_id"].alias("account_b"),

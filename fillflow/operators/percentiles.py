@@ -9,7 +9,10 @@ from fillflow.operators.ordered import InOrder, group_sum, running_sum, split_ho
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct ``value``: the rows ``equal`` to it, ``at_most`` it and ``in_group``."""
+    """One row per group and distinct ``value``, with three counts of rows.
+
+    They are the rows ``equal`` to the value, those ``at_most`` as large, and all ``in_group``.
+    """
 
     def accumulate(counts: DataFrame, in_order: InOrder) -> DataFrame:
         by_value = in_order(counts, value)
@@ -22,7 +25,10 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, **percents: int
 ) -> DataFrame:
-    """Per group: its size ``in_group``, and each named value at position ceil(size * percent / 100)."""
+    """One row per group, with its size ``in_group`` and a column for each named percent.
+
+    That column holds the value at position ceil(size * percent / 100) in ascending order.
+    """
 
     def value_at(percent: int) -> Column:
         is_reached = F.col("at_most") * 100 >= F.col("in_group") * percent

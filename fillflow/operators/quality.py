@@ -41,8 +41,8 @@ def incomplete_fills(fills: DataFrame, required: Sequence[str] = REQUIRED_FIELDS
 def timestamp_audit(records: DataFrame) -> DataFrame:
     """Count each account's broker times by verdict.
 
-    ``odd_shift_count`` counts usable times that do not move by exactly one hour, which happens while
-    only one of the two zones has changed its clocks.
+    ``odd_shift_count`` counts usable times that do not move by exactly one hour, which happens
+    while only one of the two zones has changed its clocks.
     """
     broker_time = parse_wall_time(F.col("time_stamp"))
     judged = records.select(
@@ -172,7 +172,9 @@ def misleading_trips(fills: DataFrame) -> DataFrame:
         usable_fills(fills)
         .groupBy(*ACCOUNT_DAY)
         .agg(F.sum(signed_volume()).alias("change"))
-        .select(*ACCOUNT_DAY, (or_zero(F.sum("change").over(earlier_days)) != 0).alias("carried_in"))
+        .select(
+            *ACCOUNT_DAY, (or_zero(F.sum("change").over(earlier_days)) != 0).alias("carried_in")
+        )
     )
     return (
         skew_join(closed_trips(fills), days, ACCOUNT_DAY)

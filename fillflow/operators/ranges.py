@@ -1,9 +1,9 @@
 """The highest and lowest price within many time ranges, without a range join.
 
 Joining every range to every price inside it grows with the square of the trading activity. Here the
-prices of a contract-day are numbered and packed into blocks, the blocks' extremes into blocks again,
-and so on. A range reads just the two blocks at its ends on each level and leaves what lies between
-them to the level above.
+prices of a contract-day are numbered and packed into blocks, the blocks' extremes into blocks
+again, and so on. A range reads just the two blocks at its ends on each level and leaves what lies
+between them to the level above.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +53,7 @@ def _pack_blocks(cells: DataFrame, levels: int) -> DataFrame:
 
 
 def _block_reads(first: Column, last: Column, levels: int) -> Column:
-    """The parts of blocks that together cover cells ``first`` to ``last``; null where none is due."""
+    """The parts of blocks that cover cells ``first`` to ``last``; null where none is needed."""
 
     def read(level: int, block: Column, first: Column, last: Column) -> Column:
         start = F.shiftleft(block, BLOCK_BITS)
@@ -77,9 +77,9 @@ def _block_reads(first: Column, last: Column, levels: int) -> Column:
 def with_price_range(ranges: DataFrame, prices: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Add ``market_fills``, ``high_price`` and ``low_price`` to distinct ``ranges``.
 
-    A range covers the rows of ``prices`` in its contract and day from ``entered_at`` to ``exited_at``
-    inclusive, and both ends must be the ``filled_at`` of such a row. ``sized_by`` is the table that
-    ``prices`` was merged from.
+    A range covers the rows of ``prices`` in its contract and day from ``entered_at`` to
+    ``exited_at`` inclusive, and both ends must be the ``filled_at`` of such a row. ``sized_by`` is
+    the table that ``prices`` was merged from.
     """
     moments = prices.groupBy(*CONTRACT_DAY, "filled_at").agg(
         F.count("*").alias("fills"), F.max("price").alias("high"), F.min("price").alias("low")

@@ -11,7 +11,6 @@ from fillflow.operators.ordered import (
     earlier_max,
     group_count,
     running_count,
-    running_max,
     running_sum,
     split_hot_groups,
 )
@@ -61,7 +60,7 @@ def trip_scorecard(fills: DataFrame) -> DataFrame:
 
 
 def trip_streaks(fills: DataFrame, min_length: int = 3) -> DataFrame:
-    """Runs of at least ``min_length`` wins or losses in a row. A trip that breaks even ends a run."""
+    """Runs of at least ``min_length`` wins or losses in a row. Breaking even ends a run."""
     outcome = _outcome(F.col("net"))
     starts_run = ~outcome.eqNullSafe(_outcome(F.col("previous.net")))
 

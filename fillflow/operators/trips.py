@@ -115,7 +115,8 @@ def trips_with_previous(fills: DataFrame, *columns: str) -> DataFrame:
     """The key and ``columns`` of each closed trip, with those of the day's ``previous`` one."""
 
     def pair_up(part: DataFrame, in_order: InOrder) -> DataFrame:
-        trips = _cut_trips(part, in_order, ACCOUNT_DAY).where("is_closed").select(*TRIP_KEY, *columns)
+        trips = _cut_trips(part, in_order, ACCOUNT_DAY).where("is_closed")
+        trips = trips.select(*TRIP_KEY, *columns)
         previous = earlier_max(F.struct("trip_no", *columns))
         return in_order(trips, "trip_no").accumulate(previous=previous).rows
 
@@ -138,8 +139,8 @@ def entry_and_exit_prices(directional: bool) -> tuple[Column, Column]:
 def round_trips(fills: DataFrame, directional_prices: bool = False) -> DataFrame:
     """The trade summary: every trip that an account closed on a day, formatted for reading.
 
-    ``trip_size`` counts both sides, so buying two lots and selling them gives 4. ``contract`` is the
-    closing fill's, and ``pnl`` is after fees.
+    ``trip_size`` counts both sides, so buying two lots and selling them gives 4. ``contract`` is
+    the closing fill's, and ``pnl`` is after fees.
     """
     entry_price, exit_price = entry_and_exit_prices(directional_prices)
     return closed_trips(fills).select(

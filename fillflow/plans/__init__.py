@@ -1,5 +1,6 @@
 """Ready-made queries: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
-A plan wires the input tables to operators, jobs or streams. Where a job needs folders, the plan runs
-it in a new folder inside the session's checkpoint folder and returns what the job stored there.
+A plan wires the input tables to operators, jobs or streams. Where a job needs folders, the plan
+runs it in a new folder inside the session's checkpoint folder and returns what the job stored
+there.
 """

@@ -12,7 +12,7 @@ def mirrored_account_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mirrored_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rings of accounts that copy each other, directly or through others, and their joint profit."""
+    """Rings of accounts that copy each other, directly or not, and their joint profit."""
     return mirrors.mirrored_groups(read_fills(spark, tables_dir))
 
 

@@ -16,13 +16,13 @@ from fillflow.sources.tables import read_table, with_numeric_account
 
 
 def combine_csv_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The good lines of all CSV files in a folder as one typed table, whatever their column order."""
+    """The good lines of a folder's CSV files as one typed table, whatever their column order."""
     lines = read_download_lines(spark, download_folder(spark, tables_dir))
     return with_numeric_account(good_lines(check_lines(lines)))
 
 
 def organize_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each account's totals in the files that the downloads were sorted into by day, week and month."""
+    """Each account's totals in the daily, weekly and monthly files made from the downloads."""
     folder = scratch_folder(spark, "organized")
     organize.organize_folder(spark, download_folder(spark, tables_dir), folder, PERIODS)
 
@@ -52,5 +52,5 @@ def rejected_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The state of every download, and which ones are copies that would double an account's fills."""
+    """The state of every download, and which are copies that would double an account's fills."""
     return audit_files(read_table(spark, tables_dir, "export_files"))

@@ -33,7 +33,9 @@ def ledger_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after upserting the fills one quarter of arrivals at a time."""
     stored = load_in_batches(read_fills(spark, tables_dir), scratch_folder(spark, "ledger"))
-    return stored.read().select(*ACCOUNT_DAY, *MERGED_VALUES, "fill_count", "first_batch", "last_batch")
+    return stored.read().select(
+        *ACCOUNT_DAY, *MERGED_VALUES, "fill_count", "first_batch", "last_batch"
+    )
 
 
 def ledger_monthly_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The single steps behind the export, the ledger and the summary, for tracing where a figure comes from."""
+"""The single steps behind export, ledger and summary, for tracing where a figure comes from."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +108,7 @@ def sort_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flat_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merged fills that bring the position back to exactly zero, with the trip each one closes."""
+    """The merged fills that bring the position back to zero, with the trip each one closes."""
     return _positions(spark, tables_dir).where("is_flat").select(*LEDGER_KEY, "seq", "trip_no")
 
 

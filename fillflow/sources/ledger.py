@@ -1,10 +1,11 @@
 """The stored ledger: one CSV folder per date, and one per month for what has been archived."""
 
-from collections.abc import Collection
+import datetime
+from collections.abc import Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillflow.schemas import MERGED_VALUES
@@ -27,6 +28,10 @@ def _month_of(date: str) -> str:
     return f"{date[:-2]}01"
 
 
+def _is_on(dates: Iterable[str]) -> Column:
+    return F.col("filled_at").cast("date").isin(list(map(datetime.date.fromisoformat, dates)))
+
+
 class Ledger(UpsertTable):
     """Merged fills stored by date, newest first.
 
@@ -47,18 +52,22 @@ class Ledger(UpsertTable):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All merged fills, or those of the given dates; ``stored_by`` is ``day`` or ``month``."""
-        live = self.live_dates()
-        daily = super().read(live if partitions is None else set(live).intersection(partitions))
-        months = None if partitions is None else {_month_of(date) for date in partitions}
-        trade_date = F.col("filled_at").cast("date")
-        archived = self.months.read(months).where(~trade_date.isin(live))
-        if partitions is not None:
-            archived = archived.where(trade_date.isin(list(partitions)))
-        archived = archived.select(*self.layout.columns, trade_date.alias("trade_date"))
+        live = set(self.live_dates())
+        daily = super().read(live if partitions is None else live.intersection(partitions))
+        archived = self._read_archived(None if partitions is None else set(partitions) - live, live)
         return daily.withColumn("stored_by", F.lit("day")).unionByName(
             archived.withColumn("stored_by", F.lit("month"))
         )
 
+    def _read_archived(self, dates: set[str] | None, live: set[str]) -> DataFrame:
+        if dates is None:
+            months = self.months.partitions()
+            is_wanted = ~_is_on(date for date in live if _month_of(date) in months)
+        else:
+            months, is_wanted = set(map(_month_of, dates)), _is_on(dates)
+        archived = self.months.read(months).where(is_wanted).select(*self.layout.columns)
+        return self.layout.partitioning.add_to(archived)
+
     def archive_finished_months(self) -> list[str]:
         """Regroup every month before the ledger's last one, and return the months written.
 
@@ -71,11 +80,9 @@ class Ledger(UpsertTable):
         months = sorted({_month_of(date) for date in finished})
         if not months:
             return months
-        columns = list(self.layout.columns)
-        daily = super().read(finished).select(columns)
-        is_superseded = F.col("filled_at").cast("date").isin(finished)
+        daily = super().read(finished)
         self.months.revise(
-            months, lambda stored: stored.where(~is_superseded).select(columns).unionByName(daily)
+            months, lambda stored: self._extend(stored.where(~_is_on(finished)), daily)
         )
         markers = [self._partition_folder(date) / RETIRED_MARKER for date in finished]
         with ThreadPoolExecutor() as pool:

@@ -20,7 +20,7 @@ def _checkpoint_folder(spark: SparkSession) -> Location:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return Location(spark, folder)
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fillflow-"))
     return Location(spark, context.getCheckpointDir())

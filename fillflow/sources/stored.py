@@ -13,6 +13,7 @@ from fillflow.schemas import CSV_HEADINGS, Columns, ddl
 from fillflow.sources.folders import Location, batched_listing
 
 ROWS_PER_FILE = 2_000_000
+LARGE_PARTITION_ROWS = 250_000
 
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
 
@@ -134,25 +135,29 @@ class StoredTable:
         rows = self._conform(rows)
         if self.layout.order:
             rows = rows.repartitionByRange(*self._sort_keys())
-        self._writer(self._sorted(rows.observe(written, F.count("*").alias("rows")))).save(
-            self.folder.path
-        )
+        rows = self._sorted(rows.observe(written, F.count("*").alias("rows")))
+        self._writer(rows).save(self.folder.path)
         return written.get["rows"]
 
     def overwrite_partitions(self, rows: DataFrame) -> dict[str, int]:
         """Replace the partitions that ``rows`` fall in, and return the number of rows in each.
 
-        The rows are counted and sampled before they are written, so costly ones should be
-        materialized.
+        The rows are counted before they are written, so costly ones should be materialized.
         """
         row_counts = self.partitions_of(rows)
+        rows = self._distribute(self._conform(self.layout.partitioning.add_to(rows)), row_counts)
+        writer = self._writer(self._sorted(rows)).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._folder_columns).save(self.folder.path)
+        return row_counts
+
+    def _distribute(self, rows: DataFrame, row_counts: dict[str, int]) -> DataFrame:
+        """Give each folder to one task, unless some are large enough to need several."""
         for_folders = min(len(row_counts), self.spark.sparkContext.defaultParallelism)
         tasks = max(1, for_folders, math.ceil(sum(row_counts.values()) / ROWS_PER_FILE))
-        rows = self._conform(self.layout.partitioning.add_to(rows))
-        writer = self._writer(self._sorted(rows.repartitionByRange(tasks, *self._sort_keys())))
-        writer = writer.partitionBy(*self._folder_columns).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.folder.path)
-        return row_counts
+        if any(count > LARGE_PARTITION_ROWS for count in row_counts.values()):
+            tasks = max(tasks, self.spark.sparkContext.defaultParallelism)
+            return rows.repartitionByRange(tasks, *self._sort_keys())
+        return rows.repartition(tasks, self.layout.partitioning.name)
 
     def _partition_folder(self, value: str) -> Location:
         return self.folder / f"{self.layout.partitioning.name}={value}"
@@ -190,6 +195,8 @@ class BatchLog(StoredTable):
     def append(self, batch_id: int, rows: DataFrame) -> int:
         """Store the rows of one batch and return their number."""
         if self.layout.partitioning:
-            return sum(self.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id))).values())
+            return sum(
+                self.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id))).values()
+            )
         batch_folder = self.folder / f"batch_id={batch_id}"
         return StoredTable(self.spark, batch_folder.path, self.layout).overwrite(rows)

@@ -22,8 +22,8 @@ Revision = Callable[[DataFrame], DataFrame]
 class UpsertTable(StoredTable):
     """A partitioned table in which a change rewrites only the partitions it touches.
 
-    The DataFrames that tell which partitions those are get read more than once, so costly ones should
-    be materialized.
+    The DataFrames that tell which partitions those are get read more than once, so costly ones
+    should be materialized.
     """
 
     def applied_changes(self) -> list[str]:
@@ -36,10 +36,12 @@ class UpsertTable(StoredTable):
         return self._applied(change).exists()
 
     def merge(self, change: str, rows: DataFrame, combine: Revision) -> None:
-        """Store ``combine(stored rows + rows)``, unless a change of this name was applied before."""
+        """Store ``combine(stored rows + rows)``, unless this change was applied before."""
         if self.is_applied(change):
             return
-        self.revise(self.partitions_of(rows), lambda stored: combine(self._extend(stored, rows)), change)
+        self.revise(
+            self.partitions_of(rows), lambda stored: combine(self._extend(stored, rows)), change
+        )
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``.
@@ -49,7 +51,7 @@ class UpsertTable(StoredTable):
         self._swap(self.partitions_of(keys), keys, rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows`` in place of stored rows with the same ``key``, whichever partition has them.
+        """Insert ``rows`` in place of stored rows with the same ``key``, in any partition.
 
         A scan of the key columns finds those partitions, so rows that no longer change are not
         rewritten.

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current while files arrive.
 
-Fills can be weeks late and none may be lost, so these jobs use no watermarks. What would grow without
-bound in a state store is kept in partitioned tables instead, of which each micro-batch reads and
-rewrites only the part it touches.
+Fills can be weeks late and none may be lost, so these jobs use no watermarks. What would grow
+without bound in a state store is kept in partitioned tables instead, of which each micro-batch
+reads and rewrites only the part it touches.
 """

@@ -13,9 +13,9 @@ from fillflow.sources.scratch import scratch_scope
 class StreamJob(ABC):
     """Watches a folder and applies each micro-batch of new files to tables in ``output_folder``.
 
-    The stream's checkpoint lies beside those tables, so batch numbers and tables stay in step. After
-    a stop, Spark offers the unfinished batch again under the same number, which :meth:`apply` must
-    tolerate.
+    The stream's checkpoint lies beside those tables, so batch numbers and tables stay in step.
+    After a stop, Spark offers the unfinished batch again under the same number, which :meth:`apply`
+    must tolerate.
     """
 
     input_columns: Columns = FILLS
@@ -46,19 +46,19 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with batched_listing(self.spark):
-            return (
-                self.arrivals(reader, input_folder)
-                .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", f"{self.output_folder}/_checkpoint")
-                .trigger(**trigger)
-                .foreachBatch(self._apply_with_scratch)
-                .start()
-            )
+        return (
+            self.arrivals(reader, input_folder)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.output_folder}/_checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(self._apply_with_scratch)
+            .start()
+        )
 
     def catch_up(self, input_folder: str, files_per_batch: int | None = None) -> DataFrame:
         """Process every file that has not been seen yet and return :meth:`result`."""
-        self.start(input_folder, files_per_batch).awaitTermination()
+        with batched_listing(self.spark):
+            self.start(input_folder, files_per_batch).awaitTermination()
         return self.result()
 
     def _apply_with_scratch(self, batch: DataFrame, batch_id: int) -> None:

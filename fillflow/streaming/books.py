@@ -80,8 +80,8 @@ class LedgerStream(StreamJob):
 class RoundTripStream(StreamJob):
     """Publishes trips as they close.
 
-    A late fill can move every later trip of its day, so each account-day that a batch touches is cut
-    anew from the logged fills. That log is also what carries open positions across a restart.
+    A late fill can move every later trip of its day, so each account-day that a batch touches is
+    cut anew from the logged fills. That log is also what carries open positions across a restart.
     """
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:

@@ -58,9 +58,9 @@ WEEKLY_LINES = Layout(
 class NormalizeStream(StreamJob):
     """Appends normalized fills, without redeliveries, and quarantines records with unusable times.
 
-    A redelivery is a record with a fill id whose values were all seen before, however long ago. Each
-    stored fill carries a digest of those values, and as they include the time, the earlier delivery
-    can only lie in the same partition.
+    A redelivery is a record with a fill id whose values were all seen before, however long ago.
+    Each stored fill carries a digest of those values, and as they include the time, the earlier
+    delivery can only lie in the same partition.
     """
 
     input_columns = RAW_FILLS

@@ -141,7 +141,7 @@ class SessionStream(StreamJob):
         self.sessions.revise(self._reachable_weeks(spans), fuse, change)
 
     def _reachable_weeks(self, spans: DataFrame) -> set[str]:
-        """Sessions are filed by their end, and any that ends near or after a span may take it in."""
+        """Sessions are filed by their end; any that ends near or after a span may absorb it."""
         gap = minutes(activity.SESSION_GAP_MINUTES)
         ends = F.explode(F.array(F.col("started_at") - gap, "ended_at")).alias("ended_at")
         own_weeks = self.sessions.partitions_of(spans.select(ends))

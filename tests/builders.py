@@ -52,7 +52,9 @@ def money(amount: object) -> Decimal | None:
     return None if amount is None else Decimal(str(amount))
 
 
-def fill(time, side, volume, price=100, pnl=0, fees=0, contract="ES", account=1, loaded=None) -> Fill:
+def fill(
+    time, side, volume, price=100, pnl=0, fees=0, contract="ES", account=1, loaded=None
+) -> Fill:
     loaded_at = at(loaded or time or "23:00")
     amounts = map(money, (price, pnl, fees))
     return Fill(account, at(time), contract, side, volume, *amounts, loaded_at)
@@ -70,10 +72,14 @@ def entry(time="2024-01-02 08:30:00", action="Buy", **fields) -> dict:
 
 
 def body(entries: list | None, total_pages: int | None = 1) -> str:
-    return json.dumps({"account": {"trades": entries, "tradesPagination": {"totalPages": total_pages}}})
+    return json.dumps(
+        {"account": {"trades": entries, "tradesPagination": {"totalPages": total_pages}}}
+    )
 
 
-def page(fetch_id: int, page_no: int, text: str | None, attempt: int = 1, status: int = 200) -> tuple:
+def page(
+    fetch_id: int, page_no: int, text: str | None, attempt: int = 1, status: int = 200
+) -> tuple:
     """A row of ``trade_pages``."""
     return (fetch_id, page_no, attempt, status, text, at("12:00"))
 

@@ -59,7 +59,8 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
     for name in got.column_names:
         if got[name].equals(wanted[name]):
             continue
-        for index, pair in enumerate(zip(got[name].to_pylist(), wanted[name].to_pylist(), strict=True)):
-            assert _same_value(*pair), (
-                f"got {got.slice(index, 1).to_pylist()}, expected {wanted.slice(index, 1).to_pylist()}"
+        pairs = zip(got[name].to_pylist(), wanted[name].to_pylist(), strict=True)
+        for index, (value, expected) in enumerate(pairs):
+            assert _same_value(value, expected), (
+                f"expected {name} = {expected!r} in {got.slice(index, 1).to_pylist()}"
             )

@@ -8,6 +8,8 @@ from fillflow.session import build_session
 from tests.builders import session_settings
 from tests.odd_tables import odd_rows, write_tables
 
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # The tests run many tiny jobs. These four settings cut the fixed cost of each.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

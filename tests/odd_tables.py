@@ -23,7 +23,17 @@ TIMES = [
 CONTRACTS = [*["ESH25"] * 14, *["NQH24"] * 6, " esh25", 'ES, "x"', "ＥS", "𝐄S", "E\nS", "", None]
 SIDES = [*["Buy", "Sell"] * 12, "buy", "Buy ", "S", "", None]
 VOLUMES = [*[1] * 12, 2, 2, 2, 3, 0, -1, None]
-PRICES = [*["100.25"] * 6, *["100.5"] * 4, "101.015", "110.275", "0.00000001", "9999.9", 0, -5, None]
+PRICES = [
+    *["100.25"] * 6,
+    *["100.5"] * 4,
+    "101.015",
+    "110.275",
+    "0.00000001",
+    "9999.9",
+    0,
+    -5,
+    None,
+]
 PROFITS = [0, 0, None, "1.4", "1.4", "25.005", "-25.005", "-80", "60.125", "-0.001"]
 FEES = ["1.4", "1.4", "1.4", 0, "2.8", "-1.4", None]
 DELAYS = [0, 0, 1, 1, 600, 600.000001, -5, 86_400, 200 * 86_400]
@@ -37,7 +47,7 @@ BROKER_TIMES = [
     *("2024-01-02 08:30:00Z", "2024-01-02 08:30:00-06:00", "2023-02-29 12:00:00Z", "2024-01-02"),
     *(" 2024-01-02 08:30:00", "2024-01-02 08:30:00\n", "2024-01-02 08:30:00.1234567", "", None),
 ]
-ACCOUNT_TEXTS = [*"123456", "01", " 2\t", " 3\n", " 4", "１", "-1", "1 2", "7a", "", None]
+ACCOUNT_TEXTS = [*"123456", "01", " 2\t", "\u00a03\n", "\u20034", "１", "-1", "1 2", "7a", "", None]
 
 
 def _random_fills(rng: Random, count: int) -> list[Fill]:
@@ -61,7 +71,9 @@ def odd_fills() -> list[Fill]:
     for minute in range(90):
         time = at(f"{DATES[minute % 2 + 2]} 12:00") + datetime.timedelta(minutes=minute)
         pnl = rng.choice([-3, -3, -3, 0, 3, 3, 3])
-        rows += [fill(time, side, 1, pnl=pnl, contract="ESH25", account=8) for side in ("Buy", "Sell")]
+        rows += [
+            fill(time, side, 1, pnl=pnl, contract="ESH25", account=8) for side in ("Buy", "Sell")
+        ]
     return [*rows, fill(None, "Buy", 1, account=9)]
 
 
@@ -86,7 +98,16 @@ def _page_body(rng: Random, total_pages: int) -> str | None:
     text = body([random_entry() for _ in range(rng.randint(1, 9))], total_pages)
     if rng.random() < 0.85:
         return text
-    unreadable = [None, "", "<html></html>", "null", f"[{text}]", text[:-1], f"{text}}}", f"{text} x"]
+    unreadable = [
+        None,
+        "",
+        "<html></html>",
+        "null",
+        f"[{text}]",
+        text[:-1],
+        f"{text}}}",
+        f"{text} x",
+    ]
     without_entries = ["{}", '{"account":null}', body([], total_pages), body(None, total_pages)]
     indented = json.dumps(json.loads(text), indent=1)
     return rng.choice([*unreadable, *without_entries, indented, body([random_entry()], None)])
@@ -112,7 +133,13 @@ def _file_text(rng: Random) -> str | None:
         "Contract": [*["ES"] * 9, '"ES, ""x"""', " ＥS ", "#", "a\\b", "E\rS", '""', ""],
         "Side": [*["Buy", '"Sell"'] * 8, " ", ""],
         "Volume": [*["1", '"2"', "-3", "007"] * 6, "1.0", "+1", "9" * 19, "１", ""],
-        "Price": [*["100.25", "-0.00000001", "9999999999.99999999"] * 8, '"1,000"', "1e3", ".5", ""],
+        "Price": [
+            *["100.25", "-0.00000001", "9999999999.99999999"] * 8,
+            '"1,000"',
+            "1e3",
+            ".5",
+            "",
+        ],
         "PnL": [*["0", "", '""', "-2.5"] * 5, "n/a", "0.123456789"],
     }
     usual = ["Timestamp", "Contract", "Side", "Volume", "Price", "PnL", "Fees"]
@@ -123,8 +150,8 @@ def _file_text(rng: Random) -> str | None:
         line = ",".join(rng.choice(choices.get(name, ["1.4", ""])) for name in names)
         lines.append(rng.choice([*[line] * 15, f"{line},", "x,y", " ", "", lines[0], lines[-1]]))
     line_end = rng.choice(["\n", "\r\n"])
-    text = rng.choice(["", "﻿"]) + line_end.join(lines) + rng.choice(["", line_end, "\r"])
-    return rng.choice([*[text] * 14, None, "", "﻿", f"\n{text}"])
+    text = rng.choice(["", "\ufeff"]) + line_end.join(lines) + rng.choice(["", line_end, "\r"])
+    return rng.choice([*[text] * 14, None, "", "\ufeff", f"\n{text}"])
 
 
 def _files(rng: Random) -> list[tuple]:
@@ -132,7 +159,13 @@ def _files(rng: Random) -> list[tuple]:
     names.append("計画/" * 35 + ".csv")
     texts = [_file_text(rng) for _ in range(45)]
     return [
-        (file_id, rng.randint(1, 2), rng.choice(names), at(rng.choice(TIMES[:2])), rng.choice(texts))
+        (
+            file_id,
+            rng.randint(1, 2),
+            rng.choice(names),
+            at(rng.choice(TIMES[:2])),
+            rng.choice(texts),
+        )
         for file_id in range(80)
     ]
 

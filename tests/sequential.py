@@ -58,7 +58,7 @@ def fifo_matches(fills: Iterable[Fill]) -> Iterable[tuple]:
 
 
 def average_costs(fills: Iterable[Fill]) -> Iterable[tuple]:
-    """Account, contract, date, position, cost and realized points, lot by lot in exact fractions."""
+    """Account, contract, date, position, cost and realized points, lot by lot in fractions."""
     for key, rows in _by_position(fills).items():
         held, cost = 0, Fraction(0)
         for date, day_rows in grouped(rows, lambda row: row.filled_at.date()).items():
@@ -88,4 +88,5 @@ def exposures(fills: Iterable[Fill]) -> Iterable[tuple]:
             longs = [lots for lots in held.values() if lots > 0]
             shorts = [-lots for lots in held.values() if lots < 0]
             peak_at = max(gross, key=gross.get)
-            yield contract, date, sum(longs), sum(shorts), len(longs + shorts), gross[peak_at], peak_at
+            holders = len(longs + shorts)
+            yield contract, date, sum(longs), sum(shorts), holders, gross[peak_at], peak_at

@@ -16,7 +16,12 @@ from tests.compare import assert_rows
 
 def marked_fills(spark, marks_by_account):
     rows = [
-        fill(at("10:00") + datetime.timedelta(seconds=mark, microseconds=account), "Buy", 1, account=account)
+        fill(
+            at("10:00") + datetime.timedelta(seconds=mark, microseconds=account),
+            "Buy",
+            1,
+            account=account,
+        )
         for account, marks in marks_by_account.items()
         for mark in marks
     ]
@@ -49,13 +54,22 @@ def test_components_of_a_long_chain_a_ring_and_a_self_link(spark):
     chain = Random(5).sample(range(300), 300)
     links = [*pairwise(chain), *pairwise([403, 401, 402, 400, 403]), (401, 403), (500, 500)]
     result = connected_components(table(spark, {"a": "bigint", "b": "bigint"}, links), "a", "b")
-    assert_rows(result, [*((n, 0) for n in chain), *((n, 400) for n in range(400, 404)), (500, 500)])
+    assert_rows(
+        result, [*((n, 0) for n in chain), *((n, 400) for n in range(400, 404)), (500, 500)]
+    )
 
 
 def test_lineage_follows_a_long_chain_and_gives_up_on_loops(spark):
-    previous = {number: number - 1 for number in range(150)} | {200: 201, 201: 202, 202: 200, 203: 202}
+    previous = {number: number - 1 for number in range(150)} | {
+        200: 201,
+        201: 202,
+        202: 200,
+        203: 202,
+    }
     accounts = [(number, None, None, None, None, before) for number, before in previous.items()]
-    fills = fills_table(spark, [fill("10:00", "Buy", 1, pnl=3, fees=1, account=n) for n in previous])
+    fills = fills_table(
+        spark, [fill("10:00", "Buy", 1, pnl=3, fees=1, account=n) for n in previous]
+    )
     assert_rows(
         lineage_pnl(table(spark, INPUT_TABLES["accounts"], accounts), fills),
         [(n, 0, n, 2, 2 * n + 2) if n < 150 else (n, None, None, 2, None) for n in previous],

@@ -26,7 +26,8 @@ def test_account_estimates_are_within_five_percent(spark, tables):
         for period in ("day", "week", "month")
         for start, contract, *counts in query(
             tables,
-            f"date_trunc('{period}', filled_at)::DATE, contract, count(*), count(DISTINCT account_id)",
+            f"date_trunc('{period}', filled_at)::DATE, contract,"
+            " count(*), count(DISTINCT account_id)",
             "usable_fills",
         )
     }

@@ -93,14 +93,17 @@ def test_csv_fields(spark):
         '"' + '"",' * 50_000 + '",x': ['",' * 50_000, "x"],
     }
     assert_maps(spark, split_fields, cases)
-    assert_maps(spark, header_names, {'﻿"a",b': ["a", "b"]})
+    assert_maps(spark, header_names, {'\ufeff"a",b': ["a", "b"]})
 
 
 def test_only_plain_numbers_are_well_formed(spark):
-    cases = {"-007.5": money("-7.5"), **dict.fromkeys(["1e3", " 1", "+1", ".5", "1.", "１", "1" * 11])}
+    cases = {
+        "-007.5": money("-7.5"),
+        **dict.fromkeys(["1e3", " 1", "+1", ".5", "1.", "１", "1" * 11]),
+    }
     assert_maps(spark, lambda text: parse_field(text, MONEY), cases)
 
 
 def test_account_numbers(spark):
-    cases = {" 007\t\n": "007", **dict.fromkeys(["12a", "-1", "1 2", "１２", " ", None])}
+    cases = {"\u00a0007\t\n": "007", **dict.fromkeys(["12a", "-1", "1 2", "１２", " ", None])}
     assert_maps(spark, account_number, cases)

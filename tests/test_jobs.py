@@ -1,4 +1,4 @@
-"""The batch jobs, run on folders. All files, including the damaged ones, are made up for the tests."""
+"""The batch jobs. All files, including the damaged ones, are made up for the tests."""
 
 import json
 
@@ -18,7 +18,20 @@ from fillflow.sources import stored
 from fillflow.sources.exports import read_export
 from fillflow.sources.folders import Location
 from fillflow.sources.ledger import Ledger
-from tests.builders import Stopped, at, body, data_files, day, entry, fill, fills_table, page, record, stop, table
+from tests.builders import (
+    Stopped,
+    at,
+    body,
+    data_files,
+    day,
+    entry,
+    fill,
+    fills_table,
+    page,
+    record,
+    stop,
+    table,
+)
 from tests.compare import assert_rows
 from tests.odd_tables import write_tables
 
@@ -45,7 +58,10 @@ def write_responses(folder, entries):
 
 def test_the_export_is_newest_first_and_outlives_empty_and_failed_runs(spark, tmp_path):
     export = tmp_path / "export"
-    records = [entry(account=5, extra={"a": 1}), {"account": 5, "timeStamp": "2024-01-02T09:00:00.25"}]
+    records = [
+        entry(account=5, extra={"a": 1}),
+        {"account": 5, "timeStamp": "2024-01-02T09:00:00.25"},
+    ]
     assert export_records(spark, write_records(tmp_path / "good", records), str(export)) == 2
     expected = (
         f"account,{HEADER}",
@@ -58,7 +74,9 @@ def test_the_export_is_newest_first_and_outlives_empty_and_failed_runs(spark, tm
 
     assert export_records(spark, write_records(tmp_path / "none", []), str(export)) == 0
     with pytest.raises(PySparkException, match="Unusable fill time"):
-        export_records(spark, write_records(tmp_path / "bad", [entry("soon")]), str(export), strict=True)
+        export_records(
+            spark, write_records(tmp_path / "bad", [entry("soon")]), str(export), strict=True
+        )
     assert lines_in(export) == expected
 
 
@@ -77,35 +95,43 @@ def test_a_fetch_replaces_only_its_own_account(spark, tmp_path):
 
 
 def test_a_large_day_is_split_into_files_that_stay_newest_first(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "ROWS_PER_FILE", 10)
+    monkeypatch.setattr(stored, "LARGE_PARTITION_ROWS", 10)
     rows = [fill(f"10:{minute:02}", "Buy", 1, account=minute % 3) for minute in range(50)]
     assert store_ledger(fills_table(spark, rows * 2), str(tmp_path)) == {"2024-01-02": 50}
     header, lines = lines_in(tmp_path / "trade_date=2024-01-02")
     assert header == "account,Timestamp,Contract,Side,Price,Volume,PnL,Fees"
     assert [at(line.split(",")[1]) for line in lines] == [row.filled_at for row in reversed(rows)]
-    assert len(data_files(tmp_path)) == 5
+    assert len(data_files(tmp_path)) == min(50, spark.sparkContext.defaultParallelism)
 
 
 def test_storing_replaces_dates_and_refreshing_replaces_account_days(spark, tmp_path):
     def fills(volume, *account_days):
-        rows = [fill(f"2024-01-0{d} 10:0{volume}", "Buy", volume, account=a) for a, d in account_days]
+        rows = [
+            fill(f"2024-01-0{d} 10:0{volume}", "Buy", volume, account=a) for a, d in account_days
+        ]
         return fills_table(spark, rows)
 
     store_ledger(fills(1, (1, 1), (2, 1), (1, 2), (2, 2), (1, 3)), str(tmp_path))
     store_ledger(fills(2, (1, 1)), str(tmp_path))
     for _ in range(2):
         assert refresh_ledger(fills(3, (1, 2), (3, 4)), str(tmp_path)) == 2
-    ledger = Ledger(spark, str(tmp_path)).read().selectExpr("account_id", "day(trade_date)", "volume")
+    ledger = Ledger(spark, str(tmp_path)).read().selectExpr(
+        "account_id", "day(trade_date)", "volume"
+    )
     assert_rows(ledger, [("1", 1, 2), ("1", 2, 3), ("2", 2, 1), ("1", 3, 1), ("3", 4, 3)])
 
 
 def test_the_archive_serves_every_row_once_at_every_point(spark, tmp_path, monkeypatch):
     dates = ["2024-01-30", "2024-01-31", "2024-02-01"]
-    store_ledger(fills_table(spark, [fill(f"{date} 10:00", "Buy", 1) for date in dates]), str(tmp_path))
+    store_ledger(
+        fills_table(spark, [fill(f"{date} 10:00", "Buy", 1) for date in dates]), str(tmp_path)
+    )
     ledger = Ledger(spark, str(tmp_path))
 
     def assert_stored(*expected):
-        assert_rows(ledger.read().selectExpr("day(trade_date)", "account_id", "stored_by"), expected)
+        assert_rows(
+            ledger.read().selectExpr("day(trade_date)", "account_id", "stored_by"), expected
+        )
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Location, "touch", stop)
@@ -116,7 +142,9 @@ def test_the_archive_serves_every_row_once_at_every_point(spark, tmp_path, monke
     assert ledger.archive_finished_months() == []
     assert_stored((30, "1", "month"), (31, "1", "month"), (1, "1", "day"))
 
-    refresh_ledger(fills_table(spark, [fill("2024-01-31 11:00", "Buy", 1, account=2)]), str(tmp_path))
+    refresh_ledger(
+        fills_table(spark, [fill("2024-01-31 11:00", "Buy", 1, account=2)]), str(tmp_path)
+    )
     assert_stored((30, "1", "month"), (31, "1", "day"), (31, "2", "day"), (1, "1", "day"))
     ledger.archive_finished_months()
     assert_stored((30, "1", "month"), (31, "1", "month"), (31, "2", "month"), (1, "1", "day"))
@@ -127,18 +155,22 @@ def test_a_load_skips_the_batches_it_has_applied(spark, tmp_path):
     load_in_batches(fills_table(spark, rows[:1]), str(tmp_path))
     ledger = load_in_batches(fills_table(spark, rows), str(tmp_path))
     assert ledger.applied_changes() == ["2024-01-01", "2024-04-01"]
-    assert_rows(ledger.read().select("volume", "fill_count", "last_batch"), [(3, 2, day("2024-04-01"))])
+    assert_rows(
+        ledger.read().select("volume", "fill_count", "last_batch"), [(3, 2, day("2024-04-01"))]
+    )
 
 
 def test_a_summary_without_trips_keeps_its_header(spark, tmp_path):
     assert write_summary(fills_table(spark, [fill("10:00", "Buy", 1)]), str(tmp_path)) == 0
-    header = "account,Contract,Type,EnteredAt,ExitedAt,Size,EntryPrice,ExitPrice,PnL,TradeDate,TripNo"
-    assert lines_in(tmp_path) == (header, [])
+    header = "account,Contract,Type,EnteredAt,ExitedAt,Size,EntryPrice,ExitPrice,PnL"
+    assert lines_in(tmp_path) == (f"{header},TradeDate,TripNo", [])
 
 
 def test_refreshed_trips_equal_a_rebuild(spark, tmp_path):
     def trip(date, pnl, account=1):
-        return [fill(f"{date} 10:00", side, 1, pnl=pnl, account=account) for side in ("Buy", "Sell")]
+        return [
+            fill(f"{date} 10:00", side, 1, pnl=pnl, account=account) for side in ("Buy", "Sell")
+        ]
 
     untouched = trip("2024-01-02", 1, account=2)
     older = trip("2024-01-02", 1) + trip("2024-03-01", 1)
@@ -173,7 +205,11 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
         stages.run_stages(spark, responses, str(output))
 
     monkeypatch.setattr(stages, "export_fetches", stop)
-    assert stages.run_stages(spark, responses, str(output)) == {"fetch": 2, "transform": 2, "summary": 1}
+    assert stages.run_stages(spark, responses, str(output)) == {
+        "fetch": 2,
+        "transform": 2,
+        "summary": 1,
+    }
     trip = "007,ES,Long,01/02/2024 09:30:00,01/02/2024 09:31:00,2,101.0,100.0,48.0,2024-01-02,1"
     assert lines_in(output / "summary")[1] == [trip]
 
@@ -192,7 +228,9 @@ def test_organizing_twice_doubles_nothing(spark, tmp_path):
     downloads.mkdir(parents=True)
     good = "2025-01-01 10:00:00,ES,Buy,2,100,,"
     (downloads / "a.csv").write_text(f"{HEADER}\n{good}\n\n{good},extra\njunk,ES,Buy,1,1,0,0\n")
-    (downloads / "b.csv").write_text("Price,Volume,Side,Contract,Timestamp\n100,3,Buy,ES,2024-12-30 10:00:00")
+    (downloads / "b.csv").write_text(
+        "Price,Volume,Side,Contract,Timestamp\n100,3,Buy,ES,2024-12-30 10:00:00"
+    )
     (downloads / "c.csv").write_text("Timestamp,Contract\n2025-01-01 10:00:00,ES\n")
     (downloads / "d.csv").write_text(HEADER)
     (downloads / "e.txt").write_text(f"{HEADER}\n{good}\n")
@@ -229,10 +267,14 @@ def test_stages_run_singly_and_name_a_missing_input(command, tmp_path, capsys):
     assert main(["run", responses, str(output), "--stage", "transform"]) == 1
     assert f"stage 'transform' is missing: {output}/export" in capsys.readouterr().err
     for stage, rows in [("fetch", 2), ("transform", 2), ("summary", 1)]:
-        assert command("run", responses, output, "--stage", stage) == {"rows_written": {stage: rows}}
+        assert command("run", responses, output, "--stage", stage) == {
+            "rows_written": {stage: rows}
+        }
 
 
 def test_report_and_stream_commands(spark, command, odd_tables, tmp_path):
     assert command("report", "trip_scorecard", odd_tables, tmp_path / "report")["rows_written"] > 0
     fills_table(spark, [fill("10:00", "Buy", 1)]).write.parquet(str(tmp_path / "arrivals"))
-    assert command("stream", "sessions", tmp_path / "arrivals", tmp_path / "out") == {"rows_stored": 1}
+    assert command(
+        "stream", "sessions", tmp_path / "arrivals", tmp_path / "out"
+    ) == {"rows_stored": 1}

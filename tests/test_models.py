@@ -41,13 +41,23 @@ def test_a_trip_score_sees_only_strictly_earlier_results(spark, moment):
     def made_profitable(row):
         return row._replace(pnl=money(1000)) if row.filled_at and row.filled_at >= moment else row
 
-    trips = {key: rows for key, rows in sequential.daily_trips(odd_fills()).items() if key[1] >= DEFAULT_CUTOFF}
+    trips = {
+        key: rows
+        for key, rows in sequential.daily_trips(odd_fills()).items()
+        if key[1] >= DEFAULT_CUTOFF
+    }
 
     def entered_by_then(scored):
-        return [(*row[:3], row.win_probability) for row in scored if trips[row[:3]][0].filled_at <= moment]
+        return [
+            (*row[:3], row.win_probability)
+            for row in scored
+            if trips[row[:3]][0].filled_at <= moment
+        ]
 
     scored = score_trips(fills_table(spark, odd_fills()), DEFAULT_CUTOFF).collect()
-    rescored = score_trips(fills_table(spark, map(made_profitable, odd_fills())), DEFAULT_CUTOFF).collect()
+    rescored = score_trips(
+        fills_table(spark, map(made_profitable, odd_fills())), DEFAULT_CUTOFF
+    ).collect()
     assert_rows(entered_by_then(rescored), entered_by_then(scored))
     outcomes = [(*key, sum(row.pnl - row.fees for row in rows) > 0) for key, rows in trips.items()]
     assert_rows([row[:4] for row in scored], outcomes)
@@ -61,7 +71,9 @@ def test_dropouts_are_predicted(spark, large_tables):
 def test_a_dropout_score_does_not_see_later_months(spark):
     rng = Random(6)
     months = [(account, month) for account in range(40) for month in rng.sample(range(5, 11), 3)]
-    history = [fill(f"2024-{m:02}-{rng.randint(10, 28)} 10:00", "Buy", 1, account=a) for a, m in months]
+    history = [
+        fill(f"2024-{m:02}-{rng.randint(10, 28)} 10:00", "Buy", 1, account=a) for a, m in months
+    ]
     in_october = [account for account, month in months if month == 10]
 
     def scored(returning):
@@ -70,7 +82,9 @@ def test_a_dropout_score_does_not_see_later_months(spark):
 
     few, everyone = scored(in_october[:2]), scored(in_october)
     assert_rows(few.drop("dropped_out"), everyone.drop("dropped_out"))
-    expected = [(account, DEFAULT_CUTOFF, 1, account not in in_october[:2]) for account in in_october]
+    expected = [
+        (account, DEFAULT_CUTOFF, 1, account not in in_october[:2]) for account in in_october
+    ]
     assert_rows(few.drop("dropout_probability"), expected)
 
 
@@ -100,7 +114,8 @@ def test_fee_estimates_beat_a_flat_rate(spark, request, size):
     tables = request.getfixturevalue(size)
     [(flat_rate,)] = connect(tables).sql(
         "SELECT sum(fees)::DOUBLE / sum(volume) FROM fills"
-        f" WHERE filled_at < '{DEFAULT_CUTOFF}' AND contract <> '' AND volume > 0 AND fees IS NOT NULL"
+        f" WHERE filled_at < '{DEFAULT_CUTOFF}' AND contract <> ''"
+        " AND volume > 0 AND fees IS NOT NULL"
     ).fetchall()
     later = predictions.missing_fee_model(spark, tables).toArrow().to_pandas()
 
@@ -113,7 +128,9 @@ def test_fee_estimates_beat_a_flat_rate(spark, request, size):
 def test_fees_fall_back_from_account_to_plan_to_product(spark):
     plans = {1: "full", 2: "full", 3: "full", 4: "half", 5: "half"}
     accounts = [(number, None, plan, None, None, None) for number, plan in plans.items()]
-    specs = [(name, "ES", None, money(1), money(1), day("2030-01-01")) for name in ("ESH24", "ESH25")]
+    specs = [
+        (name, "ES", None, money(1), money(1), day("2030-01-01")) for name in ("ESH24", "ESH25")
+    ]
     paid = {1: 2, 2: 2, 3: 2, 4: 1, 6: 3}
     rows = [
         fill("10:00", "Buy", 2, fees=2 * rate * mistake, contract="ESH24", account=account)
@@ -142,7 +159,10 @@ def test_departures_from_habit_are_flagged_and_ordinary_days_are_not(spark):
     def trading_day(account, day_no, hour=10, contract="ESH24", lots=2, pace=8):
         start = at(f"2024-01-01 {hour:02}:00") + datetime.timedelta(days=day_no)
         times = [start + datetime.timedelta(seconds=rng.randrange(5000)) for _ in range(pace)]
-        return [fill(t, "Buy", rng.randint(lots // 2, lots), contract=contract, account=account) for t in times]
+        return [
+            fill(t, "Buy", rng.randint(lots // 2, lots), contract=contract, account=account)
+            for t in times
+        ]
 
     last_days = {
         1: {"hour": 2, "contract": "CLH24"},

@@ -18,13 +18,17 @@ def skewed_amounts():
     rng = Random(3)
     sizes = {"hot": 400, "warm": 11, "cold": 10, "single": 1, None: 30}
     return {
-        key: [money(f"{rng.uniform(-9, 9):.8f}") for _ in range(size)] for key, size in sizes.items()
+        key: [
+            money(f"{rng.uniform(-9, 9):.8f}") for _ in range(size)
+        ] for key, size in sizes.items()
     }
 
 
 def skewed_table(spark):
     groups = skewed_amounts().items()
-    return table(spark, COLUMNS, [(key, *row) for key, values in groups for row in enumerate(values)])
+    return table(
+        spark, COLUMNS, [(key, *row) for key, values in groups for row in enumerate(values)]
+    )
 
 
 def running_totals(rows, in_order):

@@ -1,4 +1,4 @@
-"""Saved responses. The bodies, including the deliberately broken ones, are made up for the tests."""
+"""Saved responses. All bodies, including the broken ones, are made up for the tests."""
 
 import json
 
@@ -55,7 +55,10 @@ def test_an_unreadable_value_costs_only_itself(spark):
     exact = '{"id": 1, "price": 1234567890.12345678, "order": {"price": 0, "lots": 9}}'
     mistyped = json.dumps({"id": 2, "lots": "many", "price": [1]})
     too_large = '{"id": 3, "lots": 4, "price": 1e30}'
-    texts = [f'{exact}, {{"id": 2.5, "lots": true, "price": 3}}', f"{exact}, {mistyped}, null, 7, {too_large}"]
+    texts = [
+        f'{exact}, {{"id": 2.5, "lots": true, "price": 3}}',
+        f"{exact}, {mistyped}, null, 7, {too_large}",
+    ]
     saved = [page(n, 1, f'{{"account": {{"trades": [{text}]}}}}') for n, text in enumerate(texts)]
     entries = pages.page_entries(parsed(spark, saved), "fetch_id")
     assert_rows(

@@ -51,7 +51,9 @@ def test_bodies_and_lines_are_parsed_once(spark, small_tables, explained):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, capsys, how):
-    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
+    rows = spark.range(0, 60_000, 1, 12).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "hash(id) AS value"
+    )
     sizes = rows.groupBy("key").count().where("count > 1")
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -38,9 +38,11 @@ def two_days(spark, tmp_path):
 
 def test_any_text_time_and_amount_survives_csv(spark, tmp_path):
     texts = [" a ", "\t", 'say "hi", ok', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "a\r"]
-    texts += ["\n", "#", "﻿a", "null", "NaN", "é", "é", "📈", " ", "\u0085", "a\0b"]
+    texts += ["\n", "#", "\ufeffa", "null", "NaN", "e\u0301", "é", "📈", "\u2028", "\u0085", "a\0b"]
     amounts = ("9999999999.99999999", "-0.00000001", 0)
-    rows = [fill("2024-03-31 02:30:00.000001", text, -1, *amounts, text, "007")[:-1] for text in texts]
+    rows = [
+        fill("2024-03-31 02:30:00.000001", text, -1, *amounts, text, "007")[:-1] for text in texts
+    ]
     rows.append(("007", *[None] * 7))
     export = StoredTable(spark, str(tmp_path), FILL_EXPORT)
 
@@ -54,9 +56,12 @@ def test_exports_bind_columns_by_header(spark, tmp_path):
         "Timestamp,Contract,Side,Volume,Price,PnL,Fees\n2024-01-02 10:00:00,ES,Buy,2,100,0,0\n"
     )
     (tmp_path / "b.csv").write_text(
-        '﻿"Timestamp",Contract,Side,Price,Volume,date\r\n2024-01-02 10:00:00,ES,Buy,100,3,x\r\n'
+        '\ufeff"Timestamp",Contract,Side,Price,Volume,date\r\n2024-01-02 10:00:00,ES,Buy,100,3,x\r\n'
     )
-    expected = [fill("10:00", "Buy", 2, account="9"), fill("10:00", "Buy", 3, 100, None, None, "ES", "9")]
+    expected = [
+        fill("10:00", "Buy", 2, account="9"),
+        fill("10:00", "Buy", 3, 100, None, None, "ES", "9"),
+    ]
     assert_rows(read_export(spark, str(tmp_path), account="9"), [row[:-1] for row in expected])
 
 
@@ -77,7 +82,9 @@ def test_a_large_download_is_numbered_across_its_blocks(spark, tmp_path):
     (tmp_path / "1001" / "notes.txt").write_text("not a download")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         result = read_download_lines(spark, str(tmp_path)).drop("file_id")
-    assert_rows(result, [("my trades+1.csv", "1001", ["a", "b"], *line) for line in enumerate(lines, 1)])
+    assert_rows(
+        result, [("my trades+1.csv", "1001", ["a", "b"], *line) for line in enumerate(lines, 1)]
+    )
 
 
 def test_a_change_is_applied_once_and_touches_only_its_partitions(spark, two_days, tmp_path):
@@ -108,7 +115,9 @@ def stop_after_publishing(self, rows):
         (UpsertTable, "overwrite_partitions", stop_after_publishing),
     ],
 )
-def test_a_stopped_change_loses_and_doubles_nothing(spark, two_days, monkeypatch, owner, method, failure):
+def test_a_stopped_change_loses_and_doubles_nothing(
+    spark, two_days, monkeypatch, owner, method, failure
+):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(owner, method, failure)
         two_days.merge("second", counts(spark, (TUESDAY, 5)), add_up)

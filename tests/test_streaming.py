@@ -26,11 +26,13 @@ def output(tmp_path):
 
 @pytest.fixture
 def deliver(spark, inbox, monkeypatch):
-    """Add a file of rows and catch up. ``twice`` stops the job just before Spark commits the batch."""
+    """Add a file of rows and catch up. ``twice`` first stops the job just before its commit."""
 
     def run(job, rows=(), twice=False):
         if rows:
-            table(spark, job.input_columns, rows).coalesce(1).write.mode("append").parquet(str(inbox))
+            table(
+                spark, job.input_columns, rows
+            ).coalesce(1).write.mode("append").parquet(str(inbox))
         if twice:
             apply = job.apply
 
@@ -38,7 +40,9 @@ def deliver(spark, inbox, monkeypatch):
                 apply(batch, batch_id)
                 raise Stopped
 
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="Stopped"
+            ):
                 patch.setattr(job, "apply", apply_and_stop)
                 job.catch_up(str(inbox))
         return job.catch_up(str(inbox))
@@ -130,4 +134,6 @@ def test_each_download_is_filed_once_however_old(spark, inbox, output, deliver):
     os.utime(inbox / "copy.csv", (0, at("2020-01-01 00:00").timestamp()))
     (inbox / "copy.csv.bak").write_text(text)
     assert_rows(deliver(job, twice=True).select("week_start"), [(day("2024-12-30"),)] * 2)
-    assert_rows(job.rejected.read().select("file_name", "line_no"), [("first.csv", 3), ("copy.csv", 3)])
+    assert_rows(
+        job.rejected.read().select("file_name", "line_no"), [("first.csv", 3), ("copy.csv", 3)]
+    )

@@ -99,7 +99,9 @@ def test_trips_equal_a_fill_by_fill_walk(fills, both_routes):
         for key, rows in sequential.daily_trips(odd_fills()).items()
         for net in [sum(row.pnl - row.fees for row in rows)]
     ]
-    assert_rows(trips.closed_trips(fills.repartition(5)).select(*trips.TRIP_KEY, *columns), expected)
+    assert_rows(
+        trips.closed_trips(fills.repartition(5)).select(*trips.TRIP_KEY, *columns), expected
+    )
 
 
 def test_control_totals_add_up(fills):
@@ -120,7 +122,9 @@ def test_fifo_equals_matching_single_lots(fills, unit_specs):
 
 
 @pytest.mark.parametrize("block_steps", [2, average_cost.BLOCK_STEPS])
-def test_average_cost_equals_a_lot_by_lot_walk(fills, unit_specs, both_routes, monkeypatch, block_steps):
+def test_average_cost_equals_a_lot_by_lot_walk(
+    fills, unit_specs, both_routes, monkeypatch, block_steps
+):
     monkeypatch.setattr(average_cost, "BLOCK_STEPS", block_steps)
     expected = [
         (*row, realized if abs(realized) >= average_cost.NEGLIGIBLE_PROFIT else 0.0)
@@ -131,7 +135,11 @@ def test_average_cost_equals_a_lot_by_lot_walk(fills, unit_specs, both_routes, m
 
 def test_average_cost_uses_the_point_value_of_listed_contracts(spark):
     specs = [("ES", "ES", None, money(1), money(50), day("2030-01-01"))]
-    rows = [fill("10:00", "Buy", 1, 100), fill("10:01", "Buy", 3, 104), fill("10:02", "Sell", 5, 105, 7)]
+    rows = [
+        fill("10:00", "Buy", 1, 100),
+        fill("10:01", "Buy", 3, 104),
+        fill("10:02", "Sell", 5, 105, 7),
+    ]
     rows += [row._replace(contract="unlisted") for row in rows]
     result = average_cost.average_cost_pnl(
         fills_table(spark, rows), table(spark, INPUT_TABLES["contract_specs"], specs)
@@ -152,7 +160,9 @@ def test_excursions_equal_scanning_every_price(fills, monkeypatch, block_bits):
     for key, rows in sequential.daily_trips(odd_fills()).items():
         if len({row.contract for row in rows}) == 1:
             start, end = rows[0].filled_at, rows[-1].filled_at
-            seen = [row.price for row in by_contract[rows[0].contract] if start <= row.filled_at <= end]
+            seen = [
+                row.price for row in by_contract[rows[0].contract] if start <= row.filled_at <= end
+            ]
             expected.append((*key, len(seen), max(seen), min(seen)))
     result = market.trip_excursions(fills)
     assert_rows(result.select(*trips.TRIP_KEY, "market_fills", "high_price", "low_price"), expected)
