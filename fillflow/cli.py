@@ -98,58 +98,63 @@ def _report(spark: SparkSession, args: Namespace) -> dict:
     return {"rows_written": spark.read.parquet(args.output).count()}
 
 
+def _list_queries() -> str:
+    return "\n".join(f"  {name}: {plan.__doc__}" for name, plan in all_plans().items())
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. The chosen command's function is parsed into ``command``."""
     parser = ArgumentParser(prog="fillflow", description="Trade-fill jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(
-        function: Command, *folders: str, names: Sequence[str] = (), **options
-    ) -> ArgumentParser:
-        summary = function.__doc__
-        command = commands.add_parser(
-            function.__name__[1:], help=summary, description=summary, **options
-        )
+    def add_command(name: str, function: Command) -> ArgumentParser:
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.set_defaults(command=function)
-        if names:
-            command.add_argument("name", choices=names, metavar="name", help="see the list below")
-        for folder in folders:
-            command.add_argument(folder, help=f"the {folder} folder")
         return command
 
-    run = add(_run, "input", "output")
+    run = add_command("run", _run)
+    run.add_argument("input", help="folder with fetch_runs.parquet and trade_pages.parquet")
+    run.add_argument("output", help="folder for the export, the ledger and the summary")
     run.add_argument("--stage", choices=("all", *STAGES), default="all")
-    for command in (run, add(_normalize, "records", "export")):
-        command.add_argument("--strict", action="store_true", help="fail on an unusable time")
+    run.add_argument("--strict", action="store_true", help="fail on an unusable time")
+
+    normalize = add_command("normalize", _normalize)
+    normalize.add_argument("records", help="JSON file or folder")
+    normalize.add_argument("export", help="folder that the export replaces")
+    normalize.add_argument("--strict", action="store_true", help="fail on an unusable time")
 
-    for command in (add(_ledger, "export", "ledger"), add(_refresh, "export", "ledger")):
-        command.add_argument(
-            "--account", default=DEFAULT_ACCOUNT, help="owner of rows that name none"
-        )
-    add(_archive, "ledger")
+    for command in (add_command("ledger", _ledger), add_command("refresh", _refresh)):
+        command.add_argument("export", help="CSV file or folder")
+        command.add_argument("ledger", help="folder of the daily ledger")
+        command.add_argument("--account", default=DEFAULT_ACCOUNT, help="for rows that name none")
 
-    summary = add(_summary, "ledger", "summary")
+    add_command("archive", _archive).add_argument("ledger", help="folder of the daily ledger")
+
+    summary = add_command("summary", _summary)
+    summary.add_argument("ledger", help="folder of the daily ledger")
+    summary.add_argument("summary", help="folder that the summary replaces")
     summary.add_argument("--all-days", action="store_true", help="summarize every day")
-    summary.add_argument(
-        "--directional-prices", action="store_true", help="list purchases as a long trip's entry"
-    )
+    summary.add_argument("--directional-prices", action="store_true", help="longs enter by buying")
 
-    organize = add(_organize, "input", "output")
+    organize = add_command("organize", _organize)
+    organize.add_argument("input", help="folder of downloaded CSV files")
+    organize.add_argument("output", help="folder for the sorted and the rejected lines")
     organize.add_argument("--period", choices=PERIODS, nargs="+", default=["day"])
 
-    stream = add(
-        _stream, "input", "output", names=list(STREAMS), epilog=f"streams: {', '.join(STREAMS)}"
-    )
-    stream.add_argument(
-        "--every", help="poll at this interval, such as '1 minute'; else catch up once"
-    )
+    stream = add_command("stream", _stream)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("input", help="folder to watch")
+    stream.add_argument("output", help="folder for the tables and the checkpoint")
+    stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--accounts", help="the Parquet table of accounts, for loss-alerts")
-
-    plans = all_plans()
-    listing = "queries:\n" + "\n".join(f"  {name}: {plan.__doc__}" for name, plan in plans.items())
-    layout = {"epilog": listing, "formatter_class": RawDescriptionHelpFormatter}
-    add(_report, "tables", "output", names=list(plans), **layout)
+    stream.add_argument("--accounts", help="Parquet table of accounts, for loss-alerts")
+
+    report = add_command("report", _report)
+    report.add_argument("name", choices=all_plans(), metavar="name", help="see the list below")
+    report.add_argument("tables", help="folder of input tables")
+    report.add_argument("output", help="new folder for the result, as Parquet")
+    report.epilog = f"queries:\n{_list_queries()}"
+    report.formatter_class = RawDescriptionHelpFormatter
     return parser
 
 

@@ -7,15 +7,18 @@ search is exact, yet never pairs all the accounts of a busy second:
 1. Accounts with the same shared marks and equally many of their own are "twins" and are searched as
    one, so that a thousand exact copies cost no more than the original.
 2. Every account sorts its marks from rare to common. Linked accounts must already meet in their
-   rarer marks, so only those are joined (Xiao et al., "Efficient Similarity Joins for Near
-   Duplicate Detection", 2008).
-3. The candidates found this way are compared on all their marks.
+   rarer marks (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+3. In a busy market even rare marks are shared by chance, so a meeting takes two marks. Linked
+   accounts have too few unshared marks to keep all their shared ones apart: some two lie close
+   together in both lists. Only such "signatures" are joined.
+4. The candidates found this way are compared on all their marks.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillflow.functions.clock import floor_to_seconds
@@ -28,6 +31,8 @@ from fillflow.schemas import ACCOUNT
 from fillflow.sources.scratch import materialize
 
 _MARK = ["second", "contract", "side", "price"]
+_LEADER = ["marks", "leader", "twins"]
+_REACHES_PER_BLOCK = 1000
 
 
 def _ceil_share(count: Column, share: Fraction) -> Column:
@@ -42,6 +47,31 @@ class LinkRule:
     min_shared: int = 5
     min_similarity: Fraction = Fraction(1, 3)
 
+    def __post_init__(self) -> None:
+        if self.min_shared < 2 or not 0 < self.min_similarity <= 1:
+            raise ValueError("A link needs two or more shared marks and a similarity in (0, 1]")
+
+    @property
+    def reach(self) -> int:
+        """How far apart the two marks of a signature may lie.
+
+        It is chosen so that fewer than one in ``min_shared`` of the marks that linked accounts
+        share can be followed by a wider gap.
+        """
+        unshared_per_shared = (1 - self.min_similarity) / self.min_similarity
+        return math.floor(self.min_shared * unshared_per_shared) + 1
+
+    def _wide_gaps(self, shared: Column) -> Column:
+        return _ceil_share(shared, Fraction(1, self.min_shared)) - 1
+
+    def meetings(self, shared: Column) -> Column:
+        """The common signatures that are asked of accounts which need ``shared`` marks."""
+        return F.least(self._wide_gaps(shared) + 1, shared - self._wide_gaps(shared) - 1)
+
+    def left_after_meetings(self, shared: Column) -> Column:
+        """The marks that such accounts, if linked, still have at the last of those meetings."""
+        return shared - self._wide_gaps(shared) - self.meetings(shared) + 1
+
     def needed_between(self, marks: Column, other_marks: Column) -> Column:
         """The shared marks that link two accounts of these sizes."""
         share_of_both = self.min_similarity / (1 + self.min_similarity)
@@ -76,41 +106,52 @@ def _twins(marks: DataFrame, shared_marks: DataFrame, rule: LinkRule) -> DataFra
 
 def _count_remaining(marks: DataFrame, in_order: InOrder) -> DataFrame:
     """Number each account's marks from the commonest: ``remaining`` when going from the rarest."""
-    commonest_first = in_order(marks, F.desc("holders"), *_MARK)
+    # The hash keeps neighbours in the list from being neighbours in time, which crowds share.
+    hashed = marks.withColumn("mark_hash", F.xxhash64(*_MARK))
+    commonest_first = in_order(hashed, F.desc("holders"), "mark_hash", *_MARK)
     return commonest_first.accumulate(remaining=running_count()).rows
 
 
-def _candidates(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
-    """Pairs of leaders, as structs ``small`` and ``large``, that meet early enough to be linked.
+def _signatures(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
+    """Each rare enough mark once for every mark within reach after it, with a hash of the two."""
+    remaining = F.col("remaining")
+    # A long list is handled in blocks, each of which also sees the marks within reach of its end.
+    block_size = rule.reach * _REACHES_PER_BLOCK
+    own_block = F.floor(remaining / block_size)
+    blocks = F.sequence(own_block, F.floor((remaining + rule.reach) / block_size))
+    in_reach = Window.partitionBy("leader", "block").orderBy(remaining).rowsBetween(-rule.reach, -1)
+    is_rare_enough = remaining >= rule.left_after_meetings(rule.needed_at_least(F.col("marks")))
+    return (
+        leader_marks.withColumn("block", F.explode(blocks))
+        .withColumn("followers", F.collect_list("mark_hash").over(in_reach))
+        .where((F.col("block") == own_block) & is_rare_enough)
+        .withColumn("follower", F.explode("followers"))
+        .select(F.xxhash64("mark_hash", "follower").alias("signature"), *_LEADER, remaining)
+    )
 
-    If two accounts share ``n`` marks, each has at least ``n`` remaining at the rarest of them and
-    ``n - 1`` at the next. Asking for both meetings weeds out most coincidences.
-    """
 
-    def last_useful(needed: Column) -> Column:
-        return F.greatest(needed - 1, F.lit(rule.min_shared))
+def _candidates(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
+    """Pairs of leaders, as structs ``small`` and ``large``, that meet early and often enough."""
+    signatures = _signatures(leader_marks, rule)
+    signers = signatures.groupBy("signature").agg(F.count("*").alias("signers"))
+    shared = materialize(skew_join(signatures, signers.where(F.col("signers") > 1), ["signature"]))
 
-    def rare_marks(role: str, needed: Column) -> DataFrame:
-        return leader_marks.where(F.col("remaining") >= last_useful(needed)).select(
-            *_MARK,
-            "holders",
-            F.struct("leader", "marks", "twins").alias(role),
-            F.col("remaining").alias(f"{role}_remaining"),
-        )
+    def in_role(role: str, rows: DataFrame) -> DataFrame:
+        remaining = F.col("remaining").alias(f"{role}_remaining")
+        return rows.select("signature", "signers", F.struct(*_LEADER).alias(role), remaining)
 
     size, small, large = F.col("marks"), F.col("small"), F.col("large")
+    limit_if_small = rule.left_after_meetings(rule.needed_between(size, size))
+    as_small = in_role("small", shared.where(F.col("remaining") >= limit_if_small))
+    as_large = in_role("large", shared)
     needed = rule.needed_between(small["marks"], large["marks"])
-    is_smaller = (small["marks"] < large["marks"]) | (
-        (small["marks"] == large["marks"]) & (small["leader"] < large["leader"])
-    )
-    as_small = rare_marks("small", rule.needed_between(size, size))
-    as_large = rare_marks("large", rule.needed_at_least(size))
+    is_early = F.least("small_remaining", "large_remaining") >= rule.left_after_meetings(needed)
     return (
-        salted_join(as_large, as_small, _MARK, spread_by="large.leader", group_size="holders")
-        .where(is_smaller & (F.least("small_remaining", "large_remaining") >= last_useful(needed)))
-        .groupBy("small", "large")
+        salted_join(as_large, as_small, ["signature"], "large.leader", "signers")
+        .where((small < large) & is_early)
+        .groupBy(small, large)
         .count()
-        .where(F.col("count") > needed - last_useful(needed))
+        .where(F.col("count") >= rule.meetings(needed))
         .drop("count")
     )
 
@@ -147,7 +188,7 @@ def _find_links(fills: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]
         split_hot_groups(leader_marks, ACCOUNT, _count_remaining, sized_by=shared_marks)
     )
 
-    leader = F.struct("leader", "marks", "twins")
+    leader = F.struct(*_LEADER)
     with_itself = leaders.where(F.col("twins") > 1).select(leader, leader).toDF("small", "large")
     candidates = _candidates(leader_marks, rule).unionByName(with_itself)
     return twins, materialize(_verify(candidates, leader_marks, rule))
@@ -157,18 +198,15 @@ def mirrored_pairs(fills: DataFrame, rule: LinkRule = DEFAULT_RULE) -> DataFrame
     """Every pair of linked accounts, the smaller id first, with what the two have in common."""
     twins, pairs = _find_links(fills, rule)
     for role in ("small", "large"):
-        members = twins.select(
-            "leader", "twins", F.struct("account_id", "marks").alias(f"{role}_twin")
-        )
+        twin = F.struct("account_id", "marks").alias(f"{role}_twin")
+        members = twins.select("leader", "twins", twin)
         pairs = pairs.withColumns({name: F.col(role)[name] for name in ("leader", "twins")})
         pairs = salted_join(members, pairs, ["leader"], f"{role}_twin.account_id", "twins")
 
     first, second = F.least("small_twin", "large_twin"), F.greatest("small_twin", "large_twin")
     shared = F.col("shared_marks")
-    is_listed_once = (F.col("small") != F.col("large")) | (
-        F.col("small_twin") < F.col("large_twin")
-    )
-    return pairs.where(is_listed_once).select(
+    comes_twice = F.col("small") == F.col("large")
+    return pairs.where(~comes_twice | (F.col("small_twin") < F.col("large_twin"))).select(
         first["account_id"].alias("account_a"),
         second["account_id"].alias("account_b"),
         shared,

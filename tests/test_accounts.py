@@ -1,6 +1,7 @@
 import datetime
+from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, count, islice, pairwise
 from random import Random
 
 import pytest
@@ -31,6 +32,7 @@ def marked_fills(spark, marks_by_account):
 @pytest.mark.parametrize("rule", [mirrors.DEFAULT_RULE, mirrors.LinkRule(2, Fraction(3, 5))])
 def test_pairs_equal_comparing_all_accounts(spark, monkeypatch, rule):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(mirrors, "_REACHES_PER_BLOCK", 1)
     rng = Random(4)
     marks = {account: set(rng.sample(range(45), rng.randint(1, 30))) for account in range(80)}
     marks |= {80 + copy: marks[copy % 4] | {100 + copy} for copy in range(14)}
@@ -42,6 +44,27 @@ def test_pairs_equal_comparing_all_accounts(spark, monkeypatch, rule):
     assert_rows(mirrors.mirrored_pairs(marked_fills(spark, marks), rule), expected)
 
 
+def test_links_at_the_threshold_are_found_wherever_the_shared_marks_lie(spark):
+    """Bystanders hold single marks, which sets how common each is and so its place in the list."""
+    rng, marks, expected = Random(8), defaultdict(set), []
+    new_mark, bystander = count(), count(10_000)
+    for a in range(0, 120, 2):
+        shared = rng.choice([5, 6, 11])
+        owners = [{a, a + 1}] * shared
+        # Unshared marks come in runs that are just wide enough to break a signature.
+        for start in range(0, 2 * shared, 11):
+            run = [{a + rng.choice([0, a % 4 // 2])} for _ in range(min(11, 2 * shared - start))]
+            place = rng.choice([0, start + start // 11 + 1])
+            owners[place:place] = run
+        for place, accounts in enumerate(owners):
+            mark = next(new_mark)
+            for account in [*accounts, *islice(bystander, place + 2 - len(accounts))]:
+                marks[account].add(mark)
+        expected.append((a, a + 1, shared, 1 / 3))
+    pairs = mirrors.mirrored_pairs(marked_fills(spark, marks))
+    assert_rows(pairs.select("account_a", "account_b", "shared_marks", "similarity"), expected)
+
+
 def test_a_crowd_of_copies_is_grouped_without_pairing_it(spark):
     crowd = 20_000
     marks = {account: range(6) for account in range(crowd)} | {crowd: range(1, 9)}

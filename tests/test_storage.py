@@ -56,7 +56,8 @@ def test_exports_bind_columns_by_header(spark, tmp_path):
         "Timestamp,Contract,Side,Volume,Price,PnL,Fees\n2024-01-02 10:00:00,ES,Buy,2,100,0,0\n"
     )
     (tmp_path / "b.csv").write_text(
-        '\ufeff"Timestamp",Contract,Side,Price,Volume,date\r\n2024-01-02 10:00:00,ES,Buy,100,3,x\r\n'
+        '\ufeff"Timestamp",Contract,Side,Price,Volume,date\r\n'
+        "2024-01-02 10:00:00,ES,Buy,100,3,x\r\n"
     )
     expected = [
         fill("10:00", "Buy", 2, account="9"),
