@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from fillflow.functions.clock import PERIODS
@@ -20,6 +21,7 @@ from fillflow.schemas import INPUT_TABLES, ddl
 from fillflow.session import build_session
 from fillflow.sources.exports import DEFAULT_ACCOUNT, read_export
 from fillflow.sources.ledger import Ledger
+from fillflow.sources.scratch import scratch_scope
 from fillflow.streaming.books import LedgerStream, PositionStream, RoundTripStream
 from fillflow.streaming.ingest import FetchCompletionStream, NormalizeStream, OrganizeStream
 from fillflow.streaming.monitors import ContractFlowStream, LossAlertStream, SessionStream
@@ -94,7 +96,8 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
 
 def _report(spark: SparkSession, args: Namespace) -> dict:
     """Run a ready-made query on a folder of input tables and write its result to a new folder."""
-    all_plans()[args.name](spark, args.tables).write.parquet(args.output)
+    with scratch_scope(spark):
+        all_plans()[args.name](spark, args.tables).write.parquet(args.output)
     return {"rows_written": spark.read.parquet(args.output).count()}
 
 
@@ -165,7 +168,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("fillflow").setLevel(logging.INFO)
     try:
         print(json.dumps(args.command(build_session(), args)))
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError, SparkRuntimeException) as error:
         print(f"fillflow: {error}", file=sys.stderr)
         return 1
     return 0

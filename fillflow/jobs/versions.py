@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fillflow.operators.normalize import FILL_ID, current_versions, tally_versions
 from fillflow.schemas import RAW_FILLS, RECORD_VALUES
+from fillflow.sources.batch_log import BatchLog
 from fillflow.sources.scratch import materialize, scratch_scope
-from fillflow.sources.stored import BatchLog, Layout, by_period
+from fillflow.sources.stored import Layout, by_period
 from fillflow.sources.upserts import UpsertTable
 
 logger = logging.getLogger(__name__)

@@ -37,6 +37,10 @@ class Location:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether a file, rather than a folder or nothing, is stored at this path."""
+        return self.exists() and self._file_system.getFileStatus(self._hadoop_path).isFile()
+
     def require(self, role: str) -> None:
         """Fail with a clear message unless this path, which is to hold the ``role``, exists."""
         if not self.exists():

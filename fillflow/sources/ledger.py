@@ -47,7 +47,7 @@ class Ledger(UpsertTable):
     def live_dates(self) -> list[str]:
         """The dates whose own folder is in use."""
         markers = (self._partition_folder("*") / RETIRED_MARKER).matches()
-        retired = {path.removesuffix(f"/{RETIRED_MARKER}").rpartition("=")[2] for path in markers}
+        retired = set(map(self._partition_value, markers))
         return [date for date in self.partitions() if date not in retired]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

@@ -26,14 +26,21 @@ def _checkpoint_folder(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
+def _new_location(spark: SparkSession, purpose: str) -> Location:
+    return (_open_scope.get() or _checkpoint_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique path inside the session's checkpoint folder."""
-    return (_checkpoint_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path
+    return _new_location(spark, purpose).path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give the copies materialized in this block a folder of their own, removed at its end."""
+    """Put the scratch data of this block in a new folder, and remove that folder at its end.
+
+    Results that depend on such data must be written or collected within the block.
+    """
     with _checkpoint_folder(spark).working_folder() as folder:
         token = _open_scope.set(folder)
         try:
@@ -48,7 +55,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor and has no lineage. Being Parquet, it also lets later steps read
     single columns and tells Spark its true size when a join is planned.
     """
-    folder = _open_scope.get() or _checkpoint_folder(rows.sparkSession)
-    copy = folder / f"rows-{uuid.uuid4().hex}"
+    copy = _new_location(rows.sparkSession, "rows")
     rows.write.parquet(copy.path)
     return copy.spark.read.schema(rows.schema).parquet(copy.path)

@@ -15,6 +15,8 @@ from fillflow.sources.folders import Location, batched_listing
 ROWS_PER_FILE = 2_000_000
 LARGE_PARTITION_ROWS = 250_000
 
+_OWN_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
+
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
 
 _CSV_WRITE_OPTIONS = {
@@ -29,26 +31,29 @@ _CSV_WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The folder column of a table and the way a row's value for it is derived."""
+    """The folder column of a table, and how it is derived from the ``source`` column."""
 
     name: str
     data_type: str
-    derive: Callable[[], Column]
+    source: str
+    derive: Callable[[Column], Column]
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the folder column, unless they have it."""
-        return rows if self.name in rows.columns else rows.withColumn(self.name, self.derive())
+        if self.name in rows.columns:
+            return rows
+        return rows.withColumn(self.name, self.derive(F.col(self.source)))
 
 
 def by_period(period: str, time_column: str = "filled_at") -> Partitioning:
     """Folders ``trade_date=``, ``week_start=`` or ``month_start=``, after ``time_column``."""
     name = "trade_date" if period == "day" else f"{period}_start"
-    return Partitioning(name, "date", lambda: period_start(F.col(time_column), period))
+    return Partitioning(name, "date", time_column, lambda time: period_start(time, period))
 
 
-def by_bucket(buckets: int, key_column: str) -> Partitioning:
-    """Folders ``bucket=``, after a hash of the key."""
-    return Partitioning("bucket", "bigint", lambda: F.pmod(F.xxhash64(key_column), buckets))
+def by_bucket(buckets: int, key: str) -> Partitioning:
+    """Folders ``bucket=``, after a hash of the ``key`` column."""
+    return Partitioning("bucket", "bigint", key, lambda value: F.pmod(F.xxhash64(value), buckets))
 
 
 @dataclass(frozen=True)
@@ -69,6 +74,11 @@ class Layout:
         if self.partitioning and not self.order:
             raise ValueError("A partitioned layout needs an order")
 
+    def conform(self, rows: DataFrame, *extra_columns: str) -> DataFrame:
+        """The declared columns of ``rows`` in their declared types, and then ``extra_columns``."""
+        typed = (f"CAST({name} AS {data_type})" for name, data_type in self.columns.items())
+        return rows.selectExpr(*typed, *extra_columns)
+
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table, which the optimizer removes from any plan it is used in."""
@@ -88,7 +98,7 @@ class StoredTable:
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have a folder, as text."""
-        return [path.rpartition("=")[2] for path in self._partition_folder("*").matches()]
+        return list(map(self._partition_value, self._partition_folder("*").matches()))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of ``rows`` fall in each partition: one entry per period or bucket."""
@@ -120,19 +130,30 @@ class StoredTable:
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys``.
 
-        Only the partitions of those keys are listed, and within them Parquet skips whatever lies
-        outside the range of the first key column.
+        If the keys tell their partitions, only those are listed. Within them Parquet skips whatever
+        lies outside the range of the first key column.
         """
         leading, data_type = keys.dtypes[0]
         bounds = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
         in_range = F.col(leading).between(*(F.lit(bound).cast(data_type) for bound in bounds))
-        rows = self.read(self.partitions_of(keys) if self.layout.partitioning else None)
+        partitioning = self.layout.partitioning
+        tell_partitions = partitioning is not None and partitioning.source in keys.columns
+        rows = self.read(self.partitions_of(keys) if tell_partitions else None)
         return with_keys(rows.where(in_range), keys)
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the content of a table without partitions, and return the number of rows."""
+        """Replace the content of a table without partitions, and return the number of rows.
+
+        A folder that holds anything but earlier output is refused, as it was probably not meant.
+        """
+        for path in (self.folder / "*").matches():
+            if not path.rpartition("/")[2].startswith(_OWN_FILE_PREFIXES):
+                raise FileExistsError(f"Will not overwrite {self.folder.path}: it holds {path}")
+        if self.folder.is_file():
+            raise FileExistsError(f"Will not overwrite {self.folder.path}: it is not a folder")
+
         written = Observation()
-        rows = self._conform(rows)
+        rows = self.layout.conform(rows)
         if self.layout.order:
             rows = rows.repartitionByRange(*self._sort_keys())
         rows = self._sorted(rows.observe(written, F.count("*").alias("rows")))
@@ -145,8 +166,9 @@ class StoredTable:
         The rows are counted before they are written, so costly ones should be materialized.
         """
         row_counts = self.partitions_of(rows)
-        rows = self._distribute(self._conform(self.layout.partitioning.add_to(rows)), row_counts)
-        writer = self._writer(self._sorted(rows)).option("partitionOverwriteMode", "dynamic")
+        rows = self.layout.conform(self.layout.partitioning.add_to(rows), *self._folder_columns)
+        rows = self._sorted(self._distribute(rows, row_counts))
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._folder_columns).save(self.folder.path)
         return row_counts
 
@@ -162,13 +184,18 @@ class StoredTable:
     def _partition_folder(self, value: str) -> Location:
         return self.folder / f"{self.layout.partitioning.name}={value}"
 
+    def _partition_value(self, path: str) -> str:
+        return path.rpartition(f"/{self.layout.partitioning.name}=")[2].partition("/")[0]
+
+    def _clear_partition(self, value: str, like: DataFrame) -> None:
+        """Overwrite a partition with no rows, which a dynamic overwrite would skip."""
+        writer = self._writer(like.limit(0)).option("partitionOverwriteMode", "static")
+        inner_folders = list(self._folder_columns)[1:]
+        writer.partitionBy(inner_folders).save(self._partition_folder(value).path)
+
     def _heading(self, name: str) -> str:
         return CSV_HEADINGS.get(name, name) if self.layout.is_csv else name
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        typed = (f"CAST({name} AS {data_type})" for name, data_type in self.layout.columns.items())
-        return rows.selectExpr(*typed, *self._folder_columns)
-
     def _sort_keys(self) -> list[Column]:
         names = (*self._folder_columns, *self.layout.order)
         return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in names]
@@ -183,20 +210,3 @@ class StoredTable:
         as_text = {n: f"TRY_CAST({n} AS string) AS {self._heading(n)}" for n in self.layout.columns}
         rows = rows.selectExpr(*(as_text.get(name, name) for name in rows.columns))
         return rows.write.format("csv").options(**_CSV_WRITE_OPTIONS).mode("overwrite")
-
-
-class BatchLog(StoredTable):
-    """A table that only grows. Each batch has its own folders, so writing it again is harmless."""
-
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
-        super().__init__(spark, folder, layout)
-        self._folder_columns["batch_id"] = "bigint"
-
-    def append(self, batch_id: int, rows: DataFrame) -> int:
-        """Store the rows of one batch and return their number."""
-        if self.layout.partitioning:
-            return sum(
-                self.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id))).values()
-            )
-        batch_folder = self.folder / f"batch_id={batch_id}"
-        return StoredTable(self.spark, batch_folder.path, self.layout).overwrite(rows)

@@ -61,12 +61,6 @@ class UpsertTable(StoredTable):
         superseded = with_keys(self.read(), keys)
         self._swap(self.partitions_of(self._extend(superseded, rows)), keys, rows)
 
-    def _extend(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.select(*self.layout.columns).unionByName(rows.select(*self.layout.columns))
-
-    def _swap(self, partitions: Collection[str], keys: DataFrame, rows: DataFrame) -> None:
-        self.revise(partitions, lambda stored: self._extend(without_keys(stored, keys), rows))
-
     def revise(
         self, partitions: Collection[str], revision: Revision, change: str | None = None
     ) -> None:
@@ -77,7 +71,7 @@ class UpsertTable(StoredTable):
             self._applied(change).touch()
             return
         with self._journal.working_folder() as staged:
-            revision(self.read(partitions)).select(*self.layout.columns).write.parquet(staged.path)
+            self.layout.conform(revision(self.read(partitions))).write.parquet(staged.path)
             intent = {"change": change, "staged": staged.name, "partitions": sorted(partitions)}
             self._pending.create_text(json.dumps(intent))
             self.recover()
@@ -87,14 +81,23 @@ class UpsertTable(StoredTable):
         if not self._pending.exists():
             return
         intent = json.loads(self._pending.read_text())
-        staged = self.spark.read.schema(ddl(self.layout.columns)).parquet(
-            (self._journal / intent["staged"]).path
-        )
-        emptied = set(intent["partitions"]).difference(self.overwrite_partitions(staged))
-        for value in sorted(emptied.intersection(self.partitions())):
-            self._writer(staged.limit(0)).save(self._partition_folder(value).path)
+        staged_path = (self._journal / intent["staged"]).path
+        staged = self.spark.read.schema(ddl(self.layout.columns)).parquet(staged_path)
+        self._publish(staged, intent["partitions"])
         self._pending.rename(self._applied(intent["change"]))
 
+    def _publish(self, staged: DataFrame, partitions: Collection[str]) -> None:
+        emptied = set(partitions).difference(self.overwrite_partitions(staged))
+        for value in sorted(emptied):
+            if self._partition_folder(value).exists():
+                self._clear_partition(value, staged)
+
+    def _extend(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.select(*self.layout.columns).unionByName(rows.select(*self.layout.columns))
+
+    def _swap(self, partitions: Collection[str], keys: DataFrame, rows: DataFrame) -> None:
+        self.revise(partitions, lambda stored: self._extend(without_keys(stored, keys), rows))
+
     @property
     def _journal(self) -> Location:
         return self.folder / "_changes"

@@ -17,8 +17,9 @@ from fillflow.schemas import (
     MONEY_SUM,
     TRIP_VALUES,
 )
+from fillflow.sources.batch_log import StreamLog
 from fillflow.sources.scratch import materialize
-from fillflow.sources.stored import BatchLog, Layout, by_period
+from fillflow.sources.stored import Layout, by_period
 from fillflow.sources.upserts import UpsertTable
 from fillflow.streaming.base import StreamJob
 
@@ -86,7 +87,7 @@ class RoundTripStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
-        self.fills = BatchLog(spark, f"{output_folder}/fills", FILL_LOG)
+        self.fills = StreamLog(spark, f"{output_folder}/fills", FILL_LOG)
         self.trips = UpsertTable(spark, f"{output_folder}/trips", LIVE_TRIPS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

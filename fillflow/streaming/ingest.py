@@ -10,10 +10,11 @@ from fillflow.operators import pages
 from fillflow.operators.export_lines import check_lines, good_lines, rejected_lines
 from fillflow.operators.normalize import FILL_ID, normalize_records
 from fillflow.schemas import FILL_VALUES, RAW_FILLS, RECORD_VALUES, TRADE_PAGES
+from fillflow.sources.batch_log import BatchLog, StreamLog
 from fillflow.sources.downloads import number_lines, scan_downloads
 from fillflow.sources.exports import EXPORT_COLUMNS
 from fillflow.sources.scratch import materialize
-from fillflow.sources.stored import BatchLog, Layout, by_period
+from fillflow.sources.stored import Layout, by_period
 from fillflow.sources.upserts import UpsertTable
 from fillflow.streaming.base import StreamJob
 
@@ -32,7 +33,10 @@ PAGE_FACTS = Layout(
         "stop_reason": "string",
         "entry_count": "bigint",
         "total_pages": "int",
-    }
+        "saved_at": "timestamp_ntz",
+    },
+    by_period("month", "saved_at"),
+    order=pages.RESPONSE_KEY,
 )
 FETCH_STATUS = Layout(
     {
@@ -67,7 +71,7 @@ class NormalizeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
-        self.fills = BatchLog(spark, f"{output_folder}/fills", NORMALIZED_FILLS)
+        self.fills = StreamLog(spark, f"{output_folder}/fills", NORMALIZED_FILLS)
         self.quarantine = BatchLog(spark, f"{output_folder}/quarantine", UNUSABLE_RECORDS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -98,11 +102,11 @@ class FetchCompletionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
-        self.pages = BatchLog(spark, f"{output_folder}/pages", PAGE_FACTS)
+        self.pages = StreamLog(spark, f"{output_folder}/pages", PAGE_FACTS)
         self.status = UpsertTable(spark, f"{output_folder}/status", FETCH_STATUS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = materialize(pages.parse_pages(batch).select(*PAGE_FACTS.columns, "saved_at"))
+        facts = materialize(pages.parse_pages(batch).select(*PAGE_FACTS.columns))
         self.pages.append(batch_id, facts)
         walked = pages.walk_pages(materialize(self.pages.matching(facts.select("fetch_id"))))
         updates = facts.groupBy("fetch_id").agg(F.max("saved_at").alias("updated_at"))
@@ -118,7 +122,7 @@ class OrganizeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
-        self.weeks = BatchLog(spark, f"{output_folder}/by_week", WEEKLY_LINES)
+        self.weeks = StreamLog(spark, f"{output_folder}/by_week", WEEKLY_LINES)
         self.rejected = BatchLog(spark, f"{output_folder}/rejected", REJECTED_LINES)
 
     def arrivals(self, reader: DataStreamReader, input_folder: str) -> DataFrame:

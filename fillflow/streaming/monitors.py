@@ -9,8 +9,9 @@ from fillflow.operators import activity
 from fillflow.operators.ledger import is_usable
 from fillflow.operators.market import sliding_flow
 from fillflow.schemas import ACCOUNT_DAY, FILLS, MONEY, MONEY_SUM
+from fillflow.sources.batch_log import BatchLog, StreamLog
 from fillflow.sources.scratch import materialize
-from fillflow.sources.stored import BatchLog, Layout, by_period
+from fillflow.sources.stored import Layout, by_period
 from fillflow.sources.upserts import UpsertTable
 from fillflow.streaming.base import StreamJob
 
@@ -75,7 +76,7 @@ class LossAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, output_folder: str, accounts: DataFrame) -> None:
         super().__init__(spark, output_folder)
         self.accounts = accounts
-        self.moments = BatchLog(spark, f"{output_folder}/moments", MOMENT_LOG)
+        self.moments = StreamLog(spark, f"{output_folder}/moments", MOMENT_LOG)
         self.alerts = UpsertTable(spark, f"{output_folder}/alerts", LOSS_ALERTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

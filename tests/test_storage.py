@@ -4,11 +4,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from fillflow.sources.batch_log import BATCHES_PER_COMPACTION, BatchLog, StreamLog
 from fillflow.sources.downloads import read_download_lines
 from fillflow.sources.exports import EXPORT_COLUMNS, FILL_EXPORT, read_export
 from fillflow.sources.folders import Location
 from fillflow.sources.scratch import materialize, scratch_folder, scratch_scope
-from fillflow.sources.stored import BatchLog, Layout, StoredTable, by_period
+from fillflow.sources.stored import Layout, StoredTable, by_period
 from fillflow.sources.upserts import UpsertTable
 from tests.builders import Stopped, at, data_files, fill, session_settings, stop, table
 from tests.compare import assert_rows
@@ -138,6 +139,27 @@ def test_a_batch_that_is_logged_again_replaces_itself(spark, tmp_path):
     assert_rows(stored(log), [(MONDAY, 0), (MONDAY, 1)])
 
 
+def test_a_stream_log_compacts_earlier_batches_even_if_stopped(spark, tmp_path, monkeypatch):
+    log = StreamLog(spark, str(tmp_path), COUNTS)
+    log.append(0, counts(spark, (MONDAY, 0), (TUESDAY, 0)))
+    log.append(1, counts(spark, (MONDAY, 1)))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StreamLog, "overwrite_partitions", stop)
+        log.append(BATCHES_PER_COMPACTION, counts(spark, (MONDAY, 2)))
+    for _ in range(2):
+        log.append(BATCHES_PER_COMPACTION, counts(spark, (MONDAY, 2)))
+    assert_rows(stored(log), [(MONDAY, 0), (MONDAY, 1), (MONDAY, 2), (TUESDAY, 0)])
+    assert len(data_files(tmp_path / "trade_date=2024-01-01")) == 2
+
+
+def test_only_earlier_output_is_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            StoredTable(spark, str(target), Layout(COUNTS.columns)).overwrite(counts(spark))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_scratch_scope_removes_only_its_own_copies(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
