@@ -69,9 +69,8 @@ def export_fetches(
 
         account_exports(spark, export_folder).replace(fills.select("account_id"), fills)
         failures = StoredTable(spark, failures_folder, FAILED_FETCHES)
-        report = FetchReport(
-            fills.count(), failures.overwrite(outcomes.where(~pages.has_succeeded()))
-        )
+        failed_fetches = failures.overwrite(outcomes.where(~pages.has_succeeded()))
+        report = FetchReport(fills.count(), failed_fetches)
     logger.info("Wrote %d fills to %s", report.rows_written, export_folder)
     if report.failed_fetches:
         logger.warning("%d fetches failed; see %s", report.failed_fetches, failures_folder)

@@ -17,6 +17,8 @@ from fillflow.sources.upserts import UpsertTable
 
 logger = logging.getLogger(__name__)
 
+BATCH_PERIODS = ("day", "week", "month", "quarter")
+
 BATCHED_LEDGER = Layout(
     {
         "account_id": "bigint",
@@ -89,6 +91,8 @@ def load_in_batches(fills: DataFrame, ledger_folder: str, period: str = "quarter
     A batch is named by its period's first date and is taken to be complete. Batches that are
     already in the ledger are skipped, so a stopped load is resumed by running it again.
     """
+    if period not in BATCH_PERIODS:
+        raise ValueError(f"period must be one of {', '.join(BATCH_PERIODS)}, not {period!r}")
     ledger = UpsertTable(fills.sparkSession, ledger_folder, BATCHED_LEDGER)
     loaded_at = F.col("loaded_at")
     loaded_on = loaded_at.cast("date")

@@ -47,8 +47,6 @@ class FillVersions:
             deliveries = records.where(has_id).withColumn("deliveries", F.lit(1))
             arrived = materialize(tally_versions(deliveries))
             self.history.append(batch_id, arrived)
-            versions = tally_versions(
-                self.history.matching(arrived.select("fill_id", "account_id"))
-            )
-            self.current.upsert(materialize(current_versions(versions)), FILL_ID)
+            known = self.history.matching(arrived.select("fill_id", "account_id"))
+            self.current.upsert(materialize(current_versions(tally_versions(known))), FILL_ID)
         logger.info("Applied batch %d; %d records had no fill id", batch_id, set_aside)

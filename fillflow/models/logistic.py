@@ -20,10 +20,9 @@ def _fit_log_odds(
     """Fit the regression and return it as a plain column expression."""
     indicators, widths = [f"{slot}_indicator" for slot in slots], []
     if slots:
-        encoder = OneHotEncoder(
-            inputCols=slots, outputCols=indicators, dropLast=False
-        ).fit(training)
-        training, widths = encoder.transform(training), encoder.categorySizes
+        encoder = OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=False)
+        encoding = encoder.fit(training)
+        training, widths = encoding.transform(training), encoding.categorySizes
     assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
     training = assembler.transform(training.withColumn("label", F.col(label).cast("double")))
     model = LogisticRegression(regParam=penalty, standardization=False, tol=1e-5).fit(training)
@@ -52,9 +51,8 @@ def score_later_cases(
     cases = materialize(cases)
     positives, total = cases.where(is_training).agg(F.count_if(label), F.count("*")).first()
     if positives in (0, total):
-        return cases.where(~is_training).withColumn(
-            "probability", F.lit((positives + 1) / (total + 2))
-        )
+        smoothed_share = (positives + 1) / (total + 2)
+        return cases.where(~is_training).withColumn("probability", F.lit(smoothed_share))
 
     slots = [f"{name}_slot" for name in categories]
     hashes = (F.pmod(F.hash(name), _SLOTS_PER_CATEGORY) for name in categories)

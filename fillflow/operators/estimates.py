@@ -86,6 +86,7 @@ def trip_quantiles(
     fills: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Approximate percentiles of trip profit and holding time per contract."""
+    names = {"net_quantile": "net", "seconds_quantile": "seconds"}
 
     def quantiles(value: str) -> Column:
         shares = [percent / 100 for percent in percents]
@@ -96,16 +97,11 @@ def trip_quantiles(
         .groupBy(F.col("last_contract").alias("contract"))
         .agg(
             F.count("*").alias("trip_count"),
-            quantiles("net").alias("net_quantile"),
-            quantiles("seconds").alias("seconds_quantile"),
+            *(quantiles(value).alias(name) for name, value in names.items()),
         )
         .withColumn("pct", F.lit(list(percents)))
-        .select(
-            "contract", "trip_count", F.inline(
-                F.arrays_zip("pct", "net_quantile", "seconds_quantile")
-            )
-        )
-        .select("contract", "pct", "trip_count", "net_quantile", "seconds_quantile")
+        .select("contract", "trip_count", F.inline(F.arrays_zip("pct", *names)))
+        .select("contract", "pct", "trip_count", *names)
     )
 
 

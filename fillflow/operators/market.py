@@ -8,7 +8,7 @@ from fillflow.functions.fills import is_buy, is_sell, moves_lots
 from fillflow.functions.money import as_money, ratio, times_lots, whole_sum
 from fillflow.joins import skew_join
 from fillflow.operators.ledger import LEDGER_KEY, merge_fills, usable_fills, with_trade_date
-from fillflow.operators.percentiles import exact_percentiles
+from fillflow.operators.percentiles import cumulative_counts, exact_percentiles
 from fillflow.operators.ranges import with_price_range
 from fillflow.operators.trips import TRIP_KEY, closed_trips
 from fillflow.schemas import ACCOUNT_CONTRACT, CONTRACT_DAY
@@ -90,14 +90,18 @@ def execution_vs_vwap(fills: DataFrame) -> DataFrame:
 
 def price_outliers(fills: DataFrame, tolerance_percent: int = 10, min_peers: int = 5) -> DataFrame:
     """Merged fills priced more than ``tolerance_percent`` off their contract-day's lower median."""
-    merged = materialize(merge_fills(fills).select(*LEDGER_KEY, "volume"))
-    medians = exact_percentiles(merged, CONTRACT_DAY, "price", median_price=50)
+    counts = cumulative_counts(merge_fills(fills), CONTRACT_DAY, "price", with_trade_date(fills))
+    medians = exact_percentiles(counts, CONTRACT_DAY, "price", median_price=50)
+    medians = materialize(medians.where(F.col("in_group") >= min_peers))
     median = F.col("median_price")
-    return (
-        skew_join(merged, medians.where(F.col("in_group") >= min_peers), CONTRACT_DAY)
-        .where(F.abs(F.col("price") - median) * 100 > F.abs(median) * tolerance_percent)
-        .select(*LEDGER_KEY, "volume", "median_price", F.col("in_group").alias("peer_count"))
+    is_far = F.abs(F.col("price") - median) * 100 > F.abs(median) * tolerance_percent
+    # All parts of a merged fill have its price, so only the outliers need their volumes summed.
+    outliers = merge_fills(
+        skew_join(usable_fills(fills), medians, CONTRACT_DAY).where(is_far),
+        F.max(median).alias("median_price"),
+        F.max("in_group").alias("peer_count"),
     )
+    return outliers.select(*LEDGER_KEY, "volume", "median_price", "peer_count")
 
 
 def trip_excursions(fills: DataFrame) -> DataFrame:

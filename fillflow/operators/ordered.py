@@ -163,9 +163,8 @@ class _SlicedGroups(OrderedGroups):
             frame = _WHOLE_GROUP if columns[name].frame == _WHOLE_GROUP else _BEFORE_ROW
             return columns[name].aggregate(F.col(name)).over(slices.rowsBetween(*frame)).alias(name)
 
-        return totals.select(
-            *self.keys, _SLICE, F.struct(*map(inherited, columns)).alias("_offsets")
-        )
+        offsets = F.struct(*map(inherited, columns))
+        return totals.select(*self.keys, _SLICE, offsets.alias("_offsets"))
 
 
 class InOrder(Protocol):

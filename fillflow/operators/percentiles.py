@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from fillflow.operators.ordered import InOrder, group_sum, running_sum, split_hot_groups
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def cumulative_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, sized_by: DataFrame | None = None
+) -> DataFrame:
     """One row per group and distinct ``value``, with three counts of rows.
 
     They are the rows ``equal`` to the value, those ``at_most`` as large, and all ``in_group``.
+    ``sized_by`` is as for ``split_hot_groups``.
     """
 
     def accumulate(counts: DataFrame, in_order: InOrder) -> DataFrame:
@@ -19,13 +22,13 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
         return by_value.accumulate(at_most=running_sum("equal"), in_group=group_sum("equal")).rows
 
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    return split_hot_groups(counts, keys, accumulate, sized_by=rows)
+    return split_hot_groups(counts, keys, accumulate, rows if sized_by is None else sized_by)
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
+    counts: DataFrame, keys: Sequence[str], value: str, **percents: int
 ) -> DataFrame:
-    """One row per group, with its size ``in_group`` and a column for each named percent.
+    """From :func:`cumulative_counts`: each group's ``in_group`` and a column per named percent.
 
     That column holds the value at position ceil(size * percent / 100) in ascending order.
     """
@@ -34,8 +37,5 @@ def exact_percentiles(
         is_reached = F.col("at_most") * 100 >= F.col("in_group") * percent
         return F.min(F.when(is_reached, F.col(value)))
 
-    return (
-        cumulative_counts(rows, keys, value)
-        .groupBy(*keys, "in_group")
-        .agg(*(value_at(percent).alias(name) for name, percent in percents.items()))
-    )
+    percentiles = (value_at(percent).alias(name) for name, percent in percents.items())
+    return counts.groupBy(*keys, "in_group").agg(*percentiles)

@@ -18,7 +18,7 @@ from fillflow.functions.money import as_money, money_sum, or_zero, whole_sum
 from fillflow.joins import skew_join
 from fillflow.operators.ledger import is_usable, usable_fills, with_trade_date
 from fillflow.operators.ordered import InOrder, running_max, split_hot_groups
-from fillflow.operators.percentiles import exact_percentiles
+from fillflow.operators.percentiles import cumulative_counts, exact_percentiles
 from fillflow.operators.trips import TRIP_KEY, all_trips, closed_trips
 from fillflow.schemas import ACCOUNT, ACCOUNT_DAY, REQUIRED_FIELDS
 
@@ -111,9 +111,10 @@ def late_fill_report(fills: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("overtaken"))
     )
     delay = seconds_between(F.col("filled_at"), F.col("loaded_at")).cast("double")
+    delays = cumulative_counts(timed.withColumn("delay", delay), ["trade_date"], "delay")
     percents = {"median_delay": 50, "p99_delay": 99, "max_delay": 100}
     return (
-        exact_percentiles(timed.withColumn("delay", delay), ["trade_date"], "delay", **percents)
+        exact_percentiles(delays, ["trade_date"], "delay", **percents)
         .join(next_day, "trade_date", "left")
         .join(overtaken, "trade_date", "left")
         .select(

@@ -94,7 +94,7 @@ class RoundTripStream(StreamJob):
         merged = materialize(merge_fills(batch))
         self.fills.append(batch_id, merged)
         days = merged.select(*ACCOUNT_DAY)
-        self.trips.replace(days, round_trips(materialize(self.fills.matching(days))))
+        self.trips.replace(days, round_trips(self.fills.matching(days)))
 
     def result(self) -> DataFrame:
         return self.trips.read().select(*LIVE_TRIPS.columns)

@@ -108,7 +108,7 @@ class FetchCompletionStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = materialize(pages.parse_pages(batch).select(*PAGE_FACTS.columns))
         self.pages.append(batch_id, facts)
-        walked = pages.walk_pages(materialize(self.pages.matching(facts.select("fetch_id"))))
+        walked = pages.walk_pages(self.pages.matching(facts.select("fetch_id")))
         updates = facts.groupBy("fetch_id").agg(F.max("saved_at").alias("updated_at"))
         status = pages.fetch_completion(walked).join(updates, "fetch_id")
         self.status.upsert(materialize(status), ["fetch_id"])

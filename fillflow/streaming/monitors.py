@@ -83,8 +83,7 @@ class LossAlertStream(StreamJob):
         arrived = materialize(activity.net_by_moment(batch))
         self.moments.append(batch_id, arrived)
         days = arrived.select(*ACCOUNT_DAY)
-        whole_days = materialize(self.moments.matching(days))
-        self.alerts.replace(days, activity.loss_alerts(whole_days, self.accounts))
+        self.alerts.replace(days, activity.loss_alerts(self.moments.matching(days), self.accounts))
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*LOSS_ALERTS.columns)

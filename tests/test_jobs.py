@@ -223,6 +223,18 @@ def test_a_stopped_run_starts_over_when_the_responses_changed(spark, tmp_path, m
     assert stages.run_stages(spark, responses, output)["fetch"] == 4
 
 
+def test_a_new_run_keeps_the_days_that_an_account_no_longer_exports(spark, tmp_path):
+    output = tmp_path / "out"
+    stages.run_stages(spark, write_responses(tmp_path / "first", ONE_TRIP), str(output))
+    runs = [(2, "007", 25, at("13:00")), (3, "8", 25, at("13:00"))]
+    saved = [page(2, 1, body([entry("2024-01-03 08:30:00")])), page(3, 1, body([entry()]))]
+    responses = write_tables(tmp_path / "second", {"fetch_runs": runs, "trade_pages": saved})
+    stages.run_stages(spark, responses, str(output))
+    ledger = Ledger(spark, str(output / "ledger")).read()
+    expected = [("007", 2), ("007", 2), ("007", 3), ("8", 2)]
+    assert_rows(ledger.selectExpr("account_id", "day(trade_date)"), expected)
+
+
 def test_organizing_twice_doubles_nothing(spark, tmp_path):
     downloads = tmp_path / "downloads" / "1001"
     downloads.mkdir(parents=True)

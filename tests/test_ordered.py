@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fillflow.operators import ordered
 from fillflow.operators.history import page_slice
-from fillflow.operators.percentiles import exact_percentiles
+from fillflow.operators.percentiles import cumulative_counts, exact_percentiles
 from fillflow.schemas import MONEY_SUM
 from tests.builders import fills_table, money, session_settings, table
 from tests.compare import assert_rows
@@ -78,7 +78,8 @@ def test_groups_beyond_the_broadcast_bound_are_still_whole(spark, sliced, monkey
 def test_percentiles_count_repeated_values(spark, both_routes):
     values = [*range(1, 51), *[50] * 50, 99]
     rows = table(spark, COLUMNS, [("a", value, None) for value in values])
-    result = exact_percentiles(rows, ["key"], "place", low=1, quarter=25, high=99, top=100)
+    counts = cumulative_counts(rows, ["key"], "place")
+    result = exact_percentiles(counts, ["key"], "place", low=1, quarter=25, high=99, top=100)
     assert_rows(result, [("a", 101, 2, 26, 50, 99)])
 
 
