@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from itertools import islice
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,9 @@ def _fit_log_odds(
         training, widths = encoding.transform(training), encoding.categorySizes
     assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
     training = assembler.transform(training.withColumn("label", F.col(label).cast("double")))
-    model = LogisticRegression(regParam=penalty, standardization=False, tol=1e-5).fit(training)
+    # With this few features, a handful of Newton steps do the work of many gradient steps.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, maxIter=6)
+    model = regression.fit(training)
 
     weights = iter(model.coefficients.toArray().tolist())
     terms = [F.col(name) * next(weights) for name in numbers]
@@ -57,7 +59,8 @@ def score_later_cases(
     slots = [f"{name}_slot" for name in categories]
     hashes = (F.pmod(F.hash(name), _SLOTS_PER_CATEGORY) for name in categories)
     hashed = cases.withColumns(dict(zip(slots, hashes, strict=True)))
-    penalty = 1 / (total * weight_spread**2)
+    label_scatter = positives * (total - positives) / total
+    penalty = 1 / (label_scatter * weight_spread**2)
     log_odds = _fit_log_odds(hashed.where(is_training), label, numbers, slots, penalty)
     probability = 1 / (1 + F.exp(-log_odds))
     return hashed.where(~is_training).select(*cases.columns, probability.alias("probability"))

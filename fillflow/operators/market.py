@@ -116,7 +116,7 @@ def trip_excursions(fills: DataFrame) -> DataFrame:
     fall = as_money(F.col("first_price") - F.col("low_price"))
     is_long = F.col("trip_type") == "Long"
     return (
-        with_price_range(trips, merge_fills(fills), sized_by=with_trade_date(fills))
+        with_price_range(trips, fills)
         .drop("entered_at", "exited_at")
         .withColumn("best_move", F.when(is_long, rise).otherwise(fall))
         .withColumn("worst_move", F.when(is_long, fall).otherwise(rise))

@@ -26,7 +26,7 @@ from fillflow.functions.money import money_sum, ratio
 from fillflow.joins import salted_join, skew_join
 from fillflow.operators.graph import connected_components
 from fillflow.operators.ledger import account_nets, usable_fills
-from fillflow.operators.ordered import InOrder, running_count, split_hot_groups
+from fillflow.operators.ordered import InOrder, group_count, running_count, split_hot_groups
 from fillflow.schemas import ACCOUNT
 from fillflow.sources.scratch import materialize
 
@@ -85,16 +85,29 @@ class LinkRule:
 DEFAULT_RULE = LinkRule()
 
 
-def _twins(marks: DataFrame, shared_marks: DataFrame, rule: LinkRule) -> DataFrame:
+def _distinct_with_count(rows: DataFrame, keys: list[str], member: str, name: str) -> DataFrame:
+    """The distinct rows, each with the number of such rows that have its ``keys``."""
+
+    def count(part: DataFrame, in_order: InOrder) -> DataFrame:
+        return in_order(part.distinct(), member).accumulate(**{name: group_count()}).rows
+
+    return split_hot_groups(rows, keys, count)
+
+
+def _twins(marks: DataFrame, rule: LinkRule) -> DataFrame:
     """Each account that could be linked, with its ``marks``, its ``leader`` and their ``twins``.
 
     The leader is the least of the twins. Sets of marks are compared by a 128-bit fingerprint.
     """
-    fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), *_MARK)) for seed in range(2))
+    is_shared = F.col("holders") > 1
+    hashes = (F.when(is_shared, F.xxhash64(F.lit(seed), *_MARK)) for seed in range(2))
     profiles = materialize(
-        shared_marks.groupBy("account_id")
-        .agg(F.count("*").alias("shared"), F.array(*fingerprint).alias("fingerprint"))
-        .join(marks.groupBy("account_id").agg(F.count("*").alias("marks")), "account_id")
+        marks.groupBy("account_id")
+        .agg(
+            F.count("*").alias("marks"),
+            F.count_if(is_shared).alias("shared"),
+            F.array(*map(F.bit_xor, hashes)).alias("fingerprint"),
+        )
         .where(F.col("shared") >= rule.needed_at_least(F.col("marks")))
     )
     profile = ["marks", "shared", "fingerprint"]
@@ -133,8 +146,8 @@ def _signatures(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
 def _candidates(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
     """Pairs of leaders, as structs ``small`` and ``large``, that meet early and often enough."""
     signatures = _signatures(leader_marks, rule)
-    signers = signatures.groupBy("signature").agg(F.count("*").alias("signers"))
-    shared = materialize(skew_join(signatures, signers.where(F.col("signers") > 1), ["signature"]))
+    counted = _distinct_with_count(signatures, ["signature"], "leader", "signers")
+    shared = materialize(counted.where(F.col("signers") > 1))
 
     def in_role(role: str, rows: DataFrame) -> DataFrame:
         remaining = F.col("remaining").alias(f"{role}_remaining")
@@ -177,11 +190,10 @@ def _find_links(fills: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]
     """The twins, and the links between their leaders. A link to itself links a leader's twins."""
     second = floor_to_seconds(F.col("filled_at"), 1)
     marks = usable_fills(fills).withColumn("second", second).select("account_id", *_MARK)
-    marks = materialize(marks.distinct())
-    holders = marks.groupBy(_MARK).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared_marks = materialize(skew_join(marks, holders, _MARK))
+    marks = materialize(_distinct_with_count(marks, _MARK, "account_id", "holders"))
+    shared_marks = marks.where(F.col("holders") > 1)
 
-    twins = materialize(_twins(marks, shared_marks, rule))
+    twins = materialize(_twins(marks, rule))
     leaders = twins.where(F.col("account_id") == F.col("leader"))
     leader_marks = skew_join(shared_marks, leaders, ACCOUNT)
     leader_marks = materialize(

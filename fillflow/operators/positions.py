@@ -104,8 +104,9 @@ def _exposure_changes(fills: DataFrame, in_order: InOrder) -> DataFrame:
     return positions.select(*CONTRACT_DAY, "filled_at", *changes)
 
 
-def _daily_exposure_changes(moments: DataFrame, in_order: InOrder) -> DataFrame:
+def _daily_exposure_changes(changes: DataFrame, in_order: InOrder) -> DataFrame:
     """Each contract-day's total change, and the greatest ``rise`` of gross lots within the day."""
+    moments = changes.groupBy(*CONTRACT_DAY, "filled_at").agg(*_sum_exposures())
     gross_change = F.col("long_lots") + F.col("short_lots")
     peak = F.min(F.struct((-F.col("rise")).alias("fall"), "filled_at"))
     return (
@@ -122,12 +123,8 @@ def contract_exposure(fills: DataFrame) -> DataFrame:
     Only changes are summed, so an account costs nothing on the days it is idle.
     """
     fills = with_trade_date(fills)
-    moments = (
-        split_hot_groups(fills, ACCOUNT_CONTRACT, _exposure_changes)
-        .groupBy(*CONTRACT_DAY, "filled_at")
-        .agg(*_sum_exposures())
-    )
-    days = split_hot_groups(moments, CONTRACT_DAY, _daily_exposure_changes, sized_by=fills)
+    changes = split_hot_groups(fills, ACCOUNT_CONTRACT, _exposure_changes)
+    days = split_hot_groups(changes, CONTRACT_DAY, _daily_exposure_changes, sized_by=fills)
     so_far = Window.partitionBy("contract").orderBy("trade_date")
     gross_change = F.col("long_lots") + F.col("short_lots")
     gross_at_start = F.sum(gross_change).over(so_far) - gross_change

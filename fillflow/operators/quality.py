@@ -88,7 +88,8 @@ def rule_violations(fills: DataFrame, contract_specs: DataFrame, accounts: DataF
     )
 
 
-def _keep_overtaken(arrivals: DataFrame, in_order: InOrder) -> DataFrame:
+def _keep_overtaken(fills: DataFrame, in_order: InOrder) -> DataFrame:
+    arrivals = fills.groupBy("account_id", "loaded_at", "filled_at", "trade_date").count()
     # Fills that were loaded together come oldest first, so none of them overtakes another.
     as_loaded = in_order(arrivals, "loaded_at", "filled_at")
     seen = as_loaded.accumulate(newest_seen=running_max(F.col("filled_at"))).rows
@@ -104,9 +105,8 @@ def late_fill_report(fills: DataFrame) -> DataFrame:
         .groupBy("trade_date")
         .agg(F.count("*").alias("late"), F.count_distinct("account_id").alias("late_accounts"))
     )
-    arrivals = timed.groupBy("account_id", "loaded_at", "filled_at", "trade_date").count()
     overtaken = (
-        split_hot_groups(arrivals, ACCOUNT, _keep_overtaken, sized_by=fills)
+        split_hot_groups(timed, ACCOUNT, _keep_overtaken)
         .groupBy("trade_date")
         .agg(F.sum("count").alias("overtaken"))
     )

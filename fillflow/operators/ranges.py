@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.joins import skew_join
+from fillflow.operators.ledger import merge_fills, with_trade_date
 from fillflow.operators.ordered import InOrder, running_count, running_sum, split_hot_groups
 from fillflow.schemas import CONTRACT_DAY
 from fillflow.sources.scratch import materialize
@@ -24,7 +25,10 @@ def _block_of(cell: Column) -> Column:
     return F.shiftright(cell, BLOCK_BITS)
 
 
-def _number_moments(moments: DataFrame, in_order: InOrder) -> DataFrame:
+def _number_moments(fills: DataFrame, in_order: InOrder) -> DataFrame:
+    extremes = (F.max("price").alias("high"), F.min("price").alias("low"))
+    simultaneous = merge_fills(fills).groupBy(*CONTRACT_DAY, "filled_at")
+    moments = simultaneous.agg(F.count("*").alias("fills"), *extremes)
     numbered = in_order(moments, "filled_at").accumulate(
         cell=running_count(), fills_so_far=running_sum("fills")
     )
@@ -74,17 +78,13 @@ def _block_reads(first: Column, last: Column, levels: int) -> Column:
     return F.array(*reads)
 
 
-def with_price_range(ranges: DataFrame, prices: DataFrame, sized_by: DataFrame) -> DataFrame:
+def with_price_range(ranges: DataFrame, fills: DataFrame) -> DataFrame:
     """Add ``market_fills``, ``high_price`` and ``low_price`` to distinct ``ranges``.
 
-    A range covers the rows of ``prices`` in its contract and day from ``entered_at`` to
-    ``exited_at`` inclusive, and both ends must be the ``filled_at`` of such a row. ``sized_by`` is
-    the table that ``prices`` was merged from.
+    A range covers the merged ``fills`` of its contract and day from ``entered_at`` to ``exited_at``
+    inclusive, and both ends must be the time of such a fill.
     """
-    moments = prices.groupBy(*CONTRACT_DAY, "filled_at").agg(
-        F.count("*").alias("fills"), F.max("price").alias("high"), F.min("price").alias("low")
-    )
-    cells = materialize(split_hot_groups(moments, CONTRACT_DAY, _number_moments, sized_by))
+    cells = materialize(split_hot_groups(with_trade_date(fills), CONTRACT_DAY, _number_moments))
     last_cell = cells.agg(F.max("cell")).first()[0] or 0
     levels = last_cell.bit_length() // BLOCK_BITS + 1
 

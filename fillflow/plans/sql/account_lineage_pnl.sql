@@ -9,7 +9,8 @@ nodes AS (
 lines AS (
     SELECT account_id, account_id AS root_account_id, 0 AS depth, own_net AS lifetime_net
     FROM nodes
-    WHERE previous_account_id IS NULL OR previous_account_id NOT IN (SELECT account_id FROM accounts)
+    WHERE previous_account_id IS NULL
+        OR previous_account_id NOT IN (SELECT account_id FROM accounts)
     UNION ALL
     SELECT nodes.account_id, root_account_id, depth + 1, (lifetime_net + own_net)::DECIMAL(28, 8)
     FROM lines

@@ -16,5 +16,7 @@ SELECT
         PARTITION BY account_id, trade_date
         ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) AS trip_no,
-    bool_or(net_position = 0) OVER (PARTITION BY account_id, trade_date ORDER BY seq DESC) AS is_closed
+    bool_or(net_position = 0) OVER (
+        PARTITION BY account_id, trade_date ORDER BY seq DESC
+    ) AS is_closed
 FROM positions

@@ -9,7 +9,9 @@ summed AS (
     WINDOW so_far AS (PARTITION BY account_id ORDER BY trade_date, trip_no)
 ),
 below AS (
-    SELECT *, greatest(max(total) OVER (PARTITION BY account_id ORDER BY seq), 0) - total AS shortfall
+    SELECT
+        *,
+        greatest(max(total) OVER (PARTITION BY account_id ORDER BY seq), 0) - total AS shortfall
     FROM summed
     QUALIFY shortfall > 0
 ),

@@ -1,5 +1,7 @@
 WITH curve AS (
-    SELECT *, (sum(net) OVER (PARTITION BY account_id ORDER BY trade_date))::DECIMAL(28, 8) AS total_net
+    SELECT
+        *,
+        (sum(net) OVER (PARTITION BY account_id ORDER BY trade_date))::DECIMAL(28, 8) AS total_net
     FROM ${daily_totals}
 )
 SELECT

@@ -4,7 +4,9 @@ latest AS (
     FROM ${page_scan}
     JOIN fetch_runs USING (fetch_id)
     WHERE fill_count > 0
-    QUALIFY row_number() OVER (PARTITION BY account_number ORDER BY started_at DESC, fetch_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY account_number ORDER BY started_at DESC, fetch_id DESC
+    ) = 1
 ),
 raw_fills AS (
     SELECT account_number AS account_id, entries.*

@@ -1,7 +1,9 @@
 WITH ranges AS (
     SELECT
         *,
-        sum(volume) OVER (PARTITION BY account_id, contract, side ORDER BY filled_at, price) AS finish,
+        sum(volume) OVER (
+            PARTITION BY account_id, contract, side ORDER BY filled_at, price
+        ) AS finish,
         finish - volume AS start
     FROM ${merge_fills}
     WHERE volume > 0

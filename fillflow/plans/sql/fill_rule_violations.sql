@@ -11,7 +11,12 @@ WITH verdicts AS (
     FROM fills
     LEFT JOIN contract_specs USING (contract)
 )
-SELECT account_id, rule_name, count(*) AS fill_count, min(filled_at) AS first_at, max(filled_at) AS last_at
-FROM (UNPIVOT verdicts ON COLUMNS(* EXCLUDE (account_id, filled_at)) INTO NAME rule_name VALUE is_broken)
+SELECT
+    account_id, rule_name,
+    count(*) AS fill_count,
+    min(filled_at) AS first_at,
+    max(filled_at) AS last_at
+FROM (UNPIVOT verdicts ON COLUMNS(* EXCLUDE (account_id, filled_at))
+    INTO NAME rule_name VALUE is_broken)
 WHERE is_broken
 GROUP BY ALL

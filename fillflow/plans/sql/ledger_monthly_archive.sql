@@ -5,7 +5,9 @@ WITH ledger AS (
 SELECT
     account_id,
     CASE WHEN is_archived THEN 'month' ELSE 'day' END AS period_kind,
-    CASE WHEN is_archived THEN date_trunc('month', trade_date)::DATE ELSE trade_date END AS period_start,
+    CASE
+        WHEN is_archived THEN date_trunc('month', trade_date)::DATE ELSE trade_date
+    END AS period_start,
     count(*) AS row_count,
     count(DISTINCT trade_date) AS day_count,
     sum(volume)::BIGINT AS volume,

@@ -5,7 +5,9 @@ marks AS (
     FROM used
     GROUP BY ALL
 ),
-changes AS (SELECT account_id, contract, trade_date, sum(signed_volume) AS lots FROM used GROUP BY ALL)
+changes AS (
+    SELECT account_id, contract, trade_date, sum(signed_volume) AS lots FROM used GROUP BY ALL
+)
 SELECT
     account_id, contract, m.trade_date,
     sum(lots)::BIGINT AS net_position,

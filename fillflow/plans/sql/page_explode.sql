@@ -11,6 +11,9 @@ SELECT
     try_cast(entry ->> 'fees' AS DECIMAL(18, 8)) AS fees,
     total_pages
 FROM (
-    SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no
+    SELECT
+        * EXCLUDE (entries),
+        unnest(entries) AS entry,
+        generate_subscripts(entries, 1) AS entry_no
     FROM ${responses}
 )

@@ -1,5 +1,9 @@
 WITH entries AS (
-    SELECT *, row_number() OVER (PARTITION BY fetch_id, fill_id ORDER BY page_no, entry_no) > 1 AS is_extra
+    SELECT
+        *,
+        row_number() OVER (
+            PARTITION BY fetch_id, fill_id ORDER BY page_no, entry_no
+        ) > 1 AS is_extra
     FROM ${page_explode}
     SEMI JOIN (SELECT * FROM ${responses} WHERE is_last_attempt) USING (fetch_id, page_no, attempt)
     WHERE fill_id IS NOT NULL

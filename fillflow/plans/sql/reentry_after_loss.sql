@@ -1,7 +1,9 @@
 WITH trips AS ${trip_facts}
 SELECT
     account_id,
-    CASE sign(previous.net) WHEN 1 THEN 'win' WHEN -1 THEN 'loss' ELSE 'even' END AS previous_outcome,
+    CASE sign(previous.net)
+        WHEN 1 THEN 'win' WHEN -1 THEN 'loss' ELSE 'even'
+    END AS previous_outcome,
     count(*) AS trip_count,
     count(*) FILTER (this.net > 0) AS wins,
     sum(this.net)::DECIMAL(28, 8) AS total_net,

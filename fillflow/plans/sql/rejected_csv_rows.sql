@@ -1 +1,3 @@
-SELECT file_id, line_no, account_id, reason, line_text FROM ${checked_lines} WHERE reason IS NOT NULL
+SELECT file_id, line_no, account_id, reason, line_text
+FROM ${checked_lines}
+WHERE reason IS NOT NULL

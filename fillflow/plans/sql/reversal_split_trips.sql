@@ -10,7 +10,11 @@ positions AS (
     WINDOW so_far AS (PARTITION BY account_id, contract ORDER BY filled_at, side, price)
 ),
 pieces AS (
-    SELECT *, 1 AS piece, held_before AS start, if(held_before * held_after < 0, 0, held_after) AS finish
+    SELECT
+        *,
+        1 AS piece,
+        held_before AS start,
+        if(held_before * held_after < 0, 0, held_after) AS finish
     FROM positions
     UNION ALL
     SELECT *, 2, 0, held_after FROM positions WHERE held_before * held_after < 0
@@ -20,7 +24,9 @@ numbered AS (
         *,
         abs(finish - start)::BIGINT AS moved,
         abs(finish) > abs(start) AS opens,
-        count(*) FILTER (start = 0) OVER (PARTITION BY account_id, contract ORDER BY seq, piece) AS trip_no
+        count(*) FILTER (start = 0) OVER (
+            PARTITION BY account_id, contract ORDER BY seq, piece
+        ) AS trip_no
     FROM pieces
 )
 SELECT

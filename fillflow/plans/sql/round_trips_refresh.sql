@@ -3,7 +3,9 @@ older AS (SELECT * FROM ${trip_facts} SEMI JOIN ${refetched_ledger} USING (accou
 newer AS (WITH fills AS (SELECT * FROM refetched_fills) SELECT * FROM ${trip_facts})
 SELECT
     account_id, trade_date, trip_no,
-    CASE WHEN o.net IS NULL THEN 'insert' WHEN n.net IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
+    CASE
+        WHEN o.net IS NULL THEN 'insert' WHEN n.net IS NULL THEN 'delete' ELSE 'update'
+    END AS change_kind,
     o.trip_size AS old_size, n.trip_size AS new_size,
     o.net AS old_net, n.net AS new_net
 FROM older o

@@ -7,7 +7,9 @@ paused AS (
     FROM ${usable_fills}
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY account_id ORDER BY filled_at) AS sitting
+    SELECT
+        *,
+        count(*) FILTER (follows_pause) OVER (PARTITION BY account_id ORDER BY filled_at) AS sitting
     FROM paused
 )
 SELECT

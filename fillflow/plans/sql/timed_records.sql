@@ -1,14 +1,17 @@
--- Chicago is five or six hours behind UTC, so a reading stands for none, one or both of two instants.
+-- Chicago is five or six hours behind UTC, so a reading means none, one or both of two instants.
 WITH
 parsed AS (
     SELECT
         *,
         regexp_extract(
             time_stamp,
-            '^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?$',
+            '^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)'
+                || '(Z|[+-]\d\d:\d\d)?$',
             ['wall', 'suffix']
         ) AS parts,
-        CASE WHEN parts['wall'] NOT LIKE '0000%' THEN try_cast(parts['wall'] AS TIMESTAMP) END AS reading,
+        CASE
+            WHEN parts['wall'] NOT LIKE '0000%' THEN try_cast(parts['wall'] AS TIMESTAMP)
+        END AS reading,
         CASE WHEN parts['suffix'] = '' THEN reading END AS broker_time,
         timezone('UTC', broker_time + INTERVAL 5 HOUR) AS in_summer,
         timezone('UTC', broker_time + INTERVAL 6 HOUR) AS in_winter,

@@ -10,7 +10,8 @@ SELECT
     count(*) AS row_count,
     sum(fill_count)::BIGINT AS fill_count,
     sum(volume)::BIGINT AS trip_size,
-    (sum(price) FILTER (side = 'Sell'))::DOUBLE / count(*) FILTER (side = 'Sell') AS mean_sell_price,
+    (sum(price) FILTER (side = 'Sell'))::DOUBLE
+        / count(*) FILTER (side = 'Sell') AS mean_sell_price,
     (sum(price) FILTER (side = 'Buy'))::DOUBLE / count(*) FILTER (side = 'Buy') AS mean_buy_price,
     (sum(pnl) - sum(fees))::DECIMAL(28, 8) AS net,
     bool_or(net_position > 0) AND bool_or(net_position < 0) AS reverses

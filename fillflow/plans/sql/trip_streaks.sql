@@ -2,7 +2,9 @@ WITH runs AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY account_id ORDER BY trade_date, trip_no) AS seq,
-        seq - row_number() OVER (PARTITION BY account_id, sign(net) ORDER BY trade_date, trip_no) AS run,
+        seq - row_number() OVER (
+            PARTITION BY account_id, sign(net) ORDER BY trade_date, trip_no
+        ) AS run,
         CASE WHEN net > 0 THEN 'win' WHEN net < 0 THEN 'loss' END AS outcome
     FROM ${trip_facts}
 )
