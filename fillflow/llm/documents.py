@@ -31,6 +31,15 @@ def row_key() -> Column:
     return F.struct(*parts).alias(ROW_KEY)
 
 
+def training_sample(rows: DataFrame, lot: Column, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least ``lot``, a 64-bit hash; all rows if there are no more.
+
+    Rows that stand no chance are filtered out first, so that few reach the final ranking.
+    """
+    share = min(1.0, (2 * limit + 100) / max(1, rows.count()))
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(limit)
+
+
 def join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Join wide ``rows`` on :data:`ROW_KEY` to ``keys``, a narrow table with fixed-size columns.
 
