@@ -1,11 +1,17 @@
 """Each operator applied to its whole table with production settings, reported as digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillflow.llm import html_extraction, toxicity
 from fillflow.llm.exact_dedup import exact_duplicates
+from fillflow.llm.license_scan import scan_licenses
+from fillflow.llm.near_dedup import near_duplicates
+from fillflow.llm.neighbours import nearest_neighbours
 from fillflow.llm.packing import pack_pieces, token_pieces
 from fillflow.llm.pieces import decode_pieces, encode_pieces
+from fillflow.llm.secret_scan import PATTERN_KINDS, with_secrets
+from fillflow.llm.substring_dedup import remove_repeats
 from fillflow.llm.words import tokenizer_file
 from fillflow.sources.tables import table_path
 
@@ -35,18 +41,73 @@ def document_pieces(documents: DataFrame) -> DataFrame:
     return token_pieces(documents, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` lies in the quarter whose labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(documents: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
+    """The classifier trained on the stored labels that are not held out."""
+    labels = read_corpus_table(documents.sparkSession, tables_dir, "labels")
+    return toxicity.fit_toxicity(documents, labels.where(~is_held_out()))
+
+
 def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     pieces = document_pieces(read_corpus_table(spark, tables_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and whether it was held out."""
+    documents = read_corpus_table(spark, tables_dir)
+    return toxicity.with_toxicity(documents, toxicity_model(documents, tables_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of equal texts, of which the largest id stays."""
     marked = exact_duplicates(read_corpus_table(spark, tables_dir), keep="largest")
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def suffix_array_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    return remove_repeats(read_corpus_table(spark, tables_dir), window=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence that each document is, if any, and all those that it states."""
+    found = scan_licenses(read_corpus_table(spark, tables_dir))
+    return found.withColumns(
+        {"n_licenses": F.size("licenses").cast("long"), "licenses": F.array_join("licenses", ",")}
+    )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def main_text_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page, by a model trained on layouts and on self-labelled pages."""
+    pages = read_corpus_table(spark, tables_dir, "pages")
+    labelled = html_extraction.layout_pages(spark).union(html_extraction.self_labelled_pages(pages))
+    extracted = html_extraction.with_main_text(pages, html_extraction.fit_content_model(labelled))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of pieces, and digests of its ids and of the text they decode to."""
     model = tokenizer_file(PIECE_MODEL)
@@ -57,3 +118,28 @@ def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def minhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80 percent of their four-word shingles."""
+    groups = near_duplicates(read_corpus_table(spark, tables_dir), shingle_words=4, percent=80)
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", leads.alias("kept"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that patterns find, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return with_secrets(read_corpus_table(spark, tables_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
