@@ -131,7 +131,7 @@ def parse(html: str) -> list[Node]:
     and hidden elements have no text, and a line break counts as a space.
     """
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
     return builder.nodes

@@ -28,7 +28,9 @@ _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 _TAGS = {tag: number for number, tag in enumerate(("body", *BLOCK_TAGS))}
-_CONTAINERS = frozenset(("article", "body", "center", "div", "form", "main", "section", "td"))
+CONTAINERS = frozenset(("article", "body", "center", "div", "form", "main", "section", "td"))
+# The share of its prose for which a container's parent gets credit.
+_PASSED_UP = dict.fromkeys(CONTAINERS - {"section"}, 0.5)
 _BEFORE, _AROUND, _CORE, _INSIDE, _AFTER = range(5)
 _LENGTHS, _LINK_SHARES = (0, 25, 80, 250, 1000), (0, 0.3, 0.7)
 
@@ -78,6 +80,18 @@ def _ancestry(nodes: list[Node], index: int) -> list[int]:
     return line
 
 
+def _cues(nodes: list[Node]) -> list[int]:
+    """Each node's cue. What encloses the page's only headlined article cannot be clutter."""
+    cues = [NO_CUE, *(cue_of(node.tag, node.names) for node in nodes[1:])]
+    headlines = [index for index, node in enumerate(nodes) if node.tag == "h1"]
+    is_above_article = False
+    for index in _ancestry(nodes, headlines[0]) if len(headlines) == 1 else ():
+        if is_above_article and cues[index] > CONTENT_CUE:
+            cues[index] = NO_CUE
+        is_above_article |= nodes[index].tag in ("article", "main")
+    return cues
+
+
 def _title_and_core(nodes: list[Node], cues: list[int]) -> tuple[int, int]:
     """A first guess at the text of the headline (or -1) and at the container of the prose."""
     trust, in_content = [1.0] * len(nodes), [False] * len(nodes)
@@ -87,8 +101,7 @@ def _title_and_core(nodes: list[Node], cues: list[int]) -> tuple[int, int]:
     prose = [float(len(node.text) - node.link_chars) for node in nodes]
     for index in range(len(nodes) - 1, 0, -1):
         if cues[index] < FRAME_CUE:
-            fading = 0.5 if nodes[index].tag in _CONTAINERS - {"section"} else 0.99
-            prose[nodes[index].parent] += prose[index] * fading
+            prose[nodes[index].parent] += prose[index] * _PASSED_UP.get(nodes[index].tag, 0.99)
 
     headlines = (i for i, node in enumerate(nodes) if node.text and nodes[node.parent].tag == "h1")
     title = max(headlines, key=lambda i: (trust[i], in_content[i], prose[i]), default=-1)
@@ -96,15 +109,15 @@ def _title_and_core(nodes: list[Node], cues: list[int]) -> tuple[int, int]:
 
     def promise(index: int) -> float:
         signs = (cues[index] == CONTENT_CUE) + (index == titled)
-        return sqrt(prose[index]) * trust[index] * 3**signs
+        # Within what looks like clutter, prose alone does not make an article.
+        return sqrt(prose[index]) * trust[index] * 3**signs if signs or trust[index] == 1 else 0
 
-    return title, max((i for i, node in enumerate(nodes) if node.tag in _CONTAINERS), key=promise)
+    return title, max((i for i, node in enumerate(nodes) if node.tag in CONTAINERS), key=promise)
 
 
 def observe(nodes: list[Node]) -> list[tuple[int, ...]]:
     """For each node: its parent, its depth, whether it is text, and the observations."""
-    cues = [cue_of(node.tag, node.names) for node in nodes]
-    cues[0] = NO_CUE
+    cues = _cues(nodes)
     title, core = _title_and_core(nodes, cues)
     around_title, around_core = set(_ancestry(nodes, title)), set(_ancestry(nodes, core))
     chars, links = [len(node.text) for node in nodes], [node.link_chars for node in nodes]

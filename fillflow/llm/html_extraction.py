@@ -51,7 +51,7 @@ def _states(nodes: list[dom.Node], main_text: str) -> list[int]:
             states[index] = CONTENT
         if below[index] and index:
             below[nodes[index].parent] += below[index]
-            if below[index] == blocks and nodes[index].tag != dom.TEXT:
+            if below[index] == blocks and nodes[index].tag in dom_features.CONTAINERS:
                 states[nodes[index].parent] = WRAPPER
     return states
 

@@ -124,14 +124,16 @@ class _Page:
         head = self._maybe(0.3, lambda: self._region("article head", head)) or head
         lead = self._maybe(0.3, lambda: self._main("p", 10, 50))
         shortest = 40 if self._style == _OPAQUE else 1
-        body = self._main("p", shortest, 160)
-        body += self._maybe(0.9, lambda: self._several(12, self._passage))
+        body = self._main(self._draw.choice(["p", "p", "p", "span"]), shortest, 160)
+        body += self._maybe(0.8, lambda: self._several(12, self._passage))
         body = self._maybe(0.4, lambda: self._region("article body", body)) or body
         tail = "" if self._style == _OPAQUE else self._maybe(0.15, self._comments)
         return self._region("article", head + lead + body + tail)
 
     def html(self) -> str:
         """The whole page. Its main blocks are noted on the way."""
+        if self._draw.random() < 0.06:
+            return self._several(3, lambda: self._main(self._draw.choice(["p", "div"]), 1, 60))
         top = [
             self._maybe(0.7, self._header),
             self._maybe(0.5, lambda: self._region("menu", self._links())),

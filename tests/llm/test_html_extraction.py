@@ -44,6 +44,22 @@ HANDWRITTEN = {
         f'<div class="ad">{OTHER * 9}</div><article><h1>Hm</h1><p>No.</p></article><footer>{OTHER}',
         ["Hm", "No."],
     ),
+    "misleading wrapper": (
+        f"""<div class="content-sidebar-wrap"><main><article><h1>The title</h1><p>Brief.</p>
+        </article></main><aside><p>{OTHER}</p></aside></div><div class="z9">{OTHER}</div>""",
+        ["The title", "Brief."],
+    ),
+    "clutter within the article": (
+        f"""<div class="post"><h1>The title</h1><p>{A}</p><aside>{OTHER}</aside><p>{B}</p>
+        <form><label>Mail</label><input></form><p class="notice">{OTHER}</p><nav>{MENU}</nav>
+        <div class="comment"><p>{OTHER}</p></div><div class="comment"><p>{C}</p></div></div>""",
+        ["The title", A, B],
+    ),
+    "unnamed comments beside the article": (
+        f"<article><h1>Hm</h1><p>{A}</p></article><div>{f'<div><b>Al</b><p>{B}</p></div>' * 9}",
+        ["Hm", A],
+    ),
+    "only a headline": (f"<nav>{MENU}</nav><article><h1>Hm</h1></article><footer>{A}", ["Hm"]),
     "bare paragraphs": (f"<nav>{MENU}</nav><p>{A}</p><p>{B}</p><footer>{OTHER}</footer>", [A, B]),
     "one short paragraph": ("<p>Hello world</p>", ["Hello world"]),
     "plain text": (A, [A]),
@@ -71,7 +87,7 @@ def declared_text(page):
         ("<div>a<p>b<p><b>c</div>d</p>e<hr>f", ["a", "b", "c", "d", "e", "f"]),
         ('<p hidden>a<p>b<span style="display: none">c</span><select><option>d</select>', ["b"]),
         ("<b><p>a</b>b</p><noscript><p>c</noscript>1 < 2", ["ab", "1 < 2"]),
-        ("<![oops[ x ]]>a&#" + "9" * 5000 + ";", ["a�"]),
+        ("<![oops[ x ]]>a&#" + "9" * 5000 + ";", ["a\ufffd"]),
     ],
     ids=range(6),
 )

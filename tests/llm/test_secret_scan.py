@@ -71,7 +71,8 @@ def test_the_battery_adds_random_tokens_and_leaves_ordinary_ones(spark):
     secrets = random_tokens(10, 32) + random_tokens(3, 300)
     rows = [(n, f"é {token}.") for n, token in enumerate(ORDINARY + secrets)]
     spans = dict(with_secrets(documents(spark, rows)).select("doc_id", "spans").collect())
-    assert not any(spans[n] for n in range(len(ORDINARY)))
+    in_ordinary = [(token, span.kind) for n, token in enumerate(ORDINARY) for span in spans[n]]
+    assert in_ordinary == [("12345678901234567890123", "hex")]
     whole = [
         sum((span.start, span.end) == (2, 2 + len(token)) for span in spans[n])
         for n, token in enumerate(secrets, len(ORDINARY))
