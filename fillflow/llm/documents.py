@@ -41,12 +41,11 @@ def training_sample(rows: DataFrame, lot: Column, limit: int) -> DataFrame:
 
 
 def join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Join wide ``rows`` on :data:`ROW_KEY` to ``keys``, a narrow table with fixed-size columns.
+    """Join wide ``rows`` on :data:`ROW_KEY` to ``keys``, a stored table of just such keys.
 
     The keys are counted first. Up to :data:`BROADCAST_KEYS_SETTING` of them are broadcast, which
     spares the texts a shuffle; more are joined by a shuffle, with the same result.
     """
-    keys = materialize(keys)
     limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_BROADCAST_KEYS)))
     return skew_join(rows, F.broadcast(keys) if keys.count() <= limit else keys, [ROW_KEY], how)
 
@@ -57,7 +56,7 @@ def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     ``decisions`` has one row for each row of ``documents``, under its :func:`row_key`. Of the
     repeats of a row, either all, one or none may be kept.
     """
-    thinned = (
+    thinned = materialize(
         decisions.groupBy(ROW_KEY)
         .agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
         .where(~F.col("all_kept"))

@@ -21,7 +21,8 @@ _WITHOUT_CONTENT = frozenset(
 )
 _CONTROLS = frozenset(("button", "input", "select", "textarea"))
 _NOT_READ = _CONTROLS | frozenset(
-    "audio canvas iframe noembed noframes noscript object script style svg template title video".split()
+    """audio canvas iframe noembed noframes noscript object script style svg template title
+    video""".split()
 )
 # A start tag ends these elements, innermost first, if their end tag was left out.
 _IMPLIED_ENDS = {

@@ -18,10 +18,11 @@ _FRAME_WORDS = frozenset("head header heading hero".split())
 _CLUTTER_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner bio bottom
     breadcrumb breadcrumbs byline comment comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus feedback foot footer form gdpr legal login masthead
-    menu meta modal nav navbar navigation newsletter notice overlay pager pagination popular popup
-    promo rail recommended related replies reply respond responses search share sharing side sidebar
-    signup skip social sponsor sponsored subscribe tags teaser toolbar topbar trending widget""".split()
+    copyright dialog disclaimer discussion disqus feedback foot footer form gdpr legal login
+    masthead menu meta modal nav navbar navigation newsletter notice overlay pager pagination
+    popular popup promo rail recommended related replies reply respond responses search share
+    sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar
+    trending widget""".split()
 )
 # Names such as "has-sidebar" or "tag-social" describe the layout or the topic, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillflow.llm import dom, dom_features
@@ -26,7 +26,7 @@ _LABELLED = pa.schema({"html": pa.string(), "main_text": pa.string()})
 _LABELLED_COLUMNS = "html string, main_text string"
 
 
-def _html():
+def _html() -> Column:
     return F.make_valid_utf8(text_or_empty("html")).alias("html")
 
 
@@ -35,7 +35,8 @@ def _forest(pages: Sequence[Sequence[Sequence[int]]]) -> Forest:
     observed = np.array([row for page in pages for row in page], np.int64)
     sizes = list(map(len, pages))
     parents = observed[:, 0] + offsets_of(sizes)[:-1].repeat(sizes)
-    return Forest(parents, observed[:, 1], np.asfortranarray(dom_features.feature_numbers(observed)))
+    features = np.asfortranarray(dom_features.feature_numbers(observed))
+    return Forest(parents, observed[:, 1], features)
 
 
 def _states(nodes: list[dom.Node], main_text: str) -> list[int]:

@@ -193,7 +193,7 @@ def _confirmed_links(cells: DataFrame, texts: DataFrame, comparison: _Comparison
     candidates = materialize(map_batches(cells, comparison.screen, _CANDIDATES))
     if candidates.isEmpty():
         return candidates.select("node", F.col("node").alias("linked"))
-    needed = join_keys(texts, candidates.select(ROW_KEY).distinct(), "semi")
+    needed = join_keys(texts, candidates.select(ROW_KEY), "semi")
     with_texts = skew_join(candidates, needed.dropDuplicates([ROW_KEY]), [ROW_KEY])
     by_cell = with_texts.repartition(*_CELL).sortWithinPartitions(*_CELL, "node")
     return materialize(map_batches(by_cell, comparison.confirm, "node long, linked long"))

@@ -64,7 +64,8 @@ class _Search:
         ids, vectors, projected = self._unpack(shard)
         tree, found = KdTree(projected), []
         for query_id, query, projection in zip(*self._unpack(block)):
-            rows, squares = self._verify(tree.nearest_first(projection), ids, vectors, query_id, query)
+            candidates = tree.nearest_first(projection)
+            rows, squares = self._verify(candidates, ids, vectors, query_id, query)
             found.append((np.full(len(rows), query_id), ids[rows], np.sqrt(squares)))
         return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
 

@@ -46,10 +46,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def toxicity_model(documents: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """The classifier trained on the stored labels that are not held out."""
-    labels = read_corpus_table(documents.sparkSession, tables_dir, "labels")
-    return toxicity.fit_toxicity(documents, labels.where(~is_held_out()))
+    labels = read_corpus_table(spark, tables_dir, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity(read_corpus_table(spark, tables_dir), labels)
 
 
 def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability of being toxic, the verdict, and whether it was held out."""
     documents = read_corpus_table(spark, tables_dir)
-    return toxicity.with_toxicity(documents, toxicity_model(documents, tables_dir)).select(
+    return toxicity.with_toxicity(documents, toxicity_model(spark, tables_dir)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
@@ -105,7 +105,8 @@ def main_text_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, tables_dir, "pages")
     labelled = html_extraction.layout_pages(spark).union(html_extraction.self_labelled_pages(pages))
     extracted = html_extraction.with_main_text(pages, html_extraction.fit_content_model(labelled))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
 
 def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ _PLACES = "array<struct<start: int, end: int>>"
 
 
 def _places(text: Column, pattern: str, secret_length: Callable[[Column], Column]) -> Column:
-    """Where the secrets lie. ``secret_length`` of a match is how much of its end is one, or null."""
+    """Where the secrets lie: the last ``secret_length`` characters of each match that has one."""
 
     def locate(matches: Column, lengths: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
@@ -121,8 +121,8 @@ def redact_secrets(
 
     def redacted(spans: Column, covered: Column, characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            places = F.sequence(start, end - 1)
-            return F.when(end > start, F.array_join(F.transform(places, lambda i: characters[i]), ""))
+            stretch = F.transform(F.sequence(start, end - 1), lambda i: characters[i])
+            return F.when(end > start, F.array_join(stretch, ""))
 
         def up_to(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(covered, i - 1), F.lit(0))

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from fillflow.llm import segments as segmenting
@@ -37,9 +38,12 @@ _SAMPLE_BITS = 63 - segmenting.KEY_BITS
 _CROWDED_SAMPLES = 32
 
 _BLOCKS = "doc_ids array<long>, sizes array<int>, n_bytes long, text binary"
-_SEGMENT_BUNDLES = (
-    "shard long, key array<long>, doc_id array<long>, block array<long>, "
-    "start array<long>, end array<long>, size array<long>, text binary"
+_SEGMENT_BUNDLES = pa.schema(
+    {
+        "shard": pa.int64(),
+        **dict.fromkeys(("key", "doc_id", "block", "start", "end", "size"), pa.list_(pa.int64())),
+        "text": pa.binary(),
+    }
 )
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -115,7 +119,8 @@ def _report_keys(window: int, shards: int, crowded_variants: int, batches: Batch
             reports = reports[starts_run(reports)]
             rows = pa.table({"shard": (reports >> _SAMPLE_BITS) % shards, "report": reports})
             bundles = _bundle(rows, "shard")
-            yield from bundles.append_column("block", pa.repeat(block.id, len(bundles))).to_batches()
+            sender = pa.repeat(block.id, len(bundles))
+            yield from bundles.append_column("block", sender).to_batches()
 
 
 def _find_shared_keys(bundles: pa.Table) -> pa.Table:
@@ -155,10 +160,10 @@ def _from_blocks(bundles: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
 
 
 def _send_segments(window: int, shards: int, stored: pa.Table, answers: pa.Table) -> pa.Table:
+    """Send the segments whose key occurs again, in this block or in another."""
     block, answers = _Block(*stored.to_pylist()), _unbundle(answers, "key", "crowded")
     crowded_keys = answers["key"].filter(answers["crowded"])
-    no_spans = segmenting.SPANS.empty_table()
-    sent = [_to_shards(shards, block.segments(no_spans.rename_columns({"block": "key"})), no_spans)]
+    sent = [_SEGMENT_BUNDLES.empty_table()]
     for outline in block.outlines(window):
         keys = np.sort(outline["key"].to_numpy())
         shared_keys = np.append(answers["key"].to_numpy(), keys[~starts_run(keys)])
@@ -177,6 +182,7 @@ def _send_segments(window: int, shards: int, stored: pa.Table, answers: pa.Table
 
 
 def _search_shard(window: int, batches: Batches) -> Batches:
+    """Gather a shard's segments, settling copies whenever they pile up, and suffix-sort them."""
     waiting, spans, room = [], [], 4 * _SEGMENT_BYTES_AT_ONCE
     for bundles in by_text_size(batches):
         segments, settled = _from_blocks(bundles)
@@ -191,6 +197,7 @@ def _search_shard(window: int, batches: Batches) -> Batches:
 
 
 def _cut_spans(stored: pa.Table, found: pa.Table) -> pa.Table:
+    """Split a block into its documents again, without the bytes that the spans cover."""
     block, spans = _Block(*stored.to_pylist()), _unbundle(found, "start", "end")
     spans = segmenting.merge_spans(spans.append_column("block", pa.repeat(block.id, len(spans))))
     bounds = np.column_stack([spans["start"], spans["end"]]).ravel()
@@ -241,7 +248,7 @@ def remove_repeats(
         4 * documents.sparkSession.sparkContext.defaultParallelism,
     )
 
-    def at_blocks(bundles: DataFrame, function, schema: str) -> DataFrame:
+    def at_blocks(bundles: DataFrame, function, schema) -> DataFrame:
         paired = blocks.groupBy("block").cogroup(bundles.groupBy("block"))
         return paired.applyInArrow(lambda block, arrived: function(block, arrived), schema)
 
@@ -254,8 +261,9 @@ def remove_repeats(
         .groupBy("shard")
         .applyInArrow(_find_shared_keys, "block long, key array<long>, crowded array<boolean>")
     )
+    send = partial(_send_segments, window, shards)
     spans = (
-        at_blocks(shared_keys, partial(_send_segments, window, shards), _SEGMENT_BUNDLES)
+        at_blocks(shared_keys, send, from_arrow_schema(_SEGMENT_BUNDLES))
         .groupBy("shard")
         .applyInArrow(search, "block long, start array<long>, end array<long>")
     )

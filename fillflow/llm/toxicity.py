@@ -29,6 +29,8 @@ MAX_FEATURES = 2048
 _LEAST_EVIDENCE = 7.88
 # A density counts occurrences in so many characters; short texts are first padded.
 _DENSITY_CHARACTERS, _PADDING = 2000, 500
+# What an n-gram counts for by occurring at all, however long the text.
+_PRESENCE = 0.15
 _ROW_BITS, _FILTER_BITS = 16, 20
 _CHARACTERS_AT_ONCE = 1 << 15
 _SPACE = ord(" ")
@@ -96,7 +98,7 @@ class Features:
         known = known[np.argsort(rows[known], kind="stable")]
         rows, columns, counts = rows[known], columns[known], np.diff(runs)[known]
         density = counts * _DENSITY_CHARACTERS / (pc.utf8_length(texts).to_numpy()[rows] + _PADDING)
-        return rows, columns, self.ratios[columns] * np.log1p(density)
+        return rows, columns, self.ratios[columns] * (_PRESENCE + np.log1p(density))
 
 
 @dataclass(frozen=True)
@@ -156,7 +158,8 @@ def _fit_weights(examples: DataFrame, features: Features, penalty: float) -> Tox
                 rows, columns, values = features.of(batch["text"][some])
                 offsets = np.searchsorted(rows, np.arange(some.stop - some.start + 1))
                 lists = {"columns": as_lists(offsets, columns), "values": as_lists(offsets, values)}
-                yield pa.record_batch({**batch[some].select(["doc_id", "toxic"]).to_pydict(), **lists})
+                labels = {name: batch[name][some] for name in ("doc_id", "toxic")}
+                yield pa.record_batch(labels | lists)
 
     schema = "doc_id long, toxic long, columns array<long>, values array<double>"
     matrix = map_batches(examples, describe, schema).toArrow().sort_by("doc_id")

@@ -30,7 +30,7 @@ def test_features_are_densities_of_n_grams_scaled_by_their_ratio(model):
     assert len(columns) == sum(len(INSULT) + 2 - n + 1 for n in toxicity.GRAM_LENGTHS)
     assert (model.features.ratios[columns] > 2).all()
     density = 2 * 2000 / (len(text) + 500)
-    assert values == pytest.approx(model.features.ratios[columns] * math.log1p(density))
+    assert values == pytest.approx(model.features.ratios[columns] * (0.15 + math.log1p(density)))
 
 
 def test_every_odd_row_is_scored_on_its_whole_text(spark, model):
