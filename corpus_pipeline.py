@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences.
 
+    spark-submit corpus_pipeline.py TABLES OUTPUT
+
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last return the columns that they were given. Nulls, empty texts, repeated rows and empty
 tables are treated as each stage's operator describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +18,13 @@ from fillflow.llm.packing import pack_pieces
 from fillflow.llm.queries import SEQUENCE_LENGTH, document_pieces, read_corpus_table, toxicity_model
 from fillflow.llm.secret_scan import redact_secrets
 from fillflow.llm.toxicity import drop_toxic
-from fillflow.sources.scratch import materialize
+from fillflow.session import build_session
+from fillflow.sources.scratch import only_results, scratch_scope
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the ``labels`` table, finds toxic."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +60,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    Whatever else a stage has stored is removed when it ends.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        [docs] = only_results(spark, lambda: [stage(spark, docs, sf_dir)])
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Filter, deduplicate, redact and pack a text corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    with scratch_scope(spark := build_session()):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
