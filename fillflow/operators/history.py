@@ -8,7 +8,9 @@ from fillflow.schemas import ACCOUNT, FILL_VALUES
 
 DEFAULT_PAGE_SIZE = 25
 
-_TOP_ROWS_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+SHALLOW_ROWS = 1000
+"""Up to this depth, each task keeps just its top rows per account before the shuffle."""
+
 _TIE_BREAKERS = ("contract", "side", "price", "volume", "pnl", "fees")
 
 
@@ -35,8 +37,7 @@ def page_slice(fills: DataFrame, page: int, page_size: int = DEFAULT_PAGE_SIZE)
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
     last_row = page * page_size
-    if last_row <= int(fills.sparkSession.conf.get(_TOP_ROWS_SETTING)):
-        # For so few rows Spark keeps only each task's top rows per account before it shuffles.
+    if last_row <= SHALLOW_ROWS:
         newest = Window.partitionBy("account_id").orderBy(*_newest_first())
         numbered = fills.withColumn("row_no", F.row_number().over(newest))
     else:

@@ -11,6 +11,7 @@ a large share of a big table. :func:`split_hot_groups` therefore runs a transfor
 Both routes give the same rows, so the choice between them can rest on a sample.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillflow.functions.money import or_zero
+from fillflow.joins import skew_join
 from fillflow.sources.scratch import materialize
 
 SortKey = Column | str
@@ -27,9 +29,8 @@ SortKey = Column | str
 HOT_ROWS_SETTING = "spark.fillflow.hotGroupRows"
 DEFAULT_HOT_ROWS = 500_000
 
-MAX_HOT_GROUPS = 50_000
-"""Bounds the broadcast list of hot keys. Any further group holds under 1/50,000 of the table and
-takes the ordinary route."""
+SLICE_ROWS_SETTING = "spark.fillflow.sliceRows"
+DEFAULT_SLICE_ROWS = 500_000
 
 _SAMPLED_ROWS_AT_THRESHOLD = 50
 _SLICE = "_slice"
@@ -124,6 +125,7 @@ class OrderedGroups:
 class _SlicedGroups(OrderedGroups):
     """Ordered groups whose rows carry the number of their slice."""
 
+    slices: int
     is_spread: bool = False
 
     def accumulate(self, **columns: Accumulation) -> OrderedGroups:
@@ -137,21 +139,12 @@ class _SlicedGroups(OrderedGroups):
                 return offset
             return columns[name].combine(offset, within_slice[name]).cast(types[name])
 
-        # Slices are ranges of the sorted rows, so there are at most slices + hot groups offsets.
-        rows = (
-            self._one_slice_per_task()
-            .join(F.broadcast(materialize(self._offsets(columns))), slice_keys)
-            .withColumns({name: across_slices(name) for name in columns})
-            .drop("_offsets")
-        )
+        rows = self._rows.join(materialize(self._offsets(columns)), slice_keys)
+        if not self.is_spread:
+            rows = rows.repartitionById(self.slices, _SLICE)
+        rows = rows.withColumns({name: across_slices(name) for name in columns}).drop("_offsets")
         return replace(self, _rows=rows, is_spread=True)
 
-    def _one_slice_per_task(self) -> DataFrame:
-        if self.is_spread:
-            return self._rows
-        tasks = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return self._rows.repartitionById(tasks, _SLICE)
-
     def _offsets(self, columns: dict[str, Accumulation]) -> DataFrame:
         """What each slice inherits from the other slices of its group."""
         totals = self._rows.groupBy(*self.keys, _SLICE).agg(
@@ -180,30 +173,43 @@ def _whole_groups(keys: Sequence[str], rows: DataFrame, *order: SortKey) -> Orde
     return OrderedGroups(rows, keys, order)
 
 
-def _sliced_groups(keys: Sequence[str], rows: DataFrame, *order: SortKey) -> OrderedGroups:
+def _sliced_groups(
+    keys: Sequence[str], slices: int, rows: DataFrame, *order: SortKey
+) -> OrderedGroups:
     # Range bounds are sampled anew on each evaluation, so the slice numbers must be written down.
-    slices = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    return _SlicedGroups(materialize(slices), keys, order)
+    ranges = rows.repartitionByRange(slices, *keys, *order)
+    numbered = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return _SlicedGroups(numbered, keys, order, slices)
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """A stored table of all hot ``keys``, and how many ``slices`` their rows need."""
+
+    keys: DataFrame
+    slices: int
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of groups that are too large for one task, or ``None`` if there are none."""
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The groups that are too large for one task, or ``None`` if there are none."""
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / hot_rows)
-    hot_keys = (
+    hot = (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
         .dropna()
         .groupBy(*keys)
         .count()
         .where(F.col("count") > hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_GROUPS)
-        .select(*keys)
     )
-    found = hot_keys.toArrow()
-    return spark.createDataFrame(found, hot_keys.schema) if found.num_rows else None
+    [(sampled_rows,)] = hot.agg(F.sum("count")).collect()
+    if not sampled_rows:
+        return None
+    slices = math.ceil(sampled_rows / fraction / slice_rows)
+    stored_keys = materialize(hot.select(*keys))
+    return HotGroups(stored_keys, max(slices, spark.sparkContext.defaultParallelism))
 
 
 def split_hot_groups(
@@ -219,15 +225,15 @@ def split_hot_groups(
     would repeat costly work, pass as ``sized_by`` a cheaper table whose groups are at least as
     large, such as the fills that ``rows`` was aggregated from.
     """
-    keep_whole, cut_into_slices = partial(_whole_groups, keys), partial(_sliced_groups, keys)
-    hot_keys = find_hot_groups(rows if sized_by is None else sized_by, keys)
-    if hot_keys is None:
+    keep_whole = partial(_whole_groups, keys)
+    hot = find_hot_groups(rows if sized_by is None else sized_by, keys)
+    if hot is None:
         return transform(rows.repartition(*keys), keep_whole)
     if sized_by is not None:
         return split_hot_groups(materialize(rows), keys, transform)
 
     def part(join_type: str) -> DataFrame:
-        return rows.join(F.broadcast(hot_keys), list(keys), join_type).select(*rows.columns)
+        return skew_join(rows, hot.keys, keys, join_type).select(*rows.columns)
 
     ordinary = transform(part("anti").repartition(*keys), keep_whole)
-    return ordinary.unionByName(transform(part("semi"), cut_into_slices))
+    return ordinary.unionByName(transform(part("semi"), partial(_sliced_groups, keys, hot.slices)))

@@ -3,7 +3,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from fillflow.operators import ordered
+from fillflow.operators import history, ordered
 from fillflow.operators.history import page_slice
 from fillflow.operators.percentiles import cumulative_counts, exact_percentiles
 from fillflow.schemas import MONEY_SUM
@@ -58,7 +58,7 @@ def test_running_totals_equal_a_plain_loop(spark, both_routes):
 
 
 def test_only_large_groups_are_hot(spark, sliced):
-    assert_rows(ordered.find_hot_groups(skewed_table(spark), ["key"]), [("hot",), ("warm",)])
+    assert_rows(ordered.find_hot_groups(skewed_table(spark), ["key"]).keys, [("hot",), ("warm",)])
     assert ordered.find_hot_groups(skewed_table(spark), ["key", "place"]) is None
 
 
@@ -69,10 +69,19 @@ def test_a_hot_group_is_shared_among_tasks(spark, sliced):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 4
 
 
-def test_groups_beyond_the_broadcast_bound_are_still_whole(spark, sliced, monkeypatch):
+def test_every_hot_group_is_found_and_slices_follow_the_rows(spark, sliced):
+    rows = spark.range(60_000 * 11).select((F.col("id") % 60_000).alias("key"))
+    with session_settings(spark, {ordered.SLICE_ROWS_SETTING: "1000"}):
+        hot = ordered.find_hot_groups(rows, ["key"])
+    assert (hot.keys.count(), hot.slices) == (60_000, 660)
+
+
+def test_slicing_forces_no_broadcast(spark, sliced):
     expected = ordered.split_hot_groups(skewed_table(spark), ["key"], running_totals).collect()
-    monkeypatch.setattr(ordered, "MAX_HOT_GROUPS", 1)
-    assert_rows(ordered.split_hot_groups(skewed_table(spark), ["key"], running_totals), expected)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = ordered.split_hot_groups(skewed_table(spark), ["key"], running_totals)
+        assert_rows(result, expected)
+        assert "Broadcast" not in str(result._jdf.queryExecution().executedPlan())
 
 
 def test_percentiles_count_repeated_values(spark, both_routes):
@@ -83,9 +92,9 @@ def test_percentiles_count_repeated_values(spark, both_routes):
     assert_rows(result, [("a", 101, 2, 26, 50, 99)])
 
 
-def test_deep_pages_are_numbered_like_shallow_ones(spark):
+def test_deep_pages_are_numbered_like_shallow_ones(spark, monkeypatch):
     fills = fills_table(spark, odd_fills())
     shallow = page_slice(fills, page=3, page_size=7).collect()
-    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "20"}):
-        assert_rows(page_slice(fills, page=3, page_size=7), shallow)
+    monkeypatch.setattr(history, "SHALLOW_ROWS", 20)
+    assert_rows(page_slice(fills, page=3, page_size=7), shallow)
     assert {row.row_no for row in shallow} == set(range(15, 22))
