@@ -6,14 +6,19 @@ discount.
 """
 
 import datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.functions.money import money_sum, ratio, whole_sum
+from fillflow.models.convergence import require_convergence
 from fillflow.schemas import ACCOUNT_CONTRACT
 from fillflow.sources.scratch import materialize
 
+MOST_PASSES = 50
+
+_TOLERANCE = 1e-3
 _UNKNOWN = "unknown"
 _MIN_OWN_FILLS = 5
 """Billed fills from which an account's own discount is trusted more than its plan's."""
@@ -33,16 +38,24 @@ def _with_plan(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.join(plans, "account_id", "left").fillna(_UNKNOWN, ["fee_plan"])
 
 
-def _rates_and_discounts(paid: DataFrame, passes: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Fit a ``rate`` per product and a ``plan_discount`` per plan by alternating medians."""
-    undiscounted = paid.withColumn("plan_discount", F.lit(1.0))
-    for _ in range(passes):
+def _rates_and_discounts(paid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit a ``rate`` per product and a ``plan_discount`` per plan by alternating medians.
+
+    The passes end when they no longer bring the fitted fees closer to the paid ones.
+    """
+    fitted, misfit = paid.withColumn("plan_discount", F.lit(1.0)), float("inf")
+    log_error = F.abs(F.log(F.try_divide("paid", F.col("rate") * F.col("plan_discount"))))
+    for passes in count(1):
         rate = _median(F.try_divide("paid", "plan_discount"), "rate")
-        rates = materialize(undiscounted.groupBy("product").agg(rate))
+        rates = materialize(fitted.groupBy("product").agg(rate))
+        rated = paid.join(rates, "product")
         discount = _median(F.try_divide("paid", "rate"), "plan_discount")
-        discounts = materialize(paid.join(rates, "product").groupBy("fee_plan").agg(discount))
-        undiscounted = paid.join(discounts, "fee_plan")
-    return rates, discounts
+        discounts = materialize(rated.groupBy("fee_plan").agg(discount))
+        fitted = rated.join(discounts, "fee_plan")
+        before, misfit = misfit, fitted.agg(F.avg(log_error)).first()[0] or 0.0
+        if before - misfit < _TOLERANCE:
+            return rates, discounts
+        require_convergence("fee model", passes, MOST_PASSES)
 
 
 def estimate_fees(

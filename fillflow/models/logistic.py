@@ -1,39 +1,42 @@
 """Logistic regression from earlier cases to later ones."""
 
 from collections.abc import Sequence
-from itertools import islice
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillflow.functions.money import or_zero
+from fillflow.models.convergence import require_convergence
 from fillflow.sources.scratch import materialize
 
-_SLOTS_PER_CATEGORY = 256
+MOST_STEPS = 500
 
+_TOLERANCE = 1e-7
 
-def _fit_log_odds(
-    training: DataFrame, label: str, numbers: Sequence[str], slots: Sequence[str], penalty: float
-) -> Column:
-    """Fit the regression and return it as a plain column expression."""
-    indicators, widths = [f"{slot}_indicator" for slot in slots], []
-    if slots:
-        encoder = OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=False)
-        encoding = encoder.fit(training)
-        training, widths = encoding.transform(training), encoding.categorySizes
-    assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
-    training = assembler.transform(training.withColumn("label", F.col(label).cast("double")))
-    # With this few features, a handful of Newton steps do the work of many gradient steps.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, maxIter=6)
-    model = regression.fit(training)
 
-    weights = iter(model.coefficients.toArray().tolist())
-    terms = [F.col(name) * next(weights) for name in numbers]
-    for slot, width in zip(slots, widths, strict=True):
-        terms.append(or_zero(F.get(F.lit(list(islice(weights, width))), slot)))
-    return sum(terms, F.lit(model.intercept))
+def _fit(
+    training: DataFrame, numbers: Sequence[str], categories: Sequence[str], penalty: float
+) -> PipelineModel:
+    """Fit with one weight per value of each category. A value first seen later has no weight."""
+    codes = [f"{name}_code" for name in categories]
+    indicators = [f"{name}_indicator" for name in categories]
+    encoding = [
+        StringIndexer(inputCols=categories, outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=indicators),
+    ]
+    stages = [
+        *(encoding if categories else []),
+        VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
+        LogisticRegression(
+            regParam=penalty, standardization=False, tol=_TOLERANCE, maxIter=MOST_STEPS
+        ),
+    ]
+    model = Pipeline(stages=stages).fit(training)
+    require_convergence("logistic regression", model.stages[-1].summary.totalIterations, MOST_STEPS)
+    return model
 
 
 def score_later_cases(
@@ -56,11 +59,7 @@ def score_later_cases(
         smoothed_share = (positives + 1) / (total + 2)
         return cases.where(~is_training).withColumn("probability", F.lit(smoothed_share))
 
-    slots = [f"{name}_slot" for name in categories]
-    hashes = (F.pmod(F.hash(name), _SLOTS_PER_CATEGORY) for name in categories)
-    hashed = cases.withColumns(dict(zip(slots, hashes, strict=True)))
-    label_scatter = positives * (total - positives) / total
-    penalty = 1 / (label_scatter * weight_spread**2)
-    log_odds = _fit_log_odds(hashed.where(is_training), label, numbers, slots, penalty)
-    probability = 1 / (1 + F.exp(-log_odds))
-    return hashed.where(~is_training).select(*cases.columns, probability.alias("probability"))
+    training = cases.where(is_training).withColumn("label", F.col(label).cast("double"))
+    model = _fit(training, numbers, categories, penalty=1 / (total * weight_spread**2))
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return model.transform(cases.where(~is_training)).select(*cases.columns, probability)

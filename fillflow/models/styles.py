@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.functions.money import ratio
+from fillflow.models.convergence import require_convergence
 from fillflow.operators.trips import closed_trips
 from fillflow.sources.scratch import materialize
 
 STYLE_FEATURES = ("log_pace", "log_hold", "night_share")
+MOST_STEPS = 300
 
 _DAY_HOURS = (6, 17)
 
@@ -42,10 +44,10 @@ def cluster_styles(fills: DataFrame, styles: int = 4, starts: int = 3) -> DataFr
         return profiles.withColumn("style_no", F.lit(0))
     points = VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw").transform(profiles)
     points = StandardScaler(inputCol="raw", outputCol="features").fit(points).transform(points)
-    models = (
-        KMeans(k=styles, seed=seed, maxIter=30, tol=1e-3).fit(points) for seed in range(starts)
-    )
+    k_means = KMeans(k=styles, maxIter=MOST_STEPS, tol=1e-3)
+    models = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    require_convergence("clustering", best.summary.numIter, MOST_STEPS)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]
     style_numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -13,10 +13,10 @@ from fillflow.operators.trips import TRIP_KEY, trips_with_previous
 from fillflow.schemas import ACCOUNT_DAY
 from fillflow.sources.scratch import materialize
 
-_PRIOR_TRIPS = 40
+_PRIOR_TRIPS = 20
 """Average trips credited to every account beforehand, so that a lucky start counts for little."""
 
-_WEIGHT_SPREAD = 0.15
+_WEIGHT_SPREAD = 0.5
 """An hour or a product shifts the log odds of a win by about this much."""
 
 

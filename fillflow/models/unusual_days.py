@@ -9,9 +9,6 @@ from fillflow.functions.money import money_sum, ratio, whole_sum
 from fillflow.operators.ledger import usable_fills
 from fillflow.schemas import ACCOUNT_DAY
 
-BASELINE_DAYS = 60
-"""The account's most recent trading days that make up its habits."""
-
 DAY_LIMIT = 3.5
 """A day is unusual from this combined score on. At least one measure then reaches half of it."""
 
@@ -66,7 +63,7 @@ def _fills_in_new_hours(usual_hours: Column) -> Column:
 
 
 def score_account_days(fills: DataFrame, min_history: int = 5) -> DataFrame:
-    """Compare every account-day with the account's earlier days, and flag it if ``is_unusual``.
+    """Compare every account-day with all the account's earlier days, and flag it if ``is_unusual``.
 
     ``size_score`` and ``pace_score`` tell by how many standard deviations lots per fill and fills
     per day exceed the habit, on a log scale. ``hours_score`` and ``products_score`` grow with the
@@ -74,7 +71,8 @@ def score_account_days(fills: DataFrame, min_history: int = 5) -> DataFrame:
     those four as a vector and ``reasons`` names those that make a day unusual. A day with fewer
     than ``min_history`` earlier days has no scores.
     """
-    habit = Window.partitionBy("account_id").orderBy("trade_date").rowsBetween(-BASELINE_DAYS, -1)
+    by_date = Window.partitionBy("account_id").orderBy("trade_date")
+    habit = by_date.rowsBetween(Window.unboundedPreceding, -1)
     fill_count = F.col("fills")
 
     def excess(value: Column, min_spread: float) -> Column:

@@ -5,7 +5,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fillflow.models import fees, logistic, styles
+from fillflow.models.convergence import ConvergenceError
 from fillflow.models.dropout import score_dropouts
 from fillflow.models.fees import estimate_fees
 from fillflow.models.styles import STYLE_FEATURES, cluster_styles
@@ -63,6 +66,31 @@ def test_a_trip_score_sees_only_strictly_earlier_results(spark, moment):
     assert_rows([row[:4] for row in scored], outcomes)
 
 
+def test_each_hour_has_a_weight_of_its_own(spark):
+    cases = spark.range(25 * 50 + 25).selectExpr(
+        "id", "id % 25 AS hour", "id DIV 25 % 25 <= id % 25 AS won"
+    )
+    is_training = (F.col("id") >= 25) & (F.col("hour") < 24)
+    scored = logistic.score_later_cases(cases, is_training, "won", [], ["hour"]).where("id < 25")
+    *known, unseen = (row.probability for row in scored.orderBy("hour").collect())
+    assert (np.diff(known) > 0.01).all() and unseen == pytest.approx(0.5, abs=0.01)
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "plan"),
+    [
+        (logistic, "MOST_STEPS", predictions.account_dropout_model),
+        (styles, "MOST_STEPS", predictions.trader_style_clusters),
+        (fees, "MOST_PASSES", predictions.missing_fee_model),
+    ],
+    ids=["dropouts", "styles", "fees"],
+)
+def test_a_fit_that_hits_its_limit_fails(spark, medium_tables, monkeypatch, module, limit, plan):
+    monkeypatch.setattr(module, limit, 1)
+    with pytest.raises(ConvergenceError):
+        plan(spark, medium_tables)
+
+
 def test_dropouts_are_predicted(spark, large_tables):
     scored = predictions.account_dropout_model(spark, large_tables)
     assert_predicts(scored, "dropped_out", "dropout_probability", 0.72)
@@ -90,8 +118,8 @@ def test_a_dropout_score_does_not_see_later_months(spark):
 
 @pytest.mark.parametrize("size", ["medium_tables", "large_tables"])
 def test_styles_explain_three_quarters_of_the_variance(spark, request, size):
-    styles = predictions.trader_style_clusters(spark, request.getfixturevalue(size))
-    accounts = styles.toArrow().to_pandas()
+    clusters = predictions.trader_style_clusters(spark, request.getfixturevalue(size))
+    accounts = clusters.toArrow().to_pandas()
     features = accounts[list(STYLE_FEATURES)]
     scaled = (features - features.mean()) / features.std()
     residuals = scaled - scaled.groupby(accounts.style_no).transform("mean")
@@ -180,6 +208,13 @@ def test_departures_from_habit_are_flagged_and_ordinary_days_are_not(spark):
     assert_rows(flagged.select("account_id", "reasons"), expected)
 
 
+def test_habits_reach_back_to_the_first_day(spark):
+    starts = (at(f"2024-01-01 {10 if 0 < n < 99 else 2:02}:00") for n in range(100))
+    rows = [fill(start + datetime.timedelta(days=n), "Buy", 1) for n, start in enumerate(starts)]
+    last = score_account_days(fills_table(spark, rows)).orderBy(F.desc("trade_date")).first()
+    assert (last.history_days, last.hours_score) == (99, 0)
+
+
 def test_unusual_days_are_rare_and_every_day_is_judged(spark, medium_tables, odd_tables):
     days = predictions.unusual_account_days(spark, medium_tables).toArrow().to_pandas()
     assert 0 < days.is_unusual.mean() < 0.05
