@@ -28,7 +28,7 @@ from fillflow.operators.graph import connected_components
 from fillflow.operators.ledger import account_nets, usable_fills
 from fillflow.operators.ordered import InOrder, group_count, running_count, split_hot_groups
 from fillflow.schemas import ACCOUNT
-from fillflow.sources.scratch import materialize
+from fillflow.sources.scratch import materialize, only_results
 
 _MARK = ["second", "contract", "side", "price"]
 _LEADER = ["marks", "leader", "twins"]
@@ -188,6 +188,10 @@ def _verify(candidates: DataFrame, leader_marks: DataFrame, rule: LinkRule) -> D
 
 def _find_links(fills: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]:
     """The twins, and the links between their leaders. A link to itself links a leader's twins."""
+    return tuple(only_results(fills.sparkSession, lambda: _search(fills, rule)))
+
+
+def _search(fills: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]:
     second = floor_to_seconds(F.col("filled_at"), 1)
     marks = usable_fills(fills).withColumn("second", second).select("account_id", *_MARK)
     marks = materialize(_distinct_with_count(marks, _MARK, "account_id", "holders"))
@@ -203,7 +207,7 @@ def _find_links(fills: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]
     leader = F.struct(*_LEADER)
     with_itself = leaders.where(F.col("twins") > 1).select(leader, leader).toDF("small", "large")
     candidates = _candidates(leader_marks, rule).unionByName(with_itself)
-    return twins, materialize(_verify(candidates, leader_marks, rule))
+    return twins, _verify(candidates, leader_marks, rule)
 
 
 def mirrored_pairs(fills: DataFrame, rule: LinkRule = DEFAULT_RULE) -> DataFrame:

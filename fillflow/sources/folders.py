@@ -1,14 +1,19 @@
 """Folder listings and marker files on any file system that the Spark session can reach."""
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_listings_lock = Lock()
+_open_listings: Counter[SparkSession] = Counter()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -64,6 +69,10 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
+
     def touch(self) -> None:
         """Create an empty file unless there is one."""
         self._file_system.createNewFile(self._hadoop_path)
@@ -97,12 +106,21 @@ class Location:
 
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Let readers built in this block list files with one task per core, not one per path."""
-    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+    """Let readers built in this block list files with one task per core, not one per path.
+
+    Blocks of several threads may overlap; the session is restored when the last one ends.
+    """
+    with _listings_lock:
+        is_ours = spark in _open_listings or spark.conf.get(_LISTING_TASKS_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+            _open_listings[spark] += 1
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS_SETTING)
+        if is_ours:
+            with _listings_lock:
+                _open_listings[spark] -= 1
+                if not _open_listings[spark]:
+                    del _open_listings[spark]
+                    spark.conf.unset(_LISTING_TASKS_SETTING)

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,13 @@ from fillflow.sources.folders import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+_local_folder_lock = Lock()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the checkpoint folder in local mode, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="fillflow-", ignore_cleanup_errors=True)
 
 
 def _checkpoint_folder(spark: SparkSession) -> Location:
@@ -22,8 +31,8 @@ def _checkpoint_folder(spark: SparkSession) -> Location:
         return Location(spark, folder)
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fillflow-"))
-    return Location(spark, context.getCheckpointDir())
+    with _local_folder_lock:
+        return Location(spark, _local_folder().name)
 
 
 def _new_location(spark: SparkSession, purpose: str) -> Location:
@@ -55,6 +64,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor and has no lineage. Being Parquet, it also lets later steps read
     single columns and tells Spark its true size when a join is planned.
     """
-    copy = _new_location(rows.sparkSession, "rows")
+    return _copy_to(_new_location(rows.sparkSession, "rows"), rows)
+
+
+def only_results(spark: SparkSession, steps: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    """Materialize what ``steps`` returns, and remove every copy that it made on the way."""
+    home = _new_location(spark, "results")
+    with scratch_scope(spark):
+        return [_copy_to(home / str(number), rows) for number, rows in enumerate(steps())]
+
+
+def _copy_to(copy: Location, rows: DataFrame) -> DataFrame:
     rows.write.parquet(copy.path)
     return copy.spark.read.schema(rows.schema).parquet(copy.path)
