@@ -45,6 +45,7 @@ def test_every_way_a_fetch_can_end(spark):
 
 def test_a_body_must_be_exactly_one_json_object(spark):
     broken = [None, "", "null", "[{}]", "{}{}", "{}}", "{} x", "{", "{'a': 1}", '{"a": NaN}']
+    broken += ['{"account":{"trades":[{"id":1}]}},"x":1', '{},"whole":true}', '{"account":5,}']
     whole = ["{}", ' {\n"account": null } ', '{"account": 5}', '{"Account": {"trades": [{}]}}']
     result = parsed(spark, [page(1, 1, text) for text in broken + whole])
     expected = [*((text, "bad_json") for text in broken), *((text, "empty_page") for text in whole)]
@@ -75,6 +76,15 @@ def test_an_unreadable_value_costs_only_itself(spark):
     )
 
 
+def test_repeated_keys_beside_an_unreadable_value_leave_a_page_valid(spark):
+    odd = '{"id":1,"lots":"x","a":1,"a":2}'
+    texts = [f'{{"account":{{"trades":[{entries}]}}}}' for entries in (odd, f"{odd},7")]
+    result = parsed(spark, [page(number, 1, text) for number, text in enumerate(texts)])
+    assert_rows(result.select("stop_reason"), [("last_page",)] * 2)
+    entries = pages.page_entries(result, "fetch_id").select("fetch_id", "fill_id", "lots")
+    assert_rows(entries, [(0, 1, None), (1, 1, None), (1, None, None)])
+
+
 def test_unreadable_responses_are_quarantined_with_their_body(spark, tmp_path):
     saved = [page(1, 1, body([entry()])), page(1, 2, "<html>"), page(1, 3, "<html>", status=500)]
     records = unpack_responses(table(spark, TRADE_PAGES, saved * 2), str(tmp_path / "aside"))

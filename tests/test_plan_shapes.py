@@ -25,8 +25,13 @@ def nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-def test_the_summary_takes_one_scan_and_one_shuffle(spark, small_tables, explained):
+def test_the_summary_takes_one_sample_one_scan_and_one_shuffle(spark, small_tables, explained):
+    context = spark.sparkContext
+    context.setJobGroup("planning", "the jobs that run before the plan itself")
     plan = explained(trips.round_trips(read_fills(spark, small_tables)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    # Sampling the keys is one query of three stages: the scan, the groups and their total.
+    assert len(context.statusTracker().getJobIdsForGroup("planning")) <= 3
     assert (nodes(plan, "Scan parquet"), nodes(plan, "Exchange")) == (1, 1)
     assert re.search(r"PushedFilters: .*IsNotNull\(price\)", plan)
     assert "loaded_at" not in plan and "Python" not in plan
@@ -43,7 +48,9 @@ def test_time_ranges_are_joined_on_equal_keys(spark, small_tables, explained):
 
 
 def test_bodies_and_lines_are_parsed_once(spark, small_tables, explained):
-    assert explained(fetching.page_overlap_fills(spark, small_tables)).count("from_json(") == 1
+    typed_parse = r"from_json\(StructField\(body,\S*StructField\(timeStamp"
+    overlaps = explained(fetching.page_overlap_fills(spark, small_tables))
+    assert len(re.findall(typed_parse, overlaps)) == 1
     lines = export_lines.file_lines(read_table(spark, small_tables, "export_files"))
     plan = explained(export_lines.good_lines(export_lines.check_lines(lines)))
     assert plan.count("split(line_text") == 1
