@@ -1,9 +1,10 @@
 """The command line. Every command runs one job and prints what it did as one line of JSON."""
 
+import datetime
 import json
 import logging
 import sys
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -12,10 +13,11 @@ from pyspark.sql import SparkSession
 
 from fillflow.functions.clock import PERIODS
 from fillflow.jobs.export import export_records
+from fillflow.jobs.imports import import_csv_files, import_responses
 from fillflow.jobs.ledger import refresh_ledger, store_ledger
 from fillflow.jobs.organize import organize_folder
 from fillflow.jobs.stages import STAGES, run_stages
-from fillflow.jobs.summary import summarize_all_days, summarize_latest_day
+from fillflow.jobs.summary import summarize_files, summarize_ledger
 from fillflow.plans.catalog import all_plans
 from fillflow.schemas import INPUT_TABLES, ddl
 from fillflow.session import build_session
@@ -48,33 +50,45 @@ def _run(spark: SparkSession, args: Namespace) -> dict:
 
 def _normalize(spark: SparkSession, args: Namespace) -> dict:
     """Turn JSON records into a CSV export in New York time."""
-    return {"rows_written": export_records(spark, args.records, args.export, args.strict)}
+    written = export_records(spark, args.records, args.export, args.strict, args.account)
+    return {"rows_written": written}
 
 
 def _ledger(spark: SparkSession, args: Namespace) -> dict:
-    """Merge a CSV export into the daily ledger, replacing the dates it holds."""
+    """Merge a CSV export into the daily ledger, replacing only the account-days it holds."""
     return {
         "rows_written": store_ledger(read_export(spark, args.export, args.account), args.ledger)
     }
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> dict:
-    """Apply a newer CSV export to the ledger, replacing only the account-days it holds."""
+    """Like the ledger command, but fail unless the ledger exists."""
     newer_fills = read_export(spark, args.export, args.account)
     return {"rows_written": refresh_ledger(newer_fills, args.ledger)}
 
 
+def _import_csv(spark: SparkSession, args: Namespace) -> dict:
+    """Build the ledger from CSV files that may overlap; each account-day's newest file counts."""
+    return import_csv_files(spark, args.input, args.output, args.account).counts
+
+
+def _import_responses(spark: SparkSession, args: Namespace) -> dict:
+    """Build the export from a folder of saved JSON responses, taking each fill once."""
+    return import_responses(spark, args.input, args.output, args.account).counts
+
+
 def _archive(spark: SparkSession, args: Namespace) -> dict:
     """Regroup the ledger's finished months into monthly folders."""
-    ledger = Ledger(spark, args.ledger)
-    ledger.folder.require("ledger")
-    return {"months_archived": ledger.archive_finished_months()}
+    return {"months_archived": Ledger(spark, args.ledger).open().archive_finished_months()}
 
 
 def _summary(spark: SparkSession, args: Namespace) -> dict:
-    """Summarize the round trips of each account's latest day in the ledger."""
-    summarize = summarize_all_days if args.all_days else summarize_latest_day
-    return {"rows_written": summarize(spark, args.ledger, args.summary, args.directional_prices)}
+    """Summarize the round trips of each account's latest day, in a ledger or in daily CSV files."""
+    job = spark, args.input, args.summary, args.day or "latest", args.directional_prices
+    if Ledger(spark, args.input).exists():
+        return {"rows_written": summarize_ledger(*job)}
+    summary = summarize_files(*job, args.account)
+    return {"rows_written": summary.rows_written, "rejected_lines": summary.rejected_lines}
 
 
 def _organize(spark: SparkSession, args: Namespace) -> dict:
@@ -96,8 +110,7 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
 
 def _report(spark: SparkSession, args: Namespace) -> dict:
     """Run a ready-made query on a folder of input tables and write its result to a new folder."""
-    with scratch_scope(spark):
-        all_plans()[args.name](spark, args.tables).write.parquet(args.output)
+    all_plans()[args.name](spark, args.tables).write.parquet(args.output)
     return {"rows_written": spark.read.parquet(args.output).count()}
 
 
@@ -105,6 +118,12 @@ def _list_queries() -> str:
     return "\n".join(f"  {name}: {plan.__doc__}" for name, plan in all_plans().items())
 
 
+def _account_number(text: str) -> str:
+    if not (text.strip().isascii() and text.strip().isdigit()):
+        raise ArgumentTypeError("an account number consists of digits")
+    return text.strip()
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. The chosen command's function is parsed into ``command``."""
     parser = ArgumentParser(prog="fillflow", description="Trade-fill jobs on Apache Spark.")
@@ -115,6 +134,11 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(command=function)
         return command
 
+    def add_account(command: ArgumentParser, owns: str, default: str | None = None) -> None:
+        command.add_argument(
+            "--account", type=_account_number, default=default, help=f"owns {owns}"
+        )
+
     run = add_command("run", _run)
     run.add_argument("input", help="folder with fetch_runs.parquet and trade_pages.parquet")
     run.add_argument("output", help="folder for the export, the ledger and the summary")
@@ -125,18 +149,30 @@ def build_parser() -> ArgumentParser:
     normalize.add_argument("records", help="JSON file or folder")
     normalize.add_argument("export", help="folder that the export replaces")
     normalize.add_argument("--strict", action="store_true", help="fail on an unusable time")
+    add_account(normalize, "the records that name no account", DEFAULT_ACCOUNT)
 
     for command in (add_command("ledger", _ledger), add_command("refresh", _refresh)):
         command.add_argument("export", help="CSV file or folder")
         command.add_argument("ledger", help="folder of the daily ledger")
-        command.add_argument("--account", default=DEFAULT_ACCOUNT, help="for rows that name none")
+        add_account(command, "the rows that name no account", DEFAULT_ACCOUNT)
+
+    for command, output in [
+        (add_command("import-csv", _import_csv), "daily ledger"),
+        (add_command("import-responses", _import_responses), "export"),
+    ]:
+        command.add_argument("input", help="folder with the files in one subfolder per account")
+        command.add_argument("output", help=f"folder of the {output}")
+        add_account(command, "all files, whatever their folder")
 
     add_command("archive", _archive).add_argument("ledger", help="folder of the daily ledger")
 
     summary = add_command("summary", _summary)
-    summary.add_argument("ledger", help="folder of the daily ledger")
+    summary.add_argument("input", help="folder of the daily ledger, or of CSV files")
     summary.add_argument("summary", help="folder that the summary replaces")
-    summary.add_argument("--all-days", action="store_true", help="summarize every day")
+    days = summary.add_mutually_exclusive_group()
+    days.add_argument("--day", type=datetime.date.fromisoformat, help="summarize this date instead")
+    days.add_argument("--all-days", action="store_const", const="all", dest="day", help="or all")
+    add_account(summary, "all CSV files, whatever their folder")
     summary.add_argument("--directional-prices", action="store_true", help="longs enter by buying")
 
     organize = add_command("organize", _organize)
@@ -167,7 +203,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fillflow").setLevel(logging.INFO)
     try:
-        print(json.dumps(args.command(build_session(), args)))
+        with scratch_scope(spark := build_session()):
+            print(json.dumps(args.command(spark, args)))
     except (FileNotFoundError, FileExistsError, ValueError, SparkRuntimeException) as error:
         print(f"fillflow: {error}", file=sys.stderr)
         return 1

@@ -83,7 +83,12 @@ def read_broker_time(text: Column, strict: bool = False, time_format: str | None
 
 def format_time(time: Column) -> Column:
     """Show a time as ``MM/dd/yyyy HH:mm:ss``, cutting off any fraction."""
-    return F.regexp_replace(time.cast("string"), r"^(\d+)-(\d+)-(\d+) (.{8}).*", "$2/$3/$1 $4")
+    return F.regexp_replace(time.cast("string"), r"^\+?(\d+)-(\d+)-(\d+) (.{8}).*", "$2/$3/$1 $4")
+
+
+def date_of_formatted(text: Column) -> Column:
+    """The date in a text made by :func:`format_time`."""
+    return F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+) .*", "$3-$1-$2").cast("date")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

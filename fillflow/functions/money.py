@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from fillflow.schemas import MONEY_SUM
 
+EXACT_VALUE = "decimal(36,16)"
+"""Holds the product of two amounts without rounding, and leaves room for two additions."""
+
 
 def as_money(amount: Column) -> Column:
     """Cast to the type of money totals.
@@ -37,6 +40,13 @@ def times_lots(amount: Column, lots: Column) -> Column:
     return amount * lots.cast("decimal(19,0)")
 
 
+def valued(points: Column, point_value: Column) -> Column:
+    """Exact product, taken in two parts because Spark would round one product that wide."""
+    points, whole = points.cast("decimal(26,8)"), F.floor(point_value)
+    parts = points * whole, points * (point_value - whole).cast("decimal(8,8)")
+    return (parts[0].cast(EXACT_VALUE) + parts[1]).cast(EXACT_VALUE)
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Quotient as a double; null where the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fillflow.operators import pages
 from fillflow.operators.normalize import normalize_records
 from fillflow.schemas import TRADE_PAGES
-from fillflow.sources.exports import FILL_EXPORT, account_exports, read_records
+from fillflow.sources.exports import DEFAULT_ACCOUNT, FILL_EXPORT, account_exports, read_records
 from fillflow.sources.scratch import materialize, scratch_scope
 from fillflow.sources.stored import Layout, StoredTable
 
@@ -30,15 +30,20 @@ class FetchReport:
 
 
 def export_records(
-    spark: SparkSession, records_folder: str, export_folder: str, strict: bool = False
+    spark: SparkSession,
+    records_folder: str,
+    export_folder: str,
+    strict: bool = False,
+    account: str = DEFAULT_ACCOUNT,
 ) -> int:
     """Normalize JSON records into a CSV export and return the number of rows written.
 
-    Without records the previous export stays. It also stays if ``strict`` is set and an unusable
-    time fails the run.
+    ``account`` owns the records that name none. Without records the previous export stays. It also
+    stays if a line that is no record fails the run, or with ``strict`` an unusable time.
     """
     with scratch_scope(spark):
-        fills = materialize(normalize_records(read_records(spark, records_folder), strict=strict))
+        records = read_records(spark, records_folder, account)
+        fills = materialize(normalize_records(records, strict=strict))
         if fills.isEmpty():
             logger.warning("No records in %s; %s is unchanged", records_folder, export_folder)
             return 0
@@ -67,10 +72,10 @@ def export_fetches(
         records = pages.current_records(outcomes, walked, parsed)
         fills = materialize(normalize_records(records, strict=strict))
 
-        account_exports(spark, export_folder).replace(fills.select("account_id"), fills)
+        written = account_exports(spark, export_folder).supersede(fills, "account_id")
         failures = StoredTable(spark, failures_folder, FAILED_FETCHES)
         failed_fetches = failures.overwrite(outcomes.where(~pages.has_succeeded()))
-        report = FetchReport(fills.count(), failed_fetches)
+        report = FetchReport(sum(written.values()), failed_fetches)
     logger.info("Wrote %d fills to %s", report.rows_written, export_folder)
     if report.failed_fetches:
         logger.warning("%d fetches failed; see %s", report.failed_fetches, failures_folder)

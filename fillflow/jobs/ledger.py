@@ -35,14 +35,13 @@ BATCHED_LEDGER = Layout(
 def store_ledger(fills: DataFrame, ledger_folder: str) -> dict[str, int]:
     """Merge ``fills`` into the daily ledger and return the number of rows written per date.
 
-    Every date that occurs in ``fills`` is replaced for all accounts; other dates stay as they are.
-    Use :func:`refresh_ledger` for an export that covers only some accounts.
+    Each account-day that has usable ``fills`` is replaced. Other accounts and dates stay as they
+    are, so exports may be applied one account at a time, and again.
     """
     spark = fills.sparkSession
-    ledger = Ledger(spark, ledger_folder)
-    ledger.recover()
     with scratch_scope(spark):
-        rows_per_date = ledger.overwrite_partitions(materialize(merge_fills(fills)))
+        merged, date = materialize(merge_fills(fills)), F.col("filled_at").cast("date")
+        rows_per_date = Ledger(spark, ledger_folder).supersede(merged, "account_id", date)
     for date, row_count in rows_per_date.items():
         logger.info("Wrote %d merged fills for %s to %s", row_count, date, ledger_folder)
     return rows_per_date
@@ -54,13 +53,9 @@ def build_ledger(spark: SparkSession, export_folder: str, ledger_folder: str) ->
 
 
 def refresh_ledger(newer_fills: DataFrame, ledger_folder: str) -> int:
-    """Replace each account-day that has usable ``newer_fills``; return the number of new rows."""
-    spark = newer_fills.sparkSession
-    as_stored = newer_fills.withColumn("account_id", F.col("account_id").cast("string"))
-    with scratch_scope(spark):
-        merged = materialize(merge_fills(as_stored))
-        Ledger(spark, ledger_folder).replace(merged.select(*ACCOUNT_DAY), merged)
-        return merged.count()
+    """Run :func:`store_ledger` on a ledger that must exist, and return the number of new rows."""
+    Ledger(newer_fills.sparkSession, ledger_folder).open()
+    return sum(store_ledger(newer_fills, ledger_folder).values())
 
 
 def _add_up(ledger_rows: DataFrame) -> DataFrame:
@@ -73,23 +68,41 @@ def _add_up(ledger_rows: DataFrame) -> DataFrame:
 
 
 def load_batch(ledger: UpsertTable, batch_date: datetime.date, fills: DataFrame) -> bool:
-    """Add one batch of fills to a ``BATCHED_LEDGER``; return false if it was applied before."""
-    if ledger.is_applied(batch_date.isoformat()):
+    """Add one batch of fills to a ``BATCHED_LEDGER``; return false if it held nothing new.
+
+    Each load notes the batch's row count and last arrival. If the batch has grown since, just the
+    later arrivals are added. If its earlier rows no longer add up, the new ones among them cannot
+    be told apart, and the load fails.
+    """
+    ledger.recover()
+    name = batch_date.isoformat()
+    notes = [ledger.note_of(part) for part in ledger.applied_changes() if part.startswith(name)]
+    if None in notes:
+        raise ValueError(f"Batch {name} was applied without a record of its rows")
+    applied = max(notes, key=lambda note: note["rows"], default={"rows": 0, "until": None})
+    is_old = F.col("loaded_at") <= F.lit(applied["until"]).cast("timestamp_ntz")
+    counts = F.count("*"), F.count_if(is_old), F.max("loaded_at").cast("string")
+    total, old, until = fills.agg(*counts).first()
+    if old not in (0, *(note["rows"] for note in notes)):
+        found = f"{old} rows up to {applied['until']}"
+        raise ValueError(f"Batch {name} has {found}, but {applied['rows']} were applied")
+    if old == total:
         return False
-    batch = F.lit(batch_date)
+
+    batch, part = F.lit(batch_date), f"{name}.{len(notes) + 1}" if notes else name
     with scratch_scope(ledger.spark):
-        merged = materialize(merge_fills(fills))
+        merged = materialize(merge_fills(fills.where(~is_old) if old else fills))
         rows = merged.withColumns({"first_batch": batch, "last_batch": batch})
-        ledger.merge(batch_date.isoformat(), rows, _add_up)
-    logger.info("Applied batch %s to %s", batch_date, ledger.folder.path)
+        ledger.merge(part, rows, _add_up, {"rows": applied["rows"] + total - old, "until": until})
+    logger.info("Applied batch %s to %s", part, ledger.folder.path)
     return True
 
 
 def load_in_batches(fills: DataFrame, ledger_folder: str, period: str = "quarter") -> UpsertTable:
     """Load ``fills`` as one batch per calendar ``period`` of ``loaded_at``, oldest first.
 
-    A batch is named by its period's first date and is taken to be complete. Batches that are
-    already in the ledger are skipped, so a stopped load is resumed by running it again.
+    A batch is named by its period's first date. Rows that are already in the ledger are skipped, so
+    running the load again resumes it after a stop, or adds what has arrived since.
     """
     if period not in BATCH_PERIODS:
         raise ValueError(f"period must be one of {', '.join(BATCH_PERIODS)}, not {period!r}")

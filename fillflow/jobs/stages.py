@@ -8,9 +8,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fillflow.jobs.export import export_fetches
-from fillflow.jobs.ledger import build_ledger, refresh_ledger
-from fillflow.jobs.summary import summarize_latest_day
-from fillflow.sources.exports import read_export
+from fillflow.jobs.ledger import build_ledger
+from fillflow.jobs.summary import summarize_ledger
 from fillflow.sources.folders import Location
 from fillflow.sources.tables import read_table, table_path
 
@@ -49,12 +48,9 @@ class _Route:
             tables = (read_table(self.spark, self.input_folder, name) for name in _RESPONSE_TABLES)
             failures = (self.output / FAILURES_FOLDER).path
             return export_fetches(*tables, export, failures, strict).rows_written
-        if stage == "transform" and (self.output / LEDGER_FOLDER).exists():
-            # Replacing whole dates would let one account's export erase another's older days.
-            return refresh_ledger(read_export(self.spark, export), ledger)
         if stage == "transform":
             return sum(build_ledger(self.spark, export, ledger).values())
-        return summarize_latest_day(self.spark, ledger, (self.output / SUMMARY_FOLDER).path)
+        return summarize_ledger(self.spark, ledger, (self.output / SUMMARY_FOLDER).path)
 
     def responses_version(self) -> int:
         """A number that changes whenever a file of saved responses does."""

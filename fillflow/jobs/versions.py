@@ -9,8 +9,7 @@ from fillflow.operators.normalize import FILL_ID, current_versions, tally_versio
 from fillflow.schemas import RAW_FILLS, RECORD_VALUES
 from fillflow.sources.batch_log import BatchLog
 from fillflow.sources.scratch import materialize, scratch_scope
-from fillflow.sources.stored import Layout, by_period
-from fillflow.sources.upserts import UpsertTable
+from fillflow.sources.stored import Layout, in_buckets
 
 logger = logging.getLogger(__name__)
 
@@ -21,24 +20,30 @@ _VERSION_COLUMNS = {
     "received_at": "timestamp_ntz",
     "deliveries": "bigint",
 }
-VERSION_HISTORY = Layout(_VERSION_COLUMNS)
-CURRENT_VERSIONS = Layout(
-    {**_VERSION_COLUMNS, "versions": "bigint"}, by_period("week", "received_at"), order=FILL_ID
-)
+VERSION_HISTORY = Layout(_VERSION_COLUMNS, order=("fill_id",))
+CURRENT_VERSIONS = Layout({**_VERSION_COLUMNS, "versions": "bigint"}, order=("fill_id",))
 
 
 class FillVersions:
     """The ``current`` record of every fill, the ``history`` behind it and a ``quarantine``.
 
-    The history is what tells a new version of a fill from the return of an old one.
+    The history is what tells a new version of a fill from the return of an old one. A batch
+    reads the history's buckets of its own fills, and appends their updated records.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.current = UpsertTable(spark, f"{folder}/current", CURRENT_VERSIONS)
-        self.history = BatchLog(spark, f"{folder}/history", VERSION_HISTORY)
+        self.updates, self.history = (
+            BatchLog(spark, f"{folder}/{name}", in_buckets(spark, folder, layout, "fill_id"))
+            for name, layout in [("current", CURRENT_VERSIONS), ("history", VERSION_HISTORY)]
+        )
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", Layout(RAW_FILLS))
 
+    def current(self) -> DataFrame:
+        """Each fill's stored record: the update that has seen the most deliveries."""
+        fullest = F.max_by(F.struct(*CURRENT_VERSIONS.columns), "deliveries").alias("record")
+        return self.updates.read().groupBy(*FILL_ID).agg(fullest).select("record.*")
+
     def upsert(self, batch_id: int, records: DataFrame) -> None:
         """Apply a batch of records. Batches may come in any order and may be applied again."""
         has_id = F.col("fill_id").isNotNull()
@@ -48,5 +53,5 @@ class FillVersions:
             arrived = materialize(tally_versions(deliveries))
             self.history.append(batch_id, arrived)
             known = self.history.matching(arrived.select("fill_id", "account_id"))
-            self.current.upsert(materialize(current_versions(tally_versions(known))), FILL_ID)
+            self.updates.append(batch_id, materialize(current_versions(tally_versions(known))))
         logger.info("Applied batch %d; %d records had no fill id", batch_id, set_aside)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillflow.functions.clock import period_start
 from fillflow.functions.fills import is_buy, net_profit, signed_volume
-from fillflow.functions.money import money_sum, times_lots, whole_sum
+from fillflow.functions.money import EXACT_VALUE, money_sum, or_zero, times_lots, valued, whole_sum
 from fillflow.joins import skew_join
 from fillflow.operators.ledger import usable_fills, with_trade_date
 from fillflow.operators.ordered import InOrder, running_sum, split_hot_groups
@@ -23,7 +24,7 @@ def _last_price() -> Column:
 
 
 def current_positions(fills: DataFrame) -> DataFrame:
-    """Lots, position, profit and last fill per account and contract. Works on a stream as well."""
+    """Lots, position, profit and last fill per account and contract."""
     return (
         usable_fills(fills)
         .groupBy(*ACCOUNT_CONTRACT)
@@ -79,6 +80,77 @@ def overnight_positions(fills: DataFrame, contract_specs: DataFrame) -> DataFram
     )
 
 
+def _monthly_holdings(fills: DataFrame, contract_specs: DataFrame) -> DataFrame:
+    """Each position's ``value`` at the end of the months in which it or its mark may have changed.
+
+    ``traded`` holds the month's own totals, if the account traded the contract then.
+    """
+    contract_month, per_contract = ["contract", "month_start"], Window.partitionBy("contract")
+    fills = usable_fills(fills).withColumn("month_start", period_start(F.col("filled_at"), "month"))
+    marks = materialize(
+        fills.groupBy(*contract_month)
+        .agg(_last_price().alias("mark_price"))
+        .join(contract_specs.select("contract", "point_value"), "contract")
+        .withColumn("month_no", F.row_number().over(per_contract.orderBy("month_start")))
+        .withColumn("last_month_no", F.max("month_no").over(per_contract))
+    )
+    paid = money_sum(times_lots(F.col("price"), signed_volume()))
+    booked = (money_sum(name).alias(name) for name in ("fees", "pnl"))
+    totals = F.struct(paid.alias("paid"), *booked)
+    changes = fills.groupBy("account_id", *contract_month).agg(
+        F.sum(signed_volume()).alias("change"), totals.alias("traded")
+    )
+    own_months = Window.partitionBy(*ACCOUNT_CONTRACT).orderBy("month_no")
+    held_until = F.coalesce(F.lead("month_no").over(own_months) - 1, "last_month_no")
+    last_month = F.when(F.col("lots") != 0, F.col("held_until")).otherwise(F.col("month_no"))
+    months = F.posexplode(F.sequence("month_no", last_month)).alias("months_held", "month_no")
+    holdings = (
+        skew_join(changes, marks, contract_month)
+        .withColumns({"lots": F.sum("change").over(own_months), "held_until": held_until})
+        .select(*ACCOUNT_CONTRACT, "lots", "traded", months)
+        .withColumn("traded", F.when(F.col("months_held") == 0, F.col("traded")))
+    )
+    value = valued(times_lots(F.col("mark_price"), F.col("lots")), F.col("point_value"))
+    return skew_join(holdings, marks, ["contract", "month_no"]).withColumn("value", value)
+
+
+def monthly_statements(fills: DataFrame, contract_specs: DataFrame) -> DataFrame:
+    """Each account's whole gain per month in listed contracts, open positions valued at the mark.
+
+    A contract's mark is its latest price in any account. An account gets a statement for each month
+    in which it trades, or anyone trades a contract that it holds.
+    """
+    own_months = Window.partitionBy(*ACCOUNT_CONTRACT).orderBy("month_no")
+    revaluation = F.col("value") - or_zero(F.lag("value").over(own_months))
+
+    def exact_sum(amount: Column) -> Column:
+        return or_zero(F.sum(amount)).cast(EXACT_VALUE)
+
+    months = (
+        _monthly_holdings(fills, contract_specs)
+        .withColumn("revaluation", revaluation)
+        .groupBy("account_id", "month_start")
+        .agg(
+            exact_sum(F.col("revaluation")).alias("revaluation"),
+            exact_sum(-valued(F.col("traded.paid"), F.col("point_value"))).alias("cash_flow"),
+            money_sum("traded.fees").alias("fees"),
+            money_sum("traded.pnl").alias("reported_pnl"),
+        )
+    )
+    so_far = Window.partitionBy("account_id").orderBy("month_start")
+    change, closing = F.col("revaluation"), F.sum("revaluation").over(so_far).cast(EXACT_VALUE)
+    return months.select(
+        "account_id",
+        "month_start",
+        (closing - change).cast("double").alias("opening_value"),
+        closing.cast("double").alias("closing_value"),
+        F.col("cash_flow").cast("double"),
+        "fees",
+        "reported_pnl",
+        (change + F.col("cash_flow") - F.col("fees")).cast("double").alias("net_gain"),
+    )
+
+
 _EXPOSURES = {
     "long_lots": lambda position: F.greatest(position, F.lit(0)),
     "short_lots": lambda position: F.greatest(-position, F.lit(0)),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fillflow.functions.clock import format_time, seconds_between
 from fillflow.functions.fills import is_buy, is_sell, net_profit, signed_volume
 from fillflow.functions.money import money_sum, ratio, round_money
-from fillflow.operators.ledger import merge_fills, with_trade_date
+from fillflow.operators.ledger import merge_fills, usable_fills, with_trade_date
 from fillflow.operators.ordered import (
     InOrder,
     OrderedGroups,
@@ -23,15 +23,15 @@ from fillflow.operators.ordered import (
     running_sum,
     split_hot_groups,
 )
-from fillflow.schemas import ACCOUNT_CONTRACT, ACCOUNT_DAY, FILL_ORDER
+from fillflow.schemas import ACCOUNT_CONTRACT, ACCOUNT_DAY, FILL_ORDER, FILL_VALUES
 
 TRIP_KEY = (*ACCOUNT_DAY, "trip_no")
 
 
-def follow_position(merged: DataFrame, in_order: InOrder) -> OrderedGroups:
+def follow_position(merged: DataFrame, in_order: InOrder, *ties: str) -> OrderedGroups:
     """Order merged fills and add ``signed_volume``, ``seq`` and the ``net_position`` after each."""
     signed = merged.withColumn("signed_volume", signed_volume())
-    return in_order(signed, *FILL_ORDER).accumulate(
+    return in_order(signed, *FILL_ORDER, *ties).accumulate(
         seq=running_count(), net_position=running_sum("signed_volume")
     )
 
@@ -41,12 +41,11 @@ def position_before() -> Column:
     return F.col("net_position") - F.col("signed_volume")
 
 
-def _assign_trips(fills: DataFrame, in_order: InOrder) -> DataFrame:
+def _number_trips(positions: OrderedGroups) -> DataFrame:
     is_flat = F.col("net_position") == 0
     trip_no = F.col("flats_so_far") + (~is_flat).cast("bigint")
     return (
-        follow_position(merge_fills(fills), in_order)
-        .accumulate(flats_so_far=running_count(is_flat), flats=group_count(is_flat))
+        positions.accumulate(flats_so_far=running_count(is_flat), flats=group_count(is_flat))
         .rows.withColumns(
             {"is_flat": is_flat, "trip_no": trip_no, "is_closed": trip_no <= F.col("flats")}
         )
@@ -54,6 +53,10 @@ def _assign_trips(fills: DataFrame, in_order: InOrder) -> DataFrame:
     )
 
 
+def _assign_trips(fills: DataFrame, in_order: InOrder) -> DataFrame:
+    return _number_trips(follow_position(merge_fills(fills), in_order))
+
+
 def running_position(fills: DataFrame, scope: Sequence[str] = ACCOUNT_DAY) -> DataFrame:
     """Every merged fill with its place in line, the position after it and the trip it belongs to.
 
@@ -69,31 +72,31 @@ def _mean_price(on_side: Column) -> Column:
 
 
 def _cut_trips(fills: DataFrame, in_order: InOrder, scope: Sequence[str]) -> DataFrame:
+    return _describe_trips(_assign_trips(fills, in_order), scope)
+
+
+def _describe_trips(assigned: DataFrame, scope: Sequence[str]) -> DataFrame:
     is_first = position_before() == 0
     position = F.col("net_position")
-    return (
-        _assign_trips(fills, in_order)
-        .groupBy(*scope, "trip_no")
-        .agg(
-            F.bool_or("is_flat").alias("is_closed"),
-            F.when(F.bool_or(is_first & is_sell()), "Short").otherwise("Long").alias("trip_type"),
-            F.max(F.when(is_first, F.col("contract"))).alias("first_contract"),
-            F.max(F.when(is_first, F.col("price"))).alias("first_price"),
-            F.max(F.when(is_first, F.col("volume"))).alias("first_volume"),
-            F.max_by("contract", "seq").alias("last_contract"),
-            F.min("filled_at").alias("entered_at"),
-            F.max("filled_at").alias("exited_at"),
-            seconds_between(F.min("filled_at"), F.max("filled_at")).alias("seconds"),
-            F.count("*").alias("row_count"),
-            F.sum("fill_count").alias("fill_count"),
-            F.sum("volume").alias("trip_size"),
-            F.sum("signed_volume").alias("net_position"),
-            _mean_price(is_buy()).alias("mean_buy_price"),
-            _mean_price(is_sell()).alias("mean_sell_price"),
-            money_sum(net_profit()).alias("net"),
-            (F.min("contract") != F.max("contract")).alias("mixes_contracts"),
-            ((F.min(position) < 0) & (F.max(position) > 0)).alias("reverses"),
-        )
+    return assigned.groupBy(*scope, "trip_no").agg(
+        F.bool_or("is_flat").alias("is_closed"),
+        F.when(F.bool_or(is_first & is_sell()), "Short").otherwise("Long").alias("trip_type"),
+        F.max(F.when(is_first, F.col("contract"))).alias("first_contract"),
+        F.max(F.when(is_first, F.col("price"))).alias("first_price"),
+        F.max(F.when(is_first, F.col("volume"))).alias("first_volume"),
+        F.max_by("contract", "seq").alias("last_contract"),
+        F.min("filled_at").alias("entered_at"),
+        F.max("filled_at").alias("exited_at"),
+        seconds_between(F.min("filled_at"), F.max("filled_at")).alias("seconds"),
+        F.count("*").alias("row_count"),
+        F.sum("fill_count").alias("fill_count"),
+        F.sum("volume").alias("trip_size"),
+        F.sum("signed_volume").alias("net_position"),
+        _mean_price(is_buy()).alias("mean_buy_price"),
+        _mean_price(is_sell()).alias("mean_sell_price"),
+        money_sum(net_profit()).alias("net"),
+        (F.min("contract") != F.max("contract")).alias("mixes_contracts"),
+        ((F.min(position) < 0) & (F.max(position) > 0)).alias("reverses"),
     )
 
 
@@ -142,18 +145,33 @@ def round_trips(fills: DataFrame, directional_prices: bool = False) -> DataFrame
     ``trip_size`` counts both sides, so buying two lots and selling them gives 4. ``contract`` is
     the closing fill's, and ``pnl`` is after fees.
     """
+    return closed_trips(fills).select(*TRIP_KEY, *_printed(directional_prices))
+
+
+def file_round_trips(lines: DataFrame, directional_prices: bool = False) -> DataFrame:
+    """Like :func:`round_trips`, but over the unmerged lines of each file, across its dates."""
+    scope = ("account_id", "file_id")
+
+    def cut(part: DataFrame, in_order: InOrder) -> DataFrame:
+        fills = usable_fills(part).withColumn("fill_count", F.lit(1))
+        return _describe_trips(_number_trips(follow_position(fills, in_order, "line_no")), scope)
+
+    trips = split_hot_groups(lines.select(*scope, "line_no", *FILL_VALUES), scope, cut)
+    return trips.where("is_closed").select(*scope, "trip_no", *_printed(directional_prices))
+
+
+def _printed(directional_prices: bool) -> list[Column]:
     entry_price, exit_price = entry_and_exit_prices(directional_prices)
-    return closed_trips(fills).select(
-        *TRIP_KEY,
+    return [
         F.col("last_contract").alias("contract"),
-        "trip_type",
+        F.col("trip_type"),
         format_time(F.col("entered_at")).alias("entered_at"),
         format_time(F.col("exited_at")).alias("exited_at"),
-        "trip_size",
+        F.col("trip_size"),
         round_money(entry_price).alias("entry_price"),
         round_money(exit_price).alias("exit_price"),
         round_money(F.col("net")).alias("pnl"),
-    )
+    ]
 
 
 def contract_round_trips(fills: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.clock import period_start
 from fillflow.functions.fills import fill_totals
+from fillflow.jobs.imports import import_csv_files
 from fillflow.jobs.ledger import build_ledger, load_in_batches, refresh_ledger
 from fillflow.operators import ledger
-from fillflow.plans.shared import merged_rows, stored_ledger
+from fillflow.plans.shared import download_folder, merged_rows, stored_ledger
 from fillflow.schemas import ACCOUNT_DAY, MERGED_VALUES
 from fillflow.sources.ledger import Ledger
 from fillflow.sources.replay import replay_export
@@ -23,6 +24,14 @@ def daily_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_rows(Ledger(spark, f"{folder}/ledger").read())
 
 
+def import_csv_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger built from overlapping CSV files, each account-day from its newest file."""
+    folders = download_folder(spark, tables_dir), scratch_folder(spark, "ledger")
+    origin = F.col("fill_count").alias("line_count"), "file_id", "superseded_files"
+    imported = with_numeric_account(import_csv_files(spark, *folders).rows)
+    return imported.select(*ACCOUNT_DAY, *MERGED_VALUES, *origin)
+
+
 def ledger_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after the refetched account-days have replaced their older versions."""
     stored = stored_ledger(spark, tables_dir)

@@ -12,6 +12,12 @@ def overnight_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return positions.overnight_positions(read_fills(spark, tables_dir), contract_specs)
 
 
+def mark_to_market_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's monthly gain, realized and unrealized, beside the profit the broker booked."""
+    contract_specs = read_table(spark, tables_dir, "contract_specs")
+    return positions.monthly_statements(read_fills(spark, tables_dir), contract_specs)
+
+
 def contract_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lots that all accounts hold in each contract at day's end, and the day's peak."""
     return positions.contract_exposure(read_fills(spark, tables_dir))

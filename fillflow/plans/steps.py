@@ -89,7 +89,7 @@ def daily_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_day_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's latest day, picked from the stored ledger."""
-    return merged_rows(ledger.latest_day(stored_ledger(spark, tables_dir).read()))
+    return merged_rows(stored_ledger(spark, tables_dir).latest_days())
 
 
 def signed_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,8 +87,7 @@ CSV_HEADINGS = {
     "trip_size": "Size",
     "entry_price": "EntryPrice",
     "exit_price": "ExitPrice",
-    "trade_date": "TradeDate",
-    "trip_no": "TripNo",
+    "file_name": "SourceFile",
 }
 
 FILLS = {"account_id": "bigint", **FILL_VALUES, "loaded_at": "timestamp_ntz"}

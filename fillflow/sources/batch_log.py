@@ -1,13 +1,14 @@
 """Tables that only grow, one batch at a time."""
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillflow.joins import with_keys
 from fillflow.sources.stored import Layout, StoredTable
-from fillflow.sources.upserts import UpsertTable
+from fillflow.sources.upserts import Revision, UpsertTable
 
 BATCHES_PER_COMPACTION = 32
 
@@ -33,14 +34,27 @@ class BatchLog(StoredTable):
 class StreamLog(BatchLog, UpsertTable):
     """A partitioned log that keeps a long-running stream from piling up small files.
 
-    A stream repeats at most its current batch, so the earlier ones can be folded into one.
+    A batch only appends, so it costs what it holds and not what is stored. Where rows add to or
+    replace earlier ones, ``fold`` says how; it is applied on reading. A stream repeats at most its
+    current batch, so every so often the earlier ones are folded for good.
     """
 
+    def __init__(
+        self, spark: SparkSession, folder: str, layout: Layout, fold: Revision = lambda rows: rows
+    ) -> None:
+        super().__init__(spark, folder, layout)
+        self._fold = fold
+
+    def current(self) -> DataFrame:
+        """The table that all batches together amount to."""
+        return self._fold(self.read()).select(*self.layout.columns)
+
     def append(self, batch_id: int, rows: DataFrame) -> int:
         self.recover()
         if batch_id > 0 and batch_id % BATCHES_PER_COMPACTION == 0:
             is_earlier = F.col("batch_id") < batch_id
-            self.revise(self._fragmented_partitions(), lambda stored: stored.where(is_earlier))
+            fragmented = self._fragmented_partitions()
+            self.revise(fragmented, lambda stored: self._fold(stored.where(is_earlier)))
         return super().append(batch_id, rows)
 
     def _fragmented_partitions(self) -> list[str]:
@@ -53,3 +67,21 @@ class StreamLog(BatchLog, UpsertTable):
         for value in partitions:
             self._clear_partition(value, compacted)
         self.overwrite_partitions(compacted)
+
+
+def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """A batch for :func:`latest_batch`: ``rows``, and a blank row for each of the ``keys``.
+
+    The blank rows withdraw what earlier batches hold for a key that has no rows any more.
+    """
+    return rows.unionByName(keys.distinct(), allowMissingColumns=True)
+
+
+def latest_batch(key: Sequence[str], never_null: str) -> Revision:
+    """The fold that keeps each key's rows from the last batch that names it, without blank ones."""
+
+    def fold(logged: DataFrame) -> DataFrame:
+        last = logged.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
+        return with_keys(logged.where(F.col(never_null).isNotNull()), last)
+
+    return fold

@@ -1,6 +1,5 @@
 """The stored ledger: one CSV folder per date, and one per month for what has been archived."""
 
-import datetime
 from collections.abc import Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -8,9 +7,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillflow.schemas import MERGED_VALUES
+from fillflow.joins import with_keys, without_keys
+from fillflow.operators.ledger import latest_day
+from fillflow.schemas import ACCOUNT_DAY, MERGED_VALUES
 from fillflow.sources.folders import Location
-from fillflow.sources.stored import Layout, by_period
+from fillflow.sources.scratch import materialize
+from fillflow.sources.stored import Layout, StoredTable, by_period
 from fillflow.sources.upserts import UpsertTable
 
 DAILY_LEDGER = Layout(
@@ -20,6 +22,7 @@ DAILY_LEDGER = Layout(
     is_csv=True,
 )
 MONTHLY_LEDGER = replace(DAILY_LEDGER, partitioning=by_period("month"))
+ACCOUNT_DAYS = Layout({"account_id": "string", "trade_date": "date"})
 
 RETIRED_MARKER = "_RETIRED"
 
@@ -29,7 +32,7 @@ def _month_of(date: str) -> str:
 
 
 def _is_on(dates: Iterable[str]) -> Column:
-    return F.col("filled_at").cast("date").isin(list(map(datetime.date.fromisoformat, dates)))
+    return F.col("filled_at").cast("date").cast("string").isin(list(dates))
 
 
 class Ledger(UpsertTable):
@@ -38,11 +41,55 @@ class Ledger(UpsertTable):
     A date is read from its own folder unless that folder is retired or gone, and from its month's
     folder otherwise. Every row is therefore read exactly once, at any point of an archive run. A
     late correction simply brings the date's folder back to life.
+
+    An index lists the dates of each account. It is extended before rows are written, so it may
+    promise a day too many after a stop, but never lacks one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, DAILY_LEDGER)
         self.months = UpsertTable(spark, (self.folder / "_archive" / "months").path, MONTHLY_LEDGER)
+        self._index = StoredTable(spark, (self.folder / "_index" / "days").path, ACCOUNT_DAYS)
+
+    def exists(self) -> bool:
+        """Whether a ledger was ever written here, if only an empty one."""
+        return self._is_indexed() or bool(self.partitions() or self.months.partitions())
+
+    def open(self) -> "Ledger":
+        """This ledger, once a change that was stopped midway is finished. It must exist."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no ledger in {self.folder.path}")
+        self.recover()
+        self.months.recover()
+        return self
+
+    def overwrite_partitions(
+        self, rows: DataFrame, row_counts: dict[str, int] | None = None
+    ) -> dict[str, int]:
+        days = ACCOUNT_DAYS.conform(self.layout.partitioning.add_to(rows))
+        if not self._is_indexed():
+            days = days.union(self.read().select(*ACCOUNT_DAY))
+        new_days = without_keys(days.distinct(), self._index.read())
+        new_days.write.mode("append").parquet(self._index.folder.path)
+        return super().overwrite_partitions(rows, row_counts)
+
+    def latest_days(self) -> DataFrame:
+        """A copy of each account's last trading day. Only those dates are opened, and once."""
+        if self._is_indexed():
+            last_date = F.max("trade_date").alias("trade_date")
+            latest = self._index.read().groupBy("account_id").agg(last_date)
+            accounts_per_date = self.partitions_of(latest)
+            rows = materialize(with_keys(self.read(accounts_per_date), latest))
+            if rows.select("account_id").distinct().count() == sum(accounts_per_date.values()):
+                return rows
+        return materialize(latest_day(self.read()))
+
+    def _is_indexed(self) -> bool:
+        return (self._index.folder / "_SUCCESS").exists()
+
+    def _holds_any(self, partitions: Collection[str]) -> bool:
+        months = set(map(_month_of, partitions))
+        return super()._holds_any(partitions) or self.months._holds_any(months)
 
     def live_dates(self) -> list[str]:
         """The dates whose own folder is in use."""
@@ -76,7 +123,8 @@ class Ledger(UpsertTable):
         """
         self.recover()
         live = self.live_dates()
-        finished = [date for date in live if _month_of(date) < _month_of(max(live))]
+        last_month = _month_of(max(live, key=lambda date: (len(date), date), default=""))
+        finished = [date for date in live if _month_of(date) != last_month]
         months = sorted({_month_of(date) for date in finished})
         if not months:
             return months

@@ -7,9 +7,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillflow.operators.pages import RESPONSE_KEY, distinct_responses
 from fillflow.schemas import BROKER_KEYS
 from fillflow.sources.downloads import tagged_name
 from fillflow.sources.exports import ACCOUNT_KEY, EXPORT_COLUMNS
@@ -34,8 +35,25 @@ def replay_arrivals(rows: DataFrame, folder: str, arrival_column: str, file_coun
 
 def replay_downloads(export_files: DataFrame, folder: str) -> int:
     """Restore every archived download as a file of its own and return how many there are."""
+    name = tagged_name(["account_id", "file_id", _microseconds("modified_at")], F.col("file_name"))
+    return _write_files(export_files, folder, name, "file_text")
+
+
+def replay_responses(fetch_runs: DataFrame, trade_pages: DataFrame, folder: str) -> int:
+    """Restore every response of a known fetch as a file of its own and return their number."""
+    numbers = [*RESPONSE_KEY, "http_status", _microseconds("started_at")]
+    name = tagged_name(numbers, F.concat_ws("", "account_text", F.lit(".json")))
+    responses = distinct_responses(trade_pages).join(fetch_runs, "fetch_id")
+    return _write_files(responses, folder, name, "body")
+
+
+def _microseconds(time: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
+def _write_files(rows: DataFrame, folder: str, name: Column, text: str) -> int:
     # Arrow knows Hadoop's S3 connector under its plain name.
-    target = Location(export_files.sparkSession, folder).make_folder().replace("s3a://", "s3://", 1)
+    target = Location(rows.sparkSession, folder).make_folder().replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(target)
@@ -48,8 +66,6 @@ def replay_downloads(export_files: DataFrame, folder: str) -> int:
                     file.write(content.as_buffer())
             yield batch.select(["name"])
 
-    files = export_files.select(
-        tagged_name(F.col("account_id"), F.col("file_id"), F.col("file_name")).alias("name"),
-        F.coalesce("file_text", F.lit("")).cast("binary").alias("content"),
-    )
+    content = F.coalesce(text, F.lit("")).cast("binary")
+    files = rows.select(name.alias("name"), content.alias("content"))
     return files.mapInArrow(write_files, "name string").count()

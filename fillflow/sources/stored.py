@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from fillflow.sources.folders import Location, batched_listing
 ROWS_PER_FILE = 2_000_000
 LARGE_PARTITION_ROWS = 250_000
 
+BUCKETS_SETTING = "spark.fillflow.buckets"
+DEFAULT_BUCKETS = 16
+
 _OWN_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
 
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
@@ -62,7 +65,7 @@ class Layout:
 
     ``order`` names the columns to sort by, with a leading ``-`` for descending. It holds across a
     folder's files, taken by name. A partitioned table needs one, as that is also how a large
-    partition is shared among tasks.
+    partition is shared among tasks. Any other table may be sorted by columns it does not store.
     """
 
     columns: Columns
@@ -80,6 +83,17 @@ class Layout:
         return rows.selectExpr(*typed, *extra_columns)
 
 
+def in_buckets(spark: SparkSession, folder: str, layout: Layout, key: str) -> Layout:
+    """The layout of a table in ``folder`` that is partitioned by a hash of ``key``.
+
+    The number of buckets comes from the session when the table is created, and then stays with it.
+    """
+    note = Location(spark, folder) / "_buckets"
+    if not note.exists():
+        note.create_text(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    return replace(layout, partitioning=by_bucket(int(note.read_text()), key))
+
+
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table, which the optimizer removes from any plan it is used in."""
     nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items())
@@ -103,8 +117,9 @@ class StoredTable:
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """How many of ``rows`` fall in each partition: one entry per period or bucket."""
         partitioning = self.layout.partitioning
-        counts = partitioning.add_to(rows).groupBy(partitioning.name).count().collect()
-        return {str(value): count for value, count in sorted(counts)}
+        counts = partitioning.add_to(rows).groupBy(partitioning.name).count()
+        as_text = counts.select(F.col(partitioning.name).cast("string"), "count")
+        return dict(sorted(as_text.collect()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. A table without files has no rows."""
@@ -131,15 +146,16 @@ class StoredTable:
         """The rows that agree with a row of ``keys``.
 
         If the keys tell their partitions, only those are listed. Within them Parquet skips whatever
-        lies outside the range of the first key column.
+        lies outside the range of a key column.
         """
-        leading, data_type = keys.dtypes[0]
-        bounds = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        in_range = F.col(leading).between(*(F.lit(bound).cast(data_type) for bound in bounds))
+        types = {name: kind for name, kind in keys.dtypes if kind != "binary"}
+        ranges = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in types)
         partitioning = self.layout.partitioning
         tell_partitions = partitioning is not None and partitioning.source in keys.columns
         rows = self.read(self.partitions_of(keys) if tell_partitions else None)
-        return with_keys(rows.where(in_range), keys)
+        for (name, kind), ends in zip(types.items(), keys.agg(*ranges).first(), strict=True):
+            rows = rows.where(F.col(name).between(*(F.lit(end).cast(kind) for end in ends)))
+        return with_keys(rows, keys)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the content of a table without partitions, and return the number of rows.
@@ -153,19 +169,24 @@ class StoredTable:
             raise FileExistsError(f"Will not overwrite {self.folder.path}: it is not a folder")
 
         written = Observation()
-        rows = self.layout.conform(rows)
+        sorted_by = (name.removeprefix("-") for name in self.layout.order)
+        unstored = [name for name in sorted_by if name not in self.layout.columns]
+        rows = self.layout.conform(rows, *unstored)
         if self.layout.order:
             rows = rows.repartitionByRange(*self._sort_keys())
         rows = self._sorted(rows.observe(written, F.count("*").alias("rows")))
-        self._writer(rows).save(self.folder.path)
+        self._writer(rows.drop(*unstored)).save(self.folder.path)
         return written.get["rows"]
 
-    def overwrite_partitions(self, rows: DataFrame) -> dict[str, int]:
+    def overwrite_partitions(
+        self, rows: DataFrame, row_counts: dict[str, int] | None = None
+    ) -> dict[str, int]:
         """Replace the partitions that ``rows`` fall in, and return the number of rows in each.
 
-        The rows are counted before they are written, so costly ones should be materialized.
+        Unless ``row_counts`` has those numbers, the rows are counted before they are written, so
+        costly ones should be materialized.
         """
-        row_counts = self.partitions_of(rows)
+        row_counts = self.partitions_of(rows) if row_counts is None else row_counts
         rows = self.layout.conform(self.layout.partitioning.add_to(rows), *self._folder_columns)
         rows = self._sorted(self._distribute(rows, row_counts))
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")

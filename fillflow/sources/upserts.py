@@ -7,11 +7,12 @@ it can then be repeated until it succeeds. A table must have only one writer at
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fillflow.joins import with_keys, without_keys
+from fillflow.joins import without_keys
 from fillflow.schemas import ddl
 from fillflow.sources.folders import Location
 from fillflow.sources.stored import StoredTable
@@ -35,44 +36,65 @@ class UpsertTable(StoredTable):
         self.recover()
         return self._applied(change).exists()
 
-    def merge(self, change: str, rows: DataFrame, combine: Revision) -> None:
+    def note_of(self, change: str) -> dict | None:
+        """What was noted when this change was applied."""
+        return json.loads(self._applied(change).read_text() or "{}").get("note")
+
+    def merge(
+        self, change: str, rows: DataFrame, combine: Revision, note: dict | None = None
+    ) -> None:
         """Store ``combine(stored rows + rows)``, unless this change was applied before."""
         if self.is_applied(change):
             return
-        self.revise(
-            self.partitions_of(rows), lambda stored: combine(self._extend(stored, rows)), change
-        )
+        partitions = self.partitions_of(rows)
+        self.revise(partitions, lambda stored: combine(self._extend(stored, rows)), change, note)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` and add ``rows``.
 
         ``keys`` must cover ``rows`` and hold the columns that the partitioning is derived from.
         """
-        self._swap(self.partitions_of(keys), keys, rows)
+        partitions = self.partitions_of(keys)
+        self.revise(partitions, lambda stored: self._extend(without_keys(stored, keys), rows))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows`` in place of stored rows with the same ``key``, in any partition.
+    def supersede(
+        self, rows: DataFrame, *key: Column | str, row_counts: dict[str, int] | None = None
+    ) -> dict[str, int]:
+        """Store ``rows`` in place of those with the same ``key``; return the rows per partition.
 
-        A scan of the key columns finds those partitions, so rows that no longer change are not
-        rewritten.
+        Rows with one key must share a partition. New partitions have nothing to lose, so if all are
+        new they are written without staging.
         """
         self.recover()
-        keys = rows.select(*key)
-        superseded = with_keys(self.read(), keys)
-        self._swap(self.partitions_of(self._extend(superseded, rows)), keys, rows)
+        row_counts = self.partitions_of(rows) if row_counts is None else row_counts
+        if not self._holds_any(row_counts):
+            return self.overwrite_partitions(rows, row_counts)
+        rows = self.layout.conform(rows).withColumn("_key", F.struct(*key))
+
+        def swap(stored: DataFrame) -> DataFrame:
+            others = without_keys(stored.withColumn("_key", F.struct(*key)), rows.select("_key"))
+            return self._extend(others, rows)
+
+        self.revise(row_counts, swap)
+        return row_counts
 
     def revise(
-        self, partitions: Collection[str], revision: Revision, change: str | None = None
+        self,
+        partitions: Collection[str],
+        revision: Revision,
+        change: str | None = None,
+        note: dict | None = None,
     ) -> None:
         """Replace the content of ``partitions`` with ``revision(their present content)``."""
         self.recover()
-        change = change or uuid.uuid4().hex
         if not partitions:
-            self._applied(change).touch()
+            if change:
+                self._applied(change).create_text(json.dumps({"note": note}))
             return
+        intent = {"change": change or uuid.uuid4().hex, "note": note}
         with self._journal.working_folder() as staged:
             self.layout.conform(revision(self.read(partitions))).write.parquet(staged.path)
-            intent = {"change": change, "staged": staged.name, "partitions": sorted(partitions)}
+            intent |= {"staged": staged.name, "partitions": sorted(partitions)}
             self._pending.create_text(json.dumps(intent))
             self.recover()
 
@@ -95,8 +117,8 @@ class UpsertTable(StoredTable):
     def _extend(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.select(*self.layout.columns).unionByName(rows.select(*self.layout.columns))
 
-    def _swap(self, partitions: Collection[str], keys: DataFrame, rows: DataFrame) -> None:
-        self.revise(partitions, lambda stored: self._extend(without_keys(stored, keys), rows))
+    def _holds_any(self, partitions: Collection[str]) -> bool:
+        return not set(partitions).isdisjoint(self.partitions())
 
     @property
     def _journal(self) -> Location:

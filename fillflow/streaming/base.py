@@ -19,7 +19,6 @@ class StreamJob(ABC):
     """
 
     input_columns: Columns = FILLS
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         self.spark = spark
@@ -48,8 +47,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.arrivals(reader, input_folder)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_folder}/_checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.output_folder}/_checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._apply_with_scratch)
             .start()

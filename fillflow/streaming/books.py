@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from fillflow.functions.fills import fill_totals
-from fillflow.operators.ledger import merge_fills
+from fillflow.functions.money import money_sum
+from fillflow.operators.ledger import merge_fills, with_trade_date
 from fillflow.operators.positions import current_positions
 from fillflow.operators.trips import TRIP_KEY, round_trips
 from fillflow.schemas import (
@@ -17,10 +17,9 @@ from fillflow.schemas import (
     MONEY_SUM,
     TRIP_VALUES,
 )
-from fillflow.sources.batch_log import StreamLog
+from fillflow.sources.batch_log import StreamLog, latest_batch, replacing
 from fillflow.sources.scratch import materialize
-from fillflow.sources.stored import Layout, by_period
-from fillflow.sources.upserts import UpsertTable
+from fillflow.sources.stored import Layout, by_period, in_buckets
 from fillflow.streaming.base import StreamJob
 
 _LEDGER_VALUES = {**MERGED_VALUES, "fill_count": "bigint", "last_loaded_at": "timestamp_ntz"}
@@ -50,7 +49,6 @@ LIVE_POSITIONS = Layout(
         "last_at": "timestamp_ntz",
         "last_price": MONEY,
     },
-    by_period("month", "last_at"),
     order=ACCOUNT_CONTRACT,
 )
 
@@ -68,14 +66,14 @@ class LedgerStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
-        self.ledger = UpsertTable(spark, f"{output_folder}/ledger", LIVE_LEDGER)
+        self.ledger = StreamLog(spark, f"{output_folder}/ledger", LIVE_LEDGER, _add_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         merged = materialize(merge_fills(batch, F.max("loaded_at").alias("last_loaded_at")))
-        self.ledger.merge(f"batch-{batch_id}", merged, _add_up)
+        self.ledger.append(batch_id, merged)
 
     def result(self) -> DataFrame:
-        return self.ledger.read().select(*ACCOUNT_DAY, *_LEDGER_VALUES)
+        return with_trade_date(self.ledger.current()).select(*ACCOUNT_DAY, *_LEDGER_VALUES)
 
 
 class RoundTripStream(StreamJob):
@@ -88,36 +86,42 @@ class RoundTripStream(StreamJob):
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
         self.fills = StreamLog(spark, f"{output_folder}/fills", FILL_LOG)
-        self.trips = UpsertTable(spark, f"{output_folder}/trips", LIVE_TRIPS)
+        last_cut = latest_batch(ACCOUNT_DAY, never_null="trip_no")
+        self.trips = StreamLog(spark, f"{output_folder}/trips", LIVE_TRIPS, last_cut)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         merged = materialize(merge_fills(batch))
         self.fills.append(batch_id, merged)
         days = merged.select(*ACCOUNT_DAY)
-        self.trips.replace(days, round_trips(self.fills.matching(days)))
+        trips = round_trips(self.fills.matching(days))
+        self.trips.append(batch_id, materialize(replacing(days, trips)))
 
     def result(self) -> DataFrame:
-        return self.trips.read().select(*LIVE_TRIPS.columns)
+        return self.trips.current()
+
+
+def _add_up_positions(changes: DataFrame) -> DataFrame:
+    last = F.max(F.struct("last_at", "last_price"))
+    return changes.groupBy(*ACCOUNT_CONTRACT).agg(
+        *(F.sum(name).alias(name) for name in ("bought_lots", "sold_lots", "net_position")),
+        money_sum("net").alias("net"),
+        *(last[name].alias(name) for name in ("last_at", "last_price")),
+    )
 
 
 class PositionStream(StreamJob):
     """Keeps each account's position in every contract.
 
-    The state is one row per position, not per fill, so it is left to Spark's own aggregation. Each
-    batch yields just the positions that changed.
+    A batch appends what it changes, so the stream holds no state in memory and reads nothing back.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
-        self.positions = UpsertTable(spark, f"{output_folder}/positions", LIVE_POSITIONS)
-
-    def arrivals(self, reader: DataStreamReader, input_folder: str) -> DataFrame:
-        return current_positions(super().arrivals(reader, input_folder))
+        layout = in_buckets(spark, output_folder, LIVE_POSITIONS, "account_id")
+        self.positions = StreamLog(spark, f"{output_folder}/positions", layout, _add_up_positions)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.positions.upsert(materialize(batch), ACCOUNT_CONTRACT)
+        self.positions.append(batch_id, materialize(current_positions(batch)))
 
     def result(self) -> DataFrame:
-        return self.positions.read().select(*LIVE_POSITIONS.columns)
+        return self.positions.current()

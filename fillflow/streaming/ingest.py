@@ -10,12 +10,11 @@ from fillflow.operators import pages
 from fillflow.operators.export_lines import check_lines, good_lines, rejected_lines
 from fillflow.operators.normalize import FILL_ID, normalize_records
 from fillflow.schemas import FILL_VALUES, RAW_FILLS, RECORD_VALUES, TRADE_PAGES
-from fillflow.sources.batch_log import BatchLog, StreamLog
+from fillflow.sources.batch_log import BatchLog, StreamLog, latest_batch
 from fillflow.sources.downloads import number_lines, scan_downloads
 from fillflow.sources.exports import EXPORT_COLUMNS
 from fillflow.sources.scratch import materialize
-from fillflow.sources.stored import Layout, by_period
-from fillflow.sources.upserts import UpsertTable
+from fillflow.sources.stored import Layout, by_period, in_buckets
 from fillflow.streaming.base import StreamJob
 
 NORMALIZED_FILLS = Layout(
@@ -33,9 +32,7 @@ PAGE_FACTS = Layout(
         "stop_reason": "string",
         "entry_count": "bigint",
         "total_pages": "int",
-        "saved_at": "timestamp_ntz",
     },
-    by_period("month", "saved_at"),
     order=pages.RESPONSE_KEY,
 )
 FETCH_STATUS = Layout(
@@ -45,9 +42,7 @@ FETCH_STATUS = Layout(
         "waiting_for_page": "int",
         "page_count": "int",
         "fill_count": "bigint",
-        "updated_at": "timestamp_ntz",
     },
-    by_period("month", "updated_at"),
     order=("fetch_id",),
 )
 
@@ -102,19 +97,22 @@ class FetchCompletionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
-        self.pages = StreamLog(spark, f"{output_folder}/pages", PAGE_FACTS)
-        self.status = UpsertTable(spark, f"{output_folder}/status", FETCH_STATUS)
+        facts, status = (
+            in_buckets(spark, output_folder, layout, "fetch_id")
+            for layout in (PAGE_FACTS, FETCH_STATUS)
+        )
+        last_status = latest_batch(["fetch_id"], never_null="is_complete")
+        self.pages = StreamLog(spark, f"{output_folder}/pages", facts)
+        self.status = StreamLog(spark, f"{output_folder}/status", status, last_status)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = materialize(pages.parse_pages(batch).select(*PAGE_FACTS.columns))
         self.pages.append(batch_id, facts)
         walked = pages.walk_pages(self.pages.matching(facts.select("fetch_id")))
-        updates = facts.groupBy("fetch_id").agg(F.max("saved_at").alias("updated_at"))
-        status = pages.fetch_completion(walked).join(updates, "fetch_id")
-        self.status.upsert(materialize(status), ["fetch_id"])
+        self.status.append(batch_id, materialize(pages.fetch_completion(walked)))
 
     def result(self) -> DataFrame:
-        return self.status.read().select(*FETCH_STATUS.columns).drop("updated_at")
+        return self.status.current()
 
 
 class OrganizeStream(StreamJob):

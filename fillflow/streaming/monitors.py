@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillflow.functions.clock import minutes
-from fillflow.joins import with_keys, without_keys
 from fillflow.operators import activity
 from fillflow.operators.ledger import is_usable
 from fillflow.operators.market import sliding_flow
 from fillflow.schemas import ACCOUNT_DAY, FILLS, MONEY, MONEY_SUM
-from fillflow.sources.batch_log import BatchLog, StreamLog
+from fillflow.sources.batch_log import BatchLog, StreamLog, latest_batch, replacing
 from fillflow.sources.scratch import materialize
 from fillflow.sources.stored import Layout, by_period
-from fillflow.sources.upserts import UpsertTable
 from fillflow.streaming.base import StreamJob
 
 LATE_AFTER_MINUTES = 10
@@ -77,16 +75,18 @@ class LossAlertStream(StreamJob):
         super().__init__(spark, output_folder)
         self.accounts = accounts
         self.moments = StreamLog(spark, f"{output_folder}/moments", MOMENT_LOG)
-        self.alerts = UpsertTable(spark, f"{output_folder}/alerts", LOSS_ALERTS)
+        last_verdict = latest_batch(ACCOUNT_DAY, never_null="breached_at")
+        self.alerts = StreamLog(spark, f"{output_folder}/alerts", LOSS_ALERTS, last_verdict)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(activity.net_by_moment(batch))
         self.moments.append(batch_id, arrived)
         days = arrived.select(*ACCOUNT_DAY)
-        self.alerts.replace(days, activity.loss_alerts(self.moments.matching(days), self.accounts))
+        alerts = activity.loss_alerts(self.moments.matching(days), self.accounts)
+        self.alerts.append(batch_id, materialize(replacing(days, alerts)))
 
     def result(self) -> DataFrame:
-        return self.alerts.read().select(*LOSS_ALERTS.columns)
+        return self.alerts.current()
 
 
 def _add_up_windows(windows: DataFrame) -> DataFrame:
@@ -106,48 +106,32 @@ class ContractFlowStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
-        self.windows = UpsertTable(spark, f"{output_folder}/windows", FLOW_WINDOWS)
+        self.windows = StreamLog(spark, f"{output_folder}/windows", FLOW_WINDOWS, _add_up_windows)
         self.late_fills = BatchLog(spark, f"{output_folder}/late_fills", Layout(FILLS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("loaded_at") > F.col("filled_at") + minutes(LATE_AFTER_MINUTES)
         self.late_fills.append(batch_id, batch.where(is_usable() & is_late))
-        windows = materialize(sliding_flow(batch.where(~is_late)))
-        self.windows.merge(f"batch-{batch_id}", windows, _add_up_windows)
+        self.windows.append(batch_id, materialize(sliding_flow(batch.where(~is_late))))
 
     def result(self) -> DataFrame:
-        return self.windows.read().select(*FLOW_WINDOWS.columns)
+        return self.windows.current()
 
 
 class SessionStream(StreamJob):
-    """Keeps each account's sittings. A late fill may extend one or fuse two."""
+    """Keeps each account's sittings. A late fill may extend one or fuse two.
+
+    A batch appends its own sittings, which the table fuses with those that they touch.
+    """
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
-        self.sessions = UpsertTable(spark, f"{output_folder}/sessions", SESSIONS)
+        folder = f"{output_folder}/sessions"
+        self.sessions = StreamLog(spark, folder, SESSIONS, activity.fuse_spans)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        change = f"batch-{batch_id}"
-        if self.sessions.is_applied(change):
-            return
-        spans = materialize(activity.activity_spans(batch))
-        accounts = spans.select("account_id")
-
-        def fuse(stored: DataFrame) -> DataFrame:
-            stored = stored.select(*SESSIONS.columns)
-            reopened = with_keys(stored, accounts).unionByName(spans)
-            return without_keys(stored, accounts).unionByName(activity.fuse_spans(reopened))
-
-        self.sessions.revise(self._reachable_weeks(spans), fuse, change)
-
-    def _reachable_weeks(self, spans: DataFrame) -> set[str]:
-        """Sessions are filed by their end; any that ends near or after a span may absorb it."""
-        gap = minutes(activity.SESSION_GAP_MINUTES)
-        ends = F.explode(F.array(F.col("started_at") - gap, "ended_at")).alias("ended_at")
-        own_weeks = self.sessions.partitions_of(spans.select(ends))
-        if not own_weeks:
-            return set()
-        return {*own_weeks, *(week for week in self.sessions.partitions() if week > min(own_weeks))}
+        sittings = activity.fuse_spans(activity.activity_spans(batch))
+        self.sessions.append(batch_id, materialize(sittings))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().select(*SESSIONS.columns)
+        return self.sessions.current()

@@ -1,6 +1,7 @@
 """The batch jobs. All files, including the damaged ones, are made up for the tests."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,14 @@ from fillflow.jobs import stages
 from fillflow.jobs.export import FetchReport, export_fetches, export_records
 from fillflow.jobs.ledger import load_in_batches, refresh_ledger, store_ledger
 from fillflow.jobs.organize import LineReport, organize_folder, period_table
-from fillflow.jobs.summary import TRIP_TABLE, refresh_trips, store_trips, write_summary
+from fillflow.jobs.summary import (
+    TRIP_TABLE,
+    read_summary,
+    refresh_trips,
+    store_trips,
+    summarize_ledger,
+    write_summary,
+)
 from fillflow.jobs.versions import FillVersions
 from fillflow.operators.trips import closed_trips
 from fillflow.schemas import INPUT_TABLES, RAW_FILLS, TRADE_PAGES
@@ -36,6 +44,7 @@ from tests.compare import assert_rows
 from tests.odd_tables import write_tables
 
 HEADER = "Timestamp,Contract,Side,Volume,Price,PnL,Fees"
+SUMMARY_HEADER = "account,Contract,Type,EnteredAt,ExitedAt,Size,EntryPrice,ExitPrice,PnL"
 ONE_TRIP = [entry("2024-01-02 08:31:00", "Sell", price=101, pl=50), entry()]
 
 
@@ -80,6 +89,19 @@ def test_the_export_is_newest_first_and_outlives_empty_and_failed_runs(spark, tm
     assert lines_in(export) == expected
 
 
+@pytest.mark.parametrize(
+    "text", ["<html>502 Bad Gateway</html>", "null", body([entry()])], ids=["html", "null", "page"]
+)
+def test_a_file_without_records_does_not_replace_the_export(spark, tmp_path, text):
+    records, export = tmp_path / "records", tmp_path / "export"
+    assert export_records(spark, write_records(records, [entry(lots="many")]), str(export)) == 1
+    before = lines_in(export)
+    (records / "records.json").write_text(text)
+    with pytest.raises(PySparkException, match="records.json holds a line that is not a record"):
+        export_records(spark, str(records), str(export))
+    assert lines_in(export) == before
+
+
 def test_a_fetch_replaces_only_its_own_account(spark, tmp_path):
     def fetch(bodies):
         runs = [(number, account, 25, at("12:00")) for number, account in enumerate(bodies)]
@@ -94,17 +116,19 @@ def test_a_fetch_replaces_only_its_own_account(spark, tmp_path):
     assert_rows(export, [("0", 9), *((account, 1) for account in accounts[1:])])
 
 
-def test_a_large_day_is_split_into_files_that_stay_newest_first(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "LARGE_PARTITION_ROWS", 10)
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_day_is_newest_first_in_one_file_or_in_several(spark, tmp_path, monkeypatch, is_large):
+    monkeypatch.setattr(stored, "LARGE_PARTITION_ROWS", 10 if is_large else 50)
     rows = [fill(f"10:{minute:02}", "Buy", 1, account=minute % 3) for minute in range(50)]
     assert store_ledger(fills_table(spark, rows * 2), str(tmp_path)) == {"2024-01-02": 50}
     header, lines = lines_in(tmp_path / "trade_date=2024-01-02")
     assert header == "account,Timestamp,Contract,Side,Price,Volume,PnL,Fees"
     assert [at(line.split(",")[1]) for line in lines] == [row.filled_at for row in reversed(rows)]
-    assert len(data_files(tmp_path)) == min(50, spark.sparkContext.defaultParallelism)
+    files = min(50, spark.sparkContext.defaultParallelism) if is_large else 1
+    assert len(data_files(tmp_path / "trade_date=2024-01-02")) == files
 
 
-def test_storing_replaces_dates_and_refreshing_replaces_account_days(spark, tmp_path):
+def test_storing_and_refreshing_replace_only_their_account_days(spark, tmp_path):
     def fills(volume, *account_days):
         rows = [
             fill(f"2024-01-0{d} 10:0{volume}", "Buy", volume, account=a) for a, d in account_days
@@ -118,7 +142,50 @@ def test_storing_replaces_dates_and_refreshing_replaces_account_days(spark, tmp_
     ledger = Ledger(spark, str(tmp_path)).read().selectExpr(
         "account_id", "day(trade_date)", "volume"
     )
-    assert_rows(ledger, [("1", 1, 2), ("1", 2, 3), ("2", 2, 1), ("1", 3, 1), ("3", 4, 3)])
+    untouched = [("2", 1, 1), ("2", 2, 1), ("1", 3, 1)]
+    assert_rows(ledger, [*untouched, ("1", 1, 2), ("1", 2, 3), ("3", 4, 3)])
+
+
+def test_dates_that_are_nobodys_latest_are_never_opened(spark, tmp_path):
+    def store(*account_days):
+        rows = [fill(f"2024-{date} 10:00", "Buy", 1, account=a) for a, date in account_days]
+        store_ledger(fills_table(spark, rows), str(tmp_path))
+
+    def assert_latest(unneeded_folders, expected):
+        paths = [path for folder in unneeded_folders for path in data_files(tmp_path / folder)]
+        files = {path: path.read_bytes() for path in paths}
+        assert len(files) == len(unneeded_folders)
+        for path in files:
+            path.write_text("reading this\nwould fail")
+        latest = Ledger(spark, str(tmp_path)).latest_days()
+        assert_rows(latest.selectExpr("account_id", "right(string(trade_date), 5)"), expected)
+        for path, content in files.items():
+            path.write_bytes(content)
+
+    store((1, "01-02"), (2, "01-02"), (1, "02-01"), (2, "02-02"))
+    assert_latest(["trade_date=2024-01-02"], [("1", "02-01"), ("2", "02-02")])
+    store((1, "03-01"))
+    latest = [("1", "03-01"), ("2", "02-02")]
+    assert_latest(["trade_date=2024-01-02", "trade_date=2024-02-01"], latest)
+    Ledger(spark, str(tmp_path)).archive_finished_months()
+    assert_latest(["_archive/months/month_start=2024-01-01", "trade_date=2024-02-02"], latest)
+
+
+def test_a_summary_sees_a_stopped_change_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    ledger, summary = str(tmp_path / "ledger"), str(tmp_path / "summary")
+
+    def stopped_refresh(*times):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(stored.StoredTable, "overwrite_partitions", stop)
+            refresh_ledger(fills_table(spark, [fill(time, "Buy", 0) for time in times]), ledger)
+
+    with pytest.raises(FileNotFoundError, match="There is no ledger"):
+        summarize_ledger(spark, str(tmp_path), summary)
+    store_ledger(fills_table(spark, [fill("10:00", "Buy", 0)]), ledger)
+    stopped_refresh("11:00", "12:00")
+    assert summarize_ledger(spark, ledger, summary) == 2
+    stopped_refresh("2024-05-01 10:00")
+    assert summarize_ledger(spark, ledger, summary) == 2
 
 
 def test_the_archive_serves_every_row_once_at_every_point(spark, tmp_path, monkeypatch):
@@ -160,10 +227,27 @@ def test_a_load_skips_the_batches_it_has_applied(spark, tmp_path):
     )
 
 
+def test_a_batch_that_has_grown_adds_its_new_rows_or_fails(spark, tmp_path):
+    def load(*minutes):
+        rows = [fill("10:00", "Buy", 1, loaded=f"11:0{minute}") for minute in minutes]
+        return load_in_batches(fills_table(spark, rows), str(tmp_path)).read().first().fill_count
+
+    assert [load(1), load(1, 3), load(1, 3), load(1), load(5)] == [1, 2, 2, 2, 3]
+    with pytest.raises(ValueError, match="4 rows up to 2024-01-02 11:05:00, but 3 were applied"):
+        load(1, 2, 3, 5)
+
+
 def test_a_summary_without_trips_keeps_its_header(spark, tmp_path):
-    assert write_summary(fills_table(spark, [fill("10:00", "Buy", 1)]), str(tmp_path)) == 0
-    header = "account,Contract,Type,EnteredAt,ExitedAt,Size,EntryPrice,ExitPrice,PnL"
-    assert lines_in(tmp_path) == (f"{header},TradeDate,TripNo", [])
+    summary = write_summary(fills_table(spark, [fill("10:00", "Buy", 1)]), str(tmp_path))
+    assert summary.rows_written == 0 and lines_in(tmp_path) == (SUMMARY_HEADER, [])
+
+
+def test_trips_within_one_second_are_read_back_in_order(spark, tmp_path, both_routes):
+    rows = [fill(f"10:00:00.{n:03}", "Buy", 0, pnl=n * 7 % 40) for n in range(40)]
+    write_summary(fills_table(spark, rows), str(tmp_path))
+    assert lines_in(tmp_path)[0] == SUMMARY_HEADER
+    expected = [(day("2024-01-02"), n + 1, n * 7 % 40) for n in range(40)]
+    assert_rows(read_summary(spark, str(tmp_path)).select("trade_date", "trip_no", "pnl"), expected)
 
 
 def test_refreshed_trips_equal_a_rebuild(spark, tmp_path):
@@ -193,7 +277,7 @@ def test_versions_do_not_depend_on_the_order_of_batches(spark, tmp_path):
     versions = FillVersions(spark, str(tmp_path))
     for batch_id in (2, 1, 1):
         versions.upsert(batch_id, table(spark, RAW_FILLS, batches[batch_id]))
-    current = versions.current.read().select("lots", "received_at", "deliveries", "versions")
+    current = versions.current().select("lots", "received_at", "deliveries", "versions")
     assert_rows(current, [(1, at("12:00"), 3, 2)])
     assert_rows(versions.quarantine.read().drop("batch_id"), [record(None)])
 
@@ -210,7 +294,7 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
         "transform": 2,
         "summary": 1,
     }
-    trip = "007,ES,Long,01/02/2024 09:30:00,01/02/2024 09:31:00,2,101.0,100.0,48.0,2024-01-02,1"
+    trip = "007,ES,Long,01/02/2024 09:30:00,01/02/2024 09:31:00,2,101.0,100.0,48.0"
     assert lines_in(output / "summary")[1] == [trip]
 
 
@@ -235,6 +319,29 @@ def test_a_new_run_keeps_the_days_that_an_account_no_longer_exports(spark, tmp_p
     assert_rows(ledger.selectExpr("account_id", "day(trade_date)"), expected)
 
 
+def test_a_time_that_moves_into_the_year_10000_is_summarized(spark, tmp_path):
+    responses = write_responses(tmp_path / "in", [entry("9999-12-31 23:59:59", lots=0), *ONE_TRIP])
+    stages.run_stages(spark, responses, str(tmp_path))
+    trips = read_summary(spark, str(tmp_path / "summary"))
+    expected = [("+10000-01-01", "01/01/10000 00:59:59")]
+    assert_rows(trips.selectExpr("string(trade_date)", "entered_at"), expected)
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    assert ledger.archive_finished_months() == ["2024-01-01"] and ledger.read().count() == 3
+
+
+def test_organizing_skips_its_own_output_and_keeps_earlier_downloads(spark, tmp_path):
+    (tmp_path / "1001").mkdir()
+    output = str(tmp_path / "sorted files")
+    for date in ("2024-01-02", "2024-01-03", "2024-01-03"):
+        line = f"{date} 10:00:00,ES,Buy,2,100,,\n"
+        (tmp_path / "1001" / "trades.csv").write_text(f"{HEADER}\n{line * 2}")
+        assert organize_folder(spark, str(tmp_path), output).saved_lines == 2
+    for period in ("day", "week", "month"):
+        saved = period_table(spark, output, period).read()
+        days = saved.selectExpr("account_id", "day(filled_at)")
+        assert_rows(days, [("1001", 2), ("1001", 3)] * 2)
+
+
 def test_organizing_twice_doubles_nothing(spark, tmp_path):
     downloads = tmp_path / "downloads" / "1001"
     downloads.mkdir(parents=True)
@@ -267,11 +374,67 @@ def command(spark, capsys):
 def test_commands_from_records_to_summary(command, tmp_path):
     records = write_records(tmp_path / "records", [*ONE_TRIP, entry("2024-02-01 08:00:00", lots=0)])
     export, ledger, summary = (tmp_path / name for name in ("export", "ledger", "summary"))
-    assert command("normalize", records, export) == {"rows_written": 3}
+    assert command("normalize", records, export, "--account", 1001) == {"rows_written": 3}
     assert command("ledger", export, ledger) == {"rows_written": {"2024-01-02": 2, "2024-02-01": 1}}
     assert command("archive", ledger) == {"months_archived": ["2024-01-01"]}
     assert command("summary", ledger, summary) == {"rows_written": 1}
     assert command("summary", ledger, summary, "--all-days") == {"rows_written": 2}
+    assert command("summary", ledger, summary, "--day", "2024-01-02") == {"rows_written": 1}
+    assert main(["summary", str(ledger), str(summary), "--day", "2024-01-03"]) == 1
+    assert lines_in(summary)[1][0].startswith("1001,ES,Long,01/02/2024 09:30:00,")
+
+
+def test_exports_of_two_accounts_share_a_date_and_may_have_decimal_volumes(command, tmp_path):
+    lines = "2024-01-02 10:00:00,ES,Buy,2.0,100,,\n2024-01-02 10:00:00,ES,Buy,,100,,\n"
+    (tmp_path / "trades.csv").write_text(f"{HEADER}\n{lines}")
+    for account in (1001, 1002):
+        command("ledger", tmp_path / "trades.csv", tmp_path / "ledger", "--account", account)
+    _, stored_lines = lines_in(tmp_path / "ledger" / "trade_date=2024-01-02")
+    assert [line.split(",")[::5] for line in stored_lines] == [["1001", "2"], ["1002", "2"]]
+
+
+def test_existing_daily_files_are_summarized_and_imported(command, tmp_path, capsys):
+    daily, summary = tmp_path / "daily", tmp_path / "summary"
+    daily.mkdir()
+    for date, lots in [("2024-01-02", "1"), ("2024-01-03", "2.0")]:
+        lines = [f"{date} 10:00:00,ES,{side},100,{lots},0,0,{date}" for side in ("Buy", "Sell")]
+        text = "\n".join(["Timestamp,Contract,Side,Price,Volume,PnL,Fees,date", *lines, "cut,off"])
+        (daily / f"trades_merged_{date}.csv").write_text(text)
+
+    def summarized(*options):
+        report = command("summary", daily, summary, "--account", "007", *options)
+        return report["rejected_lines"], [line.split(",")[::5] for line in lines_in(summary)[1]]
+
+    assert summarized() == (1, [["007", "4"]])
+    assert summarized("--day", "2024-01-02") == (1, [["007", "2"]])
+    assert main(["summary", str(daily), str(summary), "--day", "2024-01-09"]) == 1
+    assert "no CSV file to summarize" in capsys.readouterr().err and len(lines_in(summary)[1]) == 1
+
+    (daily / "copy.csv").write_text(text)
+    expected = {"rows_written": {"2024-01-02": 2, "2024-01-03": 2}, "rejected_lines": 3}
+    for _ in range(2):
+        assert command("import-csv", daily, daily / "ledger", "--account", "007") == expected
+    assert command("summary", daily / "ledger", summary) == {"rows_written": 1}
+    assert lines_in(summary)[1][0].split(",")[::5] == ["007", "4"]
+
+
+def test_saved_response_files_are_imported(spark, command, tmp_path):
+    bodies = {
+        "007/first/page1.json": body([entry(id=1), entry(id=2), entry()]),
+        "007/second/page1.json": json.dumps(json.loads(body([entry(id=2, lots=5)])), indent=1),
+        "007/second/page2.json": "<html>",
+        "seven/page1.json": body([entry(id=3)]),
+    }
+    for age, (name, text) in enumerate(bodies.items(), 1):
+        path = tmp_path / "saved" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+        os.utime(path, (age, age))
+    report = command("import-responses", tmp_path / "saved", tmp_path / "export")
+    assert report == {"rows_written": 2, "unusable_responses": 2, "entries_without_id": 1}
+    command("import-responses", tmp_path / "saved" / "seven", tmp_path / "export", "--account", "7")
+    export = read_export(spark, str(tmp_path / "export"))
+    assert_rows(export.select("account_id", "volume"), [("007", 1), ("007", 5), ("7", 1)])
 
 
 def test_stages_run_singly_and_name_a_missing_input(command, tmp_path, capsys):

@@ -1,14 +1,22 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from fillflow.sources.batch_log import BATCHES_PER_COMPACTION, BatchLog, StreamLog
+from fillflow.sources import exports
+from fillflow.sources.batch_log import (
+    BATCHES_PER_COMPACTION,
+    BatchLog,
+    StreamLog,
+    latest_batch,
+    replacing,
+)
 from fillflow.sources.downloads import read_download_lines
 from fillflow.sources.exports import EXPORT_COLUMNS, FILL_EXPORT, read_export
-from fillflow.sources.folders import Location
-from fillflow.sources.scratch import materialize, scratch_folder, scratch_scope
+from fillflow.sources.folders import Location, batched_listing
+from fillflow.sources.scratch import materialize, only_results, scratch_folder, scratch_scope
 from fillflow.sources.stored import Layout, StoredTable, by_period
 from fillflow.sources.upserts import UpsertTable
 from tests.builders import Stopped, at, data_files, fill, session_settings, stop, table
@@ -72,9 +80,23 @@ def test_a_faulty_export_fails_instead_of_losing_rows(spark, tmp_path):
     export.write_text("Timestamp,Contract,Side,Volume\n2024-01-02 10:00:00,ES,Buy,2\n")
     with pytest.raises(ValueError, match="trades.csv has no header"):
         read_export(spark, str(export))
-    export.write_text("Timestamp,Contract,Side,Volume,Price\n2024-01-02 10:00:00,ES,Buy,x,1\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        read_export(spark, str(export)).collect()
+    (tmp_path / "other.csv").write_text("Price,Volume,Side,Contract,Timestamp\n")
+    for ending, source in [("x,1", export), ("1.5,1", export), ("1,x", tmp_path), ("1", tmp_path)]:
+        line = f"2024-01-02 10:00:00,ES,Buy,{ending}"
+        export.write_text(f"Timestamp,Contract,Side,Volume,Price\n{line}")
+        with pytest.raises(SparkRuntimeException, match="trades.csv holds a malformed fill"):
+            read_export(spark, str(source)).collect()
+
+
+def test_a_large_export_is_split_among_tasks_whatever_its_quotes(spark, tmp_path, monkeypatch):
+    lines = [f'2024-01-02 10:00:00,E"S,Buy,{lots},100' for lots in range(200)]
+    (tmp_path / "a.csv").write_text("\n".join(["Timestamp,Contract,Side,Volume,Price", *lines]))
+    whole = read_export(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        split = read_export(spark, str(tmp_path))
+        assert_rows(split, whole)
+        assert len(whole) == 200 and split.select(F.spark_partition_id()).distinct().count() > 5
 
 
 def test_a_large_download_is_numbered_across_its_blocks(spark, tmp_path):
@@ -83,7 +105,7 @@ def test_a_large_download_is_numbered_across_its_blocks(spark, tmp_path):
     (tmp_path / "1001" / "my trades+1.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "1001" / "notes.txt").write_text("not a download")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        result = read_download_lines(spark, str(tmp_path)).drop("file_id")
+        result = read_download_lines(spark, str(tmp_path)).drop("file_id", "modified_at")
     assert_rows(
         result, [("my trades+1.csv", "1001", ["a", "b"], *line) for line in enumerate(lines, 1)]
     )
@@ -152,6 +174,43 @@ def test_a_stream_log_compacts_earlier_batches_even_if_stopped(spark, tmp_path,
     assert len(data_files(tmp_path / "trade_date=2024-01-01")) == 2
 
 
+def test_compaction_stores_what_reading_would_fold(spark, tmp_path):
+    sums = StreamLog(spark, str(tmp_path / "sums"), COUNTS, add_up)
+    latest = StreamLog(spark, str(tmp_path / "latest"), COUNTS, latest_batch(["filled_at"], "lots"))
+    first, second = counts(spark, (MONDAY, 1), (TUESDAY, 2)), counts(spark, (MONDAY, 4))
+    for log, change, expected in [
+        (sums, second, [(MONDAY, 5), (TUESDAY, 2)]),
+        (latest, replacing(first.select("filled_at"), second), [(MONDAY, 4)]),
+    ]:
+        log.append(0, first)
+        log.append(1, change)
+        assert_rows(log.current(), expected)
+        log.append(BATCHES_PER_COMPACTION, counts(spark))
+        assert_rows(stored(log), expected)
+        assert_rows(log.current(), expected)
+
+
+def test_overlapping_listings_restore_the_session_when_the_last_ends(spark):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with ExitStack() as first:
+        first.enter_context(batched_listing(spark))
+        with batched_listing(spark):
+            first.close()
+            assert spark.conf.get(setting, None) is not None
+    assert spark.conf.get(setting, None) is None
+
+
+def test_copies_made_on_the_way_to_a_result_are_removed(spark):
+    midway = []
+
+    def steps():
+        midway.append(materialize(spark.range(3)))
+        return [midway[0].where("id > 0")]
+
+    [result] = only_results(spark, steps)
+    assert result.count() == 2 and not Location(spark, midway[0].inputFiles()[0]).exists()
+
+
 def test_only_earlier_output_is_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):

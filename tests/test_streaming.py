@@ -9,7 +9,19 @@ from fillflow.schemas import INPUT_TABLES
 from fillflow.streaming.books import LedgerStream, PositionStream, RoundTripStream
 from fillflow.streaming.ingest import FetchCompletionStream, NormalizeStream, OrganizeStream
 from fillflow.streaming.monitors import ContractFlowStream, LossAlertStream, SessionStream
-from tests.builders import Stopped, at, body, day, entry, fill, money, page, record, table
+from tests.builders import (
+    Stopped,
+    at,
+    body,
+    data_files,
+    day,
+    entry,
+    fill,
+    money,
+    page,
+    record,
+    table,
+)
 from tests.compare import assert_rows
 
 
@@ -50,6 +62,34 @@ def deliver(spark, inbox, monkeypatch):
     return run
 
 
+@pytest.mark.parametrize(
+    "stream",
+    [LedgerStream, RoundTripStream, PositionStream, ContractFlowStream, SessionStream],
+)
+def test_a_late_fill_neither_rewrites_nor_reads_unrelated_files(spark, tmp_path, stream):
+    history = [fill(f"2024-0{m}-15 10:00", "Buy", 0, account=m) for m in range(1, 7)]
+    late = [fill("2024-01-02 10:00", "Buy", 0, account=99)]
+    assert_only_appends(stream(spark, str(tmp_path)), tmp_path, history, late)
+
+
+def test_a_page_neither_rewrites_nor_reads_the_buckets_of_other_fetches(spark, tmp_path):
+    history, late = ([page(fetch_id, 1, body([entry()]))] for fetch_id in (1, 2))
+    assert_only_appends(FetchCompletionStream(spark, str(tmp_path)), tmp_path, history, late)
+
+
+def assert_only_appends(job, folder, history, late):
+    job.apply(table(job.spark, job.input_columns, history), 0)
+    before = {path: path.read_bytes() for path in data_files(folder)}
+    rows_before = job.result().count()
+    for path in before:
+        path.write_text("reading this would fail")
+    job.apply(table(job.spark, job.input_columns, late), 1)
+    assert set(before) < set(data_files(folder))
+    for path, content in before.items():
+        path.write_bytes(content)
+    assert job.result().count() > rows_before
+
+
 def test_a_late_partial_fill_adds_to_its_ledger_row(spark, output, deliver):
     job = LedgerStream(spark, output)
     deliver(job, [fill("10:00", "Buy", 1), fill("2024-06-01 10:00", "Buy", 5)])
