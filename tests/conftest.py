@@ -6,7 +6,7 @@ import pytest
 from fillflow.operators.ordered import HOT_ROWS_SETTING
 from fillflow.session import build_session
 from tests.builders import session_settings
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import boundary_fills, odd_rows, write_tables
 
 QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -74,6 +74,13 @@ def odd_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
 
 
+@pytest.fixture(scope="session")
+def boundary_tables(tmp_path_factory):
+    rows = odd_rows()
+    rows["fills"] += boundary_fills()
+    return write_tables(tmp_path_factory.mktemp("boundary"), rows)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

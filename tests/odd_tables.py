@@ -77,6 +77,32 @@ def odd_fills() -> list[Fill]:
     return [*rows, fill(None, "Buy", 1, account=9)]
 
 
+def boundary_fills() -> list[Fill]:
+    """Fills that lie exactly on a report's threshold or tie rule, and just beside it."""
+
+    def trips(account: int, date: str, nets: list[int]) -> list[Fill]:
+        times = (f"{date} 10:{minute:02}" for minute in range(len(nets)))
+        return [fill(time, "Buy", 0, pnl=net, account=account) for time, net in zip(times, nets)]
+
+    def quotes(contract: str, prices: list[object]) -> list[Fill]:
+        numbered = enumerate(prices)
+        return [fill(f"10:0{n}", "Buy", 1, p, contract=contract, account=40) for n, p in numbered]
+
+    lots = {41: 200, 42: 149, 43: 9651}
+    return [
+        *quotes("FIVE", [100, 100, 100, 110, "110.00000001", 90, "89.99999999"]),
+        *quotes("EVEN", [50, 50, 50, 100, 100, 100]),
+        *quotes("JUST", [100, 100, 100, 100, 500]),
+        *quotes("FOUR", [100, 100, 100, 500]),
+        *(fill("10:00", "Buy", n, contract="SHARE", account=a) for a, n in lots.items()),
+        *trips(44, "2024-05-01", [5, 5, 5, 5, 0, 5, 5, -2, -2, -2, -2, 8, -3, 1, -1, 3, -1]),
+        *trips(44, "2024-05-30", [7]),
+        *trips(44, "2024-05-31", [-7]),
+        *trips(44, "2024-07-01", [0]),
+        *trips(45, "2024-05-02", [29]),
+    ]
+
+
 def _records(rng: Random) -> list[tuple]:
     rows = []
     for _ in range(250):

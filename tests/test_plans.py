@@ -1,4 +1,4 @@
-"""Every plan against the SQL statement of its name."""
+"""Every plan against the SQL statement of its name, and the reports against plain loops."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,7 +6,8 @@ import pytest
 
 from fillflow.plans.catalog import all_plans
 from fillflow.plans.sql import has_statement, statement
-from tests.compare import assert_matches_sql, connect
+from tests import plain_reports
+from tests.compare import assert_matches_sql, assert_rows, connect
 
 PLANS = all_plans()
 STATED_PLANS = [name for name in PLANS if has_statement(name)]
@@ -15,6 +16,7 @@ PLANS_WITH_RUNNING_TOTALS = [
     "round_trips",
     "running_position",
     "open_trips",
+    "summarize_trade_files",
     "contract_round_trips",
     "reversal_split_trips",
     "fifo_lot_matches",
@@ -39,6 +41,12 @@ def matches_statement(spark, tables_dir, name):
     assert_matches_sql(PLANS[name](spark, tables_dir), connect(tables_dir), statement(name))
 
 
+def matches_plain_loops(spark, tables_dir, name):
+    expected = list(plain_reports.REPORTS[name](plain_reports.load(tables_dir)))
+    assert expected, "the rows do not exercise this plan"
+    assert_rows(PLANS[name](spark, tables_dir), expected)
+
+
 def is_empty_with_columns(spark, tables_dir, name):
     result = PLANS[name](spark, tables_dir)
     assert result.columns and result.isEmpty()
@@ -78,6 +86,11 @@ def test_plan_on_odd_rows(verify, odd_tables, name):
     verify(matches_statement, odd_tables, name)
 
 
+@pytest.mark.parametrize("name", plain_reports.REPORTS)
+def test_report_on_ties_and_thresholds(verify, boundary_tables, name):
+    verify(matches_plain_loops, boundary_tables, name)
+
+
 @pytest.mark.parametrize("name", PLANS_WITH_RUNNING_TOTALS)
 def test_plan_with_hot_groups(verify, odd_tables, sliced, name):
     verify(matches_statement, odd_tables, name)
