@@ -1,4 +1,4 @@
-"""What the content model sees of each node of a page. No feature depends on the language."""
+"""What the content model sees of each node of a page."""
 
 import re
 from bisect import bisect_left
@@ -8,7 +8,7 @@ from math import prod, sqrt
 import numpy as np
 
 from fillflow.llm.arrays import offsets_of
-from fillflow.llm.dom import BLOCK_TAGS, TEXT, Node
+from fillflow.llm.dom import BLOCK_TAGS, HEADINGS, TEXT, Node
 
 NO_CUE, CONTENT_CUE, FRAME_CUE, CLUTTER_CUE = range(4)
 
@@ -22,7 +22,14 @@ _CLUTTER_WORDS = frozenset(
     masthead menu meta modal nav navbar navigation newsletter notice overlay pager pagination
     popular popup promo rail recommended related replies reply respond responses search share
     sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar
-    trending widget""".split()
+    trending widget anzeige comentarios commentaires kommentare publicidad publicite
+    werbung""".split()
+)
+# Headings with which a box declares itself as something other than the article.
+_CLUTTER_HEADING = re.compile(
+    r"\W*(?:\d+ )?(?:(?:reader )?comments?|kommentare?|commentaires?|comentarios?|replies"
+    r"|leave a (?:comment|reply)|related(?: \w+)?|advertisement|sponsored)[\W\d]*",
+    re.IGNORECASE,
 )
 # Names such as "has-sidebar" or "tag-social" describe the layout or the topic, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
@@ -32,6 +39,7 @@ _TAGS = {tag: number for number, tag in enumerate(("body", *BLOCK_TAGS))}
 CONTAINERS = frozenset(("article", "body", "center", "div", "form", "main", "section", "td"))
 # The share of its prose for which a container's parent gets credit.
 _PASSED_UP = dict.fromkeys(CONTAINERS - {"section"}, 0.5)
+_POST_TAGS = ("article", "div", "li")
 _BEFORE, _AROUND, _CORE, _INSIDE, _AFTER = range(5)
 _LENGTHS, _LINK_SHARES = (0, 25, 80, 250, 1000), (0, 0.3, 0.7)
 
@@ -45,6 +53,7 @@ _RANGES = {
     "links": len(_LINK_SHARES) + 1,
     "title": 2,
     "controls": 2,
+    "thread": 2,
 }
 _COMBINATIONS = (
     ("tag",),
@@ -56,6 +65,7 @@ _COMBINATIONS = (
     ("length", "links"),
     ("title", "context"),
     ("controls", "place"),
+    ("thread", "place"),
 )
 _FIRST_FEATURES = offsets_of([2 * prod(map(_RANGES.get, names)) for names in _COMBINATIONS])
 FEATURE_COUNT = int(_FIRST_FEATURES[-1])
@@ -84,6 +94,10 @@ def _ancestry(nodes: list[Node], index: int) -> list[int]:
 def _cues(nodes: list[Node]) -> list[int]:
     """Each node's cue. What encloses the page's only headlined article cannot be clutter."""
     cues = [NO_CUE, *(cue_of(node.tag, node.names) for node in nodes[1:])]
+    for index, node in enumerate(nodes):
+        opens_box = node.parent == index - 1 and nodes[node.parent].parent == index - 2 > 0
+        if opens_box and len(node.text) < 30 and _CLUTTER_HEADING.fullmatch(node.text):
+            cues[index - 2] = cues[index - 2] or CLUTTER_CUE
     headlines = [index for index, node in enumerate(nodes) if node.tag == "h1"]
     is_above_article = False
     for index in _ancestry(nodes, headlines[0]) if len(headlines) == 1 else ():
@@ -93,7 +107,31 @@ def _cues(nodes: list[Node]) -> list[int]:
     return cues
 
 
-def _title_and_core(nodes: list[Node], cues: list[int]) -> tuple[int, int]:
+def _threads(nodes: list[Node], children: list[list[int]]) -> set[int]:
+    """The elements shaped like a discussion: all boxes, each with a short name and then more."""
+
+    def is_post(index: int) -> bool:
+        first = index
+        while children[first]:
+            first = children[first][0]
+        has_name = 0 < len(nodes[first].text) < 40 and nodes[first - 1].tag not in HEADINGS[:3]
+        return has_name and any(nodes[i].tag not in ("ol", "ul") for i in children[index][1:])
+
+    def is_thread(inside: list[int]) -> bool:
+        posts = [i for i in inside if nodes[i].tag not in HEADINGS and not nodes[i].has_controls]
+        return len(posts) > 1 and all(nodes[i].tag in _POST_TAGS and is_post(i) for i in posts)
+
+    return {index for index, inside in enumerate(children) if len(inside) > 1 and is_thread(inside)}
+
+
+def _continuations(nodes: list[Node], children: list[list[int]], core: int) -> set[int]:
+    """The core, and those siblings of the same class that go on with two paragraphs."""
+    box = nodes[core]
+    twins = (i for i in children[box.parent] if box.names and nodes[i].names == box.names)
+    return {core, *(i for i in twins if [nodes[n].tag for n in children[i][:2]] == ["p", "p"])}
+
+
+def _title_and_core(nodes: list[Node], cues: list[int], threads: set[int]) -> tuple[int, int]:
     """A first guess at the text of the headline (or -1) and at the container of the prose."""
     trust, in_content = [1.0] * len(nodes), [False] * len(nodes)
     for index, node in enumerate(nodes[1:], 1):
@@ -101,11 +139,14 @@ def _title_and_core(nodes: list[Node], cues: list[int]) -> tuple[int, int]:
         in_content[index] = in_content[node.parent] or cues[index] == CONTENT_CUE
     prose = [float(len(node.text) - node.link_chars) for node in nodes]
     for index in range(len(nodes) - 1, 0, -1):
-        if cues[index] < FRAME_CUE:
+        if cues[index] < FRAME_CUE and index not in threads:
             prose[nodes[index].parent] += prose[index] * _PASSED_UP.get(nodes[index].tag, 0.99)
 
     headlines = (i for i, node in enumerate(nodes) if node.text and nodes[node.parent].tag == "h1")
     title = max(headlines, key=lambda i: (trust[i], in_content[i], prose[i]), default=-1)
+    if title < 0 or trust[title] < 1 or not prose[title]:
+        subheads = (i for i, node in enumerate(nodes) if node.text and nodes[i - 1].tag == "h2")
+        title = next((i for i in subheads if trust[i] == 1 and prose[i]), title)
     titled = next((i for i in _ancestry(nodes, title) if prose[i] > 1.5 * prose[title]), None)
 
     def promise(index: int) -> float:
@@ -118,31 +159,35 @@ def _title_and_core(nodes: list[Node], cues: list[int]) -> tuple[int, int]:
 
 def observe(nodes: list[Node]) -> list[tuple[int, ...]]:
     """For each node: its parent, its depth, whether it is text, and the observations."""
-    cues = _cues(nodes)
-    title, core = _title_and_core(nodes, cues)
-    around_title, around_core = set(_ancestry(nodes, title)), set(_ancestry(nodes, core))
+    children: list[list[int]] = [[] for _ in nodes]
     chars, links = [len(node.text) for node in nodes], [node.link_chars for node in nodes]
-    for index in range(len(nodes) - 1, 0, -1):
-        chars[nodes[index].parent] += chars[index]
-        links[nodes[index].parent] += links[index]
+    for index in range(1, len(nodes)):
+        children[nodes[index].parent].append(index)
+        chars[nodes[-index].parent] += chars[-index]
+        links[nodes[-index].parent] += links[-index]
+    cues, threads = _cues(nodes), _threads(nodes, children)
+    title, core = _title_and_core(nodes, cues, threads)
+    around_title, around_core = set(_ancestry(nodes, title)), set(_ancestry(nodes, core))
+    cores = _continuations(nodes, children, core)
 
-    rows, inherited = [], {-1: (-1, NO_CUE, _AROUND)}
+    rows, inherited = [], {-1: (-1, NO_CUE, _AROUND, False)}
     for index, node in enumerate(nodes):
-        depth, context, place = inherited[node.parent]
-        if index in around_core:
-            place = _CORE if index == core else _AROUND
-            context = CONTENT_CUE if cues[index] == CONTENT_CUE else context
+        (depth, context, place, in_thread), cue = inherited[node.parent], cues[index]
+        if index in around_core or index in cores:
+            place = _CORE if index in cores else _AROUND
+            context = cue if cue == CONTENT_CUE else context
         else:
             outside = _BEFORE if index < core else _AFTER
             place = _INSIDE if place in (_CORE, _INSIDE) else outside
-            context = max(context, cues[index])
-        inherited[index] = depth + 1, context, place
+            context = max(context, cue) if cue != CONTENT_CUE else context
+            in_thread = in_thread or index in threads
+        inherited[index] = depth + 1, context, place, in_thread
         element = nodes[node.parent] if node.tag == TEXT else node
         length = bisect_left(_LENGTHS, chars[index])
         link_share = bisect_left(_LINK_SHARES, links[index] / (chars[index] or 1))
         structure = node.parent, depth + 1, node.tag == TEXT
-        looks = _TAGS[element.tag], cues[index], context, place, length, link_share
-        rows.append((*structure, *looks, index in around_title, element.has_controls))
+        looks = _TAGS[element.tag], cue, context, place, length, link_share
+        rows.append((*structure, *looks, index in around_title, element.has_controls, in_thread))
     return rows
 
 

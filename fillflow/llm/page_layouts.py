@@ -47,7 +47,8 @@ class _Page:
         tag, *names = _REGIONS[kind]
         if self._style == _SEMANTIC and tag:
             return f"<{tag}>{inner}</{tag}>"
-        name = "c7" if self._style == _OPAQUE else self._draw.choice(names)
+        opaque = f"x{self._draw.getrandbits(16)}"
+        name = opaque if self._style == _OPAQUE else self._draw.choice(names)
         return f'<div class="{name}">{inner}</div>'
 
     def _other(self, tag: str, least: int, most: int) -> str:
@@ -82,14 +83,15 @@ class _Page:
 
         return self._region("sidebar", self._several(3, box))
 
-    def _comments(self) -> str:
+    def _comments(self, is_signed: bool = True) -> str:
         tag = self._draw.choice(["div", "li", "article"][: 3 - self._style])
 
         def comment() -> str:
             text = self._several(2, lambda: self._other("p", 4, 100))
-            return f"<{tag}>{self._maybe(0.7, lambda: self._other('div', 1, 4))}{text}</{tag}>"
+            return f"<{tag}>{self._other('div', 1, 4) if is_signed else ''}{text}</{tag}>"
 
-        inner = self._other("h3", 1, 2) + self._several(7, comment) + self._maybe(0.4, self._form)
+        inner = self._maybe(0.7, lambda: self._other("h3", 1, 2)) + comment()
+        inner += self._several(6, comment) + self._maybe(0.4, self._form)
         return self._region("comments", inner)
 
     def _passage(self) -> str:
@@ -127,7 +129,7 @@ class _Page:
         body = self._main(self._draw.choice(["p", "p", "p", "span"]), shortest, 160)
         body += self._maybe(0.8, lambda: self._several(12, self._passage))
         body = self._maybe(0.4, lambda: self._region("article body", body)) or body
-        tail = "" if self._style == _OPAQUE else self._maybe(0.15, self._comments)
+        tail = self._maybe(0.2, self._comments)
         return self._region("article", head + lead + body + tail)
 
     def html(self) -> str:
@@ -141,7 +143,8 @@ class _Page:
             self._maybe(0.3, lambda: self._remark("advert")),
             self._maybe(0.2, self._sidebar),
         ]
-        middle = self._article() + self._maybe(0.4, self._comments)
+        has_names = self._draw.random() < 0.6
+        middle = self._article() + self._maybe(0.4, lambda: self._comments(has_names))
         middle += self._maybe(0.2, self._sidebar)
         middle = self._maybe(0.5, lambda: self._region("main", middle)) or middle
         bottom = [

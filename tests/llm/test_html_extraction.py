@@ -59,6 +59,48 @@ HANDWRITTEN = {
         f"<article><h1>Hm</h1><p>{A}</p></article><div>{f'<div><b>Al</b><p>{B}</p></div>' * 9}",
         ["Hm", A],
     ),
+    "article in two boxes": (
+        f"""<div class="k1">{MENU}</div><div class="k2"><h1>The title</h1><p>{A}</p></div>
+        <div class="k3">Buy {MENU}</div><div class="k2"><p>{B}</p><p>{C}</p></div>""",
+        ["The title", A, B, C],
+    ),
+    "a box around each paragraph": (
+        f"""<div>{MENU}</div><div><div><h1>The title</h1></div><div><p>{A}</p></div>
+        <div><p>{B * 4}</p></div><div><p>Yes.</p></div></div><div>{OTHER}</div>""",
+        ["The title", A, B * 4, "Yes."],
+    ),
+    "comments known only by their heading": (
+        f"""<div><h1>The title</h1><p>{A}</p>
+        <div><h3>Comments (9)</h3>{f"<div><p>{OTHER}</p></div>" * 9}</div></div>""",
+        ["The title", A],
+    ),
+    "linked logo and a lesser headline": (
+        f"""<div><h1><a href="/">A site</a></h1>{MENU}</div><div><h2>News</h2><p>{A}</p></div>
+        <div>{f"<div><i>Al</i><p>{OTHER}</p></div>" * 6}</div>""",
+        ["News", A],
+    ),
+    "unnamed notice, sidebar and footer with prose": (
+        f"""<div class="q1"><p>{OTHER}</p><button>Fine</button></div><div class="q2">{MENU}</div>
+        <div class="q3"><div class="q4"><h3>About</h3><p>{OTHER}</p></div><div class="q5">
+        <h1>The title</h1><p>{A}</p><h2>More</h2><p>{B}</p></div></div><div><p>{OTHER}</p></div>""",
+        ["The title", A, "More", B],
+    ),
+    "headline above the body": (
+        f"""<div class="r1">{MENU}</div><div class="r2"><h1>The title</h1>
+        <div class="r3"><p>{A}</p><p>{B}</p></div>
+        <div class="r4">{f'<div class="r5"><b>Al</b><p>{OTHER}</p></div>' * 4}</div></div>""",
+        ["The title", A, B],
+    ),
+    "sections and teasers": (
+        f"""<main><h1>The title</h1><section><h2>One</h2><p>{A}</p></section>
+        <section><h2>Two</h2><p>{B}</p></section></main>
+        <div>{f'<article><h3><a href="/">Next</a></h3><p>{OTHER}</p></article>' * 3}</div>""",
+        ["The title", "One", A, "Two", B],
+    ),
+    "nested lists": (
+        f"<article><p>{A}</p><ul>{'<li>outer<ul><li>inner</ul>' * 2}</ul></article>",
+        [A, *["outer", "inner"] * 2],
+    ),
     "only a headline": (f"<nav>{MENU}</nav><article><h1>Hm</h1></article><footer>{A}", ["Hm"]),
     "bare paragraphs": (f"<nav>{MENU}</nav><p>{A}</p><p>{B}</p><footer>{OTHER}</footer>", [A, B]),
     "one short paragraph": ("<p>Hello world</p>", ["Hello world"]),
@@ -120,7 +162,7 @@ def test_handwritten_pages(model, name):
 
 def test_unseen_layouts_and_an_unseen_site(model, medium_tables):
     pages, texts = zip(*map(layout_page, range(10_000, 10_300)))
-    assert np.mean(np.array(main_texts(model, pages)) == texts) >= 0.88
+    assert np.mean(np.array(main_texts(model, pages)) == texts) >= 0.95
     pages = [page for (page,) in stored_rows(medium_tables, "pages", "html")]
     assert main_texts(model, pages) == list(map(declared_text, pages))
 
