@@ -1,7 +1,7 @@
 """Exact deduplication by sorting the texts themselves."""
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import Literal, NamedTuple
 
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fillflow.joins import skew_join
 from fillflow.llm.batches import Batches, by_text_size, map_batches
 from fillflow.llm.documents import ROW_KEY, keep_documents, row_key, text_or_empty
 from fillflow.sources.scratch import materialize
 
 SPLITTER_BYTES = 48
+LONGEST_RUN = 100_000
 
 _ROWS_PER_BATCH = 10_000
 _MARKED = pa.schema(
@@ -33,11 +35,12 @@ _MARKED = pa.schema(
 
 
 class _Run(NamedTuple):
-    """Neighbouring rows of one partition with the same content."""
+    """Neighbouring rows with the same content, and whether another run may have it too."""
 
     content: bytes
     digest: str
     keys: list[dict]
+    at_edge: bool
 
 
 def _lower_case(batches: Batches) -> Batches:
@@ -46,30 +49,33 @@ def _lower_case(batches: Batches) -> Batches:
         yield pa.record_batch({ROW_KEY: batch[ROW_KEY], "content": content})
 
 
-def _runs(batches: Batches) -> Iterator[tuple[_Run, bool]]:
-    """The runs of a sorted partition, and whether each may go on in a neighbouring partition."""
+def _runs(batches: Batches) -> Iterator[_Run]:
+    """The runs of a sorted partition. A very long one is cut, which gives it edges as well."""
     rows = (row for batch in by_text_size(batches, "content") for row in batch.to_pylist())
     held: list[_Run] = []
     for number, (_, tied) in enumerate(groupby(rows, itemgetter("head", "rest"))):
-        yield from ((run, number == 1) for run in held)
-        held = [
-            _Run(content, digest, [row[ROW_KEY] for row in equal])
-            for (content, digest), equal in groupby(tied, itemgetter("content", "text_sha256"))
-        ]
-    yield from ((run, True) for run in held)
+        yield from held
+        held = []
+        for text, equal in groupby(tied, itemgetter("content", "text_sha256")):
+            keys, at_edge = map(itemgetter(ROW_KEY), equal), number == 0
+            while len(some := list(islice(keys, LONGEST_RUN))) == LONGEST_RUN:
+                at_edge = True
+                yield _Run(*text, some, at_edge)
+            held.append(_Run(*text, some, at_edge))
+    yield from (run._replace(at_edge=True) for run in held)
 
 
 def _mark_runs(batches: Batches) -> Batches:
     """Describe each row's run. Only the first row of a run at an edge keeps its content."""
     marked: list[dict] = []
-    for number, (run, at_edge) in enumerate(_runs(batches)):
+    for number, run in enumerate(_runs(batches)):
         shared = {
             "text_sha256": run.digest,
             "keep_id": run.keys[0]["doc_id"],
             "group_size": len(run.keys),
-            "edge": TaskContext.get().partitionId() << 32 | number if at_edge else None,
+            "edge": TaskContext.get().partitionId() << 32 | number if run.at_edge else None,
         }
-        first = {"is_first": True, "edge_content": run.content if at_edge else None}
+        first = {"is_first": True, "edge_content": run.content if run.at_edge else None}
         for place, key in enumerate(run.keys):
             marked.append({ROW_KEY: key, **shared, **({"is_first": False} if place else first)})
             if len(marked) == _ROWS_PER_BATCH:
@@ -120,14 +126,16 @@ def exact_duplicates(
         F.sum("group_size").over(group).alias("joint_size"),
         (F.row_number().over(parts) == 1).alias("leads"),
     )
-    return marked.join(F.broadcast(edges), "edge", "left").select(
-        f"{ROW_KEY}.doc_id",
-        F.coalesce("joint_keep_id", "keep_id").alias("keep_id"),
-        F.coalesce("joint_size", "group_size").alias("group_size"),
-        (F.col("is_first") & F.coalesce("leads", F.lit(True))).alias("kept"),
-        "text_sha256",
-        ROW_KEY,
+    joined = skew_join(marked, edges, ["edge"]).withColumns(
+        {
+            "keep_id": F.col("joint_keep_id"),
+            "group_size": F.col("joint_size"),
+            "is_first": F.col("is_first") & F.col("leads"),
+        }
     )
+    rows = marked.where(F.col("edge").isNull()).unionByName(joined.select(*marked.columns))
+    kept = F.col("is_first").alias("kept")
+    return rows.select(f"{ROW_KEY}.doc_id", "keep_id", "group_size", kept, "text_sha256", ROW_KEY)
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:

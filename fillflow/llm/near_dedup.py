@@ -219,7 +219,7 @@ def near_duplicates(
     100,000 times, and more similar ones far less often.
 
     No bucket is capped. One of more than ``small_bucket`` nodes is first compared with its first
-    node alone, which links a crowd of near copies in linear time. A second round compares all
+    node alone, which links a crowd of near copies in linear time. A second pass compares all
     that stayed outside the crowd with everything else in the bucket.
 
     One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id),

@@ -84,7 +84,8 @@ def token_pieces(
                 }
             )
 
-    return map_batches(ids_and_texts(documents), cut, _PIECES)
+    texts = ids_and_texts(documents).withColumn("text", F.make_valid_utf8("text"))
+    return map_batches(texts, cut, _PIECES)
 
 
 def _placements(lengths: list, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,10 +2,11 @@ import hashlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fillflow.llm import queries
 from fillflow.llm.documents import BROADCAST_KEYS_SETTING
-from fillflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from fillflow.llm.exact_dedup import LONGEST_RUN, drop_exact_duplicates, exact_duplicates
 from tests.builders import session_settings
 from tests.llm.corpus import bag, documents, odd_rows, prose, separate_partitions, sql_rows
 
@@ -40,6 +41,15 @@ def test_groups_that_span_partitions_are_joined(spark, keep, sign):
         assert bag(marked, *COLUMNS) == Counter(by_dictionary(rows, sign))
 
 
+def test_a_run_too_long_to_hold_is_cut_and_joined_again(spark):
+    size = 2 * LONGEST_RUN + 5
+    text = f"CASE id WHEN -1 THEN 'a' WHEN {size} THEN 'z' ELSE 'm' END AS text"
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        marked = exact_duplicates(spark.range(-1, size + 1).selectExpr("id AS doc_id", text))
+    groups = marked.groupBy("keep_id", "group_size").agg(F.count("*"), F.count_if("kept"))
+    assert sorted(groups.collect()) == [(-1, 1, 1, 1), (0, size, size, 1), (size, 1, 1, 1)]
+
+
 @pytest.mark.parametrize("broadcast_keys", ["0", "1000"])
 def test_one_whole_row_of_each_group_stays(spark, broadcast_keys):
     rows = [(1, "a"), (1, "a"), (1, "b"), (2, "A"), (None, "c"), (None, "a"), (4, None), (5, "")]
