@@ -11,7 +11,9 @@ search is exact, yet never pairs all the accounts of a busy second:
 3. In a busy market even rare marks are shared by chance, so a meeting takes two marks. Linked
    accounts have too few unshared marks to keep all their shared ones apart: some two lie close
    together in both lists. Only such "signatures" are joined.
-4. The candidates found this way are compared on all their marks.
+4. Accounts that still meet by chance are told apart within that join, by bitmaps of their marks
+   (Sandes et al., "Bitmap Filter", 2020). Such pairs are never emitted, shuffled or counted.
+5. The candidates found this way are compared on all their marks.
 """
 
 import math
@@ -33,6 +35,7 @@ from fillflow.sources.scratch import materialize, only_results
 _MARK = ["second", "contract", "side", "price"]
 _LEADER = ["marks", "leader", "twins"]
 _REACHES_PER_BLOCK = 1000
+_BITMAP_WORDS = [f"word_{number}" for number in range(8)]
 
 
 def _ceil_share(count: Column, share: Fraction) -> Column:
@@ -143,32 +146,55 @@ def _signatures(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
     )
 
 
-def _candidates(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
-    """Pairs of leaders, as structs ``small`` and ``large``, that meet early and often enough."""
+def _bitmaps(leader_marks: DataFrame) -> DataFrame:
+    """Each leader's ``bitmap``: its number of shared marks, and the bits that they flip."""
+    mark = F.col("mark_hash")
+    word = F.pmod(F.shiftright(mark, 6), len(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(mark, 64).cast("int"))
+    words = (F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(len(_BITMAP_WORDS)))
+    fields = (value.alias(name) for value, name in zip(words, _BITMAP_WORDS, strict=True))
+    bitmap = F.struct(F.count("*").alias("held"), *fields)
+    return leader_marks.groupBy("leader").agg(bitmap.alias("bitmap"))
+
+
+def _may_share(first: Column, second: Column, needed: Column) -> Column:
+    """Each bit in which two bitmaps differ takes a mark that only one of the accounts has."""
+    differing = sum(F.bit_count(first[name].bitwiseXOR(second[name])) for name in _BITMAP_WORDS)
+    return differing <= first["held"] + second["held"] - 2 * needed
+
+
+def _meetings(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
+    """Pairs of leaders, as structs ``small`` and ``large``, once per signature that they share."""
     signatures = _signatures(leader_marks, rule)
     counted = _distinct_with_count(signatures, ["signature"], "leader", "signers")
-    shared = materialize(counted.where(F.col("signers") > 1))
+    shared = counted.where(F.col("signers") > 1)
+    shared = materialize(skew_join(shared, _bitmaps(leader_marks), ["leader"]))
 
     def in_role(role: str, rows: DataFrame) -> DataFrame:
-        remaining = F.col("remaining").alias(f"{role}_remaining")
-        return rows.select("signature", "signers", F.struct(*_LEADER).alias(role), remaining)
+        own = (F.col(name).alias(f"{role}_{name}") for name in ("remaining", "bitmap"))
+        return rows.select("signature", "signers", F.struct(*_LEADER).alias(role), *own)
 
     size, small, large = F.col("marks"), F.col("small"), F.col("large")
     limit_if_small = rule.left_after_meetings(rule.needed_between(size, size))
     as_small = in_role("small", shared.where(F.col("remaining") >= limit_if_small))
     as_large = in_role("large", shared)
     needed = rule.needed_between(small["marks"], large["marks"])
+    is_close = _may_share(F.col("small_bitmap"), F.col("large_bitmap"), needed)
     is_early = F.least("small_remaining", "large_remaining") >= rule.left_after_meetings(needed)
     return (
         salted_join(as_large, as_small, ["signature"], "large.leader", "signers")
-        .where((small < large) & is_early)
-        .groupBy(small, large)
-        .count()
-        .where(F.col("count") >= rule.meetings(needed))
-        .drop("count")
+        .where((small < large) & is_close & is_early)
+        .select(small, large)
     )
 
 
+def _candidates(leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs of leaders that meet often enough."""
+    needed = rule.needed_between(F.col("small.marks"), F.col("large.marks"))
+    met = _meetings(leader_marks, rule).groupBy("small", "large").count()
+    return met.where(F.col("count") >= rule.meetings(needed)).drop("count")
+
+
 def _verify(candidates: DataFrame, leader_marks: DataFrame, rule: LinkRule) -> DataFrame:
     """Look up each mark of the smaller account in the larger one, and keep the linked pairs."""
     small, large = F.col("small"), F.col("large")

@@ -11,6 +11,7 @@ from fillflow.operators import mirrors
 from fillflow.operators.graph import connected_components
 from fillflow.operators.lineage import lineage_pnl
 from fillflow.schemas import INPUT_TABLES
+from fillflow.sources.scratch import materialize
 from tests.builders import at, fill, fills_table, table
 from tests.compare import assert_rows
 
@@ -65,6 +66,21 @@ def test_links_at_the_threshold_are_found_wherever_the_shared_marks_lie(spark):
     assert_rows(pairs.select("account_a", "account_b", "shared_marks", "similarity"), expected)
 
 
+@pytest.mark.parametrize("accounts", [250, 500])
+def test_a_busy_market_without_copies_yields_next_to_no_pairs(spark, monkeypatch, accounts):
+    rng, meetings, joined_rows = Random(9), mirrors._meetings, []
+
+    def counted(*arguments):
+        pairs = materialize(meetings(*arguments))
+        joined_rows.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(mirrors, "_meetings", counted)
+    marks = {account: rng.sample(range(1000), 100) for account in range(accounts)}
+    assert mirrors.mirrored_pairs(marked_fills(spark, marks)).isEmpty()
+    assert joined_rows[0] <= 10 * accounts
+
+
 def test_a_crowd_of_copies_is_grouped_without_pairing_it(spark):
     crowd = 20_000
     marks = {account: range(6) for account in range(crowd)} | {crowd: range(1, 9)}
