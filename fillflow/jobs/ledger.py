@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.fills import fill_totals
 from fillflow.operators.ledger import merge_fills
-from fillflow.schemas import ACCOUNT_DAY, FILL_ORDER, MERGED_VALUES
+from fillflow.schemas import FILL_ORDER, MERGED_VALUES
 from fillflow.sources.exports import read_export
 from fillflow.sources.ledger import Ledger
 from fillflow.sources.scratch import materialize, scratch_scope
@@ -40,8 +40,9 @@ def store_ledger(fills: DataFrame, ledger_folder: str) -> dict[str, int]:
     """
     spark = fills.sparkSession
     with scratch_scope(spark):
-        merged, date = materialize(merge_fills(fills)), F.col("filled_at").cast("date")
-        rows_per_date = Ledger(spark, ledger_folder).supersede(merged, "account_id", date)
+        merged = materialize(merge_fills(fills))
+        account_day = "account_id", F.col("filled_at").cast("date")
+        rows_per_date = Ledger(spark, ledger_folder).supersede(merged, *account_day)
     for date, row_count in rows_per_date.items():
         logger.info("Wrote %d merged fills for %s to %s", row_count, date, ledger_folder)
     return rows_per_date

@@ -46,7 +46,9 @@ class StreamLog(BatchLog, UpsertTable):
         self._fold = fold
 
     def current(self) -> DataFrame:
-        """The table that all batches together amount to."""
+        """The table that all batches together amount to. It is not whole during a compaction."""
+        if self._pending.exists():
+            raise RuntimeError(f"{self.folder.path} is being compacted; let its stream finish")
         return self._fold(self.read()).select(*self.layout.columns)
 
     def append(self, batch_id: int, rows: DataFrame) -> int:

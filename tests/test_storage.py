@@ -168,6 +168,8 @@ def test_a_stream_log_compacts_earlier_batches_even_if_stopped(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StreamLog, "overwrite_partitions", stop)
         log.append(BATCHES_PER_COMPACTION, counts(spark, (MONDAY, 2)))
+    with pytest.raises(RuntimeError, match="being compacted"):
+        log.current()
     for _ in range(2):
         log.append(BATCHES_PER_COMPACTION, counts(spark, (MONDAY, 2)))
     assert_rows(stored(log), [(MONDAY, 0), (MONDAY, 1), (MONDAY, 2), (TUESDAY, 0)])
