@@ -14,13 +14,18 @@ Batches = Iterator[pa.RecordBatch]
 
 TEXT_BYTES_AT_ONCE = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where the session's own process found it.
 
-    That suffices on one machine or a shared disk. Elsewhere the library is installed on the
-    executors or passed with ``--py-files``, and the extra path is ignored.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library, and send them small batches.
+
+    They look where this process found the library. That suffices on one machine or a shared disk;
+    elsewhere it is installed on the executors or passed with ``--py-files``. A batch lies outside
+    the heap on both sides, so it is limited to a few megabytes unless the session says otherwise.
     """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * TEXT_BYTES_AT_ONCE)
     root = str(Path(__file__).resolve().parents[2])
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -30,8 +35,15 @@ def expose_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
     """``rows.mapInArrow`` for a function that uses this library."""
-    expose_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, and would hold its peak memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def by_text_size(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fillflow.llm import dom, dom_features
 from fillflow.llm.arrays import offsets_of
-from fillflow.llm.batches import Batches, by_text_size, expose_library, map_batches
+from fillflow.llm.batches import Batches, by_text_size, map_batches, prepare_workers
 from fillflow.llm.documents import text_or_empty, training_sample
 from fillflow.llm.page_layouts import layout_page
 from fillflow.llm.tree_crf import Forest, TreeModel, fit_tree_model
@@ -135,7 +135,7 @@ def with_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     content, gives the empty text. Broken markup is read as far as it goes. Rows and other columns
     pass through as they are.
     """
-    expose_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def main_text(html: pa.Array) -> pa.Array:

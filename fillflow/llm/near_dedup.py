@@ -26,7 +26,7 @@ SMALL_BUCKET = 32
 TILE_NODES = 256
 
 _CELL = ("bucket", "low_tile", "high_tile")
-_PAIRS_AT_ONCE = 1 << 15
+_TEXT_BYTES_AT_ONCE, _PAIRS_AT_ONCE = 1 << 20, 1 << 15
 _ROW_KEY = f"{ROW_KEY} struct<doc_id: long, hash: long>"
 _SKETCHED = f"{_ROW_KEY}, n_shingles long, digest binary, bands array<long>, sketch array<long>"
 _CANDIDATES = (
@@ -59,7 +59,7 @@ class _Comparison:
     screening: sketches.Screening
 
     def sketch(self, batches: Batches) -> Batches:
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, limit=_TEXT_BYTES_AT_ONCE):
             sets = sketches.shingle_sets(batch["text"], self.width)
             samples = sketches.min_hashes(sets)
             yield pa.record_batch(
@@ -104,7 +104,7 @@ class _Comparison:
 
     def confirm(self, batches: Batches) -> Batches:
         """Compare full sets, except for nodes that are already connected, and emit stars."""
-        for batch in whole_groups(by_text_size(batches), _CELL):
+        for batch in whole_groups(by_text_size(batches, limit=_TEXT_BYTES_AT_ONCE), _CELL):
             sets = sketches.shingle_sets(batch["text"], self.width)
             nodes, labels = (batch[name].to_numpy().tolist() for name in ("node", "label"))
             partners = batch["partners"].to_numpy(zero_copy_only=False)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fillflow.llm.batches import expose_library
+from fillflow.llm.batches import prepare_workers
 from fillflow.llm.kd_tree import KdTree
 from fillflow.sources.scratch import materialize
 
@@ -131,7 +131,7 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k must be positive, and the confidence between 0 and 1")
-    expose_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     search = _Search(k, projections, chi_square_quantile(confidence, projections), seed)
     vectors, queries = (materialize(usable_vectors(side)) for side in (vectors, queries))
     shards = max(1, -(-vectors.count() // rows_per_shard))

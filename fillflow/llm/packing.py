@@ -15,9 +15,9 @@ from tokenizers import Tokenizer
 
 from fillflow.llm import bin_completion
 from fillflow.llm.arrays import as_binaries, offsets_of, ranges
-from fillflow.llm.batches import Batches, by_text_size, expose_library, map_batches
+from fillflow.llm.batches import Batches, by_text_size, map_batches, prepare_workers
 from fillflow.llm.documents import ids_and_texts
-from fillflow.llm.words import ID_TYPE, WordEncoder, split_words
+from fillflow.llm.words import WordEncoder, split_words
 from fillflow.sources.scratch import materialize
 
 PIECES_PER_GROUP = 16_384
@@ -80,7 +80,7 @@ def token_pieces(
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": length,
-                    "ids": as_binaries(offsets_of(length) * ID_TYPE.itemsize, ids),
+                    "ids": as_binaries(offsets_of(length) * 4, ids.astype("<i4")),
                 }
             )
 
@@ -114,7 +114,7 @@ def pack_pieces(
     ``length`` must lie between 1 and ``capacity``. Repeated rows are packed once each. All columns
     are carried along, but for old ones named like the two new ones. No pieces give no rows.
     """
-    expose_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     piece = F.struct("*").alias("piece")
     # The lot is stored, so that a retried task deals its pieces to the same groups.
     lot = F.xxhash64(F.monotonically_increasing_id()).alias("lot")

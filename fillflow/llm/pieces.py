@@ -30,7 +30,7 @@ def _broadcast_model(rows: DataFrame, model_path: str) -> Broadcast:
 @lru_cache(maxsize=1)
 def _load(serialized: bytes) -> tuple[PieceModel, WordEncoder]:
     model = PieceModel(serialized)
-    return model, WordEncoder(lambda words: (model.merge(word.decode()) for word in words))
+    return model, WordEncoder(lambda words: map(model.merge, words))
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

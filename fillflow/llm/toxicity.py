@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.llm.arrays import as_lists, offsets_of, portions, run_offsets, scramble, starts_run
-from fillflow.llm.batches import TEXT_BYTES_AT_ONCE, Batches, expose_library, map_batches
+from fillflow.llm.batches import Batches, map_batches, prepare_workers
 from fillflow.llm.documents import ids_and_texts, text_or_empty, training_sample
 from fillflow.llm.optimize import minimize
 from fillflow.sources.scratch import materialize, scratch_scope
@@ -32,15 +32,15 @@ _DENSITY_CHARACTERS, _PADDING = 2000, 500
 # What an n-gram counts for by occurring at all, however long the text.
 _PRESENCE = 0.15
 _ROW_BITS, _FILTER_BITS = 16, 20
-_CHARACTERS_AT_ONCE = 1 << 15
+_TEXT_BYTES_AT_ONCE, _CHARACTERS_AT_ONCE = 1 << 19, 1 << 15
 _SPACE = ord(" ")
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256))
 
 
 def _some_texts(texts: pa.Array) -> Iterator[slice]:
     """Portions of bounded size whose row numbers fit in ``_ROW_BITS``."""
-    least_weight = TEXT_BYTES_AT_ONCE >> _ROW_BITS
-    return portions(pc.binary_length(texts).to_numpy() + least_weight, TEXT_BYTES_AT_ONCE)
+    least_weight = _TEXT_BYTES_AT_ONCE >> _ROW_BITS
+    return portions(pc.binary_length(texts).to_numpy() + least_weight, _TEXT_BYTES_AT_ONCE)
 
 
 def _grams(texts: pa.Array, wanted: np.ndarray | None = None) -> np.ndarray:
@@ -211,7 +211,7 @@ def fit_toxicity(
 
 
 def _score(documents: DataFrame, model: ToxicityModel) -> Column:
-    expose_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

@@ -2,15 +2,16 @@
 
 import os
 from collections.abc import Callable, Iterable, Sequence
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fillflow.llm.arrays import offsets_of, ranges
+from fillflow.llm.arrays import offsets_of
 
-ID_TYPE = np.dtype("<i4")
+MEMORY_BYTES = 32 << 20
+
+_ID_LISTS = pa.list_(pa.int32())
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -27,33 +28,42 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Turns words into token ids, and remembers the ids of a bounded number of short words.
+    """Turns words into token ids, and remembers up to :data:`MEMORY_BYTES` of both.
 
-    Frequent words are among the first to appear, so a full memory simply stops growing.
+    Frequent words are among the first to appear, so a full memory simply stops growing. It is kept
+    in flat arrays, which take a quarter of the room of a dictionary and outlive the task cheaply.
     """
 
-    _REMEMBERED_WORDS = 700_000
-    _LONGEST_REMEMBERED = 32
-
-    def __init__(self, encode_words: Callable[[list], Iterable[Sequence[int]]]):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_words = encode_words
-        self._known: dict = {}
+        # Sorted hashes lead to entries. The first entry has the greatest hash and equals no word.
+        self._hashes, self._entries = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+        self._words, self._ids = pa.nulls(1, pa.binary()), pa.array([[]], _ID_LISTS)
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, and each word's offset among them."""
-        coded = words.dictionary_encode()
-        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        which = coded.indices.to_numpy()
-        places = ranges(offsets_of(lengths)[which], lengths[which])
-        return np.frombuffer(b"".join(packed), ID_TYPE)[places], offsets_of(lengths[which])
-
-    def _packed_ids(self, words: list) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
-            packed[place] = pack(f"<{len(ids)}i", *ids)
-            has_room = len(self._known) < self._REMEMBERED_WORDS
-            if has_room and len(words[place]) <= self._LONGEST_REMEMBERED:
-                self._known[words[place]] = packed[place]
-        return packed
+        coded = words.cast(pa.binary()).dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def _ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes)
+        entries = self._entries[places]
+        is_new = pc.not_equal(self._words.take(entries), words).fill_null(True)
+        new = pc.indices_nonzero(is_new).to_numpy()
+        new_words = words.take(new)
+        new_ids = pa.array(self._encode_words(new_words.cast(pa.string()).to_pylist()), _ID_LISTS)
+
+        sources = np.argsort(order)
+        sources[order[new]] = len(words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids.take(entries), new_ids]).take(sources)
+        if sum(part.nbytes for part in (self._words, self._ids, new_words, new_ids)) < MEMORY_BYTES:
+            new_entries = len(self._words) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._entries = np.insert(self._entries, places[new], new_entries)
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids
