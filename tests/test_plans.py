@@ -96,6 +96,11 @@ def test_plan_with_hot_groups(verify, odd_tables, sliced, name):
     verify(matches_statement, odd_tables, name)
 
 
-@pytest.mark.parametrize("name", PLANS)
+def test_summarizing_files_needs_a_file(spark, empty_tables):
+    with pytest.raises(FileNotFoundError, match="no CSV file to summarize"):
+        PLANS["summarize_trade_files"](spark, empty_tables)
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if name != "summarize_trade_files"])
 def test_plan_on_empty_tables(verify, empty_tables, name):
     verify(is_empty_with_columns, empty_tables, name)
