@@ -116,14 +116,14 @@ def least_acceptable(tokens_by_percent: dict[int, int], false_discovery_rate: fl
     """The lowest bar on p-values at which few enough of the tokens above it are not random.
 
     Random tokens have uniform p-values and others have small ones, so those above one half tell how
-    many are random (Storey, 2002). That estimate is raised by its sampling error; whatever exceeds
-    it at a lower bar counts as false discoveries.
+    many are random (Storey, 2002). That count is taken at its upper confidence limit; whatever
+    exceeds it at a lower bar counts as false discoveries.
     """
 
     def above(percent: int) -> int:
         return sum(count for level, count in tokens_by_percent.items() if level >= percent)
 
-    random_tokens = 2 * (math.sqrt(above(_PERCENT // 2)) + 1) ** 2
+    random_tokens = 2 * (math.sqrt(above(_PERCENT // 2) + 1) + 1) ** 2
     return next(
         max(percent / _PERCENT, LEAST_P_VALUE)
         for percent in range(_PERCENT // 2 + 1)
