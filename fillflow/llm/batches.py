@@ -28,6 +28,8 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 2 * TEXT_BYTES_AT_ONCE)
     root = str(Path(__file__).resolve().parents[2])
     environment = spark.sparkContext.environment
+    # Arrow and NumPy then reuse each other's freed memory.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
@@ -40,7 +42,6 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema)
         yield from function(batches)
         # The worker lives on, and would hold its peak memory through all later stages.
         pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(task, schema)

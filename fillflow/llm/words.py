@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from fillflow.llm.arrays import offsets_of
 
-MEMORY_BYTES = 32 << 20
+MEMORY_BYTES = 24 << 20
 
 _ID_LISTS = pa.list_(pa.int32())
 
