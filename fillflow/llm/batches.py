@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from fillflow.llm.arrays import portions, run_offsets
 
@@ -47,6 +47,13 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema)
     return rows.mapInArrow(task, schema)
 
 
+def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column that counts from 0. Groups go to the tasks in turn, not by hash."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn(number, rows[number].cast("int"))
+    return numbered.repartitionById(tasks, number).groupBy(number)
+
+
 def by_text_size(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = TEXT_BYTES_AT_ONCE
 ) -> Batches:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from fillflow.llm import bin_completion
 from fillflow.llm.arrays import as_binaries, offsets_of, ranges
-from fillflow.llm.batches import Batches, by_text_size, map_batches, prepare_workers
+from fillflow.llm.batches import Batches, by_text_size, dealt_evenly, map_batches, prepare_workers
 from fillflow.llm.documents import ids_and_texts
 from fillflow.llm.words import WordEncoder, split_words
 from fillflow.sources.scratch import materialize
@@ -130,8 +130,7 @@ def pack_pieces(
     placed = StructType([dealt.schema["piece"]])
     placed.add("sequence_id", LongType()).add("offset", LongType())
     return (
-        dealt.withColumn("group", F.pmod("lot", F.lit(groups)))
-        .groupBy("group")
+        dealt_evenly(dealt.withColumn("group", F.pmod("lot", F.lit(groups))), "group")
         .applyInArrow(solve, placed)
         .select("piece.*", "sequence_id", "offset")
     )

@@ -24,7 +24,7 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 
 from fillflow.llm import segments as segmenting
 from fillflow.llm.arrays import as_binaries, as_lists, offsets_of, portions, run_offsets, starts_run
-from fillflow.llm.batches import Batches, by_text_size, map_batches
+from fillflow.llm.batches import Batches, by_text_size, dealt_evenly, map_batches
 from fillflow.llm.documents import ids_and_texts
 from fillflow.sources.scratch import materialize
 
@@ -256,15 +256,13 @@ def remove_repeats(
         return _search_shard(window, batches)
 
     report = partial(_report_keys, window, shards, crowded_variants)
-    shared_keys = (
-        map_batches(blocks, report, "shard long, report array<long>, block long")
-        .groupBy("shard")
-        .applyInArrow(_find_shared_keys, "block long, key array<long>, crowded array<boolean>")
+    reports = map_batches(blocks, report, "shard long, report array<long>, block long")
+    shared_keys = dealt_evenly(reports, "shard").applyInArrow(
+        _find_shared_keys, "block long, key array<long>, crowded array<boolean>"
     )
     send = partial(_send_segments, window, shards)
-    spans = (
-        at_blocks(shared_keys, send, from_arrow_schema(_SEGMENT_BUNDLES))
-        .groupBy("shard")
-        .applyInArrow(search, "block long, start array<long>, end array<long>")
+    sent = at_blocks(shared_keys, send, from_arrow_schema(_SEGMENT_BUNDLES))
+    spans = dealt_evenly(sent, "shard").applyInArrow(
+        search, "block long, start array<long>, end array<long>"
     )
     return at_blocks(spans, _cut_spans, _RESULT)
