@@ -39,6 +39,20 @@ def _fit(
     return model
 
 
+def _with_probability(cases: DataFrame, model: PipelineModel) -> DataFrame:
+    """Apply the weights as an expression.
+
+    The fitted regression itself cannot always be sent to executors: its training summary holds the
+    session, which is no longer serializable once any query in it has been observed.
+    """
+    *encoding, regression = model.stages
+    weights = F.lit(regression.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, weight: x * weight)
+    margin = F.aggregate(terms, F.lit(regression.intercept), lambda total, term: total + term)
+    probability = (1 / (1 + F.exp(-margin))).alias("probability")
+    return PipelineModel(encoding).transform(cases).select(*cases.columns, probability)
+
+
 def score_later_cases(
     cases: DataFrame,
     is_training: Column,
@@ -61,5 +75,4 @@ def score_later_cases(
 
     training = cases.where(is_training).withColumn("label", F.col(label).cast("double"))
     model = _fit(training, numbers, categories, penalty=1 / (total * weight_spread**2))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(cases.where(~is_training)).select(*cases.columns, probability)
+    return _with_probability(cases.where(~is_training), model)

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fillflow.models import fees, logistic, styles
@@ -91,6 +92,12 @@ def test_a_fit_that_hits_its_limit_fails(spark, medium_tables, monkeypatch, modu
         plan(spark, medium_tables)
 
 
+@pytest.mark.parametrize("plan", [predictions.trip_win_model, predictions.trader_style_clusters])
+def test_models_score_in_a_session_that_has_observed_a_query(spark, small_tables, plan):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert plan(spark, small_tables).toArrow().num_rows > 0
+
+
 def test_dropouts_are_predicted(spark, large_tables):
     scored = predictions.account_dropout_model(spark, large_tables)
     assert_predicts(scored, "dropped_out", "dropout_probability", 0.72)
