@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fillflow.functions.columns import computed_once
 from fillflow.joins import skew_join
 from fillflow.llm.documents import ids_and_texts
-from fillflow.llm.license_texts import known_texts
+from fillflow.llm.license_texts import DIGESTS, known_texts
 
 BROADCAST_DIGESTS = 500_000
 
@@ -66,18 +66,38 @@ def _digest(lines: Column) -> Column:
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of common licences, notices and statements."""
-    rows = json.dumps([{"license": name, "text": text} for name, text in known_texts()])
-    entries = F.from_json(F.lit(rows), "array<struct<license: string, text: string>>")
+    """Common licences: short ones, notices and statements by ``text``, long ones by digest."""
+    rows = [{"license": name, "text": text} for name, text in known_texts()]
+    rows += [{"license": name, "canonical_sha256": digest} for name, digest in DIGESTS]
+    schema = "array<struct<license: string, text: string, canonical_sha256: string>>"
+    entries = F.from_json(F.lit(json.dumps(rows)), schema)
     return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
+def _known_digests(catalogue: DataFrame) -> DataFrame:
+    """Each ``digest`` of the catalogue once, with the licence that is its ``match``."""
+    text, stated = (
+        F.col(name) if name in catalogue.columns else F.lit(None).cast("string")
+        for name in ("text", "canonical_sha256")
+    )
+    lines = F.col("lines")
+    digest = F.coalesce(F.lower("stated"), F.when(lines.rlike("[^\n]"), _digest(lines)))
+    canonical = computed_once(canonical_lines(text))
+    return (
+        catalogue.select("license", stated.alias("stated"), canonical.alias("lines"))
+        .groupBy(digest.alias("digest"))
+        .agg(F.min("license").alias("match"))
+    )
+
+
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look up every entire text, and each of its paragraphs and lines, among known licence texts.
 
     Both sides are reduced to :func:`canonical_lines` and joined by digest, so a match is the known
-    wording and nothing but it. ``catalogue`` has ``license`` and ``text``; by default it is
-    :func:`builtin_catalogue`. If two licences share a text, the least identifier stands for both.
+    wording and nothing but it. A row of ``catalogue`` has a ``license`` and either its ``text`` or
+    the ``canonical_sha256`` that a scan reports for that text; a row with neither matches nothing.
+    The default is :func:`builtin_catalogue`. If two licences share a text, the least identifier
+    stands for both.
 
     Returns ``doc_id``, ``canonical_sha256``, the ``license`` that the entire text is (or null), and
     the sorted ``licenses`` that it or any part of it is. Rows with the same id, null included, and
@@ -86,12 +106,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     """
     if catalogue is None:
         catalogue = builtin_catalogue(documents.sparkSession)
-    known = (
-        catalogue.select("license", computed_once(canonical_lines(F.col("text"))).alias("lines"))
-        .where(F.col("lines").rlike("[^\n]"))
-        .groupBy(_digest(F.col("lines")).alias("digest"))
-        .agg(F.min("license").alias("match"))
-    )
+    known = _known_digests(catalogue)
     if catalogue.count() <= BROADCAST_DIGESTS:
         known = F.broadcast(known)
 

@@ -1,4 +1,4 @@
-"""The built-in catalogue: short licences in full, standard notices, and one-line statements."""
+"""The built-in catalogue: short licences in full, long ones by digest, notices and statements."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -88,6 +88,31 @@ TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The canonical digests of entire public licence texts. Where there are two, the second is of the
+# text up to "END OF TERMS AND CONDITIONS", as copies often leave out the appendix.
+DIGESTS = (
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("BSD-3-Clause", "6f3cace02a6df9041aef9c2a334279febd77e3401e7cdb9fb15084d084079567"),
+    ("CC0-1.0", "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea"),
+    ("GFDL-1.2-only", "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
+    ("GFDL-1.3-only", "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47"),
+    ("GPL-1.0-only", "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926"),
+    ("GPL-1.0-only", "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911"),
+    ("GPL-2.0-only", "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367"),
+    ("GPL-2.0-only", "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370"),
+    ("GPL-3.0-only", "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6"),
+    ("GPL-3.0-only", "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0"),
+    ("LGPL-2.0-only", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0-only", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1-only", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1-only", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0-only", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "e674dc41ee9954c0ed158db59e09bf76e571077f12ba472c9f24ff0bda4ef152"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+)
+
 # What licences are called in running text, by SPDX identifier.
 _NAMES = {
     "MIT": ["MIT License"],

@@ -1,12 +1,17 @@
 import hashlib
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from fillflow.llm import license_scan, queries
 from fillflow.llm.license_scan import scan_licenses
-from fillflow.llm.license_texts import TEXTS
+from fillflow.llm.license_texts import DIGESTS, TEXTS
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def commented(text, width):
     paragraphs = (textwrap.fill(part.strip(), width) for part in text.split("\n\n"))
@@ -45,6 +50,33 @@ def test_odd_rows_match_nothing_and_repeats_are_reported_once(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system ships no licence texts")
+def test_long_licences_match_with_or_without_their_appendix(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only"}
+    files |= {"LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    cases = []
+    for name, identifier in files.items():
+        text = (SYSTEM_LICENSES / name).read_text()
+        cases += [
+            (text, identifier),
+            (textwrap.indent(text.upper(), "# ").replace("\n", "\r\n"), identifier),
+            ("".join(text.partition("END OF TERMS AND CONDITIONS")[:2]), identifier),
+            (text.replace(" may ", " may not ", 1), None),
+        ]
+    found = scan_licenses(documents(spark, [(n, case[0]) for n, case in enumerate(cases)]))
+    assert [row.license for row in sorted(found.collect())] == [case[1] for case in cases]
+    assert len({digest for _, digest in DIGESTS}) == len(DIGESTS)
+
+
+def test_a_reported_digest_can_stand_for_its_text_in_a_catalogue(spark):
+    corpus = documents(spark, [(1, "Do as\nyou like!"), (2, "do AS you like"), (3, "Do not.")])
+    digest = scan_licenses(corpus).where("doc_id = 1").first().canonical_sha256
+    entries = [("A", digest.upper()), ("B", None)]
+    catalogue = spark.createDataFrame(entries, "license string, canonical_sha256 string")
+    found = scan_licenses(corpus, catalogue).select("doc_id", "license")
+    assert dict(found.collect()) == {1: "A", 2: "A", 3: None}
+
+
 def test_a_catalogue_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(license_scan, "BROADCAST_DIGESTS", 0)
     entries = [("B", "Do as you like."), ("A", "do AS you like"), ("C", None), ("D", "...")]
