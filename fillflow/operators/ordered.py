@@ -191,7 +191,7 @@ class HotGroups:
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """The groups that are too large for one task, or ``None`` if there are none."""
+    """The groups that are too large for one task, or ``None``. The keys are scanned once."""
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
@@ -203,12 +203,16 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
         .groupBy(*keys)
         .count()
         .where(F.col("count") > hot_rows * fraction)
+        .persist()
     )
-    [(sampled_rows,)] = hot.agg(F.sum("count")).collect()
-    if not sampled_rows:
-        return None
+    try:
+        [(sampled_rows,)] = hot.agg(F.sum("count")).collect()
+        if not sampled_rows:
+            return None
+        stored_keys = materialize(hot.select(*keys))
+    finally:
+        hot.unpersist()
     slices = math.ceil(sampled_rows / fraction / slice_rows)
-    stored_keys = materialize(hot.select(*keys))
     return HotGroups(stored_keys, max(slices, spark.sparkContext.defaultParallelism))
 
 

@@ -98,3 +98,17 @@ def test_deep_pages_are_numbered_like_shallow_ones(spark, monkeypatch):
     monkeypatch.setattr(history, "SHALLOW_ROWS", 20)
     assert_rows(page_slice(fills, page=3, page_size=7), shallow)
     assert {row.row_no for row in shallow} == set(range(15, 22))
+
+
+def test_hot_groups_are_found_in_one_scan(spark, sliced):
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted_key(number):
+        scanned.add(1)
+        return min(number, 5)
+
+    rows = spark.range(100, numPartitions=2)
+    keyed = rows.select(counted_key.asNondeterministic()("id").alias("key"))
+    assert_rows(ordered.find_hot_groups(keyed, ["key"]).keys, [(5,)])
+    assert scanned.value == 100
