@@ -72,7 +72,8 @@ def export_fetches(
         records = pages.current_records(outcomes, walked, parsed)
         fills = materialize(normalize_records(records, strict=strict))
 
-        written = account_exports(spark, export_folder).supersede(fills, "account_id")
+        exports = account_exports(spark, export_folder, expected_rows=fills.count())
+        written = exports.supersede(fills, "account_id")
         failures = StoredTable(spark, failures_folder, FAILED_FETCHES)
         failed_fetches = failures.overwrite(outcomes.where(~pages.has_succeeded()))
         report = FetchReport(sum(written.values()), failed_fetches)

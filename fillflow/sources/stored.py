@@ -17,6 +17,7 @@ LARGE_PARTITION_ROWS = 250_000
 
 BUCKETS_SETTING = "spark.fillflow.buckets"
 DEFAULT_BUCKETS = 16
+ROWS_PER_BUCKET = 10_000_000
 
 _OWN_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
 
@@ -83,14 +84,18 @@ class Layout:
         return rows.selectExpr(*typed, *extra_columns)
 
 
-def in_buckets(spark: SparkSession, folder: str, layout: Layout, key: str) -> Layout:
+def in_buckets(
+    spark: SparkSession, folder: str, layout: Layout, key: str, expected_rows: int = 0
+) -> Layout:
     """The layout of a table in ``folder`` that is partitioned by a hash of ``key``.
 
-    The number of buckets comes from the session when the table is created, and then stays with it.
+    The number of buckets is chosen when the table is created, and then stays with it. Unless the
+    session names it, it grows with ``expected_rows``, so that rewriting a bucket stays cheap.
     """
     note = Location(spark, folder) / "_buckets"
     if not note.exists():
-        note.create_text(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        needed = max(DEFAULT_BUCKETS, math.ceil(expected_rows / ROWS_PER_BUCKET))
+        note.create_text(spark.conf.get(BUCKETS_SETTING, str(needed)))
     return replace(layout, partitioning=by_bucket(int(note.read_text()), key))
 
 

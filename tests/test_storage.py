@@ -17,7 +17,14 @@ from fillflow.sources.downloads import read_download_lines
 from fillflow.sources.exports import EXPORT_COLUMNS, FILL_EXPORT, read_export
 from fillflow.sources.folders import Location, batched_listing
 from fillflow.sources.scratch import materialize, only_results, scratch_folder, scratch_scope
-from fillflow.sources.stored import Layout, StoredTable, by_period
+from fillflow.sources.stored import (
+    BUCKETS_SETTING,
+    DEFAULT_BUCKETS,
+    ROWS_PER_BUCKET,
+    Layout,
+    StoredTable,
+    by_period,
+)
 from fillflow.sources.upserts import UpsertTable
 from tests.builders import Stopped, at, data_files, fill, session_settings, stop, table
 from tests.compare import assert_rows
@@ -234,3 +241,15 @@ def test_a_cluster_never_gets_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
+def test_a_large_export_gets_more_buckets_and_keeps_them(spark, tmp_path):
+    def buckets(name, expected_rows):
+        export = exports.account_exports(spark, str(tmp_path / name), expected_rows)
+        accounts = spark.range(2000).select(F.col("id").cast("string").alias("account_id"))
+        return len(export.partitions_of(accounts))
+
+    assert buckets("small", 1000) == DEFAULT_BUCKETS
+    assert buckets("large", 40 * ROWS_PER_BUCKET) == buckets("large", 1) == 40
+    with session_settings(spark, {BUCKETS_SETTING: "3"}):
+        assert buckets("named", 40 * ROWS_PER_BUCKET) == 3
