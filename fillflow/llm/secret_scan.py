@@ -52,12 +52,14 @@ def _places(text: Column, pattern: str, secret_length: Callable[[Column], Column
     )
 
 
-def _assigned_length(match: Column) -> Column:
+def _assigned_length(match: Column, is_whole: bool) -> Column:
     length = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
-    return F.when(length >= _SHORTEST_ASSIGNED, length)
+    return F.when(length >= _SHORTEST_ASSIGNED, F.length(match) if is_whole else length)
 
 
-def _spans(documents: DataFrame, false_discovery_rate: float) -> Column:
+def _spans(
+    documents: DataFrame, false_discovery_rate: float, whole_assignments: bool = False
+) -> Column:
     """Set the bars on ``documents``, and return the expression for a row's sorted spans."""
     text = text_or_empty()
     tokens = F.explode(F.regexp_extract_all(text, F.lit(_TOKEN), 0)).alias("token")
@@ -89,7 +91,7 @@ def _spans(documents: DataFrame, false_discovery_rate: float) -> Column:
 
     may_assign = F.when(text.contains("=") | text.contains(":"), text).otherwise("")
     patterns = F.array(
-        _places(may_assign, _ASSIGNMENT, _assigned_length),
+        _places(may_assign, _ASSIGNMENT, lambda match: _assigned_length(match, whole_assignments)),
         _places(text, _ACCESS_KEY, lambda match: F.length(match)),
         _places(text, _HEXADECIMAL, lambda match: F.length(match)),
     )
@@ -97,16 +99,20 @@ def _spans(documents: DataFrame, false_discovery_rate: float) -> Column:
 
 
 def with_secrets(
-    documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    documents: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add, or replace, the column ``spans``: ``kind``, ``start`` and ``end`` of every secret.
 
-    Positions are code points from 0, with the end excluded; an assignment's span is its value.
+    Positions are code points from 0, with the end excluded; an assignment's span is its value, or
+    with ``whole_assignments`` everything from the credential's name to the end of the value.
     Spans are sorted by start and then in the order of :data:`KINDS`. Kinds may overlap, but a token
     that a pattern reports whole is not reported again as random. Null and empty texts have no
     spans. Rows and other columns pass through as they are.
     """
-    return documents.withColumn("spans", computed_once(_spans(documents, false_discovery_rate)))
+    spans = _spans(documents, false_discovery_rate, whole_assignments)
+    return documents.withColumn("spans", computed_once(spans))
 
 
 def redact_secrets(

@@ -32,9 +32,9 @@ ORDINARY = [
 ]
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     found = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -106,10 +106,26 @@ def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark):
 def test_the_query_runs_without_python_and_digests_the_pattern_spans(spark, medium_tables):
     expected = Counter()
     for doc_id, text in stored_rows(medium_tables, "documents", "doc_id", "text"):
-        spans = pattern_spans(text)
+        spans = pattern_spans(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == rule[0] for span in spans) for rule in RULES]
         expected[doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()] += 1
     result = queries.secret_scan(spark, medium_tables)
     assert bag(result, *result.columns[:5]) == expected
     assert not re.search("Python|Arrow|Exchange", str(result._jdf.queryExecution().executedPlan()))
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        '🫠 Token = "0011223344556677"': "assign:2:27,hex:11:27",
+        "my_api_key:AKIAAAAAAAAAAAAAAA": "assign:3:29,access:11:29",
+        "password = aaaaaaaaaaaa": "assign:0:23",
+        "password = aaaaaaaaaaa": "",
+        None: "",
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.secret_scan(spark, str(tmp_path))
+    assert bag(result, "doc_id", "spans", "base_sha256") == Counter(
+        (n, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for n, spans in enumerate(cases.values())
+    )
