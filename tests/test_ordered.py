@@ -112,3 +112,17 @@ def test_hot_groups_are_found_in_one_scan(spark, sliced):
     keyed = rows.select(counted_key.asNondeterministic()("id").alias("key"))
     assert_rows(ordered.find_hot_groups(keyed, ["key"]).keys, [(5,)])
     assert scanned.value == 100
+
+
+def test_ordinary_groups_get_more_tasks_as_their_rows_grow(spark, both_routes):
+    for size in (2000, 8000):
+        rows = spark.range(size).selectExpr(
+            "if(id < 100, -1, id div 5) AS key", "id AS place", "1L AS amount"
+        )
+        hot_rows = spark.conf.get(ordered.HOT_ROWS_SETTING, "400")
+        settings = {ordered.HOT_ROWS_SETTING: hot_rows, "spark.fillflow.taskRows": "200"}
+        with session_settings(spark, settings):
+            result = ordered.split_hot_groups(rows, ["key"], running_totals)
+            tasks = dict(result.groupBy(F.spark_partition_id()).count().collect())
+        assert sum(tasks.values()) == size
+        assert max(tasks.values()) < 500
