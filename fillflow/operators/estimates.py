@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fillflow.functions.clock import PERIODS, period_start
 from fillflow.functions.money import money_sum, ratio
-from fillflow.joins import skew_join, with_keys
+from fillflow.joins import skew_join
 from fillflow.operators.ledger import usable_fills
+from fillflow.operators.ordered import InOrder, group_count, split_hot_groups
 from fillflow.operators.trips import TRIP_KEY, closed_trips
-from fillflow.schemas import ACCOUNT_DAY, CONTRACT_DAY
+from fillflow.schemas import ACCOUNT, ACCOUNT_DAY, CONTRACT_DAY
 from fillflow.sources.scratch import materialize
 
 SKETCH_BITS = 14
@@ -126,6 +127,7 @@ def bootstrap_expectancy(
 
     Drawing with replacement would need an account's trips in one place. In the Poisson bootstrap
     every trip decides alone how often each resample holds it, which leaves only sums to combine.
+    Trips are dealt by account first, so that a task holds the sums of its own accounts only.
     """
     trips = materialize(closed_trips(fills).select(*TRIP_KEY, "net"))
     accounts = (
@@ -142,17 +144,22 @@ def bootstrap_expectancy(
     amount = (F.col("net") * _SMALLEST_AMOUNTS_PER_UNIT).cast("double")
     copies = F.col("copies")
     tail = (1 - confidence) / 2
-    intervals = (
-        with_keys(trips, accounts.select("account_id"))
-        .select("account_id", amount.alias("amount"), F.xxhash64(*TRIP_KEY).alias("seed"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("uniform", _uniform_hash("seed", "resample"))
-        .withColumn("copies", _poisson_draw(F.col("uniform")))
-        .groupBy("account_id", "resample")
-        .agg(ratio(F.sum(copies * F.col("amount")), F.sum(copies)).alias("mean"))
-        .groupBy("account_id")
-        .agg(F.percentile(F.rint("mean"), [tail, 1 - tail]).alias("ends"))
-    )
+
+    def resample(part: DataFrame, in_order: InOrder) -> DataFrame:
+        counted = in_order(part, "trade_date", "trip_no").accumulate(trip_count=group_count())
+        return (
+            counted.rows.where(F.col("trip_count") >= min_trips)
+            .select("account_id", amount.alias("amount"), F.xxhash64(*TRIP_KEY).alias("seed"))
+            .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+            .withColumn("uniform", _uniform_hash("seed", "resample"))
+            .withColumn("copies", _poisson_draw(F.col("uniform")))
+            .groupBy("account_id", "resample")
+            .agg(ratio(F.sum(copies * F.col("amount")), F.sum(copies)).alias("mean"))
+            .groupBy("account_id")
+            .agg(F.percentile(F.rint("mean"), [tail, 1 - tail]).alias("ends"))
+        )
+
+    intervals = split_hot_groups(trips, ACCOUNT, resample)
 
     def interval_end(index: int) -> Column:
         mean = F.col("ends")[index] / _SMALLEST_AMOUNTS_PER_UNIT

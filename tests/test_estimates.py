@@ -1,3 +1,4 @@
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
@@ -87,3 +88,13 @@ def test_intervals_do_not_depend_on_partitioning(spark, odd_tables):
     fills = read_fills(spark, odd_tables)
     first, second = (sorted(bootstrap_expectancy(fills.repartition(n)).collect()) for n in (1, 5))
     assert first == second
+
+
+def test_resamples_stay_with_their_account_unless_it_is_sliced(spark, odd_tables, capsys, request):
+    fills = read_fills(spark, odd_tables)
+    whole = bootstrap_expectancy(fills)
+    whole.explain()
+    assert not re.search(r"hashpartitioning\([^)]*resample", capsys.readouterr().out)
+    expected = sorted(whole.collect())
+    request.getfixturevalue("sliced")
+    assert expected and sorted(bootstrap_expectancy(fills).collect()) == expected
