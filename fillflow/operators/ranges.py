@@ -6,12 +6,23 @@ again, and so on. A range reads just the two blocks at its ends on each level an
 between them to the level above.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillflow.joins import skew_join
+from fillflow.functions.money import or_zero
+from fillflow.joins import skew_join, with_keys, without_keys
 from fillflow.operators.ledger import merge_fills, with_trade_date
-from fillflow.operators.ordered import InOrder, running_count, running_sum, split_hot_groups
+from fillflow.operators.ordered import (
+    InOrder,
+    deal_groups,
+    find_hot_groups,
+    running_count,
+    running_sum,
+    split_hot_groups,
+)
 from fillflow.schemas import CONTRACT_DAY
 from fillflow.sources.scratch import materialize
 
@@ -20,6 +31,9 @@ BLOCK_BITS = 6
 
 _BLOCK_KEY = [*CONTRACT_DAY, "level", "block"]
 
+_Deal = Callable[[DataFrame, Sequence[str]], DataFrame]
+_Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
 
 def _block_of(cell: Column) -> Column:
     return F.shiftright(cell, BLOCK_BITS)
@@ -35,7 +49,7 @@ def _number_moments(fills: DataFrame, in_order: InOrder) -> DataFrame:
     return numbered.rows.withColumn("cell", F.col("cell") - 1)
 
 
-def _pack_blocks(cells: DataFrame, levels: int) -> DataFrame:
+def _pack_blocks(cells: DataFrame, levels: int, deal: _Deal) -> DataFrame:
     """The blocks of all levels, each with the arrays ``highs`` and ``lows`` of its cells."""
     extremes = (F.max("high").alias("high"), F.min("low").alias("low"))
     cell, level = F.col("cell"), F.col("level")
@@ -48,10 +62,14 @@ def _pack_blocks(cells: DataFrame, levels: int) -> DataFrame:
         .agg(*extremes)
     )
     in_order = F.sort_array(F.collect_list(F.struct("cell", "high", "low")))
-    return (
+    all_cells = (
         cells.select(*CONTRACT_DAY, F.lit(0).alias("level"), "cell", "high", "low")
         .unionByName(upper_cells)
-        .groupBy(*CONTRACT_DAY, "level", _block_of(cell).alias("block"))
+        .withColumn("block", _block_of(cell))
+    )
+    return (
+        deal(all_cells, _BLOCK_KEY)
+        .groupBy(*_BLOCK_KEY)
         .agg(in_order["high"].alias("highs"), in_order["low"].alias("lows"))
     )
 
@@ -78,21 +96,14 @@ def _block_reads(first: Column, last: Column, levels: int) -> Column:
     return F.array(*reads)
 
 
-def with_price_range(ranges: DataFrame, fills: DataFrame) -> DataFrame:
-    """Add ``market_fills``, ``high_price`` and ``low_price`` to distinct ``ranges``.
-
-    A range covers the merged ``fills`` of its contract and day from ``entered_at`` to ``exited_at``
-    inclusive, and both ends must be the time of such a fill.
-    """
-    cells = materialize(split_hot_groups(with_trade_date(fills), CONTRACT_DAY, _number_moments))
-    last_cell = cells.agg(F.max("cell")).first()[0] or 0
-    levels = last_cell.bit_length() // BLOCK_BITS + 1
-
+def _read_ranges(
+    ranges: DataFrame, cells: DataFrame, levels: int, deal: _Deal, join: _Join
+) -> DataFrame:
     located = ranges
     for end, time_column in [("first", "entered_at"), ("last", "exited_at")]:
         moment = F.struct("cell", "fills", "fills_so_far").alias(end)
         ends = cells.select("contract", F.col("filled_at").alias(time_column), moment)
-        located = skew_join(located, ends, ["contract", time_column])
+        located = join(located, ends, ["contract", time_column])
 
     first, last = F.col("first"), F.col("last")
     reads = located.select(
@@ -100,11 +111,41 @@ def with_price_range(ranges: DataFrame, fills: DataFrame) -> DataFrame:
         (last["fills_so_far"] - first["fills_so_far"] + first["fills"]).alias("market_fills"),
         F.inline(_block_reads(first["cell"], last["cell"], levels)),
     )
+    extremes = join(reads, _pack_blocks(cells, levels, deal), _BLOCK_KEY).select(
+        *ranges.columns,
+        "market_fills",
+        F.array_max(F.slice("highs", "offset", "length")).alias("high"),
+        F.array_min(F.slice("lows", "offset", "length")).alias("low"),
+    )
     return (
-        skew_join(reads, _pack_blocks(cells, levels), _BLOCK_KEY)
+        deal(extremes, ranges.columns)
         .groupBy(*ranges.columns, "market_fills")
-        .agg(
-            F.max(F.array_max(F.slice("highs", "offset", "length"))).alias("high_price"),
-            F.min(F.array_min(F.slice("lows", "offset", "length"))).alias("low_price"),
-        )
+        .agg(F.max("high").alias("high_price"), F.min("low").alias("low_price"))
     )
+
+
+def with_price_range(ranges: DataFrame, fills: DataFrame) -> DataFrame:
+    """Add ``market_fills``, ``high_price`` and ``low_price`` to distinct ``ranges``.
+
+    A range covers the merged ``fills`` of its contract and day from ``entered_at`` to ``exited_at``
+    inclusive, and both ends must be the time of such a fill.
+
+    The joins get as many tasks as their rows need. In a hot contract-day too many ranges may read
+    the same block, so there they are left to adaptive execution, which can split a key.
+    """
+    cells = materialize(split_hot_groups(with_trade_date(fills), CONTRACT_DAY, _number_moments))
+    last_cell, cell_count = cells.agg(or_zero(F.max("cell")), F.count("*")).first()
+    levels = last_cell.bit_length() // BLOCK_BITS + 1
+    ranges = materialize(ranges)
+    deal = partial(deal_groups, row_count=cell_count + ranges.count())
+
+    def dealt_join(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+        return deal(rows, keys).join(deal(other, keys), keys)
+
+    hot = find_hot_groups(ranges, CONTRACT_DAY)
+    if hot is None:
+        return _read_ranges(ranges, cells, levels, deal, dealt_join)
+    ordinary_days = (without_keys(rows, hot.keys) for rows in (ranges, cells))
+    hot_days = (with_keys(rows, hot.keys) for rows in (ranges, cells))
+    ordinary = _read_ranges(*ordinary_days, levels, deal, dealt_join)
+    return ordinary.unionByName(_read_ranges(*hot_days, levels, deal, skew_join))

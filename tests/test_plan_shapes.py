@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fillflow.joins import skew_join
-from fillflow.operators import export_lines, trips
+from fillflow.operators import export_lines, market, ordered, trips
 from fillflow.plans import fetching, markets, performance
 from fillflow.sources.tables import read_fills, read_table
-from tests.builders import session_settings
+from tests.builders import fill, fills_table, session_settings
 from tests.compare import assert_rows
 
 
@@ -47,6 +48,39 @@ def test_time_ranges_are_joined_on_equal_keys(spark, small_tables, explained):
         assert not re.search("CartesianProduct|NestedLoop", explained(plan(spark, small_tables)))
 
 
+@pytest.mark.parametrize("contracts", [200, 600])
+def test_price_ranges_get_more_tasks_as_the_trips_grow(spark, explained, contracts):
+    sides = [("10:00", "Buy", 100), ("10:01", "Sell", 103)]
+    rows = [
+        fill(time, side, 1, price, contract=f"C{number}", account=number)
+        for number in range(contracts)
+        for time, side, price in sides
+    ]
+    with session_settings(spark, {ordered.TASK_ROWS_SETTING: "50"}):
+        result = market.trip_excursions(fills_table(spark, rows))
+        plan = explained(result)
+        placed = result.withColumn("task", F.spark_partition_id()).collect()
+    moves = sorted((row.account_id, row.market_fills, row.best_move) for row in placed)
+    assert moves == [(number, 2, 3) for number in range(contracts)]
+    tasks = [row.task for row in placed]
+    assert max(map(tasks.count, set(tasks))) <= 50
+    for key in ("entered_at", "exited_at", "block"):
+        join_tasks = re.findall(rf"hashpartitioning\(contract#.* {key}#\w+, (\d+)\)", plan)
+        assert len(join_tasks) >= 2 and min(map(int, join_tasks)) >= 3 * contracts / 50
+
+
+def test_price_ranges_of_hot_and_ordinary_days_are_all_found(spark, sliced):
+    contracts = ["ES"] * 20 + ["NQ"] * 2
+    rows = [
+        fill(time, side, 1, price, contract=contract, account=number)
+        for number, contract in enumerate(contracts)
+        for time, side, price in [("10:00", "Buy", 100), ("10:01", "Sell", 101 + number)]
+    ]
+    result = market.trip_excursions(fills_table(spark, rows))
+    expected = [(number, 40, 20) for number in range(20)] + [(20, 4, 22), (21, 4, 22)]
+    assert_rows(result.select("account_id", "market_fills", "best_move"), expected)
+
+
 def test_bodies_and_lines_are_parsed_once(spark, small_tables, explained):
     typed_parse = r"from_json\(StructField\(body,\S*StructField\(timeStamp"
     overlaps = explained(fetching.page_overlap_fills(spark, small_tables))
