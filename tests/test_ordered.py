@@ -1,6 +1,7 @@
 from itertools import accumulate
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fillflow.operators import history, ordered
@@ -126,3 +127,29 @@ def test_ordinary_groups_get_more_tasks_as_their_rows_grow(spark, both_routes):
             tasks = dict(result.groupBy(F.spark_partition_id()).count().collect())
         assert sum(tasks.values()) == size
         assert max(tasks.values()) < 500
+
+
+@pytest.fixture(scope="module")
+def forty_megabytes(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("keys") / "rows")
+    keys = spark.range(5_000_000, numPartitions=1).select(F.xxhash64("id").alias("key"))
+    keys.write.option("parquet.block.size", 2**21).parquet(folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("settings", "scan_tasks"),
+    [
+        ({ordered.TASK_ROWS_SETTING: "20000"}, 2),
+        ({ordered.TASK_ROWS_SETTING: "25000"}, 1),
+        ({ordered.TASK_ROWS_SETTING: "20000", "spark.sql.files.maxPartitionBytes": "128m"}, 1),
+    ],
+    ids=["wide", "narrow", "chosen_by_user"],
+)
+def test_a_wide_shuffle_is_fed_by_smaller_scan_tasks(spark, forty_megabytes, settings, scan_tasks):
+    session = spark.newSession()
+    with session_settings(session, {"spark.sql.files.minPartitionNum": "1", **settings}):
+        rows = session.read.parquet(forty_megabytes).withColumn("scan", F.spark_partition_id())
+        dealt = ordered.deal_groups(rows, ["key"], 5_000_000)
+        scanned = dict(dealt.groupBy("scan").count().collect())
+    assert (len(scanned), sum(scanned.values())) == (scan_tasks, 5_000_000)
