@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillflow.functions.clock import (
@@ -13,14 +13,13 @@ from fillflow.functions.clock import (
     to_ledger_time,
 )
 from fillflow.functions.columns import names_where
-from fillflow.functions.fills import is_buy, is_sell, net_profit, signed_volume
+from fillflow.functions.fills import is_buy, is_sell, net_profit
 from fillflow.functions.money import as_money, money_sum, or_zero, whole_sum
-from fillflow.joins import skew_join
-from fillflow.operators.ledger import is_usable, usable_fills, with_trade_date
-from fillflow.operators.ordered import InOrder, running_max, split_hot_groups
+from fillflow.operators.ledger import is_usable, with_trade_date
+from fillflow.operators.ordered import InOrder, running_max, running_sum, split_hot_groups
 from fillflow.operators.percentiles import cumulative_counts, exact_percentiles
-from fillflow.operators.trips import TRIP_KEY, all_trips, closed_trips
-from fillflow.schemas import ACCOUNT, ACCOUNT_DAY, REQUIRED_FIELDS
+from fillflow.operators.trips import TRIP_KEY, all_trips
+from fillflow.schemas import ACCOUNT, REQUIRED_FIELDS
 
 
 def incomplete_fills(fills: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -162,23 +161,19 @@ def control_totals(fills: DataFrame) -> DataFrame:
     )
 
 
+def _flag_carried_in(trips: DataFrame, in_order: InOrder) -> DataFrame:
+    # Only a day's last trip can leave a position, so at a closed trip this sums the earlier days.
+    held = in_order(trips, "trade_date", "trip_no").accumulate(carried=running_sum("net_position"))
+    return held.rows.where("is_closed").withColumn("carried_in", F.col("carried") != 0)
+
+
 def misleading_trips(fills: DataFrame) -> DataFrame:
     """Summary trips that mix contracts, reverse direction or ignore a position carried in."""
-    earlier_days = (
-        Window.partitionBy("account_id")
-        .orderBy("trade_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    days = (
-        usable_fills(fills)
-        .groupBy(*ACCOUNT_DAY)
-        .agg(F.sum(signed_volume()).alias("change"))
-        .select(
-            *ACCOUNT_DAY, (or_zero(F.sum("change").over(earlier_days)) != 0).alias("carried_in")
-        )
-    )
+    owned = fills.where(F.col("account_id").isNotNull())
+    facts = ("is_closed", "net_position", "mixes_contracts", "reverses", "net")
+    trips = all_trips(owned).select(*TRIP_KEY, *facts)
     return (
-        skew_join(closed_trips(fills), days, ACCOUNT_DAY)
+        split_hot_groups(trips, ACCOUNT, _flag_carried_in, sized_by=owned)
         .where(F.col("mixes_contracts") | F.col("reverses") | F.col("carried_in"))
         .select(*TRIP_KEY, "mixes_contracts", "reverses", "carried_in", "net")
     )

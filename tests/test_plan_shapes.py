@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fillflow.joins import skew_join
-from fillflow.operators import export_lines, market, ordered, trips
+from fillflow.operators import export_lines, market, ordered, quality, trips
 from fillflow.plans import fetching, markets, performance
 from fillflow.sources.tables import read_fills, read_table
 from tests.builders import fill, fills_table, session_settings
@@ -81,6 +81,24 @@ def test_price_ranges_of_hot_and_ordinary_days_are_all_found(spark, sliced):
     assert_rows(result.select("account_id", "market_fills", "best_move"), expected)
 
 
+@pytest.mark.parametrize("accounts", [200, 600])
+def test_carried_positions_get_more_tasks_as_the_trips_grow(spark, accounts):
+    sides = [("2024-01-01 10:00", "Buy"), ("10:00", "Buy"), ("10:01", "Sell")]
+    rows = [fill(*made, 1, account=number) for number in range(accounts) for made in sides]
+    settings = {
+        ordered.HOT_ROWS_SETTING: "50",
+        ordered.TASK_ROWS_SETTING: "50",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        result = quality.misleading_trips(fills_table(spark, rows))
+        placed = result.withColumn("task", F.spark_partition_id()).collect()
+    flags = sorted((row.account_id, row.carried_in) for row in placed)
+    assert flags == [(number, True) for number in range(accounts)]
+    tasks = [row.task for row in placed]
+    assert max(map(tasks.count, set(tasks))) <= 50
+
+
 def test_bodies_and_lines_are_parsed_once(spark, small_tables, explained):
     typed_parse = r"from_json\(StructField\(body,\S*StructField\(timeStamp"
     overlaps = explained(fetching.page_overlap_fills(spark, small_tables))

@@ -29,6 +29,7 @@ PLANS_WITH_RUNNING_TOTALS = [
     "monthly_leaderboard",
     "price_outliers",
     "late_fill_report",
+    "misleading_trips",
     "page_scan",
     "page_progress",
     "sort_newest_first",

@@ -166,3 +166,26 @@ def test_excursions_equal_scanning_every_price(fills, monkeypatch, block_bits):
             expected.append((*key, len(seen), max(seen), min(seen)))
     result = market.trip_excursions(fills)
     assert_rows(result.select(*trips.TRIP_KEY, "market_fills", "high_price", "low_price"), expected)
+
+
+def test_a_position_is_carried_in_until_a_later_day_offsets_it(spark, both_routes):
+    round_trip = [("10:00", "Buy", 1), ("10:01", "Sell", 1)]
+    days = {
+        "2024-01-01": [*round_trip, ("15:00", "Buy", 3)],
+        "2024-01-02": [("15:00", "Sell", 1)],
+        "2024-01-04": [*round_trip, ("11:00", "Buy", None), ("15:00", "Sell", 2)],
+        "2024-01-05": [*round_trip, ("15:00", "Buy", 7, None)],
+        "2024-01-08": round_trip,
+    }
+    rows = [
+        fill(f"{date} {time}", *values, account=account)
+        for account in (1, 2, None)
+        for date, made in days.items()
+        for time, *values in made
+    ]
+    expected = [
+        (account, day("2024-01-04"), trip_no, False, False, True, money(0))
+        for account in (1, 2)
+        for trip_no in (1, 2)
+    ]
+    assert_rows(quality.misleading_trips(fills_table(spark, rows)), expected)
